@@ -10,7 +10,7 @@ from readloom.kernels.bases import QUALITY_LEVELS, QUALITY_OFFSET, flatten, padd
 _CELLS_PER_GROUP = 1 << 17
 
 
-def best_placements(bases: pa.Array, quals: pa.Array, sequences: pa.ListArray) -> pa.ListArray:
+def best_placements(bases: pa.Array, quals: pa.Array, sequences: pa.Array) -> pa.Array:
     """For each read and each of its sequences, the lowest ``cost`` and the leftmost ``offset`` that has it.
 
     A placement costs the summed qualities of the bases that differ. No sequence may be shorter than its read.

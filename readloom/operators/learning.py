@@ -7,24 +7,24 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.operators.ordering import with_row_numbers
+from readloom.operators.skew import lookup
 
 TRANCHES = (90, 99)
 
-_HASHED_FEATURES = 1 << 14
-_MIN_ERROR_PROB = 1e-9
+# Log odds are kept within this, so that no probability is exactly 0 or 1.
+_MAX_LOG_ODDS = 25
 # Errors grow with the cycle only over the length of a short read.
 _MAX_CYCLE = 250
 
 # What is known about a base, from the columns of observation counts.
 BASE_FEATURES = {
-    "lane": "coalesce('=' || read_group, 'none')",
-    "pair": "context",
+    "lane": "coalesce(read_group_effect, 0)",
+    "neighbour": "coalesce(context_effect, 0)",
     "stated": "quality / 10",
     "stated_curve": "pow((quality - 25) / 10, 2)",
     "progress": f"least(abs(read_cycle), {_MAX_CYCLE}) / 100",
@@ -51,12 +51,15 @@ def _with_features(rows: DataFrame, features: dict[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(value) for name, value in features.items()})
 
 
-def _has_both_labels(training: DataFrame) -> bool:
-    return bool(training.selectExpr("min(label) < max(label)").first()[0])
-
-
-def _probability() -> Column:
-    return vector_to_array("probability")[1]
+def _fit_probability(training: DataFrame, features: dict[str, str], **settings) -> Column | None:
+    """Fit a logistic model of ``label`` and return it as an expression; None unless both labels occur."""
+    if not training.selectExpr("min(label) < max(label)").first()[0]:
+        return None
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = LogisticRegression(**settings).fit(assembler.transform(_with_features(training, features)))
+    terms = [f"{weight!r}D * ({value})" for weight, value in zip(model.coefficients.toArray().tolist(), features.values())]
+    log_odds = f"greatest(-{_MAX_LOG_ODDS}, least({model.intercept!r}D + {' + '.join(terms)}, {_MAX_LOG_ODDS}))"
+    return F.expr(f"1 / (1 + exp(-{log_odds}))")
 
 
 def predict_base_errors(training: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -65,28 +68,28 @@ def predict_base_errors(training: DataFrame, wanted: DataFrame) -> DataFrame:
     The counts are the weights, so the cost of fitting depends on the number of covariate combinations and not on
     the number of bases. Without matches and mismatches to learn from, the reported quality stands.
     """
-    outcomes = training.selectExpr("*", "stack(2, 1D, mismatches, 0D, observations - mismatches) AS (label, weight)")
-    outcomes = outcomes.where("weight > 0")
-    if not _has_both_labels(outcomes):
-        return wanted.withColumn("error_prob", F.expr("pow(10, -quality / 10)"))
+    reported = "pow(10, -quality / 10)"
 
-    hasher = FeatureHasher(inputCols=list(BASE_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-    learner = LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=40, tol=1e-5)
-    model = learner.fit(hasher.transform(_with_features(outcomes, BASE_FEATURES)))
-    predicted = model.transform(hasher.transform(_with_features(wanted, BASE_FEATURES)))
-    error_prob = F.greatest(F.lit(_MIN_ERROR_PROB), F.least(_probability(), F.lit(1 - _MIN_ERROR_PROB)))
-    return predicted.select(*wanted.columns, error_prob.alias("error_prob"))
+    def with_effects(counts: DataFrame) -> DataFrame:
+        """A category enters the model as the log of its mismatches over those that its qualities promise."""
+        for category in ("read_group", "context"):
+            effect = F.expr(f"ln((sum(mismatches) + 5) / (sum(observations * {reported}) + 5)) AS {category}_effect")
+            counts = lookup(counts, training.groupBy(category).agg(effect), [category], "left", null_safe=True)
+        return counts
+
+    outcomes = training.selectExpr("*", "stack(2, 1D, mismatches, 0D, observations - mismatches) AS (label, weight)")
+    error_prob = _fit_probability(
+        with_effects(outcomes.where("weight > 0")), BASE_FEATURES, weightCol="weight", regParam=1e-5, maxIter=25
+    )
+    error_prob = F.expr(reported) if error_prob is None else error_prob
+    return with_effects(wanted).select(*wanted.columns, error_prob.alias("error_prob"))
 
 
 def score_by_labels(annotated: DataFrame, is_training: Column) -> DataFrame:
     """Annotated calls with ``score``, the probability of being real, learned from the training rows' ``label``."""
-    assembler = VectorAssembler(inputCols=list(SITE_FEATURES), outputCol="features")
-    featured = assembler.transform(_with_features(annotated, SITE_FEATURES))
-    training = featured.where(is_training & F.col("label").isNotNull()).selectExpr("features", "double(label) AS label")
-    if not _has_both_labels(training):
-        return annotated.withColumn("score", F.lit(0.5))
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(training)
-    return model.transform(featured).select(*annotated.columns, _probability().alias("score"))
+    training = annotated.where(is_training).dropna(subset="label").withColumn("label", F.col("label").cast("double"))
+    score = _fit_probability(training, SITE_FEATURES, regParam=0.01, maxIter=25)
+    return annotated.withColumn("score", F.lit(0.5) if score is None else score)
 
 
 def score_by_likeness(annotated: DataFrame, is_example: Column, shrinkage: float = 0.1) -> DataFrame:

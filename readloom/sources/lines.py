@@ -28,8 +28,8 @@ def file_listing(spark: SparkSession, paths: Paths, name_pattern: str = "*") ->
 
 
 def numbered_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """(file_name, file_no) in name order."""
-    names = pa.array(sorted(files), pa.string())
+    """(file_name, file_no) in name order for the ``inputFiles`` of a scan, spelled as the scan's rows spell them."""
+    names = pa.array(sorted(name.replace(":///", ":/", 1) for name in files), pa.string())
     return spark.createDataFrame(pa.table({"file_name": names, "file_no": pa.array(range(len(names)), pa.int64())}))
 
 
