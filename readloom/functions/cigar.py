@@ -1,7 +1,4 @@
-"""CIGAR arithmetic on the ``cigar`` and ``start_pos`` columns. All of it stays within the row."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""CIGAR arithmetic as SQL fragments over a read's columns. All of it stays within the row."""
 
 # CIGAR operations by what they use up.
 ALIGNED_OPS = "M=X"
@@ -16,65 +13,58 @@ _REGULAR = (
 )
 
 # Most short reads are one unbroken match; testing for that first spares them all parsing.
-IS_ONE_MATCH = "cigar = concat(octet_length(seq), 'M')"
+IS_ONE_MATCH = "(cigar = concat(octet_length(seq), 'M'))"
 
+# Lengths are positive, clips stand at the ends, and every gap lies between aligned bases.
+IS_REGULAR = f"({IS_ONE_MATCH} AND seq != '' OR cigar RLIKE r'{_REGULAR}')"
 
-def is_regular() -> Column:
-    """True if lengths are positive, clips stand at the ends, and every gap lies between aligned bases."""
-    return F.col("cigar").rlike(_REGULAR)
+LEADING_CLIPS = "regexp_extract(cigar, '^(?:[0-9]++[SH])*', 0)"
+TRAILING_CLIPS = "regexp_extract(cigar, '[M=X]((?:[0-9]++[SH])*)$', 1)"
 
 
-def total_length(ops: str, cigar: str = "cigar") -> Column:
+def total_length(ops: str, cigar: str = "cigar") -> str:
     """The summed length of the given operations; null if it does not fit a long."""
-    return F.expr(
-        f"""aggregate(regexp_extract_all({cigar}, '([0-9]++)[{ops}]', 1), 0L,
-                      (total, digits) -> try_add(total, try_cast(digits AS BIGINT)))"""
-    )
+    return f"""aggregate(regexp_extract_all({cigar}, '([0-9]++)[{ops}]', 1), 0L,
+                         (total, digits) -> try_add(total, try_cast(digits AS BIGINT)))"""
 
 
-def reference_length() -> Column:
-    """The number of reference positions that the alignment spans."""
-    return F.when(F.expr(IS_ONE_MATCH), F.octet_length("seq")).otherwise(total_length(REFERENCE_OPS))
+REFERENCE_LENGTH = f"if({IS_ONE_MATCH}, octet_length(seq), {total_length(REFERENCE_OPS)})"
+READ_LENGTH = f"if({IS_ONE_MATCH}, octet_length(seq), {total_length(READ_OPS)})"
 
 
-def read_length() -> Column:
-    """The number of read bases that the alignment accounts for."""
-    return F.when(F.expr(IS_ONE_MATCH), F.octet_length("seq")).otherwise(total_length(READ_OPS))
-
-
-LEADING_CLIPS = "regexp_extract(cigar, '^(?:[0-9]++[SH])*', 0)"
-TRAILING_CLIPS = "regexp_extract(cigar, '[M=X]((?:[0-9]++[SH])*)$', 1)"
-
-
-def leading_clip_length(ops: str = "SH") -> Column:
+def leading_clip_length(ops: str = "SH") -> str:
     """The number of bases clipped on the left by the given operations."""
-    return F.when(F.expr(IS_ONE_MATCH), 0).otherwise(total_length(ops, LEADING_CLIPS))
+    return f"if({IS_ONE_MATCH}, 0, {total_length(ops, LEADING_CLIPS)})"
 
 
-def trailing_clip_length(ops: str = "SH") -> Column:
+def trailing_clip_length(ops: str = "SH") -> str:
     """The number of bases clipped on the right by the given operations."""
-    return F.when(F.expr(IS_ONE_MATCH), 0).otherwise(total_length(ops, TRAILING_CLIPS))
+    return f"if({IS_ONE_MATCH}, 0, {total_length(ops, TRAILING_CLIPS)})"
 
 
-def count_of(ops: str) -> Column:
+def count_of(ops: str) -> str:
     """How many operations of the given kinds the CIGAR has."""
-    return F.expr(f"regexp_count(cigar, '[{ops}]')")
+    return f"regexp_count(cigar, '[{ops}]')"
 
 
-def with_one_indel(before: str, indel: str, after: str) -> Column:
+def with_one_indel(before: str, indel: str, after: str) -> str:
     """The CIGAR with its clips kept and its middle replaced by a match, one indel and a match."""
-    return F.expr(f"concat({LEADING_CLIPS}, {before}, 'M', {indel}, {after}, 'M', {TRAILING_CLIPS})")
+    return f"concat({LEADING_CLIPS}, {before}, 'M', {indel}, {after}, 'M', {TRAILING_CLIPS})"
+
+
+def _tokens(cigar: str) -> str:
+    return f"""transform(regexp_extract_all({cigar}, '[0-9]++.', 0), token -> named_struct(
+        'op', right(token, 1), 'op_length', try_cast(left(token, length(token) - 1) AS BIGINT)))"""
 
 
-def operations_of(cigar: str = "cigar") -> str:
-    """SQL for the operations of a regular CIGAR, each with its interval in the read and on the reference.
+def operations_of(cigar: str) -> str:
+    """The operations of a regular CIGAR, each with its interval in the read and on the reference.
 
     The walk starts from an empty operation at ``start_pos``, which is cut off at the end.
     """
     read_end, ref_end = "element_at(walked, -1).read_end", "element_at(walked, -1).ref_end"
     return f"""aggregate(
-        transform(regexp_extract_all({cigar}, '[0-9]++.', 0), token -> named_struct(
-            'op', right(token, 1), 'op_length', try_cast(left(token, length(token) - 1) AS BIGINT))),
+        {_tokens(cigar)},
         array(named_struct(
             'op', '', 'op_length', 0L, 'read_offset', 0, 'read_end', 0, 'ref_start', start_pos, 'ref_end', start_pos)),
         (walked, step) -> concat(walked, array(named_struct(
@@ -87,26 +77,28 @@ def operations_of(cigar: str = "cigar") -> str:
         walked -> slice(walked, 2, size(walked)))"""
 
 
-def operations() -> Column:
-    """Array of (op, op_length, read_offset, read_end, ref_start, ref_end) for a sound read."""
-    return F.expr(
-        f"""if({IS_ONE_MATCH},
-               array(named_struct('op', 'M', 'op_length', end_pos - start_pos, 'read_offset', 0,
-                                  'read_end', octet_length(seq), 'ref_start', start_pos, 'ref_end', end_pos)),
-               {operations_of()})"""
-    )
+# Array of (op, op_length, read_offset, read_end, ref_start, ref_end) for a sound read.
+OPERATIONS = f"""if({IS_ONE_MATCH},
+    array(named_struct('op', 'M', 'op_length', end_pos - start_pos, 'read_offset', 0,
+                       'read_end', octet_length(seq), 'ref_start', start_pos, 'ref_end', end_pos)),
+    {operations_of("cigar")})"""
 
 
-def read_offset_at(pos: str) -> Column:
+def read_offset_at(pos: str) -> str:
     """How many bases of a sound read come before reference position ``pos``.
 
     An insertion belongs to the position before it. A leading soft clip always counts, a trailing one never.
     """
-    return F.expr(
-        f"""int(if({IS_ONE_MATCH}, greatest(0, least({pos}, end_pos) - start_pos),
-            aggregate({operations_of()}, 0L, (total, step) -> total + CASE
-                WHEN contains('{ALIGNED_OPS}', step.op) THEN greatest(0, least({pos}, step.ref_end) - step.ref_start)
-                WHEN step.op = 'I' AND step.ref_start <= {pos} THEN step.op_length
-                WHEN step.op = 'S' AND step.read_offset = 0 THEN step.op_length
-                ELSE 0 END)))"""
-    )
+    passed = f"""CASE
+        WHEN contains('{ALIGNED_OPS}', step.op) THEN greatest(0, least({pos} - walk.place, step.op_length))
+        WHEN step.op = 'I' AND walk.place <= {pos} THEN step.op_length
+        WHEN step.op = 'S' AND walk.place = start_pos THEN step.op_length
+        ELSE 0 END"""
+    walked = f"""aggregate(
+        {_tokens("cigar")},
+        named_struct('place', start_pos, 'bases', 0L),
+        (walk, step) -> named_struct(
+            'place', walk.place + if(contains('{REFERENCE_OPS}', step.op), step.op_length, 0),
+            'bases', walk.bases + {passed}),
+        walk -> walk.bases)"""
+    return f"int(if({IS_ONE_MATCH}, greatest(0, least({pos}, end_pos) - start_pos), {walked}))"

@@ -8,26 +8,25 @@ from readloom.functions import cigar, flags
 DEFAULT_MIN_MAPQ = 20
 UNKNOWN_MAPQ = 255
 
+# What each part of a mapped record must meet, in the order in which the parts are checked.
+_CHECKS = {
+    "position": "contig IS NOT NULL AND start_pos >= 0",
+    "cigar": cigar.IS_REGULAR,
+    "end": f"try_subtract(end_pos, start_pos) = {cigar.REFERENCE_LENGTH}",
+    "seq": rf"octet_length(seq) = {cigar.READ_LENGTH} AND seq RLIKE r'\A\p{{Alpha}}*\z'",
+    "qual": r"octet_length(qual) = octet_length(seq) AND qual RLIKE r'\A\p{Graph}*\z'",
+}
+
 
 def alignment_problem() -> Column:
     """The first part of a mapped record that is malformed: position, cigar, end, seq or qual; else null."""
-    placed = F.expr("contig IS NOT NULL AND start_pos >= 0")
-    end_agrees = F.expr("try_subtract(end_pos, start_pos)") == cigar.reference_length()
-    seq_agrees = (F.octet_length("seq") == cigar.read_length()) & F.expr(r"seq RLIKE r'\A[A-Za-z]*+\z'")
-    qual_agrees = F.expr(r"octet_length(qual) = octet_length(seq) AND qual RLIKE r'\A[!-~]*+\z'")
-
-    problem = F.lit(None).cast("string")
-    for name, check in reversed(
-        [("position", placed), ("cigar", cigar.is_regular()), ("end", end_agrees), ("seq", seq_agrees),
-         ("qual", qual_agrees)]
-    ):
-        problem = F.when(check, problem).otherwise(name)
-    return problem
+    failures = " ".join(f"WHEN ({check}) IS NOT TRUE THEN '{part}'" for part, check in _CHECKS.items())
+    return F.expr(f"CASE {failures} END")
 
 
 def is_sound() -> Column:
     """True for a mapped record whose CIGAR agrees with its position, bases and qualities. Never null."""
-    return flags.lacks(flags.UNMAPPED) & alignment_problem().isNull()
+    return F.expr(f"(flags & {flags.UNMAPPED}) = 0 AND ({' AND '.join(_CHECKS.values())}) IS TRUE")
 
 
 def has_good_mapq(min_mapq: int = DEFAULT_MIN_MAPQ) -> Column:
@@ -35,6 +34,11 @@ def has_good_mapq(min_mapq: int = DEFAULT_MIN_MAPQ) -> Column:
     return F.expr(f"mapq IS NOT NULL AND mapq >= {int(min_mapq)} AND mapq < {UNKNOWN_MAPQ}")
 
 
+def is_trusted(min_mapq: int = DEFAULT_MIN_MAPQ) -> Column:
+    """True for a primary, confidently mapped record that is neither a duplicate nor failed. It may be malformed."""
+    return has_good_mapq(min_mapq) & flags.lacks(flags.UNUSABLE | flags.UNMAPPED)
+
+
 def is_passing(min_mapq: int = DEFAULT_MIN_MAPQ) -> Column:
-    """True for a sound, primary, confidently mapped read that is neither a duplicate nor failed."""
-    return has_good_mapq(min_mapq) & flags.lacks(flags.UNUSABLE) & is_sound()
+    """True for a read that is fit for calling: trusted and sound."""
+    return is_trusted(min_mapq) & is_sound()

@@ -1,12 +1,44 @@
-"""Open files from inside a task."""
+"""Read and write files from inside a task."""
 
 from __future__ import annotations
 
 import re
+import shutil
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from posixpath import dirname
 
+import pyarrow as pa
 from pyarrow import fs
 
+_COPY_BUFFER_BYTES = 8 << 20
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a URI as Spark writes it."""
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """A seekable file for a URI as Spark writes it."""
+    file_system, path = _locate(uri)
+    return file_system.open_input_file(path)
+
+
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """A stream to a hidden draft that takes the file's name once complete, so a lost task leaves no half file."""
+    file_system, path = _locate(uri)
+    draft = f"{dirname(path)}/.{uuid.uuid4().hex}"
+    file_system.create_dir(dirname(path))
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    file_system.move(draft, path)
+
+
+def concatenate(parts: Iterable[str], target: str) -> None:
+    """Stream the parts into one new file, in constant memory."""
+    with new_file(target) as output:
+        for part in parts:
+            with open_file(part) as content:
+                shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)

@@ -1,4 +1,7 @@
-"""Take sound alignments apart: into CIGAR operations, and into blocks that lie on one tile of the genome."""
+"""Take alignments apart: into CIGAR operations, and into blocks that lie on one tile of the genome.
+
+Malformed records give no rows.
+"""
 
 from __future__ import annotations
 
@@ -8,20 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions import cigar
+from readloom.functions.text import joined_in_order, piece
 from readloom.kernels.bases import mask_matches
-from readloom.operators.genome import REFERENCE_TILE, joined_in_order, reference_tiles, tile_slice
+from readloom.operators.filtering import sound_reads
+from readloom.operators.genome import REFERENCE_TILE, reference_tiles, tile_slice
 from readloom.operators.intervals import with_tiles
 from readloom.operators.skew import lookup
 
 
 def cigar_operations(reads: DataFrame) -> DataFrame:
-    """One row per operation of each sound read: op_no, op, op_length, read_offset, read_end, ref_start, ref_end."""
-    steps = reads.select("*", F.posexplode(cigar.operations()).alias("op_no", "step"))
-    return steps.select(*reads.columns, "op_no", "step.*")
+    """One row per operation: op_no, op, op_length, read_offset, read_end, ref_start, ref_end and ``next_step``."""
+    return (
+        sound_reads(reads)
+        .selectExpr("*", f"{cigar.OPERATIONS} AS steps")
+        .selectExpr("*", "posexplode_outer(steps) AS (op_no, step)")
+        .selectExpr("* EXCEPT (steps, step)", "step.*", "get(steps, op_no + 1) AS next_step")
+    )
 
 
 def aligned_blocks(reads: DataFrame, width: int, keep: Sequence[str] = (), ops: str = cigar.ALIGNED_OPS) -> DataFrame:
-    """The gapless stretches of sound reads, cut so that each lies on one ``tile`` of ``width`` positions.
+    """The gapless stretches of the reads, cut so that each lies on one ``tile`` of ``width`` positions.
 
     A block has contig, tile, block_start, block_end, bases and quals; the last two are empty for a deletion.
     ``keep`` lists further SQL expressions over the read, the operation, ``block_offset`` and ``block_size``.
@@ -41,9 +50,8 @@ def aligned_blocks(reads: DataFrame, width: int, keep: Sequence[str] = (), ops:
             "tile",
             "block_start",
             "block_end",
-            # Bytes are cut without a scan for character borders; a sound read is all ASCII.
-            "string(substring(binary(seq), block_offset + 1, block_size)) AS bases",
-            "string(substring(binary(qual), block_offset + 1, block_size)) AS quals",
+            f"{piece('seq', 'block_offset', 'block_size')} AS bases",
+            f"{piece('qual', 'block_offset', 'block_size')} AS quals",
             *keep,
         )
     )
@@ -58,12 +66,12 @@ def blocks_on_reference(
 
 
 def mismatch_tags(reads: DataFrame, fragments: DataFrame) -> DataFrame:
-    """``edit_distance`` and ``md``, the NM and MD tags of SAM, for the sound reads wholly on the reference.
+    """``edit_distance`` and ``md``, the NM and MD tags of SAM, for the reads that lie wholly on the reference.
 
     Each block becomes a trace: ``=`` for a match, the reference letter for a mismatch, and that letter in lower
     case where it is deleted. The run lengths of a read's joined traces are its MD text.
     """
-    reads = reads.withColumn("inserted", F.when(F.col("cigar").contains("I"), cigar.total_length("I")).otherwise(0))
+    reads = reads.withColumn("inserted", F.expr(f"if(contains(cigar, 'I'), {cigar.total_length('I')}, 0)"))
     blocks = blocks_on_reference(
         reads, reference_tiles(fragments), ["aln_id", "end_pos", "inserted", "op"], cigar.ALIGNED_OPS + "D"
     ).where("octet_length(ref_bases) = block_end - block_start")
@@ -72,7 +80,7 @@ def mismatch_tags(reads: DataFrame, fragments: DataFrame) -> DataFrame:
     return (
         blocks.withColumn("trace", F.when(F.expr("op = 'D'"), F.lower("ref_bases")).otherwise(compared))
         .groupBy("aln_id", "end_pos", "inserted")
-        .agg(joined_in_order("block_start", "trace").alias("trace"), F.max("block_end").alias("traced_to"))
+        .agg(F.expr(joined_in_order("block_start", "trace")).alias("trace"), F.max("block_end").alias("traced_to"))
         .where("traced_to = end_pos")
         .selectExpr(
             "aln_id",

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from readloom.functions import alleles
 from readloom.functions.genotypes import CALL_COLUMNS, DEFAULT_MIN_CALL_QUAL
+from readloom.functions.text import piece
 from readloom.kernels.assembly import END, START, best_paths, differing_sites
 from readloom.kernels.likelihoods import gapped
 from readloom.operators.genome import with_reference_text
@@ -23,7 +24,7 @@ from readloom.operators.haplotypes import MIN_SUPPORT, genotype_terms, likelihoo
 from readloom.operators.indels import indel_evidence
 from readloom.operators.intervals import overlap_join
 from readloom.operators.regions import REGION, activity_profile, region_reads, regions_around
-from readloom.operators.skew import lookup
+from readloom.operators.skew import lookup, spread
 from readloom.storage import materialize
 
 FLANK = 25
@@ -54,7 +55,7 @@ def assembled_calls(
 
 
 def _windows(regions: DataFrame, evidence: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Each region with flanks and room for the deletions that start in it, and the least k without repeated k-mers."""
+    """Each region with flanks and room for the deletions that start in it, and the least k with no k-mer twice."""
     spans = regions.selectExpr(*REGION, "region_end", "region_end AS reach")
     gaps = evidence.groupBy("contig", "pos", F.length("ref_allele").alias("size")).count()
     gaps = overlap_join(gaps.where(f"count >= {MIN_SUPPORT}"), ("pos", "pos + 1"), spans, ("region_start", "reach"))
@@ -63,7 +64,7 @@ def _windows(regions: DataFrame, evidence: DataFrame, fragments: DataFrame) -> D
         .groupBy(*REGION, "region_end", F.expr(f"greatest(region_start - {FLANK}, 0) AS window_start"))
         .agg(F.expr(f"max(reach) + {FLANK} AS window_end"))
     )
-    kmers = "transform(sequence(1, greatest(length(window_seq) - k + 1, 1)), i -> substring(window_seq, i, k))"
+    kmers = f"transform(sequence(0, greatest(length(window_seq) - k, 0)), i -> {piece('window_seq', 'i', 'k')})"
     least_k = f"""aggregate(array{KMER_SIZES[:-1]}, {KMER_SIZES[-1]}, (chosen, k) ->
         if(k < chosen AND size(array_distinct({kmers})) >= length(window_seq) - k + 1, k, chosen))"""
     return with_reference_text(windows, fragments, *_WINDOW, "window_seq").withColumns(
@@ -72,28 +73,36 @@ def _windows(regions: DataFrame, evidence: DataFrame, fragments: DataFrame) -> D
 
 
 def _kmer_graphs(reads: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per region, the well-supported ``words`` of k + 1 letters with their counts. Window edges count as letters."""
+    """Per region, the well-supported ``words`` of k + 1 letters that the reference lacks, and the mean ``depth``.
+
+    Window edges count as letters. Each read also gives one row without a word, which carries its share of the depth;
+    a read that agrees with the reference gives only that.
+    """
+    pieces = region_reads(reads, windows.select(*REGION, *_WINDOW, "window_seq", "k"), _WINDOW).selectExpr(
+        *REGION,
+        "aln_id",
+        "k",
+        "window_end - window_start AS width",
+        f"concat(repeat('{START}', k), window_seq, '{END}') AS reference",
+        f"""concat(if(start_pos <= window_start, repeat('{START}', k), ''), region_seq,
+                   if(end_pos >= window_end, '{END}', '')) AS text""",
+    )
     counts = (
-        region_reads(reads, windows.select(*REGION, *_WINDOW, "k"), _WINDOW)
-        .selectExpr(
-            *REGION,
-            "k",
-            "window_end - window_start AS width",
-            f"""binary(concat(if(start_pos <= window_start, repeat('{START}', k), ''), region_seq,
-                              if(end_pos >= window_end, '{END}', ''))) AS text""",
-        )
-        .hint("rebalance", *REGION)
-        .selectExpr("*", "explode(if(length(text) > k, sequence(1, length(text) - k), NULL)) AS place")
-        .groupBy(*REGION, "width", F.expr("string(substring(text, place, k + 1)) AS word"))
-        .count()
+        spread(pieces, "aln_id")
+        .selectExpr("*", "greatest(octet_length(text) - k, 0) AS words")
+        .selectExpr("*", "explode(sequence(0, if(contains(reference, text), 0, words))) AS place")
+        .selectExpr("*", f"if(place = 0, NULL, {piece('text', 'place - 1', 'k + 1')}) AS word")
+        .where("place = 0 OR NOT contains(reference, word)")
+        .groupBy(*REGION, "width", "word")
+        .agg(F.expr("sum(if(place = 0, words, 1)) AS count"))
         .where(f"count >= {MIN_SUPPORT}")
     )
     counts = materialize(counts, "kmers")
-    depths = counts.groupBy(*REGION).agg(F.expr("sum(count) / max(width) AS depth"))
+    depths = counts.where("word IS NULL").selectExpr(*REGION, "count / width AS depth")
     return (
-        lookup(counts, depths, REGION)
-        .where(f"count >= {MIN_DEPTH_SHARE} * depth AND word RLIKE '^[ACGT{START}{END}]++$'")
-        .groupBy(*REGION)
+        lookup(counts.where(f"word RLIKE '^[ACGT{START}{END}]++$'"), depths, REGION)
+        .where(f"count >= {MIN_DEPTH_SHARE} * depth")
+        .groupBy(*REGION, "depth")
         .agg(F.expr("map_from_entries(collect_list(struct(word, count))) AS words"))
     )
 
@@ -103,14 +112,14 @@ def _assemble(graphs: DataFrame, windows: DataFrame, max_haplotypes: int) -> Dat
     schema = StructType.fromDDL(_ASSEMBLY)
     arrow_type = to_arrow_type(schema)
 
-    def assemble(references: pa.Array, words: pa.Array, sizes: pa.Array) -> pa.Array:
-        regions = zip(references.to_pylist(), map(dict, words.to_pylist()), sizes.to_pylist())
+    def assemble(references: pa.Array, words: pa.Array, depths: pa.Array, sizes: pa.Array) -> pa.Array:
+        regions = zip(references.to_pylist(), map(dict, words.to_pylist()), depths.to_pylist(), sizes.to_pylist())
         paths = (best_paths(*region, max_haplotypes) for region in regions)
         return pa.array([{"haplotypes": texts, "sites": differing_sites(texts)} for texts in paths], arrow_type)
 
     owned = "window_start + allele.offset BETWEEN region_start AND region_end - 1"
     return (
-        graphs.join(windows, REGION)
+        spread(graphs.join(windows, REGION), *REGION)
         .withColumn("assembly", F.arrow_udf(assemble, schema)("window_seq", "words", "k"))
         .selectExpr(
             *REGION,
@@ -127,11 +136,9 @@ def _best_genotypes(reads: DataFrame, assemblies: DataFrame) -> DataFrame:
     varying = assemblies.where("size(sites) > 0").withColumn("sites", F.col("sites.carried"))
     by_allele = """transform(sequence(0, array_max(carried)), allele ->
         array_max(filter(by_haplotype, (likelihood, i) -> carried[i] = allele)))"""
+    pieces = region_reads(reads, varying, _WINDOW).where("start_pos < region_end AND region_start < end_pos")
     return (
-        region_reads(reads, varying, _WINDOW)
-        .where("region_qual != '' AND start_pos < region_end AND region_start < end_pos")
-        .select(*REGION, "sites", "region_seq", "region_qual", "haplotypes")
-        .hint("rebalance")
+        spread(pieces.where("region_qual != ''"), "aln_id")
         .select(*REGION, "sites", likelihood_list(partial(gapped, free_ends=True)).alias("by_haplotype"))
         .selectExpr("*", "posexplode(sites) AS (site_no, carried)")
         .selectExpr(
@@ -158,8 +165,9 @@ def _best_genotypes(reads: DataFrame, assemblies: DataFrame) -> DataFrame:
 
 def _called_alleles(genotypes: DataFrame, assemblies: DataFrame) -> DataFrame:
     """The alternative alleles of the genotypes. Each is reported by the one region in which it starts."""
+    both = "stack(2, second, depths[1], nullif(first, second), depths[0]) AS (allele, alt_depth)"
     return (
-        genotypes.selectExpr("*", "stack(2, second, depths[1], nullif(first, second), depths[0]) AS (allele, alt_depth)")
+        genotypes.selectExpr("*", both)
         .where("allele > 0")
         .join(assemblies, REGION)
         .selectExpr("*", "inline(array(sites[site_no].alleles[allele - 1]))")

@@ -1,4 +1,4 @@
-"""Call and genotype variants. All functions take reads that have passed the filter."""
+"""Call and genotype variants. All functions take ``trusted_reads`` and skip the malformed ones."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from readloom.functions.alleles import VARIANT_KEY
 from readloom.functions.genotypes import CALL_COLUMNS, DEFAULT_MIN_CALL_QUAL
 from readloom.kernels.bases import LETTERS
 from readloom.operators import pileup
+from readloom.operators.filtering import sound_reads
 from readloom.operators.genome import REFERENCE_TILE, reference_tiles, tile_slice
 from readloom.operators.indels import DEFAULT_MAX_INDEL_SIZE, indel_evidence
 from readloom.operators.intervals import merge_across_tiles, merge_within_tiles, overlap_join
@@ -100,7 +101,7 @@ def indel_calls(
         .agg(F.expr("min(struct(-alt_depth AS rank, ref_allele, alt_allele, alt_depth, alt_only)) AS best"))
         .select("contig", "pos", "best.ref_allele", "best.alt_allele", "best.alt_depth", "best.alt_only")
     )
-    spans = reads.groupBy("contig", "start_pos", "end_pos").agg(F.count("*").alias("reads"))
+    spans = sound_reads(reads).groupBy("contig", "start_pos", "end_pos").agg(F.count("*").alias("reads"))
     spanning = overlap_join(spans, ("start_pos", "end_pos"), sites, ("pos", "pos + 1")).where(spans_site)
     return (
         spanning.select(*VARIANT_KEY, "alt_depth", "reads")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from readloom.functions import cigar, flags
 from readloom.functions.qualities import quality_sum
 from readloom.functions.validity import is_sound
+from readloom.operators.filtering import sound_reads
 from readloom.operators.skew import lookup
 from readloom.storage import materialize
 
@@ -30,12 +31,14 @@ def is_candidate() -> Column:
 
 def with_duplicate_keys(reads: DataFrame) -> DataFrame:
     """The candidates with ``is_reverse``, the unclipped ``five_prime`` position and a quality ``score``."""
-    is_reverse = flags.has(flags.REVERSE)
-    five_prime = F.when(is_reverse, F.expr("end_pos - 1") + cigar.trailing_clip_length()).otherwise(
-        F.col("start_pos") - cigar.leading_clip_length()
-    )
-    return reads.where(is_candidate()).withColumns(
-        {"five_prime": five_prime, "is_reverse": is_reverse, "score": quality_sum(MIN_SCORED_QUALITY)}
+    five_prime = f"""if((flags & {flags.REVERSE}) != 0,
+        end_pos - 1 + {cigar.trailing_clip_length()}, start_pos - {cigar.leading_clip_length()})"""
+    return sound_reads(reads.where(flags.lacks(flags.NOT_PRIMARY))).withColumns(
+        {
+            "five_prime": F.expr(five_prime),
+            "is_reverse": flags.has(flags.REVERSE),
+            "score": quality_sum(MIN_SCORED_QUALITY),
+        }
     )
 
 
@@ -132,6 +135,11 @@ def duplicate_ids(keys: DataFrame) -> DataFrame:
     return keys.select("aln_id").join(kept_pairs.unionByName(kept_singles), "aln_id", "left_anti")
 
 
+def find_duplicates(reads: DataFrame) -> DataFrame:
+    """The ``aln_id`` of every duplicate among the reads."""
+    return duplicate_ids(stored_duplicate_keys(reads))
+
+
 def with_marks(reads: DataFrame, duplicates: DataFrame) -> DataFrame:
     """Set ``is_duplicate`` and the duplicate flag on the reads listed in ``duplicates``, and clear them elsewhere."""
     return (
@@ -144,7 +152,7 @@ def with_marks(reads: DataFrame, duplicates: DataFrame) -> DataFrame:
 
 def mark_duplicates(reads: DataFrame) -> DataFrame:
     """All reads with ``is_duplicate`` and a matching duplicate flag. Incoming marks are ignored."""
-    return with_marks(reads, duplicate_ids(stored_duplicate_keys(reads)))
+    return with_marks(reads, find_duplicates(reads))
 
 
 def remove_duplicates(reads: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Set malformed alignments aside and keep the reads that are fit for calling."""
+"""Set malformed alignments aside and keep the reads that are fit for calling.
+
+Checking that a record is sound means looking at every base, so it is put off as long as possible: the operators that
+work on bases take ``trusted_reads`` and skip the malformed ones themselves, after their own cheaper filters.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +10,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readloom.functions import flags
-from readloom.functions.validity import DEFAULT_MIN_MAPQ, alignment_problem, has_good_mapq, is_passing, is_sound
+from readloom.functions.validity import DEFAULT_MIN_MAPQ, alignment_problem, has_good_mapq, is_sound, is_trusted
+
+SOUND = "is_sound"
+
+
+def with_soundness(reads: DataFrame) -> DataFrame:
+    """Add ``is_sound``. Where reads are stored with this column, later steps rely on it instead of checking again."""
+    return reads if SOUND in reads.columns else reads.withColumn(SOUND, is_sound())
 
 
 def sound_reads(reads: DataFrame) -> DataFrame:
     """The mapped, well-formed records."""
-    return reads.where(is_sound())
+    return reads.where(SOUND if SOUND in reads.columns else is_sound())
 
 
 def malformed_reads(reads: DataFrame) -> DataFrame:
     """The mapped records that are not well formed, whole, with their ``problem``."""
-    return reads.where(flags.lacks(flags.UNMAPPED)).withColumn("problem", alignment_problem()).dropna(subset="problem")
+    return reads.where(flags.lacks(flags.UNMAPPED) & ~is_sound()).withColumn("problem", alignment_problem())
+
+
+def trusted_reads(
+    reads: DataFrame, min_mapq: int = DEFAULT_MIN_MAPQ, condition: Column | str | None = None
+) -> DataFrame:
+    """The records whose flags and mapping quality allow calling, and that meet the caller's ``condition``, if any."""
+    trusted = reads.where(is_trusted(min_mapq))
+    return trusted if condition is None else trusted.where(condition)
 
 
-def passing_reads(reads: DataFrame, min_mapq: int = DEFAULT_MIN_MAPQ, condition: Column | str | None = None) -> DataFrame:
-    """The reads that are fit for calling and meet the caller's further ``condition``, if any."""
-    passing = reads.where(is_passing(min_mapq))
-    return passing if condition is None else passing.where(condition)
+def passing_reads(
+    reads: DataFrame, min_mapq: int = DEFAULT_MIN_MAPQ, condition: Column | str | None = None
+) -> DataFrame:
+    """The reads that are fit for calling: the sound ones among ``trusted_reads``."""
+    return sound_reads(trusted_reads(reads, min_mapq, condition))
 
 
 def filter_outcomes(reads: DataFrame, min_mapq: int = DEFAULT_MIN_MAPQ) -> DataFrame:

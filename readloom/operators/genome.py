@@ -6,9 +6,10 @@ the length of the stored fragments.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readloom.functions.text import joined_in_order, piece
 from readloom.operators.intervals import with_tiles
 from readloom.operators.skew import lookup
 
@@ -23,39 +24,38 @@ def cut_text(texts: DataFrame, start: str, text: str, width: int) -> DataFrame:
     head = f"int({width} - {start} % {width})"
     pieces = f"""if(length({text}) <= {head}, array({text}), concat(
         array(left({text}, {head})), regexp_extract_all(substring({text}, {head} + 1), '(?s).{{1,{width}}}+', 0)))"""
-    others = [column for column in texts.columns if column != text]
-    return (
-        texts.selectExpr(*others, f"posexplode({pieces}) AS (tile, {text})")
-        .withColumn("tile", F.expr(f"{start} div {width} + tile"))
-        .withColumn(start, F.expr(f"greatest({start}, tile * {width})"))
+    others = [column for column in texts.columns if column not in (start, text)]
+    tile = f"({start} div {width} + piece_no)"
+    return texts.selectExpr(*others, start, f"posexplode({pieces}) AS (piece_no, {text})").selectExpr(
+        *others, f"{tile} AS tile", f"greatest({start}, {tile} * {width}) AS {start}", text
     )
 
 
-def joined_in_order(order: str, text: str) -> Column:
-    """Aggregate: the texts of a small group joined end to end."""
-    return F.expr(f"array_join(sort_array(collect_list(struct({order} AS place, {text} AS text))).text, '')")
-
-
 def contig_lengths(fragments: DataFrame) -> DataFrame:
     """One row per contig with its ``contig_length``."""
     return fragments.where("frag_start = 0").select("contig", "contig_length")
 
 
+def _tile_pieces(fragments: DataFrame) -> DataFrame:
+    uppercase = fragments.selectExpr("contig", "frag_start AS piece_start", "upper(seq) AS piece_seq")
+    return cut_text(uppercase, "piece_start", "piece_seq", REFERENCE_TILE)
+
+
 def reference_tiles(fragments: DataFrame, masked_sites: DataFrame | None = None) -> DataFrame:
     """The uppercase genome as (contig, tile, tile_seq), with N written over any ``masked_sites`` (contig, pos).
 
     Masking the genome once spares every read base a lookup in a catalog that is too large to broadcast.
     """
-    pieces = cut_text(fragments.select("contig", "frag_start", "seq"), "frag_start", "seq", REFERENCE_TILE)
-    tile_seq = F.upper(joined_in_order("frag_start", "seq")).alias("tile_seq")
+    tile_seq = F.expr(f"{joined_in_order('piece_start', 'piece_seq')} AS tile_seq")
     if masked_sites is None:
-        return pieces.groupBy("contig", "tile").agg(tile_seq)
+        return _tile_pieces(fragments).groupBy("contig", "tile").agg(tile_seq)
 
     holes = masked_sites.where("pos >= 0").selectExpr(
         "contig", f"pos div {REFERENCE_TILE} AS tile", f"int(pos % {REFERENCE_TILE}) + 1 AS hole"
     )
     return (
-        pieces.unionByName(holes, allowMissingColumns=True)
+        _tile_pieces(fragments)
+        .unionByName(holes, allowMissingColumns=True)
         .groupBy("contig", "tile")
         .agg(tile_seq, F.collect_set("hole").alias("holes"))
         .selectExpr(
@@ -67,10 +67,14 @@ def reference_tiles(fragments: DataFrame, masked_sites: DataFrame | None = None)
     )
 
 
+def _between(text: str, origin: str, start: str, end: str) -> str:
+    first = f"greatest({start} - {origin}, 0)"
+    return piece(text, first, f"least({end} - {origin}, {REFERENCE_TILE}) - {first}")
+
+
 def tile_slice(start: str, end: str) -> str:
     """SQL for the part of ``tile_seq`` that lies between two contig positions."""
-    first = f"greatest({start} - tile * {REFERENCE_TILE}, 0)"
-    return f"substring(tile_seq, int({first}) + 1, int(least({end} - tile * {REFERENCE_TILE}, {REFERENCE_TILE}) - {first}))"
+    return _between("tile_seq", f"tile * {REFERENCE_TILE}", start, end)
 
 
 def with_reference_text(
@@ -80,5 +84,6 @@ def with_reference_text(
 
     The text stops at the contig's end. Rows off the reference may be left out, unless ``how`` is "left".
     """
-    pieces = lookup(with_tiles(rows, start, end, REFERENCE_TILE), reference_tiles(fragments), ["contig", "tile"], how)
-    return pieces.groupBy(*rows.columns).agg(joined_in_order("tile", tile_slice(start, end)).alias(name))
+    pieces = lookup(with_tiles(rows, start, end, REFERENCE_TILE), _tile_pieces(fragments), ["contig", "tile"], how)
+    text = joined_in_order("piece_start", _between("piece_seq", "piece_start", start, end))
+    return pieces.groupBy(*rows.columns).agg(F.expr(f"{text} AS {name}"))

@@ -1,7 +1,7 @@
 """Explain the reads of each active region by a pair of haplotypes.
 
-A region has a small, fixed number of haplotypes. They travel with each read, so reads are scored where they lie
-and only sums are shuffled.
+A region has a small, fixed number of haplotypes. They travel with each read, so any task can score any read,
+and only sums are gathered per region.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from readloom.kernels.likelihoods import Model, score_haplotypes, ungapped
 from readloom.operators.genome import with_reference_text
 from readloom.operators.regions import REGION, region_reads
+from readloom.operators.skew import spread
 
 MIN_SUPPORT = 2
 MAX_ALTERNATIVE_HAPLOTYPES = 7
@@ -50,14 +51,9 @@ def read_likelihoods(reads: DataFrame, haplotypes: DataFrame, model: Model = ung
     regions = haplotypes.groupBy(*REGION, "region_end").agg(
         F.expr("sort_array(collect_list(struct(hap_no, hap_seq))).hap_seq AS haplotypes")
     )
-    return (
-        region_reads(reads, regions)
-        .where("is_spanning AND region_qual != ''")
-        .select(*REGION, "aln_id", "region_seq", "region_qual", "haplotypes")
-        # Scoring costs far more than moving these short pieces, and the reads of regions are unevenly spread.
-        .hint("rebalance")
-        .select(*REGION, "aln_id", likelihood_list(model).alias("likelihoods"))
-    )
+    pieces = region_reads(reads, regions).where("is_spanning AND region_qual != ''")
+    # Scoring costs far more than moving these short pieces, and the reads of regions are unevenly spread.
+    return spread(pieces, "aln_id").select(*REGION, "aln_id", likelihood_list(model).alias("likelihoods"))
 
 
 def genotype_terms(likelihoods: str) -> str:
@@ -75,7 +71,10 @@ def best_haplotype_pairs(likelihoods: DataFrame) -> DataFrame:
         .groupBy(*REGION, "hap_1", "hap_2")
         .agg(F.sum("term").alias("log_likelihood"), F.count("*").alias("read_count"))
         .groupBy(*REGION)
-        .agg(F.expr("collect_list(struct(hap_1, hap_2, log_likelihood, read_count)) AS pairs"), F.max("log_likelihood").alias("top"))
-        .selectExpr(*REGION, f"array_min(filter(pairs, pair -> pair.log_likelihood >= top - {SCORE_TOLERANCE})) AS best")
+        .agg(
+            F.expr("collect_list(struct(hap_1, hap_2, log_likelihood, read_count)) AS pairs"),
+            F.expr(f"max(log_likelihood) - {SCORE_TOLERANCE} AS tie_limit"),
+        )
+        .selectExpr(*REGION, "array_min(filter(pairs, pair -> pair.log_likelihood >= tie_limit)) AS best")
         .select(*REGION, "best.*")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from readloom.functions import alleles, cigar
 from readloom.functions.alleles import VARIANT_KEY
+from readloom.functions.text import piece
 from readloom.operators.alignments import cigar_operations
 from readloom.operators.genome import with_reference_text
 from readloom.storage import materialize_measured
@@ -67,7 +68,7 @@ def _move_left(indels: DataFrame, fragments: DataFrame, lookback: int) -> DataFr
 
 
 def indels_in_reads(reads: DataFrame, max_indel_size: int = DEFAULT_MAX_INDEL_SIZE) -> DataFrame:
-    """The I and D operations of sound reads, as input for ``leftmost_forms``."""
+    """The I and D operations of the reads, as input for ``leftmost_forms``."""
     return (
         cigar_operations(reads.where("contains(cigar, 'I') OR contains(cigar, 'D')"))
         .where(f"op IN ('I', 'D') AND op_length <= {max_indel_size}")
@@ -106,7 +107,7 @@ def indels_in_catalog(known: DataFrame, max_indel_size: int = DEFAULT_MAX_INDEL_
 
 
 def indel_evidence(reads: DataFrame, fragments: DataFrame, max_indel_size: int = DEFAULT_MAX_INDEL_SIZE) -> DataFrame:
-    """One row per insertion or deletion that a passing read shows, in its leftmost form."""
+    """One row per insertion or deletion that a read shows, in its leftmost form."""
     evidence = leftmost_forms(indels_in_reads(reads, max_indel_size), fragments)
     return evidence.select("aln_id", "op_no", "start_pos", "end_pos", "raw_pos", *VARIANT_KEY)
 
@@ -123,25 +124,29 @@ def known_indel_catalog(known: DataFrame, fragments: DataFrame, max_indel_size:
 
 
 def left_align(reads: DataFrame, fragments: DataFrame) -> DataFrame:
-    """For sound reads on the reference with a single indel: the ``cigar`` with that indel ``moved_by`` bases left."""
-    steps = cigar_operations(reads.where((cigar.count_of("ID") == 1) & ~F.col("cigar").contains("N")))
+    """For the reads on the reference with a single indel: the ``cigar`` with that indel ``moved_by`` bases left."""
+    steps = cigar_operations(reads.where(f"{cigar.count_of('ID')} = 1 AND NOT contains(cigar, 'N')"))
     indels = steps.where("op IN ('I', 'D')").selectExpr(
-        "aln_id", "contig", "start_pos", "end_pos", "cigar", "op", "op_length",
+        "aln_id",
+        "contig",
+        "start_pos",
+        "end_pos",
+        "cigar",
+        "op",
+        "op_length",
         "ref_start - start_pos AS aligned_before",
         "end_pos - ref_end AS aligned_after",
         "if(op = 'I', upper(right(left(seq, read_end), int(aligned_before + op_length))), NULL) AS read_text",
     )
+    moved = cigar.with_one_indel("aligned_before - moved_by", "concat(op_length, op)", "aligned_after + moved_by")
     return (
         with_reference_text(indels, fragments, "start_pos", "end_pos", "ref_text")
         .where("length(ref_text) = end_pos - start_pos")
         .selectExpr(
             "*",
             "left(coalesce(read_text, ref_text), int(aligned_before)) AS before",
-            "substring(coalesce(read_text, ref_text), int(aligned_before) + 1, int(op_length)) AS unit",
+            f"{piece('coalesce(read_text, ref_text)', 'aligned_before', 'op_length')} AS unit",
         )
         .withColumn("moved_by", F.least(alleles.left_shift("before", "unit"), F.expr("int(aligned_before) - 1")))
-        .withColumn(
-            "moved_cigar", cigar.with_one_indel("aligned_before - moved_by", "concat(op_length, op)", "aligned_after + moved_by")
-        )
-        .selectExpr("aln_id", "if(moved_by = 0, cigar, moved_cigar) AS cigar", "moved_by")
+        .selectExpr("aln_id", f"if(moved_by = 0, cigar, {moved}) AS cigar", "moved_by")
     )

@@ -1,4 +1,4 @@
-"""What the reads show at each position. All functions take reads that have passed the filter."""
+"""What the reads show at each position. All functions take ``trusted_reads`` and skip the malformed ones."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions import cigar, flags
+from readloom.functions.text import piece
 from readloom.kernels.bases import LETTERS, MIN_BASE_QUALITY, QUALITY_OFFSET
 from readloom.kernels.pileup import pile_up
 from readloom.operators.alignments import aligned_blocks, blocks_on_reference
+from readloom.operators.filtering import sound_reads
 from readloom.operators.genome import cut_text, reference_tiles
 from readloom.operators.intervals import JOIN_TILE, with_tiles
 from readloom.operators.skew import lookup, with_slice_counts
@@ -69,7 +71,7 @@ def partial_site_sums(
     genome = fragments.selectExpr("contig", "frag_start AS block_start", "seq AS bases")
     genome = cut_text(genome, "block_start", "bases", PILEUP_TILE)
     if by:
-        reached = with_tiles(reads, "start_pos", "end_pos", PILEUP_TILE).select(*keys).distinct()
+        reached = with_tiles(sound_reads(reads), "start_pos", "end_pos", PILEUP_TILE).select(*keys).distinct()
         genome = lookup(reached, genome, ["contig", "tile"])
 
     load = reads.selectExpr(*by, "contig", f"start_pos div {PILEUP_TILE} AS tile")
@@ -133,23 +135,22 @@ def base_pileup(reads: DataFrame, fragments: DataFrame) -> DataFrame:
 
     The reference is joined to blocks, so the rows per base are made last and never shuffled.
     """
-    insertion = f"""if(contains(cigar, 'I'), get(transform(
-        filter({cigar.operations_of()}, step -> step.op = 'I' AND step.ref_start = block_end),
-        step -> upper(substring(seq, step.read_offset + 1, int(step.op_length)))), 0), NULL) AS insertion"""
+    inserted = piece("seq", "read_end", "next_step.op_length")
+    insertion = f"if(next_step.op = 'I' AND block_end = ref_end, upper({inserted}), NULL) AS insertion"
     blocks = blocks_on_reference(
         reads, reference_tiles(fragments), ["aln_id", "flags", insertion], cigar.ALIGNED_OPS + "D", "left"
     )
-    columns = """arrays_zip(
-        sequence(block_start, block_end - 1), split(coalesce(ref_bases, ''), ''), split(upper(bases), ''), split(quals, ''))"""
-    return blocks.selectExpr(
-        "aln_id", "contig", "flags", "block_end", "insertion", f"inline({columns}) AS (pos, ref_base, base, symbol)"
-    ).select(
+
+    def letter(text: str) -> str:
+        return f"if(pos - block_start < octet_length({text}), {piece(text, 'pos - block_start', '1')}, NULL)"
+
+    return blocks.selectExpr("*", "explode(sequence(block_start, block_end - 1)) AS pos").selectExpr(
         "aln_id",
         "contig",
         "pos",
-        F.expr("nullif(ref_base, '') AS ref_base"),
-        F.expr("coalesce(nullif(base, ''), '*') AS read_base"),
-        F.expr(f"ascii(nullif(symbol, '')) - {QUALITY_OFFSET} AS quality"),
-        flags.has(flags.REVERSE).alias("is_reverse"),
-        F.expr("if(pos = block_end - 1, insertion, NULL) AS inserted_bases"),
+        f"{letter('ref_bases')} AS ref_base",
+        f"coalesce(upper({letter('bases')}), '*') AS read_base",
+        f"ascii({letter('quals')}) - {QUALITY_OFFSET} AS quality",
+        f"(flags & {flags.REVERSE}) != 0 AS is_reverse",
+        "if(pos = block_end - 1, insertion, NULL) AS inserted_bases",
     )

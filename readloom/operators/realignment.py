@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from readloom.functions import cigar
 from readloom.functions.alleles import VARIANT_KEY
+from readloom.functions.text import piece
 from readloom.functions.validity import DEFAULT_MIN_MAPQ
 from readloom.kernels.bases import QUALITY_OFFSET
 from readloom.kernels.placement import best_placements
 from readloom.operators import indels
-from readloom.operators.filtering import passing_reads
+from readloom.operators.filtering import sound_reads, trusted_reads
 from readloom.operators.genome import with_reference_text
 from readloom.operators.intervals import MERGE_TILE, overlap_join, with_chain_start, with_tiles
-from readloom.operators.skew import lookup
+from readloom.operators.skew import lookup, spread
 from readloom.storage import materialize
 
 WINDOW_PADDING = 300
@@ -44,20 +45,20 @@ class RealignOptions:
 
 
 def target_alleles(
-    reads: DataFrame, fragments: DataFrame, known: DataFrame | None = None, options: RealignOptions = RealignOptions()
+    seen: DataFrame, fragments: DataFrame, known: DataFrame | None = None, options: RealignOptions = RealignOptions()
 ) -> DataFrame:
-    """One row per distinct indel of a target, from passing reads and, if given, ``known`` variants.
+    """One row per distinct indel of a target, from the rows of ``indels_in_reads`` and any ``known`` variants.
 
     With known variants only they are candidates, though the reads' own indels still shape the targets.
     A target is at most ``max_target_size`` long, so a tile that sees that far past its end can form its own.
     """
-    seen = indels.indels_in_reads(reads, options.max_indel_size)
     if known is None:
         forms = indels.leftmost_forms(seen, fragments).withColumn("is_candidate", F.lit(True))
     else:
         listed = indels.indels_in_catalog(known.select(*VARIANT_KEY), options.max_indel_size)
         forms = indels.leftmost_forms(seen.unionByName(listed, allowMissingColumns=True), fragments)
-        forms = forms.withColumn("is_candidate", F.expr("raw_ref <=> stated_ref")).where("is_candidate OR aln_id IS NOT NULL")
+        forms = forms.selectExpr("*", "raw_ref <=> stated_ref AS is_candidate")
+        forms = forms.where("is_candidate OR aln_id IS NOT NULL")
     distinct = forms.groupBy(*VARIANT_KEY).agg(
         F.count("aln_id").alias("evidence_count"),
         F.count_distinct("aln_id").alias("support"),
@@ -109,8 +110,9 @@ def consensuses(windows: DataFrame) -> DataFrame:
 def assign_to_targets(reads: DataFrame, target_rows: DataFrame) -> DataFrame:
     """Each read that overlaps targets, with the columns of the leftmost one and ``overlapped_targets``."""
     own_targets = Window.partitionBy("aln_id")
+    overlaps = overlap_join(reads, ("start_pos", "end_pos"), target_rows, ("target_start", "target_end"))
     return (
-        overlap_join(reads, ("start_pos", "end_pos"), target_rows, ("target_start", "target_end"))
+        spread(overlaps, "aln_id")
         .select(
             "*",
             F.count("*").over(own_targets).alias("overlapped_targets"),
@@ -122,21 +124,22 @@ def assign_to_targets(reads: DataFrame, target_rows: DataFrame) -> DataFrame:
 
 
 def score_reads(reads: DataFrame, windows: DataFrame) -> DataFrame:
-    """One row per passing read and candidate of its target, with its lowest costs on reference and consensus.
+    """One row per read and candidate of its target, with its lowest costs on reference and consensus.
 
     Reads with several gaps, or that reach beyond the window, are not scored.
     """
     unclipped = (
-        reads.where(cigar.count_of("IDN") <= 1)
-        .withColumns({"skipped": cigar.leading_clip_length("S"), "cut": cigar.trailing_clip_length("S")})
+        sound_reads(reads)
+        .where(f"{cigar.IS_ONE_MATCH} OR {cigar.count_of('IDN')} <= 1")
+        .selectExpr("*", f"{cigar.leading_clip_length('S')} AS skipped", f"{cigar.trailing_clip_length('S')} AS cut")
         .selectExpr(
             "aln_id",
             "contig",
             "start_pos",
             "end_pos",
             "cigar",
-            "substring(seq, int(skipped) + 1, int(octet_length(seq) - skipped - cut)) AS bases",
-            "substring(qual, int(skipped) + 1, int(octet_length(seq) - skipped - cut)) AS quals",
+            f"{piece('seq', 'skipped', 'octet_length(seq) - skipped - cut')} AS bases",
+            f"{piece('qual', 'skipped', 'octet_length(seq) - skipped - cut')} AS quals",
         )
     )
     fits = "length(bases) <= length(window_seq) + length(c.alt_allele) - length(c.ref_allele)"
@@ -193,6 +196,7 @@ def new_alignments(scores: DataFrame, options: RealignOptions = RealignOptions()
     # A row without a gain neither changes a decision nor moves a read.
     improved = materialize(scores.where("consensus_score < ref_score"), "improved-reads")
     accepted = decisions(improved, options).where("is_accepted").select(*TARGET, "consensus_no")
+    new_cigar = cigar.with_one_indel("before", "if(deleted > 0, deleted || 'D', inserted || 'I')", "after")
     return (
         lookup(improved, accepted, [*TARGET, "consensus_no"])
         .selectExpr(
@@ -204,26 +208,33 @@ def new_alignments(scores: DataFrame, options: RealignOptions = RealignOptions()
             "length(bases) - before - inserted AS after",
         )
         .where(f"before > 0 AND after > 0 AND consensus_score < {_present_cost()}")
-        .select(
-            "aln_id",
-            "new_start",
-            F.expr("pos + 1 + deleted + after AS new_end"),
-            cigar.with_one_indel("before", "if(deleted > 0, deleted || 'D', inserted || 'I')", "after").alias("new_cigar"),
-        )
+        .selectExpr("aln_id", "new_start", "pos + 1 + deleted + after AS new_end", f"{new_cigar} AS new_cigar")
     )
 
 
-def realign(
+def find_moves(
     reads: DataFrame,
     fragments: DataFrame,
     known: DataFrame | None = None,
     options: RealignOptions = RealignOptions(),
-    min_mapq: int = DEFAULT_MIN_MAPQ,
+    ignored: DataFrame | None = None,
 ) -> DataFrame:
+    """The ``new_alignments`` of trusted reads.
+
+    Reads whose ``aln_id`` is in ``ignored`` neither give evidence nor move. They are taken out of the few rows that
+    show an indel or gain from one, which spares the caller a join with all reads.
+    """
+
+    def heeded(rows: DataFrame) -> DataFrame:
+        return rows if ignored is None else rows.join(ignored, "aln_id", "left_anti")
+
+    alleles = target_alleles(heeded(indels.indels_in_reads(reads, options.max_indel_size)), fragments, known, options)
+    windows = materialize(target_windows(alleles, fragments, options), "targets")
+    return new_alignments(heeded(score_reads(reads, windows)), options)
+
+
+def with_moves(reads: DataFrame, moves: DataFrame) -> DataFrame:
     """All records with ``is_realigned``. A moved read keeps its old start and CIGAR in the tags OP and OC."""
-    passing = passing_reads(reads, min_mapq)
-    windows = materialize(target_windows(target_alleles(passing, fragments, known, options), fragments, options), "targets")
-    moved = new_alignments(score_reads(passing, windows), options)
     changes = {
         "is_realigned": "new_cigar IS NOT NULL",
         "start_pos": "coalesce(new_start, start_pos)",
@@ -235,7 +246,18 @@ def realign(
             filter(coalesce(tags, array()), tag -> (tag RLIKE '^O[PC]:') IS NOT TRUE),
             array('OP:i:' || (start_pos + 1), 'OC:Z:' || cigar)))"""
     return (
-        reads.join(moved, "aln_id", "left")
+        reads.join(moves, "aln_id", "left")
         .withColumns({name: F.expr(change) for name, change in changes.items()})
         .drop("new_start", "new_end", "new_cigar")
     )
+
+
+def realign(
+    reads: DataFrame,
+    fragments: DataFrame,
+    known: DataFrame | None = None,
+    options: RealignOptions = RealignOptions(),
+    min_mapq: int = DEFAULT_MIN_MAPQ,
+) -> DataFrame:
+    """All records, with those that are fit for calling realigned to their own indels or to the ``known`` ones."""
+    return with_moves(reads, find_moves(trusted_reads(reads, min_mapq), fragments, known, options))

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from readloom.functions import flags
 from readloom.functions.qualities import empirical_quality
-from readloom.functions.validity import is_sound
 from readloom.kernels.bases import QUALITY_LEVELS
 from readloom.kernels.covariates import (
     CONTEXTS,
@@ -25,7 +24,7 @@ from readloom.kernels.covariates import (
     count_observations,
 )
 from readloom.operators.alignments import blocks_on_reference
-from readloom.operators.filtering import sound_reads
+from readloom.operators.filtering import with_soundness
 from readloom.operators.genome import reference_tiles
 from readloom.operators.skew import lookup
 from readloom.storage import materialize_measured
@@ -49,7 +48,7 @@ def partial_observations(reads: DataFrame, masked_tiles: DataFrame, by: Sequence
     """Counts per task, ready for ``sum_observations``. ``reads`` may be a stream."""
     labels = ["read_group", *by]
     blocks = blocks_on_reference(
-        sound_reads(reads.where(flags.lacks(flags.UNUSABLE))),
+        reads.where(flags.lacks(flags.UNUSABLE)),
         masked_tiles,
         [
             *labels,
@@ -137,8 +136,7 @@ def apply_corrections(reads: DataFrame, corrections: DataFrame, max_broadcast_by
     )
     per_group, size = materialize_measured(per_group, "shifts", F.sum("table_bytes"))
 
-    sound = reads.withColumn("is_sound", is_sound())
-    prepared = sound.selectExpr(
+    prepared = with_soundness(reads).selectExpr(
         *reads.columns,
         f"""struct(read_group, {_IS_REVERSE} AS is_reverse, {_cycle_at('0')} AS first_cycle, 'N' AS lead,
                    if(is_sound, seq, NULL) AS bases, qual AS quals) AS calibration""",

@@ -1,4 +1,4 @@
-"""Active regions: the short stretches of the genome where passing reads disagree with the reference."""
+"""Active regions: the short stretches of the genome where the trusted reads disagree with the reference."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readloom.functions import cigar
+from readloom.functions.text import piece
+from readloom.operators.filtering import sound_reads
 from readloom.operators.genome import contig_lengths
 from readloom.operators.indels import indel_evidence
 from readloom.operators.intervals import MERGE_TILE, link_across_tiles, merge_within_tiles, overlap_join, with_tiles
@@ -42,15 +44,16 @@ def activity_profile(
         .groupBy("contig", "tile", "pos")
         .agg(F.sum("read_depth").alias("read_depth"), F.sum("evidence").alias("evidence"))
         .where("read_depth > 0")
-        .withColumns({"near_depth": F.sum("read_depth").over(nearby), "near_evidence": F.sum("evidence").over(nearby)})
+        .withColumn("excess", F.expr(f"{BASES_PER_EVIDENCE} * evidence - read_depth"))
+        .withColumns({"near_depth": F.sum("read_depth").over(nearby), "near_excess": F.sum("excess").over(nearby)})
         .where(f"tile = pos div {MERGE_TILE}")
         .selectExpr(
             "contig",
             "pos",
             "read_depth",
             "evidence",
-            "near_evidence / near_depth AS activity",
-            f"{BASES_PER_EVIDENCE} * near_evidence > near_depth AS is_active",
+            f"(near_excess + near_depth) div {BASES_PER_EVIDENCE} / near_depth AS activity",
+            "near_excess > 0 AS is_active",
         )
     )
 
@@ -63,7 +66,7 @@ def regions_around(
     own_sites = F.expr(f"collect_list(if(pos div {MERGE_TILE} = tile, pos, NULL)) AS sites")
     runs = link_across_tiles(merge_within_tiles(padded, ["contig"], own_sites), ["contig"])
 
-    def piece(pos: str) -> str:
+    def piece_no(pos: str) -> str:
         return f"({pos} - chain_start) div {max_length}"
 
     return (
@@ -71,8 +74,9 @@ def regions_around(
         .selectExpr(
             "*",
             f"""inline(concat(
-                transform(sequence({piece('run_start')}, {piece('run_end - 1')}), n -> named_struct('piece', n, 'found', 0)),
-                transform(sites, site -> named_struct('piece', {piece('site')}, 'found', 1))))""",
+                transform(sequence({piece_no('run_start')}, {piece_no('run_end - 1')}),
+                          n -> named_struct('piece', n, 'found', 0)),
+                transform(sites, site -> named_struct('piece', {piece_no('site')}, 'found', 1))))""",
         )
         .selectExpr(
             "contig",
@@ -98,17 +102,17 @@ def region_reads(
 ) -> DataFrame:
     """One row per region and read that overlaps its ``span``: the region's columns and the read's piece inside."""
     start, end = span
-    reads = reads.select("aln_id", "contig", "start_pos", "end_pos", "cigar", "seq", "qual")
+    reads = sound_reads(reads).select("aln_id", "contig", "start_pos", "end_pos", "cigar", "seq", "qual")
     return (
         overlap_join(reads, ("start_pos", "end_pos"), regions, span)
-        .withColumns({"first": cigar.read_offset_at(start), "last": cigar.read_offset_at(end)})
+        .selectExpr("*", f"{cigar.read_offset_at(start)} AS first", f"{cigar.read_offset_at(end)} AS last")
         .selectExpr(
             *regions.columns,
             "aln_id",
             "start_pos",
             "end_pos",
             f"start_pos <= {start} AND end_pos >= {end} AS is_spanning",
-            "upper(substring(seq, first + 1, last - first)) AS region_seq",
-            "substring(qual, first + 1, last - first) AS region_qual",
+            f"upper({piece('seq', 'first', 'last - first')}) AS region_seq",
+            f"{piece('qual', 'first', 'last - first')} AS region_qual",
         )
     )

@@ -10,7 +10,19 @@ from pyspark.sql import functions as F
 MAX_CROWDED_KEYS = 100_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys``, which must not be skewed, ahead of a step that does much work per byte.
+
+    Adaptive execution merges partitions by their size alone, and would leave such a step to a few tasks.
+    """
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *keys)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
+) -> DataFrame:
     """An equi-join in the shape whose hot keys adaptive execution splits over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later step relies on

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from readloom.functions.alleles import VARIANT_KEY
 from readloom.operators import calling
-from readloom.operators.filtering import passing_reads
+from readloom.operators.filtering import SOUND, passing_reads, with_soundness
 from readloom.operators.skew import lookup
 from readloom.plans.options import JobOptions
 from readloom.plans.outputs import quarantine, refuse_to_replace
@@ -15,7 +15,7 @@ from readloom.plans.stages import logged
 from readloom.sinks import vcf
 from readloom.sources.inputs import load_genome, load_reads
 from readloom.sources.lines import Paths
-from readloom.storage import materialize
+from readloom.storage import materialize, side_by_side
 
 # Every line of the VCF file has a column per sample.
 MAX_SAMPLES = 100_000
@@ -41,17 +41,20 @@ def call_cohort(
     """
     refuse_to_replace(spark, [output_path, options.quarantine_path], [reads_path, reference_path, options.read_groups])
     with logged("load"):
-        loaded = load_reads(spark, reads_path)
-        genome = load_genome(spark, reference_path, options.fragment_length)
+        loaded, genome = side_by_side(
+            spark,
+            lambda: load_reads(spark, reads_path),
+            lambda: load_genome(spark, reference_path, options.fragment_length),
+        )
         if options.read_groups:
             samples, key = spark.read.parquet(options.read_groups), ["read_group"]
         elif loaded.read_groups is not None:
             samples, key = loaded.read_groups, ["file_name", "read_group"]
         else:
             raise ValueError("a table of reads needs the option read_groups to tell the samples apart")
-        passing = passing_reads(loaded.rows, options.min_mapq, options.read_filter)
+        passing = passing_reads(with_soundness(loaded.rows), options.min_mapq, options.read_filter)
         reads = lookup(passing, samples.select(*key, "sample_name").dropna(), key).select(
-            "aln_id", "sample_name", "contig", "start_pos", "end_pos", "cigar", "seq", "qual"
+            "aln_id", "sample_name", "contig", "start_pos", "end_pos", "cigar", "seq", "qual", SOUND
         )
         reads = materialize(reads, "reads")
     with logged("call"):

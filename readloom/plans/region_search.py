@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readloom.operators.filtering import passing_reads
+from readloom.operators.filtering import trusted_reads
 from readloom.operators.regions import active_regions
 from readloom.plans.options import JobOptions
 from readloom.plans.outputs import quarantine, refuse_to_replace
@@ -20,7 +20,7 @@ def find_regions(
     refuse_to_replace(spark, [output_path, options.quarantine_path], [reads_path, reference_path])
     loaded = load_reads(spark, reads_path)
     genome = load_genome(spark, reference_path, options.fragment_length)
-    reads = passing_reads(loaded.rows, options.min_mapq, options.read_filter)
+    reads = trusted_reads(loaded.rows, options.min_mapq, options.read_filter)
     regions = write_table(active_regions(reads, genome), output_path)
     quarantine([loaded.rejects], output_path, options.quarantine_path)
     return regions

@@ -19,19 +19,19 @@ ARCHIVE_BATCHES = 3
 def snp_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-base variants with their genotypes."""
     data = Dataset(spark, data_dir)
-    return calling.snp_calls(data.passing, data.fragments)
+    return calling.snp_calls(data.trusted, data.fragments)
 
 
 def indel_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insertions and deletions with their genotypes."""
     data = Dataset(spark, data_dir)
-    return calling.indel_calls(data.passing, data.fragments)
+    return calling.indel_calls(data.trusted, data.fragments)
 
 
 def calls_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """All calls with their identifier and population frequency, where the catalog has them."""
     data = Dataset(spark, data_dir)
-    calls = calling.variant_calls(data.passing, data.fragments).select(*VARIANT_KEY, "gt")
+    calls = calling.variant_calls(data.trusted, data.fragments).select(*VARIANT_KEY, "gt")
     return known_sites.annotate(calls, data.table("known_snps"))
 
 
@@ -49,24 +49,24 @@ def known_sites_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_site_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genotype at every known SNP."""
     data = Dataset(spark, data_dir)
-    return calling.genotype_known_sites(data.passing, data.fragments, data.table("known_snps"))
+    return calling.genotype_known_sites(data.trusted, data.fragments, data.table("known_snps"))
 
 
 def reference_confidence_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The covered positions without a call, as blocks of equal confidence in the reference."""
     data = Dataset(spark, data_dir)
-    return calling.reference_confidence_blocks(data.passing, data.fragments)
+    return calling.reference_confidence_blocks(data.trusted, data.fragments)
 
 
 def het_site_phasing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heterozygous SNPs joined into blocks of known phase."""
-    return phase_sites(Dataset(spark, data_dir).passing, snp_calls(spark, data_dir))
+    return phase_sites(Dataset(spark, data_dir).trusted, snp_calls(spark, data_dir))
 
 
 def snp_hard_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SNP calls with signs of artefacts and the filters that they fail."""
     data = Dataset(spark, data_dir)
-    filtered = call_quality.with_hard_filters(call_quality.annotated_snp_calls(data.passing, data.fragments))
+    filtered = call_quality.with_hard_filters(call_quality.annotated_snp_calls(data.trusted, data.fragments))
     return filtered.select("contig", "pos", "alt_allele", "qual_by_depth", "rms_mapq", "strand_odds", "filters")
 
 
@@ -78,14 +78,14 @@ def call_assay_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
 def lane_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each read group's share of reference bases where the donor has none, a sign of another person's DNA."""
     markers = materialize(snp_calls(spark, data_dir), "calls")
-    return call_quality.lane_contamination(Dataset(spark, data_dir).passing, markers)
+    return call_quality.lane_contamination(Dataset(spark, data_dir).trusted, markers)
 
 
 def learned_call_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each SNP call is real, learned from the laboratory checks that are not held out."""
     data = Dataset(spark, data_dir)
     labelled = (
-        call_quality.annotated_snp_calls(data.passing, data.fragments)
+        call_quality.annotated_snp_calls(data.trusted, data.fragments)
         .join(call_quality.assay_labels(data.table("site_assays")), VARIANT_KEY, "left")
         .withColumn("is_held_out", F.expr(HELD_OUT_CALLS))
     )
@@ -96,7 +96,7 @@ def learned_call_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_call_tranches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SNP calls scored by their likeness to the calls at known SNPs, and sorted into sensitivity tranches."""
     data = Dataset(spark, data_dir)
-    annotated = call_quality.annotated_snp_calls(data.passing, data.fragments)
+    annotated = call_quality.annotated_snp_calls(data.trusted, data.fragments)
     calls = materialize(known_sites.annotate(annotated, data.table("known_snps")), "calls")
     is_known = F.col("is_known")
     scored = learning.score_by_likeness(calls, is_known).select("contig", "pos", "alt_allele", "is_known", "score")

@@ -11,19 +11,19 @@ from readloom.sources.dataset import Dataset
 def coverage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth along the whole reference, as runs of equal depth."""
     data = Dataset(spark, data_dir)
-    return coverage.coverage_runs(data.passing, data.fragments)
+    return coverage.coverage_runs(data.trusted, data.fragments)
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each contig is sequenced deeply enough to call variants."""
     data = Dataset(spark, data_dir)
-    return coverage.coverage_summary(data.passing, data.fragments)
+    return coverage.coverage_summary(data.trusted, data.fragments)
 
 
 def approx_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth quantiles per contig, to set limits for sites that are too shallow or too deep."""
     data = Dataset(spark, data_dir)
-    return coverage.depth_quantiles(data.passing, data.fragments)
+    return coverage.depth_quantiles(data.trusted, data.fragments)
 
 
 def gc_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _store(rows: DataFrame, rejects: DataFrame, *partition_by: str) -> DataFrame
 
 def sam_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived SAM files as a table of alignments, partitioned by contig; bad lines go to a quarantine."""
-    loaded = sam.read_sam(spark, restore_text_files(Dataset(spark, data_dir).table("sam_lines"), "sam"))
+    loaded = sam.read_sam(spark, restore_text_files(Dataset(spark, data_dir).table("sam_lines")))
     return _store(loaded.records, loaded.rejects, "contig")
 
 
@@ -38,7 +38,7 @@ def bam_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vcf_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived VCF files as one table of known variants; bad lines go to a quarantine."""
-    return _store(*read_vcf(spark, restore_text_files(Dataset(spark, data_dir).table("vcf_lines"), "vcf")))
+    return _store(*read_vcf(spark, restore_text_files(Dataset(spark, data_dir).table("vcf_lines"))))
 
 
 def sam_header_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def sam_header_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fasta_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived FASTA files as a table of numbered fragments."""
-    fragments = fasta.read_fasta(spark, restore_text_files(Dataset(spark, data_dir).table("fasta_lines"), "fa"))
+    fragments = fasta.read_fasta(spark, restore_text_files(Dataset(spark, data_dir).table("fasta_lines")))
     return write_table(fragments, f"{scratch_folder(spark, 'ingest')}/table")
 
 

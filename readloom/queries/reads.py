@@ -49,7 +49,7 @@ def read_group_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cigar_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations of every sound alignment, with their places in the read and on the reference."""
-    return alignments.cigar_operations(filtering.sound_reads(Dataset(spark, data_dir).reads)).selectExpr(
+    return alignments.cigar_operations(Dataset(spark, data_dir).reads).selectExpr(
         "aln_id", "op_no", "op", "try_cast(op_length AS INT) AS op_length", "read_offset", "ref_start", "ref_end"
     )
 
@@ -57,7 +57,7 @@ def cigar_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatch_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alignment's edit distance and mismatch text against the reference."""
     data = Dataset(spark, data_dir)
-    return alignments.mismatch_tags(filtering.sound_reads(data.reads), data.fragments)
+    return alignments.mismatch_tags(data.reads, data.fragments)
 
 
 def fragment_reads_padded(spark: SparkSession, data_dir: str) -> DataFrame:

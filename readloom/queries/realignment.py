@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import indels, realignment
-from readloom.operators.filtering import sound_reads
 from readloom.operators.realignment import TARGET
 from readloom.sources.dataset import Dataset
 from readloom.storage import materialize
@@ -13,18 +12,22 @@ from readloom.storage import materialize
 _ALIGNMENT = ["aln_id", "start_pos", "end_pos", "cigar", "is_realigned"]
 
 
+def _alleles(data: Dataset, known: DataFrame | None = None) -> DataFrame:
+    return realignment.target_alleles(indels.indels_in_reads(data.trusted), data.fragments, known)
+
+
 def _windows(data: Dataset, known: DataFrame | None = None) -> DataFrame:
-    return realignment.target_windows(realignment.target_alleles(data.passing, data.fragments, known), data.fragments)
+    return realignment.target_windows(_alleles(data, known), data.fragments)
 
 
 def _scores(data: Dataset) -> DataFrame:
-    return realignment.score_reads(data.passing, materialize(_windows(data), "targets"))
+    return realignment.score_reads(data.trusted, materialize(_windows(data), "targets"))
 
 
 def indel_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insertion and deletion of the passing reads, in its leftmost form."""
     data = Dataset(spark, data_dir)
-    evidence = indels.indel_evidence(data.passing, data.fragments)
+    evidence = indels.indel_evidence(data.trusted, data.fragments)
     return evidence.select("aln_id", "op_no", "contig", "raw_pos", "pos", "ref_allele", "alt_allele")
 
 
@@ -37,13 +40,12 @@ def known_indel_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def indel_left_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CIGAR of each read with one indel, after that indel has moved to the start of its repeat."""
     data = Dataset(spark, data_dir)
-    return indels.left_align(sound_reads(data.reads), data.fragments)
+    return indels.left_align(data.reads, data.fragments)
 
 
 def realign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals in which realignment is tried."""
-    data = Dataset(spark, data_dir)
-    return realignment.targets(realignment.target_alleles(data.passing, data.fragments))
+    return realignment.targets(_alleles(Dataset(spark, data_dir)))
 
 
 def realign_read_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,45 +14,45 @@ _PER_HAPLOTYPE = [*REGION, "aln_id", "posexplode(likelihoods) AS (hap_no, log_li
 
 
 def _regions(data: Dataset) -> DataFrame:
-    return materialize(regions.active_regions(data.passing, data.fragments), "regions")
+    return materialize(regions.active_regions(data.trusted, data.fragments), "regions")
 
 
 def _candidates(data: Dataset) -> DataFrame:
-    return haplotypes.candidate_haplotypes(data.passing, data.fragments, _regions(data))
+    return haplotypes.candidate_haplotypes(data.trusted, data.fragments, _regions(data))
 
 
 def _likelihoods(data: Dataset, model: Model) -> DataFrame:
-    return haplotypes.read_likelihoods(data.passing, materialize(_candidates(data), "haplotypes"), model)
+    return haplotypes.read_likelihoods(data.trusted, materialize(_candidates(data), "haplotypes"), model)
 
 
 def base_pileup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per passing read and reference position."""
     data = Dataset(spark, data_dir)
-    return pileup.base_pileup(data.passing, data.fragments)
+    return pileup.base_pileup(data.trusted, data.fragments)
 
 
 def site_allele_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good bases at each position, by letter."""
     data = Dataset(spark, data_dir)
-    return pileup.site_allele_counts(data.passing, data.fragments)
+    return pileup.site_allele_counts(data.trusted, data.fragments)
 
 
 def activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the evidence around each position disagrees with the reference."""
     data = Dataset(spark, data_dir)
-    return regions.activity_profile(data.passing, data.fragments)
+    return regions.activity_profile(data.trusted, data.fragments)
 
 
 def active_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short regions that show signs of variation."""
     data = Dataset(spark, data_dir)
-    return regions.active_regions(data.passing, data.fragments)
+    return regions.active_regions(data.trusted, data.fragments)
 
 
 def region_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads of each active region, cut to it."""
     data = Dataset(spark, data_dir)
-    pieces = regions.region_reads(data.passing, _regions(data))
+    pieces = regions.region_reads(data.trusted, _regions(data))
     return pieces.select(*REGION, "aln_id", "is_spanning", "region_seq", "region_qual")
 
 

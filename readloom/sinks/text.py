@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from posixpath import basename, dirname
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readloom.storage import glob, hadoop_path
-
-_MERGE_THREADS = 16
+from readloom.kernels.files import concatenate
+from readloom.storage import as_uri, glob, hadoop_path, run_for_effect
 
 
 def fixed_lines(spark: SparkSession, texts: Sequence[str], section: int) -> DataFrame:
@@ -34,32 +32,52 @@ def write_sorted(lines: DataFrame, order: Sequence[str], folder: str, by: str |
 
 
 def write_merged(lines: DataFrame, order: Sequence[str], folder: str, file_name: str, by: str | None = None) -> None:
-    """``write_sorted``, with the parts of each folder joined into one file. That file appears only when complete."""
+    """``write_sorted``, with the parts of each folder joined into one file. That file appears only when complete.
+
+    A file system that can do so joins the parts without moving a byte. Elsewhere a task per file copies them.
+    """
     spark = lines.sparkSession
     write_sorted(lines, order, folder, by, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
-    parts = glob(spark, folder, "*/part-*" if by else "part-*")
-    by_target = {f"{own_folder}/{file_name}": list(own_parts) for own_folder, own_parts in groupby(parts, dirname)}
-    with ThreadPoolExecutor(_MERGE_THREADS) as pool:
-        list(pool.map(lambda target: _join_parts(spark, by_target[target], target), by_target))
+    fs, location = hadoop_path(spark, folder)
+    can_join = fs.hasPathCapability(location, "fs.capability.paths.concat")
+    to_copy = {}
+    for own_folder, written in groupby(glob(spark, folder, "*/part-*" if by else "part-*"), dirname):
+        parts = sorted(written, key=lambda part: int(basename(part).split("-")[1]))
+        if can_join or len(parts) == 1:
+            _join_in_place(spark, parts, f"{own_folder}/{file_name}")
+        else:
+            to_copy[f"{own_folder}/{file_name}"] = parts
+    if to_copy:
+        _join_by_copy(spark, to_copy)
 
 
-def _join_parts(spark: SparkSession, names: list[str], target: str) -> None:
-    """Join freshly written parts: without moving bytes where the file system can, else by a buffered copy."""
+def _join_in_place(spark: SparkSession, parts: list[str], target: str) -> None:
     fs, destination = hadoop_path(spark, target)
-    as_path = spark._jvm.org.apache.hadoop.fs.Path
-    parts = [as_path(name) for name in sorted(names, key=lambda name: int(basename(name).split("-")[1]))]
-    joined, *rest = parts
-    if rest and fs.hasPathCapability(destination, "fs.capability.paths.concat"):
-        sources = spark.sparkContext._gateway.new_array(as_path, len(rest))
+    first, *rest = (hadoop_path(spark, part)[1] for part in parts)
+    if rest:
+        sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(rest))
         for place, part in enumerate(rest):
             sources[place] = part
-        fs.concat(joined, sources)
-    elif rest:
-        joined = as_path(f"{dirname(target)}/_merging")
-        with closing(fs.create(joined, False)) as output:
-            for part in parts:
-                with closing(fs.open(part)) as content:
-                    content.transferTo(output)
-                fs.delete(part, False)
-    if not fs.rename(joined, destination):
+        fs.concat(first, sources)
+    if not fs.rename(first, destination):
         raise OSError(f"could not create {target}")
+
+
+def _join_by_copy(spark: SparkSession, parts_by_target: dict[str, list[str]]) -> None:
+    """Copy the parts that this run has just written into their targets, and then drop them."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for job in batch.to_pylist():
+                concatenate(job["parts"], job["target"])
+            yield batch
+
+    jobs = [
+        {"target": as_uri(spark, target), "parts": [as_uri(spark, part) for part in parts]}
+        for target, parts in parts_by_target.items()
+    ]
+    listed = spark.createDataFrame(pa.Table.from_pylist(jobs))
+    run_for_effect(listed.mapInArrow(copy, listed.schema))
+    for parts in parts_by_target.values():
+        for fs, part in (hadoop_path(spark, part) for part in parts):
+            fs.delete(part, False)

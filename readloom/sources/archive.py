@@ -6,49 +6,43 @@ keeps the order of the names.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.kernels.files import locate
-from readloom.sinks.text import write_merged
-from readloom.storage import hadoop_path, scratch_folder
+from readloom.kernels.files import new_file
+from readloom.sinks.text import write_sorted
+from readloom.storage import as_uri, run_for_effect, scratch_folder
 
 _STORED_NAME = "'x' || hex(file_name) AS archived"
-_ARCHIVED_NAME = "string(unhex(regexp_extract(file_name, 'archived=x([0-9A-F]*)/[^/]*$', 1)))"
+_ARCHIVED_NAME = "string(unhex(regexp_extract(file_name, '.*/archived=x([0-9A-F]*)', 1)))"
 
 
-def restore_text_files(lines: DataFrame, extension: str) -> str:
-    """Write rows of (file_name, line_no, line_text) as files below a new scratch folder, and return the folder."""
-    folder = f"{scratch_folder(lines.sparkSession, extension)}/files"
-    named = lines.selectExpr(_STORED_NAME, "line_no", "line_text")
-    write_merged(named, ["line_no"], folder, f"content.{extension}", by="archived")
+def restore_text_files(lines: DataFrame) -> str:
+    """Write rows of (file_name, line_no, line_text) below a new scratch folder, and return the folder.
+
+    Each file becomes a folder of parts, so a large one is written by many tasks.
+    """
+    folder = f"{scratch_folder(lines.sparkSession, 'text')}/files"
+    write_sorted(lines.selectExpr(_STORED_NAME, "line_no", "line_text"), ["line_no"], folder, by="archived")
     return folder
 
 
 def restore_binary_files(files: DataFrame, extension: str) -> str:
     """Write rows of (file_name, file_bytes) as files below a new scratch folder, and return the folder."""
     folder = scratch_folder(files.sparkSession, extension)
-    uri = hadoop_path(files.sparkSession, folder)[1].toUri().toASCIIString()
+    uri = as_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = locate(uri)
         for batch in batches:
             for name, content in zip(batch["archived"].to_pylist(), batch["file_bytes"]):
-                own_folder = f"{root}/archived={name}"
-                # A hidden draft keeps a lost or repeated task from leaving half a file.
-                draft = f"{own_folder}/.{uuid.uuid4().hex}"
-                file_system.create_dir(own_folder)
-                with file_system.open_output_stream(draft, compression=None) as stream:
+                with new_file(f"{uri}/archived={name}/content.{extension}") as stream:
                     stream.write(content.as_py())
-                file_system.move(draft, f"{own_folder}/content.{extension}")
             yield batch.select(["archived"])
 
-    written = files.selectExpr(_STORED_NAME, "file_bytes").mapInArrow(write, "archived string")
-    written.write.format("noop").mode("append").save()
+    run_for_effect(files.selectExpr(_STORED_NAME, "file_bytes").mapInArrow(write, "archived string"))
     return folder
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readloom.operators.filtering import passing_reads
+from readloom.operators.filtering import passing_reads, trusted_reads
 from readloom.sources.schemas import TABLES
 
 DEFAULT_BYTES_PER_BATCH = 64 << 30
@@ -38,6 +38,11 @@ class Dataset:
         """All alignment records."""
         return self.table("aligned_reads")
 
+    @property
+    def trusted(self) -> DataFrame:
+        """The records whose flags and mapping quality allow calling, for operators that skip malformed ones."""
+        return trusted_reads(self.reads)
+
     @property
     def passing(self) -> DataFrame:
         """The reads that are fit for calling."""

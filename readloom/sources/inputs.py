@@ -2,41 +2,47 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from fnmatch import fnmatchcase
+from functools import partial, reduce
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from readloom.operators.filtering import with_soundness
 from readloom.operators.skew import lookup
+from readloom.sources import nested
 from readloom.sources.bam import read_bam
 from readloom.sources.fasta import read_fasta
-from readloom.sources.lines import Paths, file_listing, numbered_files, split_paths
+from readloom.sources.lines import TEXT_PARTS, Paths, file_listing, numbered_files, split_paths
 from readloom.sources.sam import read_sam
 from readloom.sources.vcf import read_vcf
-from readloom.storage import materialize
+from readloom.storage import materialize, side_by_side
 
-SAM_EXTENSIONS = ("sam", "sam.gz")
-BAM_EXTENSIONS = ("bam",)
-FASTA_EXTENSIONS = ("fa", "fasta", "fna", "fa.gz", "fasta.gz", "fna.gz")
-VCF_EXTENSIONS = ("vcf", "vcf.gz")
+SAM_FILES = ("*.sam", "*.sam.gz", TEXT_PARTS)
+BAM_FILES = ("*.bam",)
+FASTA_FILES = ("*.fa", "*.fasta", "*.fna", "*.fa.gz", "*.fasta.gz", "*.fna.gz", TEXT_PARTS)
+VCF_FILES = ("*.vcf", "*.vcf.gz", TEXT_PARTS)
 
 # An aln_id is the number of the record's file times this, plus the record's number in the file.
 RECORDS_PER_FILE = 1 << 38
 
 
 class Loaded(NamedTuple):
-    """An input's rows, and what only raw files have: the input that was set aside and the declared read groups."""
+    """An input's rows and, where its format has them, the input that was set aside and the declared read groups."""
 
     rows: DataFrame
     rejects: DataFrame | None = None
     read_groups: DataFrame | None = None
 
 
-def _pattern(files: list[str], extensions: tuple[str, ...]) -> str | None:
-    """A glob that picks the files with these extensions from among indexes and the like; None if all are others."""
-    found = not files or any(name.endswith(f".{extension}") for name in files for extension in extensions)
-    return f"*.{{{','.join(extensions)}}}" if found else None
+def _pattern(files: list[str], kinds: tuple[str, ...]) -> str | None:
+    """A glob that picks the files of these kinds from among indexes and the like; None if all are others."""
+    found = not files or any(fnmatchcase(basename(name), kind) for name in files for kind in kinds)
+    return f"{{{','.join(kinds)}}}" if found else None
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
@@ -44,43 +50,58 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _read_tables(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Parquet tables. A ``contig`` that is a folder name is read as text, even if it looks like a number."""
+def _read_tables(spark: SparkSession, paths: Paths, from_nested: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parquet tables in either layout. A ``contig`` that is a folder name is text, even if it looks like a number."""
 
     def read(path: str) -> DataFrame:
-        typed = spark.read.parquet(path).withColumn("contig", F.col("contig").cast("string"))
-        return spark.read.schema(typed.schema).parquet(path)
+        rows = spark.read.parquet(path)
+        if nested.is_nested(rows):
+            return from_nested(rows)
+        if rows.schema["contig"].dataType == StringType():
+            return rows
+        return spark.read.schema(rows.withColumn("contig", F.col("contig").cast("string")).schema).parquet(path)
 
     return union_all([read(path) for path in split_paths(paths)])
 
 
+def _with_ids(records: DataFrame, files: list[str]) -> DataFrame:
+    return lookup(records, numbered_files(records.sparkSession, files), ["file_name"]).selectExpr(
+        f"file_no * {RECORDS_PER_FILE} + record_no AS aln_id", "* EXCEPT (file_no, record_no)"
+    )
+
+
 def load_reads(spark: SparkSession, paths: Paths) -> Loaded:
-    """Alignments from SAM and BAM files, which get an ``aln_id`` in file order, or from a Parquet table of reads."""
-    files = file_listing(spark, paths).inputFiles()
-    parts = []
-    if pattern := _pattern(files, SAM_EXTENSIONS):
-        parts.append(read_sam(spark, paths, pattern))
-    if pattern := _pattern(files, BAM_EXTENSIONS):
-        parts.append(read_bam(spark, paths, pattern))
-    if not parts:
-        return Loaded(_read_tables(spark, paths))
+    """Alignments from a Parquet table, or from SAM and BAM files.
 
+    The records of files get an ``aln_id`` in file order. They are parsed and checked once, and then stored.
+    """
+    files = file_listing(spark, paths).inputFiles()
+    patterns = {read_sam: _pattern(files, SAM_FILES), read_bam: _pattern(files, BAM_FILES)}
+    readers = [partial(read, spark, paths, pattern) for read, pattern in patterns.items() if pattern]
+    if not readers:
+        table = _read_tables(spark, paths, nested.reads)
+        if "aln_id" in table.columns:
+            return Loaded(table)
+        return Loaded(_with_ids(table.drop("sample_name"), files), read_groups=nested.read_groups(table))
+
+    parts = side_by_side(spark, *readers)
     records = union_all([part.records.withColumnRenamed("line_no", "record_no") for part in parts])
-    reads = lookup(records, numbered_files(spark, files), ["file_name"]).selectExpr(
-        f"file_no * {RECORDS_PER_FILE} + record_no AS aln_id", *records.drop("record_no").columns
+    return Loaded(
+        materialize(with_soundness(_with_ids(records, files)), "reads"),
+        union_all([part.rejects for part in parts]),
+        union_all([part.read_groups for part in parts]),
     )
-    return Loaded(reads, union_all([part.rejects for part in parts]), union_all([part.read_groups for part in parts]))
 
 
 def load_genome(spark: SparkSession, paths: Paths, fragment_length: int) -> DataFrame:
     """Reference fragments from FASTA files, or from a Parquet table of fragments of any length."""
-    if pattern := _pattern(file_listing(spark, paths).inputFiles(), FASTA_EXTENSIONS):
+    if pattern := _pattern(file_listing(spark, paths).inputFiles(), FASTA_FILES):
         return materialize(read_fasta(spark, paths, fragment_length, pattern), "genome")
-    return _read_tables(spark, paths)
+    return _read_tables(spark, paths, nested.fragments)
 
 
 def load_variants(spark: SparkSession, paths: Paths) -> Loaded:
     """Known variants from VCF files or from Parquet tables."""
-    if pattern := _pattern(file_listing(spark, paths).inputFiles(), VCF_EXTENSIONS):
+    if pattern := _pattern(file_listing(spark, paths).inputFiles(), VCF_FILES):
         return Loaded(*read_vcf(spark, paths, pattern))
-    return Loaded(_read_tables(spark, paths))
+    return Loaded(_read_tables(spark, paths, nested.variants))

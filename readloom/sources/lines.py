@@ -1,4 +1,7 @@
-"""Text files as rows of (file_name, line_no, line_text), read in parallel however large one file is."""
+"""Text files as rows of (file_name, line_no, line_text), read in parallel however large one file is.
+
+A folder of text parts, as Spark writes them, counts as one file that bears the folder's name.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 from readloom.storage import materialize_measured
 
 MAX_BROADCAST_SPLITS = 1_000_000
+TEXT_PARTS = "part-*.txt"
+_PART_NAME = "/part-([0-9]+)-[^/]*[.]txt$"
 
 Paths = str | Sequence[str]
 
@@ -29,7 +34,7 @@ def file_listing(spark: SparkSession, paths: Paths, name_pattern: str = "*") ->
 
 def numbered_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """(file_name, file_no) in name order for the ``inputFiles`` of a scan, spelled as the scan's rows spell them."""
-    names = pa.array(sorted(name.replace(":///", ":/", 1) for name in files), pa.string())
+    names = pa.array(sorted({re.sub(_PART_NAME, "", name.replace(":///", ":/", 1)) for name in files}), pa.string())
     return spark.createDataFrame(pa.table({"file_name": names, "file_no": pa.array(range(len(names)), pa.int64())}))
 
 
@@ -39,10 +44,10 @@ def read_lines(spark: SparkSession, paths: Paths, name_pattern: str = "*") -> Da
     Every split numbers its own lines, and a running sum over the splits of a file says where each one starts.
     """
     text = spark.read.text(split_paths(paths), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    split = ["file_name", "split_start"]
+    split = ["path", "split_start"]
     lines, split_count = materialize_measured(
         text.selectExpr(
-            "_metadata.file_path AS file_name",
+            "_metadata.file_path AS path",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS serial",
             "value AS line_text",
@@ -50,11 +55,13 @@ def read_lines(spark: SparkSession, paths: Paths, name_pattern: str = "*") -> Da
         "lines",
         F.approx_count_distinct(F.xxhash64(*split), 0.2),
     )
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
+    part_no = F.expr(f"try_cast(regexp_extract(path, '{_PART_NAME}', 1) AS INT)")
+    so_far = Window.partitionBy("file_name").orderBy(part_no, *split)
     offsets = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*split, (F.sum("lines").over(so_far) - F.col("last_serial")).alias("offset"))
+        .withColumn("file_name", F.regexp_replace("path", _PART_NAME, ""))
+        .select(*split, "file_name", (F.sum("lines").over(so_far) - F.col("last_serial")).alias("offset"))
     )
     offsets = F.broadcast(offsets) if split_count <= MAX_BROADCAST_SPLITS else offsets
     return lines.join(offsets, split).selectExpr("file_name", "serial + offset AS line_no", "line_text")

@@ -84,7 +84,7 @@ def _first_value(fields: str, prefix: str) -> str:
 
 def with_derived_columns(records: DataFrame) -> DataFrame:
     """Add ``end_pos`` from the CIGAR and ``read_group`` from the tags."""
-    end_pos = F.when(flags.lacks(flags.UNMAPPED), F.col("start_pos") + cigar.reference_length())
+    end_pos = F.when(flags.lacks(flags.UNMAPPED), F.expr(f"start_pos + {cigar.REFERENCE_LENGTH}"))
     return records.withColumns({"end_pos": end_pos, "read_group": F.expr(_first_value("tags", "RG:Z:"))})
 
 

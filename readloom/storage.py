@@ -8,16 +8,25 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full, escaped URI of a path, by which a task can open it."""
+    fs, location = hadoop_path(spark, path)
+    return fs.makeQualified(location).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a Hadoop glob pattern, in name order."""
     literal_folder = re.sub(r"([*?{}\[\]\\])", r"\\\1", folder)
@@ -85,3 +94,15 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")), label)
     return stored, observation.get["measure"] or 0
+
+
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute all rows and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that the small ones use the cores that a large one leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

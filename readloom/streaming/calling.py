@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from readloom.functions.genotypes import CALL_COLUMNS, DEFAULT_MIN_CALL_QUAL
 from readloom.operators import calling, pileup
-from readloom.operators.filtering import passing_reads
+from readloom.operators.filtering import passing_reads, trusted_reads
 from readloom.operators.intervals import JOIN_TILE, with_tiles
 from readloom.sinks.keyed_table import DELETED, KeyedTable
 from readloom.streaming.job import StreamJob, for_each_batch
@@ -27,7 +27,7 @@ def running_snp_calls(
     calls = KeyedTable(reads.sparkSession, f"{folder}/calls", _POSITION)
 
     def update(rows: DataFrame, batch: int) -> None:
-        sums = pileup.partial_site_sums(passing_reads(rows), fragments, calling.LIKELIHOOD_MEASURES)
+        sums = pileup.partial_site_sums(trusted_reads(rows), fragments, calling.LIKELIHOOD_MEASURES)
         sums = sums.drop("is_whole").withColumn("touched", F.lit(1))
         if (stored := sites.read()) is not None:
             sums = sums.unionByName(_near(stored, passing_reads(rows)).withColumn("touched", F.lit(0)))

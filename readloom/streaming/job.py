@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from readloom.sinks.keyed_table import KeyedTable
+from readloom.storage import run_for_effect
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ def upsert_job(rows: DataFrame, folder: str, name: str, key: Sequence[str]) -> S
     def update(changes: DataFrame, batch: int) -> None:
         if batch in table.batches():
             # The rows were stored before a stop, but Spark saves its own state only when the batch is computed.
-            changes.write.format("noop").mode("append").save()
+            run_for_effect(changes)
         else:
             table.commit(changes, batch)
 
