@@ -1,46 +1,74 @@
-"""The command line: ``python -m readloom <command> READS REFERENCE OUTPUT [options]``."""
+"""The command line: ``python -m readloom <command> ...``."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from readloom.plans.cohort import call_cohort
 from readloom.plans.options import JobOptions
+from readloom.plans.outputs import refuse_to_replace
 from readloom.plans.region_search import find_regions
 from readloom.plans.whole_genome import call_variants, prepare_reads
+from readloom.queries import all_queries
 from readloom.session import build_session
+from readloom.sinks.tables import write_table
+from readloom.sources.dataset import Dataset
+from readloom.sources.schemas import TABLES
 
-COMMANDS = {"call": call_variants, "prepare": prepare_reads, "cohort": call_cohort, "regions": find_regions}
+JOBS = {"call": call_variants, "prepare": prepare_reads, "cohort": call_cohort, "regions": find_regions}
+
+_OPTION_TYPES = {"bool": bool, "int": int, "float": float, "str": str}
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
+def _add_job_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("reads", help="SAM or BAM files, or a Parquet table of reads")
+    command.add_argument("reference", help="FASTA files, or a Parquet table of fragments")
+    for option in fields(JobOptions):
+        kind = _OPTION_TYPES[option.type.removesuffix(" | None")]
+        parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+        text = option.metadata["help"] + ("" if option.default is None else f" (default: {option.default})")
+        command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, help=text, **parsing)
+
+
+def _add_query_arguments(command: argparse.ArgumentParser) -> None:
+    queries = all_queries()
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "queries:\n" + "\n".join(f"  {name}: {_summary(query)}" for name, query in queries.items())
+    command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    command.add_argument("dataset", help="folder with one Parquet table per name")
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, each with a flag per field of ``JobOptions``."""
+    """One subcommand per job, each with a flag per field of ``JobOptions``, and one that runs any query."""
     parser = argparse.ArgumentParser(prog="readloom", description="Short-read variant calling on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, job in COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
-        command.add_argument("reads", help="SAM or BAM files, or a Parquet table of reads")
-        command.add_argument("reference", help="FASTA files, or a Parquet table of fragments")
+    for name, job in JOBS.items():
+        _add_job_arguments(commands.add_parser(name, help=_summary(job)))
+    _add_query_arguments(commands.add_parser("query", help="Run a query on a dataset and store its rows as Parquet."))
+    for command in commands.choices.values():
         command.add_argument("output", help="folder for the result; an existing one is replaced")
         command.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
-        for option in fields(JobOptions):
-            kind = {"bool": bool, "int": int, "float": float, "str": str}[option.type.removesuffix(" | None")]
-            parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-            text = option.metadata["help"] + ("" if option.default is None else f" (default: {option.default})")
-            command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, help=text, **parsing)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run the job or query that the arguments name."""
     arguments = build_parser().parse_args(argv)
-    options = JobOptions(**{option.name: getattr(arguments, option.name) for option in fields(JobOptions)})
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("readloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
-    COMMANDS[arguments.command](spark, arguments.reads, arguments.reference, arguments.output, options)
+    if arguments.command == "query":
+        refuse_to_replace(spark, [arguments.output], map(Dataset(spark, arguments.dataset).path, TABLES))
+        write_table(all_queries()[arguments.name](spark, arguments.dataset), arguments.output)
+    else:
+        options = JobOptions(**{option.name: getattr(arguments, option.name) for option in fields(JobOptions)})
+        JOBS[arguments.command](spark, arguments.reads, arguments.reference, arguments.output, options)

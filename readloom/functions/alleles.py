@@ -34,17 +34,6 @@ def is_transition() -> Column:
     return F.expr("concat(ref_allele, '>', alt_allele) IN ('A>G', 'G>A', 'C>T', 'T>C')")
 
 
-def left_shift(before: str, unit: str) -> Column:
-    """How far an indel of the bases ``unit`` can move left into ``before`` without changing the sequence.
-
-    Both are read backwards. A back reference skips the whole copies of the unit, so a long repeat costs one
-    scan, and only the last, partial copy is compared letter by letter.
-    """
-    return F.expr(
-        rf"""transform(
-            array(length(regexp_extract(reverse(concat({before}, '|', {unit})), r'^([^|]++)\|(\1*+)', 2))),
-            copies -> copies - 1 + int(array_position(
-                transform(sequence(1, length({unit})), i -> copies + i <= length({before})
-                          AND substring({before}, -copies - i, 1) = substring({unit}, -i, 1)),
-                false)))[0]"""
-    )
+def applied(variant: str, text: str, origin: str) -> str:
+    """SQL for a piece of the reference that starts at ``origin``, with the struct ``variant`` worked in."""
+    return f"overlay({text}, {variant}.alt_allele, int({variant}.pos - ({origin})) + 1, length({variant}.ref_allele))"

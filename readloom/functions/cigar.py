@@ -42,6 +42,11 @@ def trailing_clip_length(ops: str = "SH") -> str:
     return f"if({IS_ONE_MATCH}, 0, {total_length(ops, TRAILING_CLIPS)})"
 
 
+def aligned_before_gap() -> str:
+    """The number of aligned bases before the first insertion, deletion or skip; all of them if there is none."""
+    return total_length(ALIGNED_OPS, "regexp_extract(cigar, '^[^IDN]*+', 0)")
+
+
 def count_of(ops: str) -> str:
     """How many operations of the given kinds the CIGAR has."""
     return f"regexp_count(cigar, '[{ops}]')"
@@ -52,19 +57,18 @@ def with_one_indel(before: str, indel: str, after: str) -> str:
     return f"concat({LEADING_CLIPS}, {before}, 'M', {indel}, {after}, 'M', {TRAILING_CLIPS})"
 
 
-def _tokens(cigar: str) -> str:
-    return f"""transform(regexp_extract_all({cigar}, '[0-9]++.', 0), token -> named_struct(
-        'op', right(token, 1), 'op_length', try_cast(left(token, length(token) - 1) AS BIGINT)))"""
+_TOKENS = """transform(regexp_extract_all(cigar, '[0-9]++.', 0), token -> named_struct(
+    'op', right(token, 1), 'op_length', try_cast(left(token, length(token) - 1) AS BIGINT)))"""
 
 
-def operations_of(cigar: str) -> str:
+def _walked_operations() -> str:
     """The operations of a regular CIGAR, each with its interval in the read and on the reference.
 
     The walk starts from an empty operation at ``start_pos``, which is cut off at the end.
     """
     read_end, ref_end = "element_at(walked, -1).read_end", "element_at(walked, -1).ref_end"
     return f"""aggregate(
-        {_tokens(cigar)},
+        {_TOKENS},
         array(named_struct(
             'op', '', 'op_length', 0L, 'read_offset', 0, 'read_end', 0, 'ref_start', start_pos, 'ref_end', start_pos)),
         (walked, step) -> concat(walked, array(named_struct(
@@ -81,7 +85,7 @@ def operations_of(cigar: str) -> str:
 OPERATIONS = f"""if({IS_ONE_MATCH},
     array(named_struct('op', 'M', 'op_length', end_pos - start_pos, 'read_offset', 0,
                        'read_end', octet_length(seq), 'ref_start', start_pos, 'ref_end', end_pos)),
-    {operations_of("cigar")})"""
+    {_walked_operations()})"""
 
 
 def read_offset_at(pos: str) -> str:
@@ -95,7 +99,7 @@ def read_offset_at(pos: str) -> str:
         WHEN step.op = 'S' AND walk.place = start_pos THEN step.op_length
         ELSE 0 END"""
     walked = f"""aggregate(
-        {_tokens("cigar")},
+        {_TOKENS},
         named_struct('place', start_pos, 'bases', 0L),
         (walk, step) -> named_struct(
             'place', walk.place + if(contains('{REFERENCE_OPS}', step.op), step.op_length, 0),

@@ -30,6 +30,11 @@ def het_weight(quality: str) -> Column:
     return _by_quality(HET_WEIGHT, quality)
 
 
+def log_mean(first: str, second: str) -> str:
+    """SQL for the log10 of the mean of two likelihoods that are given in log10. It cannot underflow."""
+    return f"greatest({first}, {second}) + log10(0.5D + 0.5D * pow(10, -abs({first} - {second})))"
+
+
 def variant_genotype() -> dict[str, Column]:
     """``gt`` and ``call_qual`` of a variant, from the log10 likelihoods ``hom_ref``, ``het`` and ``hom_alt``."""
     return {
@@ -40,13 +45,11 @@ def variant_genotype() -> dict[str, Column]:
 
 def likeliest_genotype(has_evidence: str) -> dict[str, Column]:
     """``gt``, possibly 0/0, and ``gt_qual``, its lead over the runner-up, from the same three likelihoods."""
-    runner_up = "array_sort(array(hom_ref, het, hom_alt))[1]"
+    lead = "10 * (greatest(hom_ref, het, hom_alt) - sort_array(array(hom_ref, het, hom_alt))[1])"
     return {
         "gt": F.expr(
             f"""CASE WHEN NOT ({has_evidence}) THEN './.' WHEN hom_ref >= greatest(het, hom_alt) THEN '0/0'
                      WHEN het >= hom_alt THEN '0/1' ELSE '1/1' END"""
         ),
-        "gt_qual": F.expr(
-            f"if({has_evidence}, least({MAX_GENOTYPE_QUAL}D, 10 * (greatest(hom_ref, het, hom_alt) - {runner_up})), NULL)"
-        ),
+        "gt_qual": F.expr(f"if({has_evidence}, least({lead}, {MAX_GENOTYPE_QUAL}D), NULL)"),
     }

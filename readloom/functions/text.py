@@ -1,7 +1,7 @@
 """SQL fragments for texts of bases and qualities, which are all ASCII."""
 
 
-def piece(text: str, offset: str, length: str) -> str:
+def piece(text: str, offset: str, length: str | int) -> str:
     """``length`` letters from ``offset`` on, counted from 0. Cutting bytes needs no scan for character borders."""
     return f"string(substring(binary({text}), int({offset}) + 1, int({length})))"
 

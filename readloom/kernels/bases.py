@@ -16,8 +16,8 @@ MIN_BASE_QUALITY = 6
 # Temporary arrays of this many bases stay in the processor's cache.
 _BASES_PER_CHUNK = 1 << 17
 
-BASE_CODE = np.full(256, NOT_A_BASE, np.uint8)
-BASE_CODE[list((LETTERS + LETTERS.lower()).encode())] = [*range(4), *range(4)]
+_BASE_CODE = np.full(256, NOT_A_BASE, np.uint8)
+_BASE_CODE[list(LETTERS.encode())] = _BASE_CODE[list(LETTERS.lower().encode())] = range(len(LETTERS))
 
 ERROR_RATE = 10.0 ** (-np.maximum(np.arange(QUALITY_LEVELS), MIN_BASE_QUALITY) / 10)
 
@@ -47,14 +47,31 @@ def unflatten(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def as_lists(items: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """The items cut into consecutive lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), items)
+
+
+def translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]`` for bytes, several times faster than indexing."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes().ljust(256)), np.uint8)
+
+
+def base_codes(letters: np.ndarray) -> np.ndarray:
+    """The place in ``LETTERS`` of each letter, in either case, or ``NOT_A_BASE``."""
+    return translated(letters, _BASE_CODE)
+
+
 def first_places(lengths: np.ndarray) -> np.ndarray:
     """Where each text starts in the flattened bytes."""
     return np.cumsum(lengths) - lengths
 
 
 def count_up(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The ranges ``start, start + 1, ...`` of the given lengths, end to end."""
-    return np.repeat(starts - first_places(lengths), lengths) + np.arange(lengths.sum())
+    """The ranges ``start, start + 1, ...`` of the given lengths, end to end, in the type of ``starts``."""
+    numbers = np.repeat((starts - first_places(lengths)).astype(starts.dtype), lengths)
+    numbers += np.arange(len(numbers), dtype=starts.dtype)
+    return numbers
 
 
 def padded(texts: pa.Array, width: int, fill: int = 0) -> np.ndarray:
@@ -85,8 +102,8 @@ def mask_matches(bases: pa.Array, reference: pa.Array) -> pa.Array:
     """The reference texts with ``=`` wherever the equally long read text has the same A, C, G or T."""
     read, lengths = flatten(bases)
     letters, _ = flatten(reference)
-    codes = BASE_CODE.take(read)
-    matches = (codes == BASE_CODE.take(letters)) & (codes != NOT_A_BASE)
+    codes = base_codes(read)
+    matches = (codes == base_codes(letters)) & (codes != NOT_A_BASE)
     return unflatten(np.where(matches, np.uint8(ord("=")), letters), lengths)
 
 
@@ -95,8 +112,10 @@ def similar_sizes(first: np.ndarray, second: np.ndarray, budget: int) -> Iterato
 
     A group's number of rows times its longest text stays near ``budget``.
     """
-    size_class = (np.log2(first + 1) * 4).astype(int) * 1000 + np.log2(second + 1).astype(int)
+    if len(first) == 0:
+        return
+    size_class = (np.log2(first + 1) * 4).astype(int) * 1000 + (np.log2(second + 1) * 2).astype(int)
     order = np.lexsort((second, size_class))
-    for rows in np.split(order, np.flatnonzero(np.diff(size_class[order])) + 1) if len(order) else []:
+    for rows in np.split(order, np.flatnonzero(np.diff(size_class[order])) + 1):
         cells = len(rows) * int(max(first[rows].max(), second[rows].max()))
         yield from np.array_split(rows, min(len(rows), cells // budget + 1))

@@ -9,16 +9,17 @@ import numpy as np
 import pyarrow as pa
 
 from readloom.kernels.bases import (
-    BASE_CODE,
     LETTERS,
     MIN_BASE_QUALITY,
     NOT_A_BASE,
     QUALITY_LEVELS,
     QUALITY_OFFSET,
+    base_codes,
     count_up,
     first_places,
     flatten,
     in_chunks,
+    translated,
     unflatten,
 )
 
@@ -39,9 +40,12 @@ _BASES_PER_TALLY = 1 << 23
 
 
 class ShiftTable(NamedTuple):
-    """One read group's corrections. Each array has a row per reported quality."""
+    """One read group's corrections. Both arrays have a row per reported quality.
+
+    ``by_context`` is the quality after all shifts but that of the cycle. The columns of ``by_cycle`` run from the
+    lowest cycle to the highest, with a column of zeros at either end for all cycles beyond.
+    """
 
-    by_quality: np.ndarray
     by_context: np.ndarray
     by_cycle: np.ndarray
 
@@ -49,23 +53,27 @@ class ShiftTable(NamedTuple):
     def build(cls, shifts: Sequence[tuple[int | None, int | None, str | None, float]]) -> ShiftTable:
         """From (quality, read_cycle, context, shift) rows, in which None stands for all values."""
         reach = max((abs(cycle) for _, cycle, _, _ in shifts if cycle is not None), default=0) + 1
-        table = cls(*(np.zeros((QUALITY_LEVELS, width)) for width in (1, len(CONTEXTS), 2 * reach + 1)))
+        by_context = np.arange(QUALITY_LEVELS)[:, None] + np.zeros(len(CONTEXTS))
+        by_cycle = np.zeros((QUALITY_LEVELS, 2 * reach + 1))
         for quality, cycle, context, shift in shifts:
             if cycle is not None:
-                table.by_cycle[quality, cycle + reach] = shift
+                by_cycle[quality, cycle + reach] += shift
             elif context is not None:
-                table.by_context[quality, CONTEXTS.index(context)] = shift
+                by_context[quality, CONTEXTS.index(context)] += shift
+            elif quality is not None:
+                by_context[quality] += shift
             else:
-                table.by_quality[slice(None) if quality is None else quality] += shift
-        return table
+                by_context += shift
+        return cls(by_context, by_cycle)
 
     def corrected(self, quality: np.ndarray, cycle: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """The new qualities of bases."""
+        """The new qualities of bases, with halves rounded up."""
         cycles = self.by_cycle.shape[1]
-        row = quality.astype(np.intp)
-        shifted = quality + self.by_quality.take(row) + self.by_context.take(row * len(CONTEXTS) + context)
+        row = quality.astype(np.int32)
+        shifted = self.by_context.take(row * len(CONTEXTS) + context)
         shifted += self.by_cycle.take(row * cycles + np.clip(cycle + cycles // 2, 0, cycles - 1))
-        new = np.clip(np.floor(shifted + 0.5), MIN_NEW_QUALITY, MAX_NEW_QUALITY).astype(np.uint8)
+        shifted += 0.5
+        new = np.clip(shifted.astype(np.int32), MIN_NEW_QUALITY, MAX_NEW_QUALITY).astype(np.uint8)
         return np.where(quality >= MIN_BASE_QUALITY, new, quality)
 
 
@@ -75,16 +83,16 @@ def _covariates(blocks: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     ``first_cycle`` is the cycle of a block's leftmost base; ``lead`` is the base sequenced just before the block.
     """
     bases, lengths = flatten(blocks["bases"])
-    codes = BASE_CODE.take(bases)
+    codes = base_codes(bases)
     is_reverse = blocks["is_reverse"].to_numpy(zero_copy_only=False)
     first_cycle = blocks["first_cycle"].to_numpy()
-    step = np.where((first_cycle < 0) != is_reverse, -1, 1)
+    step = np.where((first_cycle < 0) != is_reverse, np.int32(-1), np.int32(1))
     cycle = count_up(first_cycle * step, lengths) * np.repeat(step, lengths)
 
     backwards = np.repeat(is_reverse, lengths)
     previous = np.where(backwards, np.roll(codes, -1), np.roll(codes, 1))
-    previous[first_places(lengths) + is_reverse * (lengths - 1)] = BASE_CODE.take(flatten(blocks["lead"])[0])
-    context = _CONTEXT_NO.take((backwards.view(np.uint8) * np.uint8(_CODES) + previous) * np.uint8(_CODES) + codes)
+    previous[first_places(lengths) + is_reverse * (lengths - 1)] = base_codes(flatten(blocks["lead"])[0])
+    context = translated((backwards.view(np.uint8) * _CODES + previous) * _CODES + codes, _CONTEXT_NO)
     return codes, flatten(blocks["quals"])[0] - np.uint8(QUALITY_OFFSET), cycle, context, lengths
 
 
@@ -93,11 +101,13 @@ def count_observations(batches: Iterable[pa.RecordBatch], by: Sequence[str]) ->
     groups, keys, pending = {}, [], 0
     for blocks in in_chunks(batches, "bases"):
         codes, quality, cycle, context, lengths = _covariates(blocks)
-        reference = BASE_CODE.take(flatten(blocks["ref_bases"])[0])
+        reference = base_codes(flatten(blocks["ref_bases"])[0])
         labels = zip(*(blocks[column].to_numpy(zero_copy_only=False) for column in by))
         group = np.array([groups.setdefault(label, len(groups)) for label in labels])
 
-        key = np.repeat(group << _GROUP_BIT, lengths) + ((cycle + _CYCLE_BIAS) << _CYCLE_BIT)
+        key = np.repeat((group << (_GROUP_BIT - _CYCLE_BIT)) + _CYCLE_BIAS, lengths)
+        key += cycle
+        key <<= _CYCLE_BIT
         key += (quality.astype(np.uint16) << _QUALITY_BIT) + (context << _CONTEXT_BIT) + (codes != reference)
         keys.append(key[(quality >= MIN_BASE_QUALITY) & (codes != NOT_A_BASE) & (reference != NOT_A_BASE)])
         pending += len(key)

@@ -11,10 +11,13 @@ import pandas as pd
 import pyarrow as pa
 
 from readloom.functions.cigar import ALIGNED_OPS, READ_OPS, REFERENCE_OPS
-from readloom.kernels.bases import BASE_CODE, MIN_BASE_QUALITY, NOT_A_BASE, QUALITY_OFFSET, count_up, flatten
+from readloom.kernels.bases import MIN_BASE_QUALITY, NOT_A_BASE, QUALITY_OFFSET, base_codes, count_up, flatten
 
 MISMATCH_COUNTS = ["own_reads", "padding_reads", "mismatches", "known_mismatches"]
-MISMATCH_SCHEMA = "contig string, fragment_no long, sample_name string, " + ", ".join(f"{c} long" for c in MISMATCH_COUNTS)
+MISMATCH_SCHEMA = (
+    "contig string, fragment_no long, sample_name string, own_reads long, padding_reads long, mismatches long, "
+    "known_mismatches long"
+)
 
 
 class Fragment(NamedTuple):
@@ -33,25 +36,37 @@ class Fragment(NamedTuple):
 def count_mismatches(fragment: Fragment) -> pd.DataFrame:
     """Per sample: its reads, their good bases inside the fragment that differ from it, and those at known sites."""
     reads = pd.concat([fragment.reads, fragment.padding_reads], ignore_index=True)
+    read_no, pos = _mismatches(reads, fragment)
+    is_known = np.isin(pos, fragment.known_variants["pos"].to_numpy(int))
+    sample_of = fragment.read_groups.set_index("read_group")["sample_name"]
+    per_read = pd.DataFrame(
+        {
+            "sample_name": reads["read_group"].map(sample_of).astype("string"),
+            "own_reads": reads.index < len(fragment.reads),
+            "padding_reads": reads.index >= len(fragment.reads),
+            "mismatches": np.bincount(read_no, minlength=len(reads)),
+            "known_mismatches": np.bincount(read_no[is_known], minlength=len(reads)),
+        }
+    )
+    per_sample = per_read.groupby("sample_name", dropna=False, as_index=False).sum()
+    return per_sample.assign(contig=fragment.contig, fragment_no=fragment.fragment_no)
+
+
+def _mismatches(reads: pd.DataFrame, fragment: Fragment) -> tuple[np.ndarray, np.ndarray]:
+    """The row of the read and the contig position of each good base that differs from the fragment."""
     blocks = pd.DataFrame(_blocks_inside(reads, fragment), columns=["read_no", "place", "bases", "quals"])
     bases, lengths = flatten(pa.array(blocks["bases"], pa.string()))
+    quals, _ = flatten(pa.array(blocks["quals"], pa.string()))
     places = count_up(blocks["place"].to_numpy(int), lengths)
-    read, reference = BASE_CODE.take(bases), BASE_CODE.take(np.frombuffer(fragment.seq.encode(), np.uint8)).take(places)
-    is_good = flatten(pa.array(blocks["quals"], pa.string()))[0] >= MIN_BASE_QUALITY + QUALITY_OFFSET
-    differs = is_good & (read != reference) & (read != NOT_A_BASE) & (reference != NOT_A_BASE)
-    owners = np.repeat(blocks["read_no"].to_numpy(int), lengths)[differs]
-    is_known = np.isin(places[differs] + fragment.start, fragment.known_variants["pos"].to_numpy(int))
-
-    is_own = np.arange(len(reads)) < len(fragment.reads)
-    counts = [is_own, ~is_own, np.bincount(owners, minlength=len(reads)), np.bincount(owners[is_known], minlength=len(reads))]
-    samples = reads["read_group"].map(fragment.read_groups.set_index("read_group")["sample_name"]).rename("sample_name")
-    totals = pd.DataFrame(dict(zip(MISMATCH_COUNTS, counts))).groupby(samples, dropna=False).sum().reset_index()
-    totals["sample_name"] = totals["sample_name"].astype("string")
-    return totals.assign(contig=fragment.contig, fragment_no=fragment.fragment_no)
+    read = base_codes(bases)
+    reference = base_codes(np.frombuffer(fragment.seq.encode(), np.uint8)).take(places)
+    is_good = (quals >= MIN_BASE_QUALITY + QUALITY_OFFSET) & (read != NOT_A_BASE) & (reference != NOT_A_BASE)
+    differs = is_good & (read != reference)
+    return np.repeat(blocks["read_no"].to_numpy(int), lengths)[differs], places[differs] + fragment.start
 
 
 def _blocks_inside(reads: pd.DataFrame, fragment: Fragment) -> Iterator[tuple[int, int, str, str]]:
-    for read_no, (start, cigar, seq, qual) in enumerate(zip(reads["start_pos"], reads["cigar"], reads["seq"], reads["qual"])):
+    for read_no, start, cigar, seq, qual in reads[["start_pos", "cigar", "seq", "qual"]].itertuples(name=None):
         place, offset = start - fragment.start, 0
         for digits, op in re.findall(r"(\d+)(\D)", cigar):
             low, high = max(0, -place), min(int(digits), len(fragment.seq) - place)

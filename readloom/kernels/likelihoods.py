@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from readloom.kernels.bases import ERROR_RATE, QUALITY_OFFSET, flatten, padded, similar_sizes
+from readloom.kernels.bases import ERROR_RATE, QUALITY_OFFSET, as_lists, flatten, padded, similar_sizes
 
 LENGTH_DIFFERENCE_PROBABILITY = 0.001
 
@@ -19,6 +19,7 @@ GAP_EXTEND = 0.1
 _MAX_LINEAR_LETTERS = 280
 _CELLS_PER_GROUP = 1 << 15
 
+# Takes the padded reads, their error rates, the padded haplotypes and the two true lengths, one pair per row.
 Model = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -34,7 +35,7 @@ def score_haplotypes(model: Model, bases: pa.Array, quals: pa.Array, haplotypes:
         error = ERROR_RATE.take(padded(quals.take(owners[rows]), width, QUALITY_OFFSET) - QUALITY_OFFSET)
         text = padded(texts.take(rows), text_lengths[rows].max())
         scores[rows] = model(read, error, text, read_lengths[rows], text_lengths[rows])
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(np.bincount(owners, minlength=len(bases)))), scores)
+    return as_lists(scores, np.bincount(owners, minlength=len(bases)))
 
 
 def ungapped(read, error, text, read_lengths, text_lengths) -> np.ndarray:
@@ -53,7 +54,7 @@ def gapped(read, error, text, read_lengths, text_lengths, free_ends: bool = Fals
     Row i of a diagonal's matrix is the cell with i read letters used; each pair is a column.
     """
     (pairs, n), m = read.shape, text.shape[1]
-    linear = n + m <= _MAX_LINEAR_LETTERS
+    linear = (n if free_ends else n + m) <= _MAX_LINEAR_LETTERS
     plus, times, scale = (np.add, np.multiply, np.asarray) if linear else (np.logaddexp, np.add, np.log)
     zero = 0.0 if linear else -np.inf
     stay, gap_open, extend, close = scale([1 - 2 * GAP_OPEN, GAP_OPEN, GAP_EXTEND, 1 - GAP_EXTEND])

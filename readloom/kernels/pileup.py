@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 
 from readloom.kernels.bases import (
-    BASE_CODE,
     HET_WEIGHT,
     HOM_WEIGHT,
     LETTERS,
     MIN_BASE_QUALITY,
     NOT_A_BASE,
     QUALITY_OFFSET,
+    base_codes,
     count_up,
     flatten,
     in_chunks,
@@ -46,7 +46,7 @@ def pile_up(
         quality = flatten(blocks["quals"])[0] - np.uint8(QUALITY_OFFSET)
         slots = places * _SLOTS + np.where(quality >= MIN_BASE_QUALITY, codes, np.uint8(NOT_A_BASE))
         for measure, total in totals.items():
-            total += np.bincount(slots, _weights(measure, blocks, lengths, quality), len(total))
+            np.add.at(total, slots, _weights(measure, blocks, lengths, quality))
 
     by_letter = {measure: total.reshape(width, _SLOTS)[:, :NOT_A_BASE] for measure, total in totals.items()}
     seen = by_letter["count"] > 0
@@ -63,12 +63,12 @@ def pile_up(
 
 def _lay_out(blocks: pa.RecordBatch, origin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bases, lengths = flatten(blocks["bases"])
-    return count_up(blocks["block_start"].to_numpy() - origin, lengths), BASE_CODE.take(bases), lengths
+    return count_up(blocks["block_start"].to_numpy() - origin, lengths), base_codes(bases), lengths
 
 
-def _weights(measure: str, blocks: pa.RecordBatch, lengths: np.ndarray, quality: np.ndarray) -> np.ndarray | None:
+def _weights(measure: str, blocks: pa.RecordBatch, lengths: np.ndarray, quality: np.ndarray) -> np.ndarray | float:
     if measure == "count":
-        return None
+        return 1.0
     if measure in _WEIGHT_BY_QUALITY:
         return _WEIGHT_BY_QUALITY[measure].take(quality)
     return np.repeat(blocks[measure].to_numpy().astype(float), lengths)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from readloom.kernels.bases import QUALITY_LEVELS, QUALITY_OFFSET, flatten, padded, similar_sizes
+from readloom.kernels.bases import QUALITY_LEVELS, QUALITY_OFFSET, as_lists, flatten, padded, similar_sizes
+
+# The cost on a sequence that is shorter than the read; any real placement is cheaper.
+NO_PLACEMENT = np.iinfo(np.int64).max
 
 _CELLS_PER_GROUP = 1 << 17
 
@@ -13,29 +16,31 @@ _CELLS_PER_GROUP = 1 << 17
 def best_placements(bases: pa.Array, quals: pa.Array, sequences: pa.Array) -> pa.Array:
     """For each read and each of its sequences, the lowest ``cost`` and the leftmost ``offset`` that has it.
 
-    A placement costs the summed qualities of the bases that differ. No sequence may be shorter than its read.
+    A placement costs the summed qualities of the bases that differ.
     """
     owners = sequences.value_parent_indices().to_numpy()
     texts = sequences.flatten()
     read_lengths, text_lengths = flatten(bases)[1][owners], flatten(texts)[1]
-    cost, offset = np.zeros(len(owners), np.int64), np.zeros(len(owners), np.int32)
-    for rows in similar_sizes(read_lengths, text_lengths, _CELLS_PER_GROUP):
+    cost, offset = np.full(len(owners), NO_PLACEMENT), np.zeros(len(owners), np.int32)
+    fitting = np.flatnonzero(read_lengths <= text_lengths)
+    for group in similar_sizes(read_lengths[fitting], (text_lengths - read_lengths)[fitting], _CELLS_PER_GROUP):
+        rows = fitting[group]
         costs = _placement_costs(bases.take(owners[rows]), quals.take(owners[rows]), texts.take(rows))
-        cost[rows], offset[rows] = costs.min(axis=1), costs.argmin(axis=1)
-    ends = np.cumsum(np.bincount(owners, minlength=len(bases)))
-    return pa.ListArray.from_arrays(np.append(0, ends), pa.StructArray.from_arrays([cost, offset], ["cost", "offset"]))
+        cost[rows], offset[rows] = costs.min(axis=0), costs.argmin(axis=0)
+    placements = pa.StructArray.from_arrays([cost, offset], ["cost", "offset"])
+    return as_lists(placements, np.bincount(owners, minlength=len(bases)))
 
 
 def _placement_costs(bases: pa.Array, quals: pa.Array, texts: pa.Array) -> np.ndarray:
-    """The cost of every offset, one row per read; offsets that do not fit cost more than any that does."""
+    """The costs with a row per offset and a column per read; offsets that do not fit cost more than any that does."""
     read_lengths = flatten(bases)[1]
     last_offsets = flatten(texts)[1] - read_lengths
     length, offsets = read_lengths.max(), last_offsets.max() + 1
-    read, text = padded(bases, length), padded(texts, length + offsets)
-    weight = padded(quals, length, QUALITY_OFFSET) - np.uint8(QUALITY_OFFSET)
+    read, text = padded(bases, length).T.copy(), padded(texts, length + offsets).T.copy()
+    weight = padded(quals, length, QUALITY_OFFSET).T.copy() - np.uint8(QUALITY_OFFSET)
 
-    costs = np.zeros((len(read), offsets), np.min_scalar_type(int(length) * QUALITY_LEVELS))
+    costs = np.zeros((offsets, len(bases)), np.min_scalar_type(int(length) * QUALITY_LEVELS))
     for i in range(length):
-        costs += (text[:, i : i + offsets] != read[:, i, None]).view(np.uint8) * weight[:, i, None]
-    costs[np.arange(offsets) > last_offsets[:, None]] = np.iinfo(costs.dtype).max
+        costs += (text[i : i + offsets] != read[i]).view(np.uint8) * weight[i]
+    costs[np.arange(offsets)[:, None] > last_offsets] = np.iinfo(costs.dtype).max
     return costs

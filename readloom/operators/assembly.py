@@ -1,7 +1,8 @@
 """Call variants by local assembly, which also finds complex and multi-allelic ones.
 
-Spark counts and prunes the k-mers of each active region. Only that small graph reaches the task that walks it.
-The haplotypes then go back to the reads, which are scored where they lie, and genotypes are sums over reads.
+Spark counts the words (k-mers) of each active region and drops the rare ones. Only that small graph reaches the task
+that walks it. Haplotypes whose changes lie close together compete as one *locus*. They travel to the reads, which are
+scored wherever they lie, and a genotype is a sum over reads, so no task gathers the reads of a deep region.
 """
 
 from __future__ import annotations
@@ -9,174 +10,232 @@ from __future__ import annotations
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from readloom.functions import alleles
+from readloom.functions import alleles, genotypes
+from readloom.functions.alleles import VARIANT_KEY
 from readloom.functions.genotypes import CALL_COLUMNS, DEFAULT_MIN_CALL_QUAL
 from readloom.functions.text import piece
-from readloom.kernels.assembly import END, START, best_paths, differing_sites
+from readloom.kernels.assembly import END, START, assemble, variants
 from readloom.kernels.likelihoods import gapped
 from readloom.operators.genome import with_reference_text
-from readloom.operators.haplotypes import MIN_SUPPORT, genotype_terms, likelihood_list
-from readloom.operators.indels import indel_evidence
-from readloom.operators.intervals import overlap_join
+from readloom.operators.haplotypes import MIN_SUPPORT, likelihood_list
+from readloom.operators.indels import DEFAULT_MAX_INDEL_SIZE, indel_evidence
+from readloom.operators.intervals import overlap_join, with_chain_start
 from readloom.operators.regions import REGION, activity_profile, region_reads, regions_around
 from readloom.operators.skew import lookup, spread
 from readloom.storage import materialize
 
-FLANK = 25
 KMER_SIZES = (15, 25, 35, 45, 55)
-# A k-mer must reach this share of the window's mean depth, which also bounds the size of the graph.
+# Words and indels rarer than this share of the depth are sequencing errors. The share also bounds the size of a graph.
 MIN_DEPTH_SHARE = 0.05
-MAX_HAPLOTYPES = 32
-# A read speaks for an allele if it makes it this much likelier, in log10, than every other.
-_INFORMATIVE_LEAD = 0.2
+
+WINDOW_FLANK = 25
+LOCUS_FLANK = 15
+# Changes at most this far apart may be rival explanations of the same reads.
+LOCUS_GAP = 10
+# An indel stands at the left end of its repeat, but only bases beyond the right end tell whether a read has it.
+REPEAT_ALLOWANCE = 60
+
+# A read counts for or against a variant if one side makes it this much likelier, in log10.
+INFORMATIVE_LEAD = 0.2
+# Any read may belong elsewhere in the genome, so none can speak against a haplotype by more than this.
+MAX_LEAD = 4.5
+PLOIDY = 2
 
 _WINDOW = ("window_start", "window_end")
-_ASSEMBLY = """haplotypes array<string>, sites array<struct<
-    alleles: array<struct<offset: int, ref_allele: string, alt_allele: string>>, carried: array<int>>>"""
+_LOCUS = ("locus_start", "locus_end")
 
 
 def assembled_calls(
     reads: DataFrame,
     fragments: DataFrame,
     min_call_qual: float = DEFAULT_MIN_CALL_QUAL,
-    max_haplotypes: int = MAX_HAPLOTYPES,
+    max_indel_size: int = DEFAULT_MAX_INDEL_SIZE,
 ) -> DataFrame:
     """One row per called allele, with its ``variant_class``. Two alleles of one site both have the genotype 1/2."""
-    evidence = indel_evidence(reads, fragments)
-    regions = regions_around(activity_profile(reads, fragments, evidence).where("is_active"), fragments)
-    windows = materialize(_windows(materialize(regions, "regions"), evidence, fragments), "windows")
-    assemblies = materialize(_assemble(_kmer_graphs(reads, windows), windows, max_haplotypes), "assemblies")
-    return _called_alleles(_best_genotypes(reads, assemblies).where(F.col("call_qual") >= min_call_qual), assemblies)
-
-
-def _windows(regions: DataFrame, evidence: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Each region with flanks and room for the deletions that start in it, and the least k with no k-mer twice."""
-    spans = regions.selectExpr(*REGION, "region_end", "region_end AS reach")
-    gaps = evidence.groupBy("contig", "pos", F.length("ref_allele").alias("size")).count()
-    gaps = overlap_join(gaps.where(f"count >= {MIN_SUPPORT}"), ("pos", "pos + 1"), spans, ("region_start", "reach"))
+    loci = materialize(assembled_loci(reads, fragments, max_indel_size), "loci")
+    return genotype_loci(reads, loci, min_call_qual)
+
+
+def assembled_loci(reads: DataFrame, fragments: DataFrame, max_indel_size: int = DEFAULT_MAX_INDEL_SIZE) -> DataFrame:
+    """One row per locus of an active region: its ``haplotypes``, the reference first, and the ``changes`` of each.
+
+    A graph of words cannot count the copies of a long repeat, so the indels that the aligner found are added.
+    """
+    evidence = indel_evidence(reads, fragments, max_indel_size)
+    active_sites = activity_profile(reads, fragments, evidence).where("is_active")
+    regions = materialize(regions_around(active_sites, fragments), "regions")
+    indels = _aligned_indels(evidence, regions)
+    windows = materialize(_windows(regions, indels, fragments), "windows")
+    pieces = materialize(_marked_pieces(reads, windows), "window-reads")
+    graphs = _graphs(_new_words(pieces).unionByName(indels, allowMissingColumns=True), pieces)
+    assembled = spread(graphs.join(windows, REGION), *REGION).withColumn("changes", F.explode_outer(_changes()))
+    return _loci(assembled.where("size(changes) > 0"))
+
+
+def _aligned_indels(evidence: DataFrame, regions: DataFrame) -> DataFrame:
+    """The indels that several reads show, each under the region in which it starts."""
+    shown = evidence.groupBy(*VARIANT_KEY).agg(F.count("*").alias("support")).where(f"support >= {MIN_SUPPORT}")
+    return overlap_join(shown, ("pos", "pos + 1"), regions, ("region_start", "region_end")).selectExpr(
+        *REGION, "region_end", "struct(pos, ref_allele, alt_allele) AS indel", "support"
+    )
+
+
+def _windows(regions: DataFrame, indels: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Each region with flanks and room for its indels, and ``k``: the least size of which no word repeats there."""
+    reach = f"greatest(region_end, max(indel.pos + length(indel.ref_allele)) + {REPEAT_ALLOWANCE})"
     windows = (
-        spans.unionByName(gaps.selectExpr(*REGION, "region_end", "pos + size AS reach"))
-        .groupBy(*REGION, "region_end", F.expr(f"greatest(region_start - {FLANK}, 0) AS window_start"))
-        .agg(F.expr(f"max(reach) + {FLANK} AS window_end"))
+        regions.unionByName(indels, allowMissingColumns=True)
+        .groupBy(*REGION, "region_end")
+        .agg(
+            F.expr(f"greatest(region_start - {WINDOW_FLANK}, 0) AS window_start"),
+            F.expr(f"{reach} + {WINDOW_FLANK} AS window_end"),
+        )
     )
-    kmers = f"transform(sequence(0, greatest(length(window_seq) - k, 0)), i -> {piece('window_seq', 'i', 'k')})"
-    least_k = f"""aggregate(array{KMER_SIZES[:-1]}, {KMER_SIZES[-1]}, (chosen, k) ->
-        if(k < chosen AND size(array_distinct({kmers})) >= length(window_seq) - k + 1, k, chosen))"""
+
+    def has_no_repeat(k: int) -> str:
+        last = f"greatest(length(window_seq) - {k}, 0)"
+        return f"size(array_distinct(transform(sequence(0, {last}), i -> {piece('window_seq', 'i', k)}))) > {last}"
+
+    *smaller, largest = KMER_SIZES
+    least_k = f"CASE {' '.join(f'WHEN {has_no_repeat(k)} THEN {k}' for k in smaller)} ELSE {largest} END"
     return with_reference_text(windows, fragments, *_WINDOW, "window_seq").withColumns(
         {"window_end": F.expr("window_start + length(window_seq)"), "k": F.expr(least_k)}
     )
 
 
-def _kmer_graphs(reads: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per region, the well-supported ``words`` of k + 1 letters that the reference lacks, and the mean ``depth``.
-
-    Window edges count as letters. Each read also gives one row without a word, which carries its share of the depth;
-    a read that agrees with the reference gives only that.
-    """
-    pieces = region_reads(reads, windows.select(*REGION, *_WINDOW, "window_seq", "k"), _WINDOW).selectExpr(
+def _marked_pieces(reads: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each read's ``text`` in a window and the ``reference`` there, with edge marks, and the share that it covers."""
+    start, end = f"repeat('{START}', k)", f"repeat('{END}', k)"
+    return region_reads(reads, windows, _WINDOW).selectExpr(
         *REGION,
-        "aln_id",
         "k",
-        "window_end - window_start AS width",
-        f"concat(repeat('{START}', k), window_seq, '{END}') AS reference",
-        f"""concat(if(start_pos <= window_start, repeat('{START}', k), ''), region_seq,
-                   if(end_pos >= window_end, '{END}', '')) AS text""",
+        f"concat({start}, window_seq, {end}) AS reference",
+        f"concat(if(start_pos <= window_start, {start}, ''), region_seq, if(end_pos >= window_end, {end}, '')) AS text",
+        "octet_length(region_seq) / octet_length(window_seq) AS coverage",
     )
-    counts = (
-        spread(pieces, "aln_id")
-        .selectExpr("*", "greatest(octet_length(text) - k, 0) AS words")
-        .selectExpr("*", "explode(sequence(0, if(contains(reference, text), 0, words))) AS place")
-        .selectExpr("*", f"if(place = 0, NULL, {piece('text', 'place - 1', 'k + 1')}) AS word")
-        .where("place = 0 OR NOT contains(reference, word)")
-        .groupBy(*REGION, "width", "word")
-        .agg(F.expr("sum(if(place = 0, words, 1)) AS count"))
-        .where(f"count >= {MIN_SUPPORT}")
+
+
+def _new_words(pieces: DataFrame) -> DataFrame:
+    """The words of k + 1 letters that the reference lacks, with their ``support`` in each region."""
+    return (
+        pieces.where("octet_length(text) > k AND NOT contains(reference, text)")
+        .selectExpr("*", "explode(sequence(0, octet_length(text) - k - 1)) AS place")
+        .withColumn("word", F.expr(piece("text", "place", "k + 1")))
+        .where("NOT contains(reference, word)")
+        .groupBy(*REGION, "word")
+        .agg(F.count("*").alias("support"))
+        .where(f"support >= {MIN_SUPPORT}")
     )
-    counts = materialize(counts, "kmers")
-    depths = counts.where("word IS NULL").selectExpr(*REGION, "count / width AS depth")
+
+
+def _graphs(hints: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Per region, those of its ``words`` and ``indels`` that are frequent for its depth."""
+    depths = pieces.groupBy(*REGION).agg(F.expr("round(sum(coverage), 6) AS depth"))
     return (
-        lookup(counts.where(f"word RLIKE '^[ACGT{START}{END}]++$'"), depths, REGION)
-        .where(f"count >= {MIN_DEPTH_SHARE} * depth")
-        .groupBy(*REGION, "depth")
-        .agg(F.expr("map_from_entries(collect_list(struct(word, count))) AS words"))
+        lookup(hints, depths, REGION)
+        .where(f"support >= {MIN_DEPTH_SHARE} * depth")
+        .groupBy(*REGION)
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(word, support)) FILTER (WHERE word IS NOT NULL)) AS words"),
+            F.expr("collect_list(indel) AS indels"),
+        )
     )
 
 
-def _assemble(graphs: DataFrame, windows: DataFrame, max_haplotypes: int) -> DataFrame:
-    """Per region, its haplotypes and the sites with an allele that starts inside it."""
-    schema = StructType.fromDDL(_ASSEMBLY)
-    arrow_type = to_arrow_type(schema)
+def _changes() -> Column:
+    """For each haplotype of a region's graph, the list of its variants."""
+    variant = pa.struct({"pos": pa.int64(), "ref_allele": pa.string(), "alt_allele": pa.string()})
+
+    def of_region(origin: int, reference: str, words: list, k: int, aligned: list[str]) -> list:
+        return [variants(reference, text, origin) for text in [*assemble(reference, dict(words), k), *aligned]]
+
+    def of_batch(*columns: pa.Array) -> pa.Array:
+        regions = zip(*(column.to_pylist() for column in columns))
+        return pa.array([of_region(*region) for region in regions], pa.list_(pa.list_(variant)))
 
-    def assemble(references: pa.Array, words: pa.Array, depths: pa.Array, sizes: pa.Array) -> pa.Array:
-        regions = zip(references.to_pylist(), map(dict, words.to_pylist()), depths.to_pylist(), sizes.to_pylist())
-        paths = (best_paths(*region, max_haplotypes) for region in regions)
-        return pa.array([{"haplotypes": texts, "sites": differing_sites(texts)} for texts in paths], arrow_type)
+    aligned = F.expr(f"transform(indels, indel -> {alleles.applied('indel', 'window_seq', 'window_start')})")
+    walk = F.arrow_udf(of_batch, "array<array<struct<pos: long, ref_allele: string, alt_allele: string>>>")
+    return walk("window_start", "window_seq", "words", "k", aligned)
 
-    owned = "window_start + allele.offset BETWEEN region_start AND region_end - 1"
+
+def _loci(haplotypes: DataFrame) -> DataFrame:
+    """Gather the haplotypes whose changes are close, and spell each one out over just that stretch."""
+    spans = haplotypes.selectExpr(
+        "*",
+        "changes[0].pos AS first_changed",
+        "array_max(transform(changes, c -> c.pos + length(c.ref_allele))) AS changed_to",
+        f"if(exists(changes, c -> length(c.ref_allele) != length(c.alt_allele)), {REPEAT_ALLOWANCE}, 0) AS allowance",
+        f"changed_to + {LOCUS_GAP} AS reach",
+    )
+    spelled = f"aggregate(reverse(own), locus_seq, (text, change) -> {alleles.applied('change', 'text', 'locus_start')})"
     return (
-        spread(graphs.join(windows, REGION), *REGION)
-        .withColumn("assembly", F.arrow_udf(assemble, schema)("window_seq", "words", "k"))
-        .selectExpr(
-            *REGION,
-            "region_end",
-            *_WINDOW,
-            "assembly.haplotypes",
-            f"filter(assembly.sites, site -> exists(site.alleles, allele -> {owned})) AS sites",
+        with_chain_start(spans, REGION, "first_changed", "reach", join_touching=True)
+        .groupBy(*REGION, "region_end", *_WINDOW, "window_seq", "chain_start")
+        .agg(
+            F.expr(f"greatest(chain_start - {LOCUS_FLANK}, window_start) AS locus_start"),
+            F.expr(f"least(max(changed_to + allowance) + {LOCUS_FLANK}, window_end) AS locus_end"),
+            F.expr("concat(array(array()), sort_array(collect_set(changes))) AS changes"),
         )
+        .withColumn("locus_seq", F.expr(piece("window_seq", "locus_start - window_start", "locus_end - locus_start")))
+        .selectExpr(*REGION, "region_end", *_LOCUS, "changes", f"transform(changes, own -> {spelled}) AS haplotypes")
+        .where("exists(flatten(changes), c -> region_start <= c.pos AND c.pos < region_end)")
     )
 
 
-def _best_genotypes(reads: DataFrame, assemblies: DataFrame) -> DataFrame:
-    """Per site, the likeliest two alleles. A read's likelihood under an allele is that of its best haplotype."""
-    varying = assemblies.where("size(sites) > 0").withColumn("sites", F.col("sites.carried"))
-    by_allele = """transform(sequence(0, array_max(carried)), allele ->
-        array_max(filter(by_haplotype, (likelihood, i) -> carried[i] = allele)))"""
-    pieces = region_reads(reads, varying, _WINDOW).where("start_pos < region_end AND region_start < end_pos")
+def genotype_loci(reads: DataFrame, loci: DataFrame, min_call_qual: float = DEFAULT_MIN_CALL_QUAL) -> DataFrame:
+    """The calls among the variants of ``assembled_loci``; a site keeps the two best, one per chromosome copy."""
+    of_site = Window.partitionBy("contig", "pos")
+    by_quality = of_site.orderBy(F.round("call_qual", 6).desc(), "ref_allele", "alt_allele")
     return (
-        spread(pieces.where("region_qual != ''"), "aln_id")
-        .select(*REGION, "sites", likelihood_list(partial(gapped, free_ends=True)).alias("by_haplotype"))
-        .selectExpr("*", "posexplode(sites) AS (site_no, carried)")
-        .selectExpr(
-            *REGION,
-            "site_no",
-            f"{by_allele} AS likelihoods",
-            f"sort_array(likelihoods, false)[1] + {_INFORMATIVE_LEAD} AS bar",
-        )
-        .selectExpr("*", f"inline({genotype_terms('likelihoods')}) AS (first, second, term)")
-        .groupBy(*REGION, "site_no", "first", "second")
-        .agg(
-            F.expr("sum(term) AS score"),
-            F.expr("count_if(array_max(likelihoods) > bar) AS read_depth"),
-            F.expr("array(count_if(likelihoods[first] > bar), count_if(likelihoods[second] > bar)) AS depths"),
-        )
-        .groupBy(*REGION, "site_no")
+        _variant_likelihoods(reads, loci)
+        .groupBy(*VARIANT_KEY)
         .agg(
-            F.expr("min(struct(-round(score, 6) AS rank, first, second, depths, read_depth)) AS best"),
-            F.expr("10 * (max(score) - max(if(second = 0, score, NULL))) AS call_qual"),
+            F.expr(f"count_if(abs(present - absent) > {INFORMATIVE_LEAD}) AS read_depth"),
+            F.expr(f"count_if(present - absent > {INFORMATIVE_LEAD}) AS alt_depth"),
+            F.expr("sum(absent) AS hom_ref"),
+            F.expr(f"sum({genotypes.log_mean('present', 'absent')}) AS het"),
+            F.expr("sum(present) AS hom_alt"),
         )
-        .select(*REGION, "site_no", "call_qual", "best.*")
+        .withColumns({**genotypes.variant_genotype(), "variant_class": alleles.variant_class()})
+        .where(f"call_qual >= {float(min_call_qual)}D AND variant_class != 'invalid'")
+        .withColumns({"place": F.row_number().over(by_quality), "called": F.count("*").over(of_site)})
+        .where(f"place <= {PLOIDY}")
+        .withColumn("gt", F.expr("if(called > 1, '1/2', gt)"))
+        .select(*CALL_COLUMNS, "variant_class")
     )
 
 
-def _called_alleles(genotypes: DataFrame, assemblies: DataFrame) -> DataFrame:
-    """The alternative alleles of the genotypes. Each is reported by the one region in which it starts."""
-    both = "stack(2, second, depths[1], nullif(first, second), depths[0]) AS (allele, alt_depth)"
+def _variant_likelihoods(reads: DataFrame, loci: DataFrame) -> DataFrame:
+    """Per variant and read across it, the likelihood of the best haplotype where it is ``present`` and ``absent``.
+
+    Windows overlap, so a variant is left to the one region in which it starts.
+    """
+    owned = "filter(array_distinct(flatten(changes)), c -> region_start <= c.pos AND c.pos < region_end)"
+    carriers = "transform(changes, own -> array_contains(own, c))"
+    loci = loci.selectExpr(
+        "contig",
+        *_LOCUS,
+        "haplotypes",
+        f"transform({owned}, c -> named_struct('variant', c, 'carriers', {carriers})) AS variants",
+    )
+    pieces = region_reads(reads, loci, _LOCUS).where("region_qual != ''")
+
+    def best(condition: str) -> str:
+        chosen = f"filter(likelihoods, (likelihood, i) -> {condition})"
+        return f"greatest(array_max({chosen}), array_max(likelihoods) - {MAX_LEAD}D)"
+
     return (
-        genotypes.selectExpr("*", both)
-        .where("allele > 0")
-        .join(assemblies, REGION)
-        .selectExpr("*", "inline(array(sites[site_no].alleles[allele - 1]))")
+        spread(pieces, "aln_id")
+        .withColumn("likelihoods", likelihood_list(partial(gapped, free_ends=True)))
+        .selectExpr("contig", "start_pos", "end_pos", "likelihoods", "inline_outer(variants)")
+        .where("start_pos < variant.pos + length(variant.ref_allele) AND variant.pos < end_pos")
         .selectExpr(
-            "*",
-            "window_start + offset AS pos",
-            "CASE first WHEN 0 THEN '0/1' WHEN second THEN '1/1' ELSE '1/2' END AS gt",
+            "contig",
+            "variant.*",
+            f"{best('carriers[i]')} AS present",
+            f"{best('NOT carriers[i]')} AS absent",
         )
-        .where("region_start <= pos AND pos < region_end")
-        .select(*CALL_COLUMNS, alleles.variant_class().alias("variant_class"))
-        .where("variant_class != 'invalid'")
     )

@@ -24,30 +24,31 @@ MIN_MARKER_BASE_QUALITY = 20
 def annotated_snp_calls(reads: DataFrame, fragments: DataFrame) -> DataFrame:
     """SNP calls with the signs of artefacts that their site shows, all from the one pileup that calls them."""
 
-    def mean(measure: str, allele: str) -> str:
-        return f"try_divide({of_letter(measure, allele)}, {of_letter('count', allele)})"
-
-    strands = [
-        f"1 + {count} AS {allele}_{strand}"
-        for allele in ("ref", "alt")
-        for strand, count in {
-            "forward": f"{of_letter('count', f'{allele}_allele')} - {of_letter('reverse', f'{allele}_allele')}",
-            "reverse": of_letter("reverse", f"{allele}_allele"),
-        }.items()
-    ]
+    def alt_mean(measure: str) -> str:
+        return f"{of_letter(measure, 'alt_allele')} / alt_depth"
+
     return (
         snp_call_sites(reads, fragments, ["reverse", "mapq_squared", "quality", "irregular"])
-        .selectExpr("*", *strands, "ref_forward * alt_reverse / (ref_reverse * alt_forward) AS odds")
+        # Each strand of each allele is counted with one base more, so that no ratio is undefined.
+        .selectExpr(
+            "*",
+            f"1 + {of_letter('reverse', 'ref_allele')} AS ref_reverse",
+            f"1 + {of_letter('reverse', 'alt_allele')} AS alt_reverse",
+            f"(2 + {of_letter('count', 'ref_allele')} - ref_reverse) / ref_reverse AS ref_ratio",
+            "2 + alt_depth - alt_reverse AS alt_forward",
+            "alt_forward / alt_reverse AS alt_ratio",
+        )
         .selectExpr(
             *CALL_COLUMNS,
             "call_qual / read_depth AS qual_by_depth",
             f"sqrt({total('mapq_squared')} / read_depth) AS rms_mapq",
-            "ln(odds + 1 / odds) - abs(ln(ref_forward / ref_reverse)) + abs(ln(alt_forward / alt_reverse)) AS strand_odds",
+            """ln(ref_ratio / alt_ratio + alt_ratio / ref_ratio) - abs(ln(ref_ratio)) + abs(ln(alt_ratio))
+               AS strand_odds""",
             "alt_depth / read_depth AS alt_share",
             "abs(alt_forward - alt_reverse) / sqrt(alt_depth) AS alt_strand_skew",
-            f"sqrt({mean('mapq_squared', 'alt_allele')}) AS alt_mapq",
-            f"{mean('quality', 'alt_allele')} AS alt_quality",
-            f"{mean('irregular', 'alt_allele')} AS alt_irregular_share",
+            f"sqrt({alt_mean('mapq_squared')}) AS alt_mapq",
+            f"{alt_mean('quality')} AS alt_quality",
+            f"{alt_mean('irregular')} AS alt_irregular_share",
             f"{total('irregular')} / read_depth AS irregular_share",
         )
     )
@@ -61,16 +62,32 @@ def with_hard_filters(annotated: DataFrame) -> DataFrame:
 
 def call_set_metrics(annotated_calls: DataFrame) -> DataFrame:
     """Per contig, for known and new calls apart: the kinds of variants and genotypes, and the ratio ``ti_tv``."""
+    return annotated_calls.groupBy("contig", "is_known").agg(
+        F.expr("count_if(length(ref_allele) = 1 AND length(alt_allele) = 1) AS snps"),
+        F.expr("count_if(length(alt_allele) > length(ref_allele)) AS insertions"),
+        F.expr("count_if(length(alt_allele) < length(ref_allele)) AS deletions"),
+        F.count_if(alleles.is_transition()).alias("transitions"),
+        F.expr("try_divide(transitions, snps - transitions) AS ti_tv"),
+        F.expr("count_if(gt = '0/1') AS het_calls"),
+        F.expr("count_if(gt = '1/1') AS hom_calls"),
+    )
+
+
+def compare_call_sets(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Per kind of variant: the calls of only one set, of both, and those of both with equally many copies."""
+
+    def zygosity(calls: DataFrame, name: str) -> DataFrame:
+        return calls.selectExpr(*VARIANT_KEY, f"gt = '1/1' AS {name}")
+
     return (
-        annotated_calls.groupBy("contig", "is_known")
+        zygosity(first, "first_hom")
+        .join(zygosity(second, "second_hom"), VARIANT_KEY, "full")
+        .groupBy(alleles.variant_class().alias("variant_class"))
         .agg(
-            F.expr("count_if(length(ref_allele) = 1 AND length(alt_allele) = 1) AS snps"),
-            F.expr("count_if(length(alt_allele) > length(ref_allele)) AS insertions"),
-            F.expr("count_if(length(alt_allele) < length(ref_allele)) AS deletions"),
-            F.count_if(alleles.is_transition()).alias("transitions"),
-            F.expr("try_divide(transitions, snps - transitions) AS ti_tv"),
-            F.expr("count_if(gt = '0/1') AS het_calls"),
-            F.expr("count_if(gt = '1/1') AS hom_calls"),
+            F.expr("count_if(second_hom IS NULL) AS only_first"),
+            F.expr("count_if(first_hom IS NULL) AS only_second"),
+            F.expr("count(first_hom, second_hom) AS shared"),
+            F.expr("count_if(first_hom = second_hom) AS same_genotype"),
         )
     )
 

@@ -19,6 +19,7 @@ from readloom.operators.indels import DEFAULT_MAX_INDEL_SIZE, indel_evidence
 from readloom.operators.intervals import merge_across_tiles, merge_within_tiles, overlap_join
 from readloom.operators.pileup import letter_columns, of_letter, total
 from readloom.operators.skew import lookup
+from readloom.storage import materialize
 
 DEFAULT_INDEL_ERROR_RATE = 0.001
 LIKELIHOOD_MEASURES = ["hom", "het"]
@@ -27,6 +28,8 @@ LIKELIHOOD_MEASURES = ["hom", "het"]
 MEDIUM_CONFIDENCE = 20
 HIGH_CONFIDENCE = 50
 
+_SPANS_INDEL = "start_pos <= pos AND end_pos > pos + length(ref_allele)"
+
 
 def with_snp_genotypes(sites: DataFrame) -> DataFrame:
     """Add the call columns to site sums. ``alt_allele`` is the most frequent other letter, seen or not."""
@@ -68,7 +71,9 @@ def snp_call_sites(
 
     Sites of whole tiles are judged where they are counted, so only calls and crowded tiles are shuffled again.
     """
-    partial = pileup.partial_site_sums(reads, fragments, [*LIKELIHOOD_MEASURES, *measures], by, True, reads_per_slice)
+    partial = pileup.partial_site_sums(
+        reads, fragments, [*LIKELIHOOD_MEASURES, *measures], by, mismatches_only=True, reads_per_slice=reads_per_slice
+    )
     promising = with_snp_genotypes(partial).where(f"NOT is_whole OR {is_snp_call(min_call_qual)}")
     sites = pileup.add_up_sites(promising.select(*partial.columns), by)
     return with_snp_genotypes(sites).where(is_snp_call(min_call_qual))
@@ -87,27 +92,15 @@ def indel_calls(
     error_rate: float = DEFAULT_INDEL_ERROR_RATE,
 ) -> DataFrame:
     """One row per position whose best-supported indel is called; other reads across it count for the reference."""
+    sites = materialize(_best_indels(indel_evidence(reads, fragments, max_indel_size)), "indel-sites")
+    spans = sound_reads(reads).select("contig", "start_pos", "end_pos")
+    spanning = overlap_join(spans, ("start_pos", "end_pos"), sites, ("pos", "pos + 1")).where(_SPANS_INDEL)
     right, wrong, either = (f"{math.log10(chance)!r}D" for chance in (1 - error_rate, error_rate, 0.5))
-    spans_site = "start_pos <= pos AND end_pos > pos + length(ref_allele)"
-    sites = (
-        indel_evidence(reads, fragments, max_indel_size)
-        .selectExpr(*VARIANT_KEY, "aln_id", f"{spans_site} AS spans")
-        .distinct()
-        .groupBy(*VARIANT_KEY)
-        .agg(F.count("*").alias("alt_depth"), F.expr("count_if(NOT spans) AS alt_only"))
-        # Reads of the reference only lower the quality, so these could never be called.
-        .where(f"10 * alt_depth * ({right} - {wrong}) >= {float(min_call_qual)}D - 1e-9")
-        .groupBy("contig", "pos")
-        .agg(F.expr("min(struct(-alt_depth AS rank, ref_allele, alt_allele, alt_depth, alt_only)) AS best"))
-        .select("contig", "pos", "best.ref_allele", "best.alt_allele", "best.alt_depth", "best.alt_only")
-    )
-    spans = sound_reads(reads).groupBy("contig", "start_pos", "end_pos").agg(F.count("*").alias("reads"))
-    spanning = overlap_join(spans, ("start_pos", "end_pos"), sites, ("pos", "pos + 1")).where(spans_site)
     return (
-        spanning.select(*VARIANT_KEY, "alt_depth", "reads")
-        .unionByName(sites.selectExpr(*VARIANT_KEY, "alt_depth", "alt_only AS reads"))
+        spanning.selectExpr(*VARIANT_KEY, "alt_depth", "1L AS reads")
+        .unionByName(sites.selectExpr(*VARIANT_KEY, "alt_depth", "not_spanning AS reads"))
         .groupBy(*VARIANT_KEY, "alt_depth")
-        .agg(F.sum("reads").alias("read_depth"))
+        .agg(F.expr("sum(reads) AS read_depth"))
         .selectExpr(
             "*",
             f"alt_depth * {wrong} + (read_depth - alt_depth) * {right} AS hom_ref",
@@ -115,11 +108,24 @@ def indel_calls(
             f"alt_depth * {right} + (read_depth - alt_depth) * {wrong} AS hom_alt",
         )
         .withColumns(genotypes.variant_genotype())
-        .where(F.col("call_qual") >= min_call_qual)
+        .where(f"call_qual >= {float(min_call_qual)}D")
         .select(*CALL_COLUMNS)
     )
 
 
+def _best_indels(evidence: DataFrame) -> DataFrame:
+    """Per position, the indel that most reads show: their number, and how many of them are ``not_spanning``."""
+    return (
+        evidence.selectExpr(*VARIANT_KEY, "aln_id", f"{_SPANS_INDEL} AS spans")
+        .distinct()
+        .groupBy(*VARIANT_KEY)
+        .agg(F.expr("count(*) AS alt_depth"), F.expr("count_if(NOT spans) AS not_spanning"))
+        .groupBy("contig", "pos")
+        .agg(F.expr("min(struct(-alt_depth AS rank, ref_allele, alt_allele, alt_depth, not_spanning)) AS best"))
+        .selectExpr("contig", "pos", "best.* EXCEPT (rank)")
+    )
+
+
 def variant_calls(
     reads: DataFrame,
     fragments: DataFrame,
@@ -167,27 +173,37 @@ def genotype_from_evidence(wanted: DataFrame, evidence: DataFrame) -> DataFrame:
 
 def genotype_known_sites(reads: DataFrame, fragments: DataFrame, known: DataFrame) -> DataFrame:
     """The genotype at every SNP of a catalog, also where the reads match the reference or are absent."""
-    snps = snps_on_reference(known, fragments)
+    snps = materialize(snps_on_reference(known, fragments), "known-snps")
     return genotype_from_evidence(snps, allele_evidence(reads, snps))
 
 
 def reference_confidence_blocks(reads: DataFrame, fragments: DataFrame) -> DataFrame:
     """Runs of covered positions without a call, by how sure it is that they match the reference."""
-    sites = pileup.add_up_sites(pileup.partial_site_sums(reads, fragments, LIKELIHOOD_MEASURES))
+    partial = pileup.partial_site_sums(reads, fragments, LIKELIHOOD_MEASURES)
+    indels = indel_calls(reads, fragments).selectExpr("contig", "pos", "true AS has_indel")
+    sums = [column for measure in ["count", *LIKELIHOOD_MEASURES] for column in letter_columns(measure)]
+    sites = pileup.add_up_in_tiles(
+        partial.unionByName(indels, allowMissingColumns=True),
+        *(F.expr(f"sum({column}) AS {column}") for column in sums),
+        # Aggregating the letter as a number keeps this a hash aggregation.
+        F.expr("char(max(ascii(ref_base))) AS ref_base"),
+        F.expr("count(has_indel) AS indel_calls"),
+    )
     uncalled = (
-        with_snp_genotypes(sites)
+        with_snp_genotypes(sites.where("indel_calls = 0"))
         .where(f"NOT {is_snp_call()}")
-        .selectExpr("contig", "pos", "read_depth", f"10 * (hom_ref - {total('het')}) AS confidence")
-        .join(indel_calls(reads, fragments), ["contig", "pos"], "left_anti")
         .selectExpr(
             "contig",
+            "tile",
             "pos AS run_start",
             "pos + 1 AS run_end",
             "read_depth",
+            f"10 * (hom_ref - {total('het')}) AS confidence",
             f"""CASE WHEN confidence < {MEDIUM_CONFIDENCE} THEN 'low'
                      WHEN confidence < {HIGH_CONFIDENCE} THEN 'medium' ELSE 'high' END AS band""",
         )
     )
-    runs = merge_within_tiles(uncalled, ["contig", "band"], F.min("read_depth").alias("min_depth"))
-    blocks = merge_across_tiles(runs, ["contig", "band"], F.min("min_depth").alias("min_depth"))
+    by = ["contig", "band"]
+    runs = merge_within_tiles(uncalled, by, F.expr("min(read_depth) AS min_depth"))
+    blocks = merge_across_tiles(runs, by, F.expr("min(min_depth) AS min_depth"), width=pileup.WINDOW_TILE)
     return blocks.selectExpr("contig", "run_start AS block_start", "run_end AS block_end", "band", "min_depth")

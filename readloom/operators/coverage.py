@@ -30,11 +30,11 @@ def _depth_steps(reads: DataFrame, territory: DataFrame) -> DataFrame:
     """
     span = ["contig", "tile", "block_start", "block_end"]
     covering = aligned_blocks(reads, MERGE_TILE).selectExpr(*span, "1 AS reads", "0 AS inside")
-    wanted = cut_at_tiles(territory, "block_start", "block_end", MERGE_TILE).selectExpr(*span, "0 AS reads", "1 AS inside")
+    wanted = cut_at_tiles(territory, "block_start", "block_end", MERGE_TILE)
     in_order = Window.partitionBy("contig", "tile").orderBy("pos")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        covering.unionByName(wanted)
+        covering.unionByName(wanted.selectExpr(*span, "0 AS reads", "1 AS inside"))
         .selectExpr("*", "stack(2, block_start, 1, block_end, -1) AS (pos, sign)")
         .groupBy("contig", "tile", "pos")
         .agg(F.expr("sum(sign * reads) AS reads"), F.expr("sum(sign * inside) AS inside"))
@@ -78,7 +78,8 @@ def coverage_summary(reads: DataFrame, fragments: DataFrame, levels: Sequence[in
         .groupBy("contig", "read_depth")
         .agg(F.expr("sum(run_end - run_start) AS sites"))
     )
-    return histogram_median(histogram, ["contig"], "read_depth", "sites", "median_depth").groupBy("contig").agg(
+    histogram = histogram_median(histogram, ["contig"], "read_depth", "sites", "median_depth")
+    return histogram.groupBy("contig").agg(
         F.expr("sum(sites) AS site_count"),
         F.expr("sum(sites * read_depth) / sum(sites) AS mean_depth"),
         F.expr("min(median_depth) AS median_depth"),
@@ -87,7 +88,9 @@ def coverage_summary(reads: DataFrame, fragments: DataFrame, levels: Sequence[in
     )
 
 
-def depth_quantiles(reads: DataFrame, fragments: DataFrame, percentiles: Sequence[int] = DEPTH_PERCENTILES) -> DataFrame:
+def depth_quantiles(
+    reads: DataFrame, fragments: DataFrame, percentiles: Sequence[int] = DEPTH_PERCENTILES
+) -> DataFrame:
     """Per contig, estimated quantiles of the number of good bases over the positions that have any."""
     depths = add_up_sites(partial_site_sums(reads, fragments).selectExpr(*SITE, f"{total('count')} AS read_depth"))
     estimates = F.percentile_approx("read_depth", [pct / 100 for pct in percentiles], _QUANTILE_ACCURACY)
@@ -111,7 +114,11 @@ def gc_bias(reads: DataFrame, fragments: DataFrame) -> DataFrame:
     return (
         pieces.unionByName(starts, allowMissingColumns=True)
         .groupBy("contig", "tile")
-        .agg(F.sum("known").alias("known"), F.expr("int(sum(gc)) AS gc_percent"), F.count("is_read").alias("read_starts"))
+        .agg(
+            F.expr("sum(known) AS known"),
+            F.expr("int(sum(gc)) AS gc_percent"),
+            F.expr("count(is_read) AS read_starts"),
+        )
         .where(f"known = {WINDOW_LENGTH}")
         .groupBy("gc_percent")
         .agg(F.count("*").alias("window_count"), F.sum("read_starts").alias("read_starts"))
@@ -124,7 +131,7 @@ def gc_bias(reads: DataFrame, fragments: DataFrame) -> DataFrame:
 
 
 def downsample(reads: DataFrame, max_reads: int = MAX_READS_PER_WINDOW, window: int = WINDOW_LENGTH) -> DataFrame:
-    """At most ``max_reads`` reads per window of start positions, chosen by a digest of their id, with ``window_reads``.
+    """At most ``max_reads`` reads per window of starts, chosen by a digest of their id, with ``window_reads``.
 
     Spark applies the limit in every task before the shuffle, so a deep window never gathers whole.
     """

@@ -19,7 +19,9 @@ def sequence_dictionary(reads: DataFrame, fragments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("read_count"), F.expr("sum(int(end_pos > contig_length)) AS overhanging_reads"))
     )
     numbered, _ = with_row_numbers(contigs, ["contig"], "place")
-    return numbered.selectExpr("contig", "int(place) AS contig_index", "contig_length", "read_count", "overhanging_reads")
+    return numbered.selectExpr(
+        "contig", "int(place) AS contig_index", "contig_length", "read_count", "overhanging_reads"
+    )
 
 
 def read_group_dictionary(reads: DataFrame, read_groups: DataFrame) -> DataFrame:

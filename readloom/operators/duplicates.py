@@ -68,7 +68,6 @@ def paired_templates(keys: DataFrame) -> DataFrame:
     """One row per pair: its name, its two ends in order, ``template_id`` and ``mate_id``, and its summed score."""
     return mate_pairs(keys, "struct(contig, five_prime, is_reverse, aln_id, score)").selectExpr(
         *NAME,
-        "is_pair",
         "least(a.aln_id, b.aln_id) AS template_id",
         "greatest(a.aln_id, b.aln_id) AS mate_id",
         "a.contig AS contig_a",
@@ -81,45 +80,49 @@ def paired_templates(keys: DataFrame) -> DataFrame:
     )
 
 
-def read_templates(keys: DataFrame) -> DataFrame:
-    """One row per sequenced molecule: a pair, or a single read whose second end is null."""
-    pairs = paired_templates(keys)
-    paired_ids = pairs.selectExpr("explode(array(template_id, mate_id)) AS aln_id")
-    singles = keys.join(paired_ids, "aln_id", "left_anti").selectExpr(
+def _as_singles(keys: DataFrame) -> DataFrame:
+    return keys.selectExpr(
         "aln_id AS template_id",
         "library",
-        "false AS is_pair",
         "contig AS contig_a",
         "five_prime AS pos_a",
         "is_reverse AS reverse_a",
         "score",
     )
-    columns = ["template_id", "library", "is_pair", *PAIR_ENDS[1:], "score"]
-    return pairs.select(*columns).unionByName(singles, allowMissingColumns=True)
 
 
-def pair_sets(keys: DataFrame) -> DataFrame:
-    """One row per library and two ends: how many ``pairs`` share them, and the two reads of the ``best`` one."""
-    return paired_templates(keys).groupBy(*PAIR_ENDS).agg(
-        F.count("*").alias("pairs"), F.expr("min(struct(-score AS rank, template_id, mate_id)) AS best")
+def read_templates(keys: DataFrame) -> DataFrame:
+    """One row per sequenced molecule: a pair, or a single read whose second end is null."""
+    pairs = materialize(paired_templates(keys).select("template_id", "mate_id", *PAIR_ENDS, "score"), "pairs")
+    paired_ids = pairs.selectExpr("explode(array(template_id, mate_id)) AS aln_id")
+    singles = _as_singles(keys.join(paired_ids, "aln_id", "left_anti"))
+    return pairs.unionByName(singles, allowMissingColumns=True).selectExpr(
+        "template_id", "library", "mate_id IS NOT NULL AS is_pair", *PAIR_ENDS[1:], "score"
     )
 
 
-def end_summaries(keys: DataFrame, sets: DataFrame) -> DataFrame:
-    """One row per library and end: its ``reads``, how many are ``paired``, and the ``best_id`` among them."""
-    pair_ends = sets.selectExpr(
-        "library",
-        "stack(2, contig_a, pos_a, reverse_a, contig_b, pos_b, reverse_b) AS (contig, five_prime, is_reverse)",
-        "pairs",
+def copy_sets(keys: DataFrame) -> DataFrame:
+    """One row per library and place that copies compete for: two ends for pairs, or one end for single reads.
+
+    A set has its number of ``templates`` and the ids of the ``best`` one. Each pair also lays a claim, without ids
+    or score, on both of its ends. A claim sorts first, so no single wins there. That also lets every read enter as
+    a single, with no join to tell the paired ones apart: they lose to their own ``claims``.
+    """
+    first_end, second_end = "contig_a, pos_a, reverse_a", "contig_b, pos_b, reverse_b"
+    entry = f"{first_end}, {second_end}, score, template_id, mate_id"
+    nothing = ", ".join(["NULL"] * 6)
+    pairs_and_claims = paired_templates(keys).selectExpr(
+        "library", f"stack(3, {entry}, {first_end}, {nothing}, {second_end}, {nothing}) AS ({entry})"
     )
     return (
-        keys.select(*END, "aln_id", "score")
-        .unionByName(pair_ends, allowMissingColumns=True)
-        .groupBy("five_prime", "contig", "is_reverse", "library")
+        pairs_and_claims.unionByName(_as_singles(keys), allowMissingColumns=True)
+        # Spark sorts by these keys, and is quickest if the first one is a number that tells most rows apart.
+        .groupBy("pos_a", "pos_b", "contig_a", "contig_b", "reverse_a", "reverse_b", "library")
         .agg(
-            F.count("aln_id").alias("reads"),
-            F.expr("coalesce(sum(pairs), 0) AS paired"),
-            F.expr("min(if(aln_id IS NULL, NULL, struct(-score AS rank, aln_id))).aln_id AS best_id"),
+            F.expr("contig_b IS NOT NULL AS is_pair"),
+            F.expr("count(template_id) AS templates"),
+            F.expr("count_if(template_id IS NULL) AS claims"),
+            F.expr("min(struct(-score AS rank, template_id, mate_id)) AS best"),
         )
     )
 
@@ -129,10 +132,8 @@ def duplicate_ids(keys: DataFrame) -> DataFrame:
 
     The best pair of each set stays. A single stays only if it is the best read at an end that no pair has.
     """
-    sets = pair_sets(keys)
-    kept_pairs = sets.selectExpr("explode(array(best.template_id, best.mate_id)) AS aln_id")
-    kept_singles = end_summaries(keys, sets).where("paired = 0").selectExpr("best_id AS aln_id")
-    return keys.select("aln_id").join(kept_pairs.unionByName(kept_singles), "aln_id", "left_anti")
+    kept = copy_sets(keys).selectExpr("explode(array(best.template_id, best.mate_id)) AS aln_id")
+    return keys.select("aln_id").join(kept.dropna(), "aln_id", "left_anti")
 
 
 def find_duplicates(reads: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Set malformed alignments aside and keep the reads that are fit for calling.
 
-Checking that a record is sound means looking at every base, so it is put off as long as possible: the operators that
+Checking that a record is sound means looking at every base, so it is put off as long as possible: operators that
 work on bases take ``trusted_reads`` and skip the malformed ones themselves, after their own cheaper filters.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from readloom.functions import flags
 from readloom.functions.validity import DEFAULT_MIN_MAPQ, alignment_problem, has_good_mapq, is_sound, is_trusted
+from readloom.storage import materialize
 
 SOUND = "is_sound"
 
@@ -45,6 +46,11 @@ def passing_reads(
     return sound_reads(trusted_reads(reads, min_mapq, condition))
 
 
+def stored_spans(reads: DataFrame) -> DataFrame:
+    """Only the id and interval of each read, stored, for steps that pass over them more than once."""
+    return materialize(reads.select("aln_id", "contig", "start_pos", "end_pos"), "spans")
+
+
 def filter_outcomes(reads: DataFrame, min_mapq: int = DEFAULT_MIN_MAPQ) -> DataFrame:
     """Per read group, how many records are lost for each reason, and how many pass."""
     outcome = (

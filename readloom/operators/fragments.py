@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,14 +19,15 @@ from readloom.storage import materialize_measured
 DEFAULT_FRAGMENT_LENGTH = 10_000
 DEFAULT_PADDING = 300
 DEFAULT_SHARDS = 1200
-READS_PER_CALL = 50_000
+READS_PER_CALL = 20_000
+MAX_HEADER_ROWS = 100_000
 
 FRAGMENT = ["contig", "fragment_no"]
 
 
 def _by_last_base(reads: DataFrame, length: int, padding: int) -> DataFrame:
     """Each read under the fragment of its last base, and near a border once more under the fragment before."""
-    near_border = f"start_pos > {padding} AND ((start_pos - 1) % {length} < {padding} OR (end_pos - 1) % {length} < {padding})"
+    near_border = f"start_pos > {padding} AND least((start_pos - 1) % {length}, (end_pos - 1) % {length}) < {padding}"
     own, padded = f"(end_pos - 1) div {length}", f"(start_pos - {padding + 1}) div {length}"
     return reads.selectExpr(
         "*", f"stack(2, {own}, false, if({near_border}, {padded}, NULL), true) AS (fragment_no, is_padding)"
@@ -34,7 +36,9 @@ def _by_last_base(reads: DataFrame, length: int, padding: int) -> DataFrame:
 
 def _occupied(deliveries: DataFrame, fragments: DataFrame) -> DataFrame:
     """The fragments that are some read's own, with their number of ``deliveries``."""
-    counts = deliveries.groupBy(*FRAGMENT).agg(F.count("*").alias("deliveries"), F.every("is_padding").alias("only_padding"))
+    counts = deliveries.groupBy(*FRAGMENT).agg(
+        F.expr("count(*) AS deliveries"), F.expr("every(is_padding) AS only_padding")
+    )
     return fragments.join(counts.where("NOT only_padding").drop("only_padding"), FRAGMENT)
 
 
@@ -125,10 +129,7 @@ def apply_to_fragments(
     return results if combine is None else combine(results)
 
 
-MAX_HEADER_ROWS = 100_000
-
-
-def _broadcast_header(read_groups: DataFrame):
+def _broadcast_header(read_groups: DataFrame) -> Broadcast:
     header = read_groups.limit(MAX_HEADER_ROWS + 1).toPandas()
     if len(header) > MAX_HEADER_ROWS:
         raise ValueError(f"more than {MAX_HEADER_ROWS} read groups: join their columns to the reads instead")

@@ -9,34 +9,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readloom.functions.genotypes import log_mean
 from readloom.kernels.likelihoods import Model, score_haplotypes, ungapped
 from readloom.operators.genome import with_reference_text
 from readloom.operators.regions import REGION, region_reads
-from readloom.operators.skew import spread
+from readloom.operators.skew import lookup, spread
 
 MIN_SUPPORT = 2
 MAX_ALTERNATIVE_HAPLOTYPES = 7
 SCORE_TOLERANCE = 1e-6
 
 
+def spanning_pieces(reads: DataFrame, regions: DataFrame) -> DataFrame:
+    """The bases and qualities inside a region of each read that covers all of it."""
+    return region_reads(reads, regions).where("is_spanning").select(*REGION, "aln_id", "region_seq", "region_qual")
+
+
 def candidate_haplotypes(
-    reads: DataFrame, fragments: DataFrame, regions: DataFrame, max_alternatives: int = MAX_ALTERNATIVE_HAPLOTYPES
+    pieces: DataFrame, regions: DataFrame, fragments: DataFrame, max_alternatives: int = MAX_ALTERNATIVE_HAPLOTYPES
 ) -> DataFrame:
-    """Per region, the reference as ``hap_no`` 0 and then the sequences that most spanning reads show."""
-    regions = regions.select(*REGION, "region_end")
-    shown = region_reads(reads, regions).where("is_spanning").selectExpr(
-        *regions.columns, "region_seq AS hap_seq", "false AS is_reference"
-    )
+    """Per region, the reference as ``hap_no`` 0 and then the sequences that most of the ``spanning_pieces`` show."""
+    shown = pieces.selectExpr(*REGION, "region_seq AS hap_seq", "false AS is_reference")
     reference = with_reference_text(regions, fragments, "region_start", "region_end", "hap_seq")
     by_support = Window.partitionBy(*REGION).orderBy(F.desc("is_reference"), F.desc("support"), "hap_seq")
     return (
-        shown.unionByName(reference.withColumn("is_reference", F.lit(True)))
-        .groupBy(*regions.columns, "hap_seq")
+        shown.unionByName(reference.selectExpr(*REGION, "hap_seq", "true AS is_reference"))
+        .groupBy(*REGION, "hap_seq")
         .agg(F.expr("count_if(NOT is_reference) AS support"), F.expr("any(is_reference) AS is_reference"))
         .where(rf"is_reference OR (support >= {MIN_SUPPORT} AND hap_seq RLIKE r'\A[ACGT]++\z')")
         .withColumn("place", F.row_number().over(by_support))
         .where(f"place <= {max_alternatives + 1}")
-        .selectExpr(*regions.columns, "place - 1 AS hap_no", "hap_seq", "support")
+        .selectExpr(*REGION, "place - 1 AS hap_no", "hap_seq", "support")
     )
 
 
@@ -46,30 +49,32 @@ def likelihood_list(model: Model) -> Column:
     return score("region_seq", "region_qual", "haplotypes")
 
 
-def read_likelihoods(reads: DataFrame, haplotypes: DataFrame, model: Model = ungapped) -> DataFrame:
+def read_likelihoods(pieces: DataFrame, haplotypes: DataFrame, model: Model = ungapped) -> DataFrame:
     """Per region and spanning read, ``likelihoods``: its log10 likelihood under each haplotype, by ``hap_no``."""
-    regions = haplotypes.groupBy(*REGION, "region_end").agg(
+    per_region = haplotypes.groupBy(*REGION).agg(
         F.expr("sort_array(collect_list(struct(hap_no, hap_seq))).hap_seq AS haplotypes")
     )
-    pieces = region_reads(reads, regions).where("is_spanning AND region_qual != ''")
+    pairs = lookup(pieces.where("region_seq != ''"), per_region, REGION)
     # Scoring costs far more than moving these short pieces, and the reads of regions are unevenly spread.
-    return spread(pieces, "aln_id").select(*REGION, "aln_id", likelihood_list(model).alias("likelihoods"))
+    return spread(pairs, "aln_id").select(*REGION, "aln_id", likelihood_list(model).alias("likelihoods"))
 
 
-def genotype_terms(likelihoods: str) -> str:
-    """SQL for a read's (i, j, log10 of the mean of its likelihoods i and j), for each diploid genotype i <= j."""
-    a, b = f"{likelihoods}[i]", f"{likelihoods}[j]"
-    mean = f"greatest({a}, {b}) + log10(0.5D + 0.5D * pow(10, -abs({a} - {b})))"
-    last = f"size({likelihoods}) - 1"
-    return f"flatten(transform(sequence(0, {last}), i -> transform(sequence(i, {last}), j -> struct(i, j, {mean}))))"
+def per_haplotype(likelihoods: DataFrame) -> DataFrame:
+    """``read_likelihoods`` as one row per read and ``hap_no``."""
+    # Ahead of a plain explode Spark filters out empty lists, for which it would score every read a second time.
+    return likelihoods.selectExpr(*REGION, "aln_id", "posexplode_outer(likelihoods) AS (hap_no, log_likelihood)")
 
 
 def best_haplotype_pairs(likelihoods: DataFrame) -> DataFrame:
     """Per region, the diploid genotype with the greatest summed likelihood; near ties go to the lower numbers."""
     return (
-        likelihoods.selectExpr(*REGION, f"inline({genotype_terms('likelihoods')}) AS (hap_1, hap_2, term)")
+        likelihoods.selectExpr("*", "posexplode_outer(likelihoods) AS (hap_1, under_first)")
+        .selectExpr("*", "explode(sequence(hap_1, size(likelihoods) - 1)) AS hap_2")
         .groupBy(*REGION, "hap_1", "hap_2")
-        .agg(F.sum("term").alias("log_likelihood"), F.count("*").alias("read_count"))
+        .agg(
+            F.expr(f"sum({log_mean('under_first', 'likelihoods[hap_2]')}) AS log_likelihood"),
+            F.expr("count(*) AS read_count"),
+        )
         .groupBy(*REGION)
         .agg(
             F.expr("collect_list(struct(hap_1, hap_2, log_likelihood, read_count)) AS pairs"),

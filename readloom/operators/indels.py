@@ -43,9 +43,21 @@ def leftmost_forms(indels: DataFrame, fragments: DataFrame) -> DataFrame:
         lookback *= _LOOKBACK_GROWTH
 
 
+def _with_room(indels: DataFrame) -> DataFrame:
+    """Add ``room``: how far an indel of the bases ``unit`` can move left into ``before`` and spell the same sequence.
+
+    Both texts are read backwards. A back reference skips the whole copies of the unit, so a long repeat costs one
+    scan, and only the last, partial copy is compared letter by letter.
+    """
+    whole_copies = r"regexp_extract(reverse(concat(before, '|', unit)), r'^([^|]++)\|(\1*+)', 2)"
+    agrees = "skipped + i <= length(before) AND substring(before, -skipped - i, 1) = substring(unit, -i, 1)"
+    partial_copy = f"int(array_position(transform(sequence(1, length(unit)), i -> {agrees}), false)) - 1"
+    return indels.selectExpr("*", f"length({whole_copies}) AS skipped", f"skipped + {partial_copy} AS room")
+
+
 def _move_left(indels: DataFrame, fragments: DataFrame, lookback: int) -> DataFrame:
     seen = f"int(least(raw_pos, {lookback}))"
-    return (
+    in_context = (
         with_reference_text(indels, fragments, f"raw_pos - {seen}", "raw_pos + 1 + deleted", "context")
         .where(f"length(context) = {seen} + 1 + deleted")
         .selectExpr(
@@ -53,9 +65,14 @@ def _move_left(indels: DataFrame, fragments: DataFrame, lookback: int) -> DataFr
             f"left(context, {seen} + 1) AS before",
             "if(deleted > 0, right(context, deleted), inserted) AS unit",
         )
-        .withColumn("room", alleles.left_shift("before", "unit"))
-        .withColumn("shift", F.expr(f"least(room, {seen})"))
-        .withColumn("long_allele", F.expr(f"substring(concat(before, unit), {seen} - shift + 1, length(unit) + 1)"))
+    )
+    return (
+        _with_room(in_context)
+        .selectExpr(
+            "*",
+            f"least(room, {seen}) AS shift",
+            f"substring(concat(before, unit), {seen} - shift + 1, length(unit) + 1) AS long_allele",
+        )
         .selectExpr(
             *indels.columns,
             "right(context, deleted + 1) AS raw_ref",
@@ -112,7 +129,9 @@ def indel_evidence(reads: DataFrame, fragments: DataFrame, max_indel_size: int =
     return evidence.select("aln_id", "op_no", "start_pos", "end_pos", "raw_pos", *VARIANT_KEY)
 
 
-def known_indel_catalog(known: DataFrame, fragments: DataFrame, max_indel_size: int = DEFAULT_MAX_INDEL_SIZE) -> DataFrame:
+def known_indel_catalog(
+    known: DataFrame, fragments: DataFrame, max_indel_size: int = DEFAULT_MAX_INDEL_SIZE
+) -> DataFrame:
     """One row per known indel that agrees with the reference, with its smallest id and the files that list it."""
     listed = indels_in_catalog(known.select(*VARIANT_KEY, "variant_id", "source_file"), max_indel_size)
     return (
@@ -138,8 +157,7 @@ def left_align(reads: DataFrame, fragments: DataFrame) -> DataFrame:
         "end_pos - ref_end AS aligned_after",
         "if(op = 'I', upper(right(left(seq, read_end), int(aligned_before + op_length))), NULL) AS read_text",
     )
-    moved = cigar.with_one_indel("aligned_before - moved_by", "concat(op_length, op)", "aligned_after + moved_by")
-    return (
+    in_context = (
         with_reference_text(indels, fragments, "start_pos", "end_pos", "ref_text")
         .where("length(ref_text) = end_pos - start_pos")
         .selectExpr(
@@ -147,6 +165,10 @@ def left_align(reads: DataFrame, fragments: DataFrame) -> DataFrame:
             "left(coalesce(read_text, ref_text), int(aligned_before)) AS before",
             f"{piece('coalesce(read_text, ref_text)', 'aligned_before', 'op_length')} AS unit",
         )
-        .withColumn("moved_by", F.least(alleles.left_shift("before", "unit"), F.expr("int(aligned_before) - 1")))
+    )
+    moved = cigar.with_one_indel("aligned_before - moved_by", "concat(op_length, op)", "aligned_after + moved_by")
+    return (
+        _with_room(in_context)
+        .withColumn("moved_by", F.expr("least(room, int(aligned_before) - 1)"))
         .selectExpr("aln_id", f"if(moved_by = 0, cigar, {moved}) AS cigar", "moved_by")
     )

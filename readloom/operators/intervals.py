@@ -54,13 +54,12 @@ def with_chain_start(intervals: DataFrame, by: Sequence[str], start: str, end: s
     return intervals.withColumn("_reach", reach).withColumn("chain_start", F.max(opening).over(in_order)).drop("_reach")
 
 
-def merge_within_tiles(intervals: DataFrame, by: Sequence[str], *summaries: Column, width: int = MERGE_TILE) -> DataFrame:
-    """Merge the intervals (``run_start``, ``run_end``) that overlap or touch, but not across tile borders."""
-    pieces = cut_at_tiles(intervals, "run_start", "run_end", width)
+def merge_within_tiles(pieces: DataFrame, by: Sequence[str], *summaries: Column) -> DataFrame:
+    """Merge the intervals (``run_start``, ``run_end``) of each ``tile`` that overlap or touch."""
     return (
         with_chain_start(pieces, [*by, "tile"], "run_start", "run_end", join_touching=True)
-        .groupBy(*by, "tile", F.col("chain_start").alias("run_start"))
-        .agg(F.max("run_end").alias("run_end"), *summaries)
+        .groupBy(*by, "tile", F.expr("chain_start AS run_start"))
+        .agg(F.expr("max(run_end) AS run_end"), *summaries)
     )
 
 

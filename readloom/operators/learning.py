@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.operators.ordering import with_row_numbers
+from readloom.operators.recalibration import COVARIATES
 from readloom.operators.skew import lookup
+from readloom.storage import materialize
 
 TRANCHES = (90, 99)
 
@@ -20,6 +22,9 @@ TRANCHES = (90, 99)
 _MAX_LOG_ODDS = 25
 # Errors grow with the cycle only over the length of a short read.
 _MAX_CYCLE = 250
+_CYCLES_PER_BIN = 10
+# Added to a category's seen and promised mismatches, which keeps the effect of a rare one near zero.
+_PRIOR_MISMATCHES = 5
 
 # What is known about a base, from the columns of observation counts.
 BASE_FEATURES = {
@@ -51,33 +56,44 @@ def _with_features(rows: DataFrame, features: dict[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(value) for name, value in features.items()})
 
 
+def _weighted_sum(weights: np.ndarray, values: Iterable[str]) -> str:
+    return " + ".join(f"{weight!r}D * ({value})" for weight, value in zip(weights.tolist(), values))
+
+
 def _fit_probability(training: DataFrame, features: dict[str, str], **settings) -> Column | None:
     """Fit a logistic model of ``label`` and return it as an expression; None unless both labels occur."""
     if not training.selectExpr("min(label) < max(label)").first()[0]:
         return None
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = LogisticRegression(**settings).fit(assembler.transform(_with_features(training, features)))
-    terms = [f"{weight!r}D * ({value})" for weight, value in zip(model.coefficients.toArray().tolist(), features.values())]
-    log_odds = f"greatest(-{_MAX_LOG_ODDS}, least({model.intercept!r}D + {' + '.join(terms)}, {_MAX_LOG_ODDS}))"
-    return F.expr(f"1 / (1 + exp(-{log_odds}))")
+    log_odds = f"{model.intercept!r}D + {_weighted_sum(model.coefficients.toArray(), features.values())}"
+    return F.expr(f"1 / (1 + exp(-greatest(-{_MAX_LOG_ODDS}, least({log_odds}, {_MAX_LOG_ODDS}))))")
 
 
 def predict_base_errors(training: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` with ``error_prob``, from a logistic model fitted to the observation counts ``training``.
 
-    The counts are the weights, so the cost of fitting depends on the number of covariate combinations and not on
-    the number of bases. Without matches and mismatches to learn from, the reported quality stands.
+    Neighbouring cycles are pooled and the counts are the weights, so the cost of fitting does not depend on the
+    number of bases. Without matches and mismatches to learn from, the reported quality stands.
     """
     reported = "pow(10, -quality / 10)"
+    bin_middle = f"(least(abs(read_cycle), {_MAX_CYCLE}) div {_CYCLES_PER_BIN} + 0.5D) * {_CYCLES_PER_BIN}"
+    pooled = (
+        training.withColumn("read_cycle", F.expr(f"sign(read_cycle) * {bin_middle}"))
+        .groupBy(*COVARIATES)
+        .agg(F.expr("sum(observations) AS observations"), F.expr("sum(mismatches) AS mismatches"))
+    )
+    pooled = materialize(pooled, "training")
 
     def with_effects(counts: DataFrame) -> DataFrame:
         """A category enters the model as the log of its mismatches over those that its qualities promise."""
+        excess = f"(sum(mismatches) + {_PRIOR_MISMATCHES}) / (sum(observations * {reported}) + {_PRIOR_MISMATCHES})"
         for category in ("read_group", "context"):
-            effect = F.expr(f"ln((sum(mismatches) + 5) / (sum(observations * {reported}) + 5)) AS {category}_effect")
-            counts = lookup(counts, training.groupBy(category).agg(effect), [category], "left", null_safe=True)
+            effects = pooled.groupBy(category).agg(F.expr(f"ln({excess}) AS {category}_effect"))
+            counts = lookup(counts, effects, [category], "left", null_safe=True)
         return counts
 
-    outcomes = training.selectExpr("*", "stack(2, 1D, mismatches, 0D, observations - mismatches) AS (label, weight)")
+    outcomes = pooled.selectExpr("*", "stack(2, 1D, mismatches, 0D, observations - mismatches) AS (label, weight)")
     error_prob = _fit_probability(
         with_effects(outcomes.where("weight > 0")), BASE_FEATURES, weightCol="weight", regParam=1e-5, maxIter=25
     )
@@ -95,27 +111,33 @@ def score_by_labels(annotated: DataFrame, is_training: Column) -> DataFrame:
 def score_by_likeness(annotated: DataFrame, is_example: Column, shrinkage: float = 0.1) -> DataFrame:
     """Annotated calls with ``score``: minus their Mahalanobis distance from the example calls.
 
-    One aggregation gives the examples' means and covariances. ``shrinkage`` steadies the correlations.
+    ``shrinkage`` adds that share to each feature's variance, which steadies the correlations of few examples.
     """
-    featured, names = _with_features(annotated, SITE_FEATURES), list(SITE_FEATURES)
-    examples, means, mean_products = featured.where(is_example).selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg({name})' for name in names)})",
-        f"array({', '.join(f'avg({a} * {b})' for a, b in combinations_with_replacement(names, 2))})",
-    ).first()
-    if not examples:
+    featured = _with_features(annotated, SITE_FEATURES)
+    moments = _mean_and_covariance(featured.where(is_example), list(SITE_FEATURES))
+    if moments is None:
         return annotated.withColumn("score", F.lit(0.0))
 
-    products = np.zeros((len(names), len(names)))
-    products[np.triu_indices(len(names))] = mean_products
-    covariance = products + np.triu(products, 1).T - np.outer(means, means)
+    means, covariance = moments
     covariance += np.diag(shrinkage * np.diag(covariance) + 1e-6)
-    deviations = [f"({name} - {mean!r}D)" for name, mean in zip(names, means)]
-    axes = [
-        " + ".join(f"{weight!r}D * {deviation}" for weight, deviation in zip(row[: i + 1], deviations))
-        for i, row in enumerate(np.linalg.inv(np.linalg.cholesky(covariance)).tolist())
-    ]
-    return featured.selectExpr(*annotated.columns, f"-sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)}) AS score")
+    deviations = [f"{name} - {mean!r}D" for name, mean in zip(SITE_FEATURES, means)]
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+    squares = [f"pow({_weighted_sum(row[: i + 1], deviations)}, 2)" for i, row in enumerate(whitening)]
+    return featured.selectExpr(*annotated.columns, f"-sqrt({' + '.join(squares)}) AS score")
+
+
+def _mean_and_covariance(rows: DataFrame, columns: list[str]) -> tuple[list[float], np.ndarray] | None:
+    """Both from one aggregation; None if there are no rows."""
+    count, means, mean_products = rows.selectExpr(
+        "count(*)",
+        f"array({', '.join(f'avg({column})' for column in columns)})",
+        f"array({', '.join(f'avg({a} * {b})' for a, b in combinations_with_replacement(columns, 2))})",
+    ).first()
+    if not count:
+        return None
+    products = np.zeros((len(columns), len(columns)))
+    products[np.triu_indices(len(columns))] = mean_products
+    return means, products + np.triu(products, 1).T - np.outer(means, means)
 
 
 def with_tranches(scored: DataFrame, is_example: Column, sensitivities: Sequence[int] = TRANCHES) -> DataFrame:

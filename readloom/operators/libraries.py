@@ -17,17 +17,16 @@ _BISECTION_STEPS = 100
 
 def duplicate_metrics(keys: DataFrame) -> DataFrame:
     """Pairs, singles and duplicates of both kinds, counted from the sets of copies without marking any read."""
-    sets = duplicates.pair_sets(keys)
-    of_pairs = sets.selectExpr("library", "pairs", "pairs - 1 AS duplicate_pairs")
-    of_singles = duplicates.end_summaries(keys, sets).selectExpr(
-        "library", "reads - paired AS singles", "reads - greatest(paired, 1) AS duplicate_singles"
-    )
-    counts = ["pairs", "singles", "duplicate_pairs", "duplicate_singles"]
     return (
-        of_pairs.unionByName(of_singles, allowMissingColumns=True)
-        .fillna(0, counts)
+        duplicates.copy_sets(keys)
         .groupBy("library")
-        .agg(*(F.sum(count).alias(count) for count in counts), F.max("pairs").alias("largest_set"))
+        .agg(
+            F.expr("sum(if(is_pair, templates, 0)) AS pairs"),
+            F.expr("sum(if(is_pair, 0, templates - claims)) AS singles"),
+            F.expr("sum(if(is_pair, templates - 1, 0)) AS duplicate_pairs"),
+            F.expr("sum(if(is_pair, 0, templates - greatest(claims, 1))) AS duplicate_singles"),
+            F.expr("max(if(is_pair, templates, 0)) AS largest_set"),
+        )
         .withColumn("duplicate_rate", F.expr("(2 * duplicate_pairs + duplicate_singles) / (2 * pairs + singles)"))
     )
 
@@ -49,7 +48,9 @@ def library_sizes(keys: DataFrame) -> DataFrame:
                              array({middle}, bounds[1]), array(bounds[0], {middle})),
         bounds -> {middle})"""
     return (
-        duplicates.pair_sets(keys)
+        duplicates.paired_templates(keys)
+        .groupBy(*duplicates.PAIR_ENDS)
+        .agg(F.count("*").alias("pairs"))
         .groupBy("library")
         .agg(F.sum("pairs").alias("pairs"), F.count("*").alias("distinct_pairs"))
         .withColumn("library_size", F.expr(f"if(distinct_pairs < pairs, {solution}, NULL)"))
@@ -81,7 +82,8 @@ def insert_sizes(keys: DataFrame) -> DataFrame:
     )
     histogram = histogram_median(histogram, ["library"], "size", "pairs", "median_size")
     histogram = histogram.withColumn("deviation", F.expr("abs(size - median_size)"))
-    return histogram_median(histogram, ["library"], "deviation", "pairs", "median_deviation").groupBy("library").agg(
+    histogram = histogram_median(histogram, ["library"], "deviation", "pairs", "median_deviation")
+    return histogram.groupBy("library").agg(
         F.sum("pairs").alias("pairs"),
         F.min("size").alias("min_size"),
         F.min("median_size").alias("median_size"),

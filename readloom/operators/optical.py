@@ -13,7 +13,7 @@ from readloom.storage import materialize
 DEFAULT_PIXEL_DISTANCE = 100
 
 # Read names of the form flowcell:lane:tile:x:y.
-_PLACED_NAME = r"\A([^:]*+:[^:]*+:[^:]*+):([0-9]{1,9}):([0-9]{1,9})\z"
+_PLACED_NAME = r"\A(?:[^:]*+:){3}[0-9]{1,9}:[0-9]{1,9}\z"
 _CELL = ["cell_x", "cell_y", "surface"]
 
 
@@ -23,15 +23,7 @@ def optical_clusters(pairs: DataFrame, distance: int = DEFAULT_PIXEL_DISTANCE) -
     Pairs are never compared with each other. The tile is cut into square cells so small that all pairs in a cell
     are linked, and only adjacent cells are tested, by their outlines.
     """
-    spots = pairs.where(F.col("read_name").rlike(_PLACED_NAME)).selectExpr(
-        "template_id",
-        f"struct({', '.join(PAIR_ENDS)}, read_group, regexp_extract(read_name, r'{_PLACED_NAME}', 1) AS tile) AS surface",
-        f"bigint(regexp_extract(read_name, r'{_PLACED_NAME}', 2)) AS x",
-        f"bigint(regexp_extract(read_name, r'{_PLACED_NAME}', 3)) AS y",
-        f"x div {distance + 1} AS cell_x",
-        f"y div {distance + 1} AS cell_y",
-    )
-    spots = materialize(spots, "spots")
+    spots = materialize(_with_company(materialize(_spots(pairs, distance + 1), "spots")), "shared-spots")
     cells = materialize(_cells(spots), "cells")
 
     components = connected_components(_touching_cells(cells, distance))
@@ -41,17 +33,43 @@ def optical_clusters(pairs: DataFrame, distance: int = DEFAULT_PIXEL_DISTANCE) -
     return lookup(spots, clustered, _CELL).select("template_id", "cluster_id", "cluster_size")
 
 
+def _spots(pairs: DataFrame, cell_size: int) -> DataFrame:
+    """Each pair's place on its ``surface``: the tile of the flow cell, taken apart for each set of copies."""
+    tile = "substring_index(read_name, ':', 3)"
+    return pairs.where(f"read_name RLIKE r'{_PLACED_NAME}'").selectExpr(
+        "template_id",
+        f"struct({', '.join(PAIR_ENDS)}, read_group, {tile} AS tile) AS surface",
+        "bigint(split_part(read_name, ':', 4)) AS x",
+        "bigint(split_part(read_name, ':', 5)) AS y",
+        f"x div {cell_size} AS cell_x",
+        f"y div {cell_size} AS cell_y",
+    )
+
+
+def _with_company(spots: DataFrame) -> DataFrame:
+    """The few spots that may share their surface; a collision of hashes only keeps one too many."""
+    hashed = spots.withColumn("surface_hash", F.xxhash64("surface"))
+    shared = hashed.groupBy("surface_hash").count().where("count > 1")
+    return lookup(hashed, shared, ["surface_hash"], "left_semi").drop("surface_hash")
+
+
 def _cells(spots: DataFrame) -> DataFrame:
     """Per cell: its smallest id, its number of spots, and the lowest and highest y of each x that occurs."""
-    return (
-        spots.groupBy(*_CELL, "x")
-        .agg(*map(F.expr, ["min(template_id) AS node", "count(*) AS spots", "min(y) AS low", "max(y) AS high"]))
-        .groupBy(*_CELL)
-        .agg(*map(F.expr, ["min(node) AS node", "sum(spots) AS spots", "collect_list(struct(x, low, high)) AS outline"]))
+    columns = spots.groupBy(*_CELL, "x").agg(
+        F.expr("min(template_id) AS node"),
+        F.expr("count(*) AS spots"),
+        F.expr("min(y) AS low"),
+        F.expr("max(y) AS high"),
+    )
+    return columns.groupBy(*_CELL).agg(
+        F.expr("min(node) AS node"),
+        F.expr("sum(spots) AS spots"),
+        F.expr("collect_list(struct(x, low, high)) AS outline"),
     )
 
 
 def _touching_cells(cells: DataFrame, distance: int) -> DataFrame:
+    """The edges (node, other) between adjacent cells that hold two spots within ``distance``."""
     neighbours = cells.selectExpr("*", "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (step_x, step_y)").selectExpr(
         "surface", "cell_x + step_x AS cell_x", "cell_y + step_y AS cell_y", "node AS other", "outline AS other_outline"
     )

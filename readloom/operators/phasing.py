@@ -31,8 +31,9 @@ def phase_sites(reads: DataFrame, snp_calls: DataFrame, min_lead: int = MIN_LEAD
     blocks = walked.groupBy("contig", "block_start").agg(
         F.count("*").alias("block_sites"), F.min("crossings").alias("crossings_before")
     )
+    phased_gt = "if((crossings - crossings_before) % 2 = 0, '0|1', '1|0')"
     return lookup(walked, blocks, ["contig", "block_start"]).selectExpr(
-        "contig", "pos", "block_start", "block_sites", "if((crossings - crossings_before) % 2 = 0, '0|1', '1|0') AS phased_gt"
+        "contig", "pos", "block_start", "block_sites", f"{phased_gt} AS phased_gt"
     )
 
 
@@ -43,9 +44,9 @@ def _leads(reads: DataFrame, sites: DataFrame) -> DataFrame:
         good_bases_at(reads, sites, ["aln_id"])
         .where("read_base IN (ref_allele, alt_allele)")
         .selectExpr("aln_id", "contig", "pos", "if(read_base = ref_allele, 1, -1) AS side")
-        .withColumns({"previous": F.lag("pos").over(along_read), "vote": F.col("side") * F.lag("side").over(along_read)})
+        .withColumns({"previous": F.lag("pos").over(along_read), "previous_side": F.lag("side").over(along_read)})
         .groupBy("contig", "pos", "previous")
-        .agg(F.sum("vote").alias("lead"))
+        .agg(F.expr("sum(side * previous_side) AS lead"))
     )
     neighbours = with_preceding(sites.select("contig", "pos"), ["contig"], "pos", {"previous": (F.max, F.col("pos"))})
     return neighbours.join(votes, ["contig", "pos", "previous"], "left").fillna({"lead": 0})

@@ -16,10 +16,14 @@ from readloom.operators.alignments import aligned_blocks, blocks_on_reference
 from readloom.operators.filtering import sound_reads
 from readloom.operators.genome import cut_text, reference_tiles
 from readloom.operators.intervals import JOIN_TILE, with_tiles
-from readloom.operators.skew import lookup, with_slice_counts
+from readloom.operators.skew import lookup, spread, with_slice_counts
 
 PILEUP_TILE = 10_000
-READS_PER_SLICE = 20_000
+READS_PER_SLICE = 10_000
+WINDOW_TILE = 1024
+
+# Crowded tiles are found before the reads are checked, so a stated end is believed only this far from the start.
+_CREDIBLE_SPAN = 1_000_000
 
 SITE = ["contig", "pos", "ref_base"]
 
@@ -63,35 +67,48 @@ def partial_site_sums(
     positions of whole tiles where every base matches the reference. ``by`` names text columns of the reads that
     are piled up apart.
     """
-    measures = ["count", *measures]
-    keys = [*by, "contig", "tile"]
+    labels = [*by, "contig"]
     carried = [f"{READ_MEASURES[measure]} AS {measure}" for measure in measures if measure in READ_MEASURES]
-    blocks = aligned_blocks(reads, PILEUP_TILE, ["aln_id", *by, *carried]).drop("block_end")
+    blocks = aligned_blocks(reads, PILEUP_TILE, ["aln_id", *by, *carried])
+    reached = _tiles_reached(reads, by)
+    rows = blocks.unionByName(_genome_blocks(fragments, reads, by), allowMissingColumns=True)
+    # Every slice of a tile gets its reference; a read goes to one of them.
+    slices = "if(quals IS NULL, sequence(0, slices - 1), array(pmod(hash(aln_id), slices)))"
+    rows = with_slice_counts(rows, reached, reads_per_slice).selectExpr("*", f"explode({slices}) AS slice")
 
+    def sum_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *values, tile, slice_count, _ = key
+        is_whole = slice_count.as_py() == 1
+        origin = tile.as_py() * PILEUP_TILE
+        sums = pile_up(batches, origin, PILEUP_TILE, ["count", *measures], mismatches_only and is_whole)
+        shared = dict(zip(labels, values), is_whole=is_whole)
+        yield pa.record_batch({name: pa.repeat(value, len(sums["pos"])) for name, value in shared.items()} | sums)
+
+    fields = [
+        *(f"{label} string" for label in labels),
+        "is_whole boolean, pos long, ref_base string",
+        *(f"{column} long" for column in letter_columns("count")),
+        *(f"{column} double" for measure in measures for column in letter_columns(measure)),
+    ]
+    grouped = rows.drop("aln_id", "block_end").groupBy(*labels, "tile", "slices", "slice")
+    return grouped.applyInArrow(sum_slice, ", ".join(fields))
+
+
+def _tiles_reached(reads: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per read and tile, as an estimate of the load that needs neither bases nor qualities."""
+    placed = reads.where("start_pos >= 0 AND end_pos > start_pos")
+    end = f"start_pos + least(end_pos - start_pos, {_CREDIBLE_SPAN})"
+    return with_tiles(placed, "start_pos", end, PILEUP_TILE).select(*by, "contig", "tile")
+
+
+def _genome_blocks(fragments: DataFrame, reads: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The reference as blocks without qualities; with ``by``, once for each group that has reads on the tile."""
     genome = fragments.selectExpr("contig", "frag_start AS block_start", "seq AS bases")
     genome = cut_text(genome, "block_start", "bases", PILEUP_TILE)
-    if by:
-        reached = with_tiles(sound_reads(reads), "start_pos", "end_pos", PILEUP_TILE).select(*keys).distinct()
-        genome = lookup(reached, genome, ["contig", "tile"])
-
-    load = reads.selectExpr(*by, "contig", f"start_pos div {PILEUP_TILE} AS tile")
-    rows = with_slice_counts(blocks.unionByName(genome, allowMissingColumns=True), load, reads_per_slice)
-    rows = rows.selectExpr(
-        "*", "explode(if(quals IS NULL, sequence(0, slices - 1), array(pmod(hash(aln_id), slices)))) AS slice"
-    ).drop("aln_id")
-
-    names, width = [*by, "contig"], PILEUP_TILE
-
-    def sum_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *labels, tile, slices, _ = key
-        is_whole = slices.as_py() == 1
-        sums = pile_up(batches, tile.as_py() * width, width, measures, mismatches_only and is_whole)
-        shared = {**dict(zip(names, labels)), "is_whole": is_whole}
-        yield pa.record_batch({**{name: pa.repeat(value, len(sums["pos"])) for name, value in shared.items()}, **sums})
-
-    fields = [*(f"{name} string" for name in names), "is_whole boolean", "pos long", "ref_base string"]
-    fields += [f"{name} {'long' if m == 'count' else 'double'}" for m in measures for name in letter_columns(m)]
-    return rows.groupBy(*keys, "slices", "slice").applyInArrow(sum_slice, ", ".join(fields))
+    if not by:
+        return genome
+    wanted = with_tiles(sound_reads(reads), "start_pos", "end_pos", PILEUP_TILE).select(*by, "contig", "tile")
+    return lookup(wanted.distinct(), genome, ["contig", "tile"])
 
 
 def add_up_sites(partial_sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -100,6 +117,16 @@ def add_up_sites(partial_sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return partial_sums.groupBy(*by, *SITE).agg(*(F.expr(f"sum({column}) AS {column}") for column in sums))
 
 
+def add_up_in_tiles(partial_sums: DataFrame, *totals: Column, margin: int = 0) -> DataFrame:
+    """``totals`` per contig, ``tile`` and pos, for a window over each tile that follows without another shuffle.
+
+    A tile also gets the sites up to ``margin`` outside it. Its rows are sums already, one per site and slice, so
+    their number does not grow with the depth.
+    """
+    tiled = with_tiles(partial_sums, f"greatest(pos - {margin}, 0)", f"pos + {margin + 1}", WINDOW_TILE)
+    return spread(tiled, "contig", "tile").groupBy("contig", "tile", "pos").agg(*totals)
+
+
 def site_allele_counts(reads: DataFrame, fragments: DataFrame, reads_per_slice: int = READS_PER_SLICE) -> DataFrame:
     """Per position with good bases: their number, split by letter, those on the reverse strand, and their quality."""
     partial = partial_site_sums(reads, fragments, ["reverse", "quality"], reads_per_slice=reads_per_slice)

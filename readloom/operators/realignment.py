@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readloom.functions import cigar
-from readloom.functions.alleles import VARIANT_KEY
+from readloom.functions.alleles import VARIANT_KEY, applied
 from readloom.functions.text import piece
 from readloom.functions.validity import DEFAULT_MIN_MAPQ
-from readloom.kernels.bases import QUALITY_OFFSET
 from readloom.kernels.placement import best_placements
 from readloom.operators import indels
 from readloom.operators.filtering import sound_reads, trusted_reads
@@ -30,9 +29,6 @@ from readloom.storage import materialize
 WINDOW_PADDING = 300
 TARGET = ["contig", "target_start"]
 
-# The window with the indel of the candidate ``c`` applied.
-_CONSENSUS = "overlay(window_seq, c.alt_allele, int(c.pos - window_start) + 1, length(c.ref_allele))"
-
 
 @dataclass(frozen=True)
 class RealignOptions:
@@ -88,12 +84,13 @@ def targets(alleles: DataFrame) -> DataFrame:
 def target_windows(alleles: DataFrame, fragments: DataFrame, options: RealignOptions = RealignOptions()) -> DataFrame:
     """One row per target that has candidates: the best-supported ``candidates`` in order, and the reference around."""
     by_support = Window.partitionBy(*TARGET, "tile").orderBy(F.desc("support"), "pos", "ref_allele", "alt_allele")
+    candidate = "struct(consensus_no, pos, ref_allele, alt_allele, support)"
     ranked = (
         alleles.where("is_candidate")
         .withColumn("consensus_no", F.row_number().over(by_support))
         .where(f"consensus_no <= {options.max_consensus_number}")
         .groupBy(*TARGET, "target_end", "tile")
-        .agg(F.expr("sort_array(collect_list(struct(consensus_no, pos, ref_allele, alt_allele, support))) AS candidates"))
+        .agg(F.expr(f"sort_array(collect_list({candidate})) AS candidates"))
         .drop("tile")
         .withColumn("window_start", F.expr(f"greatest(target_start - {WINDOW_PADDING}, 0)"))
     )
@@ -103,7 +100,7 @@ def target_windows(alleles: DataFrame, fragments: DataFrame, options: RealignOpt
 def consensuses(windows: DataFrame) -> DataFrame:
     """One row per candidate of ``target_windows``, with the sequence that it implies."""
     return windows.selectExpr("*", "explode(candidates) AS c").selectExpr(
-        *TARGET, "target_end", "c.*", f"{_CONSENSUS} AS consensus_seq"
+        *TARGET, "target_end", "c.*", f"{applied('c', 'window_seq', 'window_start')} AS consensus_seq"
     )
 
 
@@ -126,41 +123,93 @@ def assign_to_targets(reads: DataFrame, target_rows: DataFrame) -> DataFrame:
 def score_reads(reads: DataFrame, windows: DataFrame) -> DataFrame:
     """One row per read and candidate of its target, with its lowest costs on reference and consensus.
 
-    Reads with several gaps, or that reach beyond the window, are not scored.
+    ``present_cost`` is the cost of the alignment as it stands. Reads with several gaps, or that reach beyond the
+    window, are not scored.
     """
-    unclipped = (
+
+    def cheapest(consensus_no: str, growth: str) -> str:
+        on_core = f"on_cores[{consensus_no}]"
+        return f"""least(
+            on_left,
+            named_struct('cost', {on_core}.cost, 'offset', core_start + {on_core}.offset),
+            named_struct('cost', on_right.cost, 'offset', right_start + {growth} + on_right.offset))"""
+
+    scorable = assign_to_targets(_unclipped(reads), windows).where(
+        "start_pos >= window_start AND greatest(end_pos - window_start, read_length) <= octet_length(window_seq)"
+    )
+    growth = "length(c.alt_allele) - length(c.ref_allele)"
+    return (
+        _with_placements(scorable)
+        .selectExpr("*", "explode(candidates) AS c")
+        .where(f"read_length <= octet_length(window_seq) + {growth}")
+        .withColumn("on_consensus", F.expr(cheapest("c.consensus_no", growth)))
+        .selectExpr(
+            "aln_id",
+            *TARGET,
+            "window_start",
+            "cigar",
+            "read_length",
+            "c.*",
+            "present_cost",
+            f"{cheapest('0', '0')}.cost AS ref_score",
+            "on_consensus.cost AS consensus_score",
+            "on_consensus.offset AS consensus_offset",
+        )
+    )
+
+
+def _unclipped(reads: DataFrame) -> DataFrame:
+    """The sound reads with at most one gap, with their ``bases`` and ``quals`` between the soft clips."""
+    return (
         sound_reads(reads)
         .where(f"{cigar.IS_ONE_MATCH} OR {cigar.count_of('IDN')} <= 1")
-        .selectExpr("*", f"{cigar.leading_clip_length('S')} AS skipped", f"{cigar.trailing_clip_length('S')} AS cut")
         .selectExpr(
             "aln_id",
             "contig",
             "start_pos",
             "end_pos",
             "cigar",
-            f"{piece('seq', 'skipped', 'octet_length(seq) - skipped - cut')} AS bases",
-            f"{piece('qual', 'skipped', 'octet_length(seq) - skipped - cut')} AS quals",
+            f"{cigar.leading_clip_length('S')} AS clipped",
+            f"int(octet_length(seq) - clipped - {cigar.trailing_clip_length('S')}) AS read_length",
+            f"{piece('seq', 'clipped', 'read_length')} AS bases",
+            f"{piece('qual', 'clipped', 'read_length')} AS quals",
         )
     )
-    fits = "length(bases) <= length(window_seq) + length(c.alt_allele) - length(c.ref_allele)"
+
+
+def _with_placements(assigned: DataFrame) -> DataFrame:
+    """Add a read's ``present_cost`` and its best placements ``on_left``, ``on_right`` and ``on_cores``.
+
+    The flanks left and right of the target are the same in every consensus, so they are searched once. Only the core,
+    where a placement touches the target, is searched for the reference and then for each candidate.
+    """
+    # What the read's bases are aligned to at present; inserted bases stand against themselves.
+    present = f"""concat({piece('window_seq', 'start_pos - window_start', 'before_gap')},
+                         {piece('bases', 'before_gap', 'in_gap')},
+                         {piece('window_seq', 'end_pos - window_start - after_gap', 'after_gap')})"""
+    sequences = f"""concat(
+        array({present}, left(window_seq, left_end), substring(window_seq, right_start + 1), core),
+        transform(candidates, c -> {applied('c', 'core', 'window_start + core_start')}))"""
     place = F.arrow_udf(best_placements, "array<struct<cost: long, offset: int>>")
     return (
-        assign_to_targets(unclipped, windows)
-        .where("start_pos >= window_start AND end_pos <= window_start + length(window_seq)")
-        .where("length(bases) <= length(window_seq)")
-        .withColumns({"bases": F.upper("bases"), "candidates": F.expr(f"filter(candidates, c -> {fits})")})
-        .withColumn("sequences", F.expr(f"concat(array(window_seq), transform(candidates, c -> {_CONSENSUS}))"))
-        .withColumn("placements", place("bases", "quals", "sequences"))
-        .selectExpr("*", "posexplode(candidates) AS (place, c)")
+        assigned.withColumn("bases", F.upper("bases"))
         .selectExpr(
-            *unclipped.columns,
-            "target_start",
-            "window_start",
-            "window_seq",
-            "c.*",
-            "placements[0].cost AS ref_score",
-            "placements[place + 1].cost AS consensus_score",
-            "placements[place + 1].offset AS consensus_offset",
+            "*",
+            f"{cigar.aligned_before_gap()} AS before_gap",
+            "greatest(read_length - (end_pos - start_pos), 0) AS in_gap",
+            "read_length - before_gap - in_gap AS after_gap",
+            "int(target_start - window_start) + 1 AS left_end",
+            "int(target_end - window_start) AS right_start",
+            "greatest(left_end - read_length, 0) AS core_start",
+            f"{piece('window_seq', 'core_start', 'right_start + read_length - core_start')} AS core",
+        )
+        .withColumn("placements", place("bases", "quals", F.expr(sequences)))
+        .selectExpr(
+            "*",
+            "placements[0].cost AS present_cost",
+            "placements[1] AS on_left",
+            "placements[2] AS on_right",
+            "slice(placements, 4, size(placements)) AS on_cores",
         )
     )
 
@@ -180,19 +229,8 @@ def decisions(scores: DataFrame, options: RealignOptions = RealignOptions()) ->
     )
 
 
-def _present_cost() -> str:
-    """SQL for the summed qualities of a scored read's aligned bases that differ from its window."""
-    unclipped_operations = cigar.operations_of("regexp_replace(cigar, '[0-9]++[SH]', '')")
-    in_read, in_window = "step.read_offset + i", "int(step.ref_start - window_start) + i"
-    return f"""aggregate(
-        filter({unclipped_operations}, step -> contains('{cigar.ALIGNED_OPS}', step.op)), 0L,
-        (cost, step) -> aggregate(sequence(1, int(step.op_length)), cost, (so_far, i) -> so_far + if(
-            substring(bases, {in_read}, 1) = substring(window_seq, {in_window}, 1),
-            0, ascii(substring(quals, {in_read}, 1)) - {QUALITY_OFFSET})))"""
-
-
 def new_alignments(scores: DataFrame, options: RealignOptions = RealignOptions()) -> DataFrame:
-    """(aln_id, new_start, new_end, new_cigar) for the reads that improve on an accepted consensus and span its indel."""
+    """(aln_id, new_start, new_end, new_cigar) of the reads that gain from an accepted indel and span it."""
     # A row without a gain neither changes a decision nor moves a read.
     improved = materialize(scores.where("consensus_score < ref_score"), "improved-reads")
     accepted = decisions(improved, options).where("is_accepted").select(*TARGET, "consensus_no")
@@ -205,9 +243,9 @@ def new_alignments(scores: DataFrame, options: RealignOptions = RealignOptions()
             "length(alt_allele) - 1 AS inserted",
             "window_start + consensus_offset AS new_start",
             "pos + 1 - new_start AS before",
-            "length(bases) - before - inserted AS after",
+            "read_length - before - inserted AS after",
         )
-        .where(f"before > 0 AND after > 0 AND consensus_score < {_present_cost()}")
+        .where("before > 0 AND after > 0 AND consensus_score < present_cost")
         .selectExpr("aln_id", "new_start", "pos + 1 + deleted + after AS new_end", f"{new_cigar} AS new_cigar")
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from readloom.functions import flags
 from readloom.functions.qualities import empirical_quality
+from readloom.functions.text import piece
 from readloom.kernels.bases import QUALITY_LEVELS
 from readloom.kernels.covariates import (
     CONTEXTS,
@@ -27,13 +28,21 @@ from readloom.operators.alignments import blocks_on_reference
 from readloom.operators.filtering import with_soundness
 from readloom.operators.genome import reference_tiles
 from readloom.operators.skew import lookup
-from readloom.storage import materialize_measured
+from readloom.storage import materialize, materialize_measured
 
 MIN_OBSERVATIONS = 100
 MAX_BROADCAST_BYTES = 128 << 20
 BASES_PER_SLICE = 20_000_000
+READS_PER_SLICE = 200_000
 
 COVARIATES = ["read_group", "quality", "read_cycle", "context"]
+# The layers of corrections, from the coarsest, each with the covariates that it tells apart.
+SHIFT_LEVELS = {
+    "group": ["read_group"],
+    "quality": ["read_group", "quality"],
+    "cycle": ["read_group", "quality", "read_cycle"],
+    "context": ["read_group", "quality", "context"],
+}
 
 _IS_REVERSE = f"(flags & {flags.REVERSE}) != 0"
 _RESULT = "qual string, changed_bases int"
@@ -41,12 +50,14 @@ _RESULT = "qual string, changed_bases int"
 
 def _cycle_at(offset: str) -> str:
     """SQL for the machine cycle of a base: counted in sequencing direction, and negative in the second read."""
-    return f"if({_IS_REVERSE}, octet_length(seq) - {offset}, {offset} + 1) * if((flags & {flags.SECOND_READ}) = 0, 1, -1)"
+    sign = f"if((flags & {flags.SECOND_READ}) = 0, 1, -1)"
+    return f"{sign} * if({_IS_REVERSE}, octet_length(seq) - {offset}, {offset} + 1)"
 
 
 def partial_observations(reads: DataFrame, masked_tiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts per task, ready for ``sum_observations``. ``reads`` may be a stream."""
+    """Counts per task, ready for ``sum_observations``."""
     labels = ["read_group", *by]
+    sequenced_before = piece("'N' || seq || 'N'", f"block_offset + if({_IS_REVERSE}, block_size + 1, 0)", 1)
     blocks = blocks_on_reference(
         reads.where(flags.lacks(flags.UNUSABLE)),
         masked_tiles,
@@ -54,7 +65,7 @@ def partial_observations(reads: DataFrame, masked_tiles: DataFrame, by: Sequence
             *labels,
             f"{_IS_REVERSE} AS is_reverse",
             f"{_cycle_at('block_offset')} AS first_cycle",
-            f"substring('N' || seq || 'N', block_offset + if({_IS_REVERSE}, block_size + 2, 1), 1) AS lead",
+            f"{sequenced_before} AS lead",
         ],
     ).selectExpr(
         *labels,
@@ -72,8 +83,11 @@ def partial_observations(reads: DataFrame, masked_tiles: DataFrame, by: Sequence
 
 def sum_observations(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``observations``, ``mismatches`` and their ``empirical_quality`` per ``by`` columns."""
-    summed = counts.groupBy(*by).agg(F.sum("observations").alias("observations"), F.sum("mismatches").alias("mismatches"))
-    return summed.withColumn("empirical_quality", empirical_quality())
+    return (
+        counts.groupBy(*by)
+        .agg(F.expr("sum(observations) AS observations"), F.expr("sum(mismatches) AS mismatches"))
+        .withColumn("empirical_quality", empirical_quality())
+    )
 
 
 def observations(
@@ -83,7 +97,8 @@ def observations(
 
     Sound primary reads count unless they are duplicates or failed. ``by`` names further columns of the reads.
     """
-    return sum_observations(partial_observations(reads, reference_tiles(fragments, known_sites), by), [*COVARIATES, *by])
+    counts = partial_observations(reads, reference_tiles(fragments, known_sites), by)
+    return sum_observations(counts, [*COVARIATES, *by])
 
 
 def shifts(observed: DataFrame) -> DataFrame:
@@ -92,10 +107,7 @@ def shifts(observed: DataFrame) -> DataFrame:
     Each layer corrects what the layers above it leave unexplained. The windows run over sums, whose number
     depends on read length and not on the amount of data.
     """
-    group, quality, cycle, context = COVARIATES
-    sums = observed.groupingSets(
-        [[group], [group, quality], [group, quality, cycle], [group, quality, context]], *COVARIATES
-    ).agg(
+    sums = observed.groupingSets(list(SHIFT_LEVELS.values()), *COVARIATES).agg(
         F.expr("sum(observations) AS observations"),
         F.expr("sum(mismatches) AS mismatches"),
         F.expr("-10 * log10(sum(observations * pow(10, -quality / 10)) / sum(observations)) AS mean_quality"),
@@ -106,13 +118,14 @@ def shifts(observed: DataFrame) -> DataFrame:
     def shift_from(expected: str) -> str:
         return f"if(observations < {MIN_OBSERVATIONS}, 0D, empirical_quality - ({expected}))"
 
-    def inherited(of_level: str, expected: str, *by: str) -> Column:
-        return F.expr(f"max(if(shift_level = '{of_level}', {shift_from(expected)}, NULL))").over(Window.partitionBy(*by))
+    def inherited(of_level: str, expected: str) -> Column:
+        own_shift = F.expr(f"max(if(shift_level = '{of_level}', {shift_from(expected)}, NULL))")
+        return own_shift.over(Window.partitionBy(*SHIFT_LEVELS[of_level]))
 
     return (
         sums.withColumns({"shift_level": F.expr(level), "empirical_quality": empirical_quality()})
-        .withColumn("group_shift", inherited("group", "mean_quality", group))
-        .withColumn("quality_shift", inherited("quality", "quality + group_shift", group, quality))
+        .withColumn("group_shift", inherited("group", "mean_quality"))
+        .withColumn("quality_shift", inherited("quality", "quality + group_shift"))
         .selectExpr(
             "shift_level",
             *COVARIATES,
@@ -125,14 +138,21 @@ def shifts(observed: DataFrame) -> DataFrame:
     )
 
 
-def apply_corrections(reads: DataFrame, corrections: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def apply_corrections(
+    reads: DataFrame, corrections: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """All records, the sound ones with ``qual`` corrected by the rows of ``shifts``, and ``changed_bases``.
 
     The corrections are broadcast if their lookup tables are small enough, and else shuffled to the reads.
     """
-    per_group = corrections.where("shift != 0").groupBy("read_group").agg(
-        F.expr("collect_list(struct(quality, read_cycle, context, shift)) AS shifts"),
-        F.expr(f"8L * {QUALITY_LEVELS} * (2 * coalesce(max(abs(read_cycle)), 0) + {len(CONTEXTS) + 4}) AS table_bytes"),
+    table_columns = f"{len(CONTEXTS)} + 2 * coalesce(max(abs(read_cycle)), 0) + 3"
+    per_group = (
+        corrections.where("shift != 0")
+        .groupBy("read_group")
+        .agg(
+            F.expr("collect_list(struct(quality, read_cycle, context, shift)) AS shifts"),
+            F.expr(f"8L * {QUALITY_LEVELS} * ({table_columns}) AS table_bytes"),
+        )
     )
     per_group, size = materialize_measured(per_group, "shifts", F.sum("table_bytes"))
 
@@ -164,10 +184,9 @@ def _correct_by_broadcast(reads: DataFrame, per_group: DataFrame) -> DataFrame:
 
 def _correct_by_shuffle(reads: DataFrame, per_group: DataFrame) -> DataFrame:
     """Each read group is cut into slices of bounded size, and each slice gets a copy of the group's corrections."""
-    sizes = reads.groupBy("read_group").agg(
-        F.expr(f"int(ceil(sum(coalesce(octet_length(seq), 0) + 100) / {BASES_PER_SLICE})) AS slices")
-    )
-    sliced = lookup(reads, sizes, ["read_group"], null_safe=True).withColumn("slice", F.expr("pmod(hash(aln_id), slices)"))
+    slices = f"int(ceil(greatest(sum(octet_length(seq)) / {BASES_PER_SLICE}, count(*) / {READS_PER_SLICE})))"
+    sizes = reads.groupBy("read_group").agg(F.expr(f"{slices} AS slices"))
+    sliced = lookup(reads, sizes, ["read_group"], null_safe=True).selectExpr("*", "pmod(hash(aln_id), slices) AS slice")
     copies = lookup(per_group, sizes, ["read_group"], null_safe=True).selectExpr(
         "read_group", "explode(sequence(0, slices - 1)) AS slice", "shifts"
     )
@@ -195,28 +214,13 @@ def calibration_report(observed: DataFrame) -> DataFrame:
 
     A base's new quality depends only on its covariates, so the counts are regrouped and no read is visited again.
     """
-    layers = observed.unionByName(shifts(observed).select(*COVARIATES, "shift_level", "shift"), allowMissingColumns=True)
-    shifted = F.col("quality")
-    for level, by in {
-        "group": ["read_group"],
-        "quality": ["read_group", "quality"],
-        "cycle": ["read_group", "quality", "read_cycle"],
-        "context": ["read_group", "quality", "context"],
-    }.items():
-        layers = layers.withColumn(
-            f"{level}_shift", F.expr(f"sum(if(shift_level = '{level}', shift, 0))").over(Window.partitionBy(*by))
-        )
-        shifted += F.col(f"{level}_shift")
-    both = (
-        layers.where("shift_level IS NULL")
-        .withColumn("shifted", shifted)
-        .selectExpr(
-            "read_group",
-            "observations",
-            "mismatches",
-            f"""stack(2, 'before', quality,
-                      'after', int(least(greatest(floor(shifted + 0.5D), {MIN_NEW_QUALITY}), {MAX_NEW_QUALITY})))
-                AS (stage, stated)""",
-        )
-    )
-    return sum_observations(both.withColumnRenamed("stated", "quality"), ["read_group", "stage", "quality"])
+    corrections = materialize(shifts(observed).where("shift != 0"), "shifts")
+    for level, key in SHIFT_LEVELS.items():
+        layer = corrections.where(f"shift_level = '{level}'").selectExpr(*key, f"shift AS {level}_shift")
+        observed = lookup(observed, layer, key, "left", null_safe=True)
+    shift = " + ".join(f"coalesce({level}_shift, 0)" for level in SHIFT_LEVELS)
+    corrected = f"int(least(greatest(floor(quality + {shift} + 0.5D), {MIN_NEW_QUALITY}), {MAX_NEW_QUALITY}))"
+    both = observed.selectExpr(
+        "read_group", "observations", "mismatches", f"stack(2, 'before', quality, 'after', {corrected})"
+    ).toDF("read_group", "observations", "mismatches", "stage", "quality")
+    return sum_observations(both, ["read_group", "stage", "quality"])

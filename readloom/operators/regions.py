@@ -10,8 +10,8 @@ from readloom.functions.text import piece
 from readloom.operators.filtering import sound_reads
 from readloom.operators.genome import contig_lengths
 from readloom.operators.indels import indel_evidence
-from readloom.operators.intervals import MERGE_TILE, link_across_tiles, merge_within_tiles, overlap_join, with_tiles
-from readloom.operators.pileup import of_letter, partial_site_sums, total
+from readloom.operators.intervals import MERGE_TILE, cut_at_tiles, link_across_tiles, merge_within_tiles, overlap_join
+from readloom.operators.pileup import WINDOW_TILE, add_up_in_tiles, of_letter, partial_site_sums, total
 from readloom.operators.skew import lookup
 
 SMOOTHING_RADIUS = 5
@@ -37,23 +37,20 @@ def activity_profile(
     )
     gaps = indels.groupBy("contig", "pos").agg(F.count("*").alias("evidence"))
     counts = bases.unionByName(gaps, allowMissingColumns=True)
+    totals = F.expr("sum(read_depth) AS read_depth"), F.expr("sum(evidence) AS evidence")
     nearby = Window.partitionBy("contig", "tile").orderBy("pos").rangeBetween(-radius, radius)
     return (
-        with_tiles(counts, f"greatest(pos - {radius}, 0)", f"pos + {radius + 1}", MERGE_TILE)
-        .repartition("contig", "tile")
-        .groupBy("contig", "tile", "pos")
-        .agg(F.sum("read_depth").alias("read_depth"), F.sum("evidence").alias("evidence"))
+        add_up_in_tiles(counts, *totals, margin=radius)
         .where("read_depth > 0")
-        .withColumn("excess", F.expr(f"{BASES_PER_EVIDENCE} * evidence - read_depth"))
-        .withColumns({"near_depth": F.sum("read_depth").over(nearby), "near_excess": F.sum("excess").over(nearby)})
-        .where(f"tile = pos div {MERGE_TILE}")
+        .withColumns({"near_depth": F.sum("read_depth").over(nearby), "near_evidence": F.sum("evidence").over(nearby)})
+        .where(f"tile = pos div {WINDOW_TILE}")
         .selectExpr(
             "contig",
             "pos",
             "read_depth",
             "evidence",
-            f"(near_excess + near_depth) div {BASES_PER_EVIDENCE} / near_depth AS activity",
-            "near_excess > 0 AS is_active",
+            "near_evidence / near_depth AS activity",
+            f"{BASES_PER_EVIDENCE} * near_evidence > near_depth AS is_active",
         )
     )
 
@@ -61,32 +58,27 @@ def activity_profile(
 def regions_around(
     sites: DataFrame, fragments: DataFrame, padding: int = REGION_PADDING, max_length: int = MAX_REGION_LENGTH
 ) -> DataFrame:
-    """Pad distinct sites (contig, pos), merge what overlaps or touches, and cut the result into pieces from the left."""
-    padded = sites.selectExpr("contig", "pos", f"greatest(pos - {padding}, 0) AS run_start", f"pos + {padding + 1} AS run_end")
-    own_sites = F.expr(f"collect_list(if(pos div {MERGE_TILE} = tile, pos, NULL)) AS sites")
-    runs = link_across_tiles(merge_within_tiles(padded, ["contig"], own_sites), ["contig"])
-
-    def piece_no(pos: str) -> str:
-        return f"({pos} - chain_start) div {max_length}"
+    """Pad distinct sites (contig, pos), merge what overlaps or touches, and cut that into pieces from the left."""
+    padded = sites.selectExpr(
+        "contig", "pos", f"greatest(pos - {padding}, 0) AS run_start", f"pos + {padding + 1} AS run_end"
+    )
+    own_sites = F.expr(f"collect_list(pos) FILTER (WHERE pos div {MERGE_TILE} = tile) AS sites")
+    runs = merge_within_tiles(cut_at_tiles(padded, "run_start", "run_end", MERGE_TILE), ["contig"], own_sites)
 
+    # A piece that holds no site must still appear, so each run lists the start of its pieces besides its sites.
+    piece_starts = f"sequence(run_start - (run_start - chain_start) % {max_length}, run_end - 1, {max_length})"
     return (
-        lookup(runs, contig_lengths(fragments), ["contig"])
-        .selectExpr(
-            "*",
-            f"""inline(concat(
-                transform(sequence({piece_no('run_start')}, {piece_no('run_end - 1')}),
-                          n -> named_struct('piece', n, 'found', 0)),
-                transform(sites, site -> named_struct('piece', {piece_no('site')}, 'found', 1))))""",
-        )
+        lookup(link_across_tiles(runs, ["contig"]), contig_lengths(fragments), ["contig"])
+        .selectExpr("*", f"posexplode(concat(sites, {piece_starts})) AS (place, pos)")
         .selectExpr(
             "contig",
-            f"chain_start + piece * {max_length} AS region_start",
+            f"pos - (pos - chain_start) % {max_length} AS region_start",
             f"least(region_start + {max_length}, chain_end, contig_length) AS region_end",
-            "found",
+            "place < size(sites) AS is_site",
         )
         .where("region_start < region_end")
         .groupBy(*REGION, "region_end")
-        .agg(F.sum("found").alias("active_sites"))
+        .agg(F.expr("count_if(is_site) AS active_sites"))
     )
 
 

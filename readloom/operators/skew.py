@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_CROWDED_KEYS = 100_000
+# Slices are dealt to tasks by a hash, which is even once each task gets a few. More would only add partial results.
+MAX_SLICES_PER_TASK = 4
+
+
+def _task_count(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -15,9 +21,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution merges partitions by their size alone, and would leave such a step to a few tasks.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(_task_count(rows.sparkSession), *keys)
 
 
 def lookup(
@@ -30,12 +34,15 @@ def lookup(
     extra join key restores both, and sorts faster than text. Whether ``table`` is small enough to be broadcast
     instead is left to Spark's own size check.
     """
-    route = F.xxhash64(*on)
-    twins = {key: f"_{key}_twin" for key in [*on, "_route"]}
+    keys = ", ".join(on)
+    twins = {key: f"_table_{key}" for key in on}
+    left = rows.selectExpr("*", f"xxhash64({keys}) AS _route")
+    right = table.selectExpr(
+        f"* EXCEPT ({keys})", f"xxhash64({keys}) AS _table_route", *(f"{key} AS {twin}" for key, twin in twins.items())
+    )
     equal = "<=>" if null_safe else "="
-    condition = " AND ".join(["_route = __route_twin", *(f"{key} {equal} {twins[key]}" for key in on)])
-    table = table.withColumn("_route", route).withColumnsRenamed(twins)
-    return rows.withColumn("_route", route).join(table, F.expr(condition), how).drop("_route", *twins.values())
+    condition = " AND ".join(["_route = _table_route", *(f"{key} {equal} {twin}" for key, twin in twins.items())])
+    return left.join(right, F.expr(condition), how).drop("_route", "_table_route", *twins.values())
 
 
 def with_slice_counts(rows: DataFrame, load: DataFrame, rows_per_slice: int) -> DataFrame:
@@ -44,9 +51,10 @@ def with_slice_counts(rows: DataFrame, load: DataFrame, rows_per_slice: int) ->
     ``load`` has the group's key columns, with one row per unit of work. Only the most crowded keys are
     broadcast, which bounds the list; no group left out holds more than 1 / ``MAX_CROWDED_KEYS`` of the load.
     """
+    most_slices = MAX_SLICES_PER_TASK * _task_count(rows.sparkSession)
     crowded = (
         load.groupBy(*load.columns)
-        .agg(F.expr(f"int(ceil(count(*) / {rows_per_slice}))").alias("slices"))
+        .agg(F.expr(f"int(least(ceil(count(*) / {rows_per_slice}), {most_slices})) AS slices"))
         .where("slices > 1")
         .orderBy(F.desc("slices"), *load.columns)
         .limit(MAX_CROWDED_KEYS)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from readloom.functions.alleles import VARIANT_KEY
 from readloom.operators import call_quality, calling, known_sites, learning
+from readloom.operators.assembly import assembled_calls
 from readloom.operators.phasing import phase_sites
 from readloom.plans import call_store
 from readloom.sources.dataset import Dataset
-from readloom.storage import materialize, scratch_folder
+from readloom.storage import materialize, scratch_folder, side_by_side
 
 HELD_OUT_CALLS = "pos % 4 = 0"
 ARCHIVE_BATCHES = 3
@@ -40,6 +41,18 @@ def call_set_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_quality.call_set_metrics(calls_known_ids(spark, data_dir))
 
 
+def caller_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the pileup caller and the assembly caller agree, to tell what the slower one adds."""
+    data = Dataset(spark, data_dir)
+    from_pileup, from_assembly = side_by_side(
+        spark,
+        lambda: calling.variant_calls(data.trusted, data.fragments),
+        lambda: assembled_calls(data.trusted, data.fragments),
+    )
+    compared = call_quality.compare_call_sets(from_pileup, from_assembly)
+    return compared.withColumnsRenamed({"only_first": "only_pileup", "only_second": "only_assembly"})
+
+
 def known_sites_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog's variants by kind and agreement with the reference, to catch files made for another build."""
     data = Dataset(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import coverage
+from readloom.operators.filtering import stored_spans
 from readloom.sources.dataset import Dataset
 
 
@@ -34,5 +35,5 @@ def gc_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downsample_deep_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passing reads that remain after windows of extreme depth have been thinned, repeatably."""
-    kept = coverage.downsample(Dataset(spark, data_dir).passing)
+    kept = coverage.downsample(stored_spans(Dataset(spark, data_dir).passing))
     return kept.select("aln_id", "contig", "window_start", "window_reads")

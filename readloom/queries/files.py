@@ -10,7 +10,7 @@ from readloom.sinks.sam import sorted_records, write_sam
 from readloom.sinks.tables import write_table
 from readloom.sinks.vcf import sample_file_lines, write_sample_files
 from readloom.sources import fasta, sam
-from readloom.sources.archive import restore_binary_files, restore_text_files, with_archived_names
+from readloom.sources.archive import path_list, restore_binary_files, restore_text_files, with_archived_names
 from readloom.sources.bam import read_bam
 from readloom.sources.dataset import Dataset
 from readloom.sources.vcf import read_vcf
@@ -38,7 +38,8 @@ def bam_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vcf_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived VCF files as one table of known variants; bad lines go to a quarantine."""
-    return _store(*read_vcf(spark, restore_text_files(Dataset(spark, data_dir).table("vcf_lines"))))
+    folder = restore_text_files(Dataset(spark, data_dir).table("vcf_lines"))
+    return _store(*read_vcf(spark, path_list(spark, folder)))
 
 
 def sam_header_merge(spark: SparkSession, data_dir: str) -> DataFrame:

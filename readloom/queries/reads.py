@@ -63,7 +63,8 @@ def mismatch_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def fragment_reads_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passing reads under the fragment of their last base, with padding copies near borders."""
     data = Dataset(spark, data_dir)
-    return fragments.deliver_by_last_base(data.passing, data.fragments).select(*FRAGMENT, "aln_id", "is_padding")
+    delivered = fragments.deliver_by_last_base(filtering.stored_spans(data.passing), data.fragments)
+    return delivered.select(*FRAGMENT, "aln_id", "is_padding")
 
 
 def fragment_reads_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +94,4 @@ def fragment_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_genome_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive shards of the genome with equally many passing reads."""
-    return fragments.balanced_shards(Dataset(spark, data_dir).passing)
+    return fragments.balanced_shards(filtering.stored_spans(Dataset(spark, data_dir).passing))

@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.kernels.likelihoods import Model, gapped, ungapped
-from readloom.operators import haplotypes, pileup, regions
+from readloom.operators import assembly, haplotypes, pileup, regions
 from readloom.operators.regions import REGION
 from readloom.sources.dataset import Dataset
 from readloom.storage import materialize
 
-_PER_HAPLOTYPE = [*REGION, "aln_id", "posexplode(likelihoods) AS (hap_no, log_likelihood)"]
-
 
 def _regions(data: Dataset) -> DataFrame:
     return materialize(regions.active_regions(data.trusted, data.fragments), "regions")
 
 
-def _candidates(data: Dataset) -> DataFrame:
-    return haplotypes.candidate_haplotypes(data.trusted, data.fragments, _regions(data))
+def _pieces_and_candidates(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    active = _regions(data)
+    pieces = materialize(haplotypes.spanning_pieces(data.trusted, active), "region-reads")
+    return pieces, haplotypes.candidate_haplotypes(pieces, active, data.fragments)
 
 
 def _likelihoods(data: Dataset, model: Model) -> DataFrame:
-    return haplotypes.read_likelihoods(data.trusted, materialize(_candidates(data), "haplotypes"), model)
+    return haplotypes.read_likelihoods(*_pieces_and_candidates(data), model)
 
 
 def base_pileup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +58,30 @@ def region_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def haplotype_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active region's reference sequence and best-supported other sequences."""
-    return _candidates(Dataset(spark, data_dir)).drop("region_end")
+    _, candidates = _pieces_and_candidates(Dataset(spark, data_dir))
+    return candidates
 
 
 def haplotype_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likelihood of each spanning read under each candidate haplotype, without gaps."""
-    return _likelihoods(Dataset(spark, data_dir), ungapped).selectExpr(*_PER_HAPLOTYPE)
+    return haplotypes.per_haplotype(_likelihoods(Dataset(spark, data_dir), ungapped))
 
 
 def haplotype_gapped_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likelihood of each spanning read under each candidate haplotype, summed over all alignments."""
-    return _likelihoods(Dataset(spark, data_dir), gapped).selectExpr(*_PER_HAPLOTYPE)
+    return haplotypes.per_haplotype(_likelihoods(Dataset(spark, data_dir), gapped))
 
 
 def haplotype_genotypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two haplotypes that best explain the reads of each active region."""
     return haplotypes.best_haplotype_pairs(_likelihoods(Dataset(spark, data_dir), ungapped))
+
+
+def assembled_haplotypes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The haplotypes that local assembly proposes for each locus, the reference first, with their variants."""
+    data = Dataset(spark, data_dir)
+    return (
+        assembly.assembled_loci(data.trusted, data.fragments)
+        .selectExpr("*", "posexplode(haplotypes) AS (hap_no, hap_seq)")
+        .selectExpr(*REGION, "locus_start", "locus_end", "hap_no", "hap_seq", "changes[hap_no] AS variants")
+    )

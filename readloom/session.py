@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Reads compress well and cost much work per stored byte, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # The jobs consist of many short stages, so the time spent on preparing each one counts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from readloom.kernels.files import new_file
 from readloom.sinks.text import write_sorted
-from readloom.storage import as_uri, run_for_effect, scratch_folder
+from readloom.storage import as_uri, glob, run_for_effect, scratch_folder
 
 _STORED_NAME = "'x' || hex(file_name) AS archived"
 _ARCHIVED_NAME = "string(unhex(regexp_extract(file_name, '.*/archived=x([0-9A-F]*)', 1)))"
@@ -46,6 +46,11 @@ def restore_binary_files(files: DataFrame, extension: str) -> str:
     return folder
 
 
+def path_list(spark: SparkSession, folder: str) -> str:
+    """The restored files of a folder as a comma-separated list; the folder itself if it has none."""
+    return ",".join(glob(spark, folder, "archived=*")) or folder
+
+
 def with_archived_names(rows: DataFrame) -> DataFrame:
     """Turn ``file_name`` from the URI of a restored file back into its name in the archive."""
     return rows.withColumn("file_name", F.expr(_ARCHIVED_NAME))

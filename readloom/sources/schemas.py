@@ -5,6 +5,9 @@ READS = (
     "end_pos long, mapq int, cigar string, seq string, qual string, mate_contig string, mate_start long, "
     "tags array<string>, aligned_at timestamp"
 )
+# The columns of a read that recalibration and calling look at.
+CALLING_COLUMNS = ["aln_id", "read_group", "flags", "contig", "start_pos", "end_pos", "mapq", "cigar", "seq", "qual"]
+
 FRAGMENTS = "contig string, fragment_no long, frag_start long, seq string, contig_length long"
 READ_GROUPS = "read_group string, sample_name string, library string, platform_unit string, run_at timestamp"
 KNOWN_VARIANTS = (

@@ -10,8 +10,9 @@ from readloom.functions.qualities import bases_reaching
 from readloom.functions.validity import is_passing
 from readloom.operators import duplicates, recalibration
 from readloom.operators.genome import reference_tiles
+from readloom.sinks.keyed_table import KeyedTable
 from readloom.storage import materialize
-from readloom.streaming.job import StreamJob, upsert_job
+from readloom.streaming.job import StreamJob, for_each_batch, upsert_job
 
 HIGH_QUALITY = 30
 
@@ -32,11 +33,21 @@ def lane_yield(reads: DataFrame, folder: str) -> StreamJob:
 
 
 def calibration_counts(reads: DataFrame, fragments: DataFrame, known_sites: DataFrame | None, folder: str) -> StreamJob:
-    """Per read group and reported quality: the bases observed so far and their mismatches."""
-    key = ["read_group", "quality"]
+    """Per read group and reported quality: the bases observed so far and their mismatches.
+
+    Each batch is added to the stored counts. Inside a streaming aggregation, Spark would not split the crowded tiles
+    of the join with the genome.
+    """
+    table = KeyedTable(reads.sparkSession, f"{folder}/calibration_counts", ["read_group", "quality"])
     masked_tiles = materialize(reference_tiles(fragments, known_sites), "masked-genome")
-    counts = recalibration.sum_observations(recalibration.partial_observations(reads, masked_tiles), key)
-    return upsert_job(counts, folder, "calibration_counts", key)
+
+    def update(rows: DataFrame, batch: int) -> None:
+        counts = recalibration.partial_observations(rows, masked_tiles)
+        if (stored := table.read()) is not None:
+            counts = counts.unionByName(stored, allowMissingColumns=True)
+        table.commit(recalibration.sum_observations(counts, table.key), batch)
+
+    return StreamJob([for_each_batch(reads, folder, "calibration_counts", update)], table.read)
 
 
 def shared_ends(reads: DataFrame, folder: str) -> StreamJob:
