@@ -21,22 +21,40 @@ from readloom.kernels.bases import (
 )
 
 _WEIGHT_BY_QUALITY = {"quality": np.arange(len(HOM_WEIGHT), dtype=float), "hom": HOM_WEIGHT, "het": HET_WEIGHT}
-BASE_MEASURES = ("count", *_WEIGHT_BY_QUALITY)
-
-# One counter per letter, and one more that swallows the bases that are not good.
-_SLOTS = len(LETTERS) + 1
 
 
 def pile_up(
-    batches: Iterable[pa.RecordBatch], origin: int, width: int, measures: Sequence[str], mismatches_only: bool
+    batches: Iterable[pa.RecordBatch],
+    origin: int,
+    width: int,
+    measures: Sequence[str],
+    min_call_qual: float | None = None,
 ) -> dict[str, np.ndarray | pa.Array]:
     """Sum each measure per position and letter, in memory that depends on the tile's width alone.
 
     Rows are blocks (``block_start``, ``bases``, ``quals``); those without qualities are the reference.
-    A measure is one of ``BASE_MEASURES`` or the name of a numeric column of the blocks.
+    A measure is count, quality, hom, het, or the name of a numeric column of the blocks. With ``min_call_qual``, only
+    the positions where some variant could reach that quality are reported.
     """
+    reference, sums = _add_up(batches, origin, width, measures)
+    sites = np.flatnonzero(sums["count"].any(axis=0) & (reference != NOT_A_BASE))
+    if min_call_qual is not None:
+        sites = sites[_best_call_qual(sums["hom"], sums["het"], reference)[sites] >= min_call_qual]
+
+    columns = {"pos": sites + origin, "ref_base": pa.array(list(LETTERS)).take(reference[sites])}
+    for measure, by_letter in sums.items():
+        for letter, values in zip(LETTERS.lower(), by_letter):
+            columns[f"{measure}_{letter}"] = values[sites].astype(np.int64 if measure == "count" else float)
+    return columns
+
+
+def _add_up(
+    batches: Iterable[pa.RecordBatch], origin: int, width: int, measures: Sequence[str]
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The codes of the reference, and for each measure its sums with a row per letter and a column per position."""
     reference = np.full(width, NOT_A_BASE, np.uint8)
-    totals = {measure: np.zeros(width * _SLOTS) for measure in measures}
+    # The row after those of the letters swallows the bases that are not good.
+    totals = {measure: np.zeros((NOT_A_BASE + 1, width)) for measure in measures}
     for blocks in in_chunks(batches, "bases"):
         if blocks["quals"].null_count:
             places, codes, _ = _lay_out(blocks.filter(blocks["quals"].is_null()), origin)
@@ -44,26 +62,24 @@ def pile_up(
             blocks = blocks.filter(blocks["quals"].is_valid())
         places, codes, lengths = _lay_out(blocks, origin)
         quality = flatten(blocks["quals"])[0] - np.uint8(QUALITY_OFFSET)
-        slots = places * _SLOTS + np.where(quality >= MIN_BASE_QUALITY, codes, np.uint8(NOT_A_BASE))
+        rows = np.maximum(codes, (quality < MIN_BASE_QUALITY) * np.uint8(NOT_A_BASE))
+        cells, quality = (rows * np.int32(width) + places).astype(np.intp), quality.astype(np.intp)
         for measure, total in totals.items():
-            np.add.at(total, slots, _weights(measure, blocks, lengths, quality))
+            np.add.at(total.reshape(-1), cells, _weights(measure, blocks, lengths, quality))
+    return reference, {measure: total[:NOT_A_BASE] for measure, total in totals.items()}
 
-    by_letter = {measure: total.reshape(width, _SLOTS)[:, :NOT_A_BASE] for measure, total in totals.items()}
-    seen = by_letter["count"] > 0
-    if mismatches_only:
-        seen &= np.arange(len(LETTERS)) != reference[:, None]
-    sites = np.flatnonzero(seen.any(axis=1) & (reference != NOT_A_BASE))
 
-    columns = {"pos": sites + origin, "ref_base": pa.array(list(LETTERS)).take(reference[sites])}
-    for measure, sums in by_letter.items():
-        sums = sums[sites].T.astype(np.int64 if measure == "count" else float, order="C")
-        columns.update({f"{measure}_{letter}": sums[code] for code, letter in enumerate(LETTERS.lower())})
-    return columns
+def _best_call_qual(hom: np.ndarray, het: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    """Per position, the greatest quality that a genotype with any other letter has over the reference."""
+    is_reference = np.arange(len(LETTERS))[:, None] == reference
+    with_other = np.maximum(hom, het + (het * is_reference).sum(axis=0))
+    return 10 * (np.where(is_reference, -np.inf, with_other).max(axis=0) - (hom * is_reference).sum(axis=0))
 
 
 def _lay_out(blocks: pa.RecordBatch, origin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bases, lengths = flatten(blocks["bases"])
-    return count_up(blocks["block_start"].to_numpy() - origin, lengths), base_codes(bases), lengths
+    starts = (blocks["block_start"].to_numpy() - origin).astype(np.int32)
+    return count_up(starts, lengths), base_codes(bases), lengths
 
 
 def _weights(measure: str, blocks: pa.RecordBatch, lengths: np.ndarray, quality: np.ndarray) -> np.ndarray | float:

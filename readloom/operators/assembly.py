@@ -27,7 +27,8 @@ from readloom.operators.regions import REGION, activity_profile, region_reads, r
 from readloom.operators.skew import lookup, spread
 from readloom.storage import materialize
 
-KMER_SIZES = (15, 25, 35, 45, 55)
+# Short k-mers survive errors and low depth. Where one repeats in the reference, long ones are counted as well.
+SHORT_KMER, LONG_KMER = 15, 35
 # Words and indels rarer than this share of the depth are sequencing errors. The share also bounds the size of a graph.
 MIN_DEPTH_SHARE = 0.05
 
@@ -46,6 +47,8 @@ PLOIDY = 2
 
 _WINDOW = ("window_start", "window_end")
 _LOCUS = ("locus_start", "locus_end")
+# Windows overlap, so a change ``c`` is left to the one region in which it starts.
+_IS_OWNED = "region_start <= c.pos AND c.pos < region_end"
 
 
 def assembled_calls(
@@ -84,7 +87,7 @@ def _aligned_indels(evidence: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def _windows(regions: DataFrame, indels: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Each region with flanks and room for its indels, and ``k``: the least size of which no word repeats there."""
+    """The reference around each region, with flanks and room for its indels, and the ``kmer_sizes`` to use."""
     reach = f"greatest(region_end, max(indel.pos + length(indel.ref_allele)) + {REPEAT_ALLOWANCE})"
     windows = (
         regions.unionByName(indels, allowMissingColumns=True)
@@ -94,24 +97,21 @@ def _windows(regions: DataFrame, indels: DataFrame, fragments: DataFrame) -> Dat
             F.expr(f"{reach} + {WINDOW_FLANK} AS window_end"),
         )
     )
-
-    def has_no_repeat(k: int) -> str:
-        last = f"greatest(length(window_seq) - {k}, 0)"
-        return f"size(array_distinct(transform(sequence(0, {last}), i -> {piece('window_seq', 'i', k)}))) > {last}"
-
-    *smaller, largest = KMER_SIZES
-    least_k = f"CASE {' '.join(f'WHEN {has_no_repeat(k)} THEN {k}' for k in smaller)} ELSE {largest} END"
+    has_repeat = rf"window_seq RLIKE r'(?=(.{{{SHORT_KMER}}})).+\1'"
     return with_reference_text(windows, fragments, *_WINDOW, "window_seq").withColumns(
-        {"window_end": F.expr("window_start + length(window_seq)"), "k": F.expr(least_k)}
+        {
+            "window_end": F.expr("window_start + length(window_seq)"),
+            "kmer_sizes": F.expr(f"if({has_repeat}, array({SHORT_KMER}, {LONG_KMER}), array({SHORT_KMER}))"),
+        }
     )
 
 
 def _marked_pieces(reads: DataFrame, windows: DataFrame) -> DataFrame:
     """Each read's ``text`` in a window and the ``reference`` there, with edge marks, and the share that it covers."""
-    start, end = f"repeat('{START}', k)", f"repeat('{END}', k)"
+    start, end = (f"'{mark * LONG_KMER}'" for mark in (START, END))
     return region_reads(reads, windows, _WINDOW).selectExpr(
         *REGION,
-        "k",
+        "kmer_sizes",
         f"concat({start}, window_seq, {end}) AS reference",
         f"concat(if(start_pos <= window_start, {start}, ''), region_seq, if(end_pos >= window_end, {end}, '')) AS text",
         "octet_length(region_seq) / octet_length(window_seq) AS coverage",
@@ -120,13 +120,16 @@ def _marked_pieces(reads: DataFrame, windows: DataFrame) -> DataFrame:
 
 def _new_words(pieces: DataFrame) -> DataFrame:
     """The words of k + 1 letters that the reference lacks, with their ``support`` in each region."""
+    texts = pieces.where("NOT contains(reference, text)").groupBy(*REGION, "kmer_sizes", "reference", "text").count()
     return (
-        pieces.where("octet_length(text) > k AND NOT contains(reference, text)")
+        spread(texts, *REGION, "text")
+        .selectExpr("*", "explode(kmer_sizes) AS k")
+        .where("octet_length(text) > k")
         .selectExpr("*", "explode(sequence(0, octet_length(text) - k - 1)) AS place")
         .withColumn("word", F.expr(piece("text", "place", "k + 1")))
         .where("NOT contains(reference, word)")
         .groupBy(*REGION, "word")
-        .agg(F.count("*").alias("support"))
+        .agg(F.sum("count").alias("support"))
         .where(f"support >= {MIN_SUPPORT}")
     )
 
@@ -149,8 +152,8 @@ def _changes() -> Column:
     """For each haplotype of a region's graph, the list of its variants."""
     variant = pa.struct({"pos": pa.int64(), "ref_allele": pa.string(), "alt_allele": pa.string()})
 
-    def of_region(origin: int, reference: str, words: list, k: int, aligned: list[str]) -> list:
-        return [variants(reference, text, origin) for text in [*assemble(reference, dict(words), k), *aligned]]
+    def of_region(origin: int, reference: str, words: list, aligned: list[str]) -> list:
+        return [variants(reference, text, origin) for text in [*assemble(reference, dict(words)), *aligned]]
 
     def of_batch(*columns: pa.Array) -> pa.Array:
         regions = zip(*(column.to_pylist() for column in columns))
@@ -158,30 +161,34 @@ def _changes() -> Column:
 
     aligned = F.expr(f"transform(indels, indel -> {alleles.applied('indel', 'window_seq', 'window_start')})")
     walk = F.arrow_udf(of_batch, "array<array<struct<pos: long, ref_allele: string, alt_allele: string>>>")
-    return walk("window_start", "window_seq", "words", "k", aligned)
+    return walk("window_start", "window_seq", "words", aligned)
 
 
 def _loci(haplotypes: DataFrame) -> DataFrame:
-    """Gather the haplotypes whose changes are close, and spell each one out over just that stretch."""
+    """Gather the haplotypes whose changes are close, and spell each one out over just that stretch.
+
+    The stretch of an indel runs to the end of the copies of its bases that follow it.
+    """
+    unit = "substring(if(length(c.ref_allele) > length(c.alt_allele), c.ref_allele, c.alt_allele), 2)"
+    copies = f"regexp_extract(substring(window_seq, int(c.pos - window_start) + 2), '^(?:' || {unit} || ')*+', 0)"
     spans = haplotypes.selectExpr(
         "*",
         "changes[0].pos AS first_changed",
-        "array_max(transform(changes, c -> c.pos + length(c.ref_allele))) AS changed_to",
-        f"if(exists(changes, c -> length(c.ref_allele) != length(c.alt_allele)), {REPEAT_ALLOWANCE}, 0) AS allowance",
+        f"array_max(transform(changes, c -> c.pos + 1 + length({unit}) + length({copies}))) AS changed_to",
         f"changed_to + {LOCUS_GAP} AS reach",
     )
-    spelled = f"aggregate(reverse(own), locus_seq, (text, change) -> {alleles.applied('change', 'text', 'locus_start')})"
+    spelled = f"aggregate(reverse(own), locus_seq, (text, c) -> {alleles.applied('c', 'text', 'locus_start')})"
     return (
         with_chain_start(spans, REGION, "first_changed", "reach", join_touching=True)
         .groupBy(*REGION, "region_end", *_WINDOW, "window_seq", "chain_start")
         .agg(
             F.expr(f"greatest(chain_start - {LOCUS_FLANK}, window_start) AS locus_start"),
-            F.expr(f"least(max(changed_to + allowance) + {LOCUS_FLANK}, window_end) AS locus_end"),
+            F.expr(f"least(max(changed_to) + {LOCUS_FLANK}, window_end) AS locus_end"),
             F.expr("concat(array(array()), sort_array(collect_set(changes))) AS changes"),
         )
         .withColumn("locus_seq", F.expr(piece("window_seq", "locus_start - window_start", "locus_end - locus_start")))
         .selectExpr(*REGION, "region_end", *_LOCUS, "changes", f"transform(changes, own -> {spelled}) AS haplotypes")
-        .where("exists(flatten(changes), c -> region_start <= c.pos AND c.pos < region_end)")
+        .where(f"exists(flatten(changes), c -> {_IS_OWNED})")
     )
 
 
@@ -209,11 +216,8 @@ def genotype_loci(reads: DataFrame, loci: DataFrame, min_call_qual: float = DEFA
 
 
 def _variant_likelihoods(reads: DataFrame, loci: DataFrame) -> DataFrame:
-    """Per variant and read across it, the likelihood of the best haplotype where it is ``present`` and ``absent``.
-
-    Windows overlap, so a variant is left to the one region in which it starts.
-    """
-    owned = "filter(array_distinct(flatten(changes)), c -> region_start <= c.pos AND c.pos < region_end)"
+    """Per variant and read across it, the likelihood of the best haplotype where it is ``present`` and ``absent``."""
+    owned = f"filter(array_distinct(flatten(changes)), c -> {_IS_OWNED})"
     carriers = "transform(changes, own -> array_contains(own, c))"
     loci = loci.selectExpr(
         "contig",

@@ -69,14 +69,11 @@ def snp_call_sites(
 ) -> DataFrame:
     """SNP calls together with their site sums, for the likelihoods and any further ``measures``.
 
-    Sites of whole tiles are judged where they are counted, so only calls and crowded tiles are shuffled again.
+    Hopeless sites are dropped where they are counted, so only likely calls and crowded tiles are shuffled again.
     """
-    partial = pileup.partial_site_sums(
-        reads, fragments, [*LIKELIHOOD_MEASURES, *measures], by, mismatches_only=True, reads_per_slice=reads_per_slice
-    )
-    promising = with_snp_genotypes(partial).where(f"NOT is_whole OR {is_snp_call(min_call_qual)}")
-    sites = pileup.add_up_sites(promising.select(*partial.columns), by)
-    return with_snp_genotypes(sites).where(is_snp_call(min_call_qual))
+    measures = [*LIKELIHOOD_MEASURES, *measures]
+    partial = pileup.partial_site_sums(reads, fragments, measures, by, min_call_qual, reads_per_slice)
+    return with_snp_genotypes(pileup.add_up_sites(partial, by)).where(is_snp_call(min_call_qual))
 
 
 def snp_calls(reads: DataFrame, fragments: DataFrame, min_call_qual: float = DEFAULT_MIN_CALL_QUAL) -> DataFrame:

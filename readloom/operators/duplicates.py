@@ -24,22 +24,26 @@ PAIR_ENDS = ["library", "contig_a", "pos_a", "reverse_a", "contig_b", "pos_b", "
 KEY_COLUMNS = ["aln_id", "flags", "read_group", "read_name", *END, "score"]
 
 
-def is_candidate() -> Column:
-    """True for the records that can be duplicates: the sound primary ones."""
-    return flags.lacks(flags.NOT_PRIMARY) & is_sound()
+def _keys() -> dict[str, Column]:
+    five_prime = f"""if((flags & {flags.REVERSE}) != 0,
+        end_pos - 1 + {cigar.trailing_clip_length()}, start_pos - {cigar.leading_clip_length()})"""
+    return {
+        "five_prime": F.expr(five_prime),
+        "is_reverse": flags.has(flags.REVERSE),
+        "score": quality_sum(MIN_SCORED_QUALITY),
+    }
 
 
 def with_duplicate_keys(reads: DataFrame) -> DataFrame:
-    """The candidates with ``is_reverse``, the unclipped ``five_prime`` position and a quality ``score``."""
-    five_prime = f"""if((flags & {flags.REVERSE}) != 0,
-        end_pos - 1 + {cigar.trailing_clip_length()}, start_pos - {cigar.leading_clip_length()})"""
-    return sound_reads(reads.where(flags.lacks(flags.NOT_PRIMARY))).withColumns(
-        {
-            "five_prime": F.expr(five_prime),
-            "is_reverse": flags.has(flags.REVERSE),
-            "score": quality_sum(MIN_SCORED_QUALITY),
-        }
-    )
+    """The sound primary records with ``is_reverse``, the unclipped ``five_prime`` position and a quality ``score``."""
+    return sound_reads(reads.where(flags.lacks(flags.NOT_PRIMARY))).withColumns(_keys())
+
+
+def with_optional_keys(reads: DataFrame) -> DataFrame:
+    """All records with the columns of ``with_duplicate_keys``, which are null for those that cannot be duplicates."""
+    judged = reads.withColumn("is_candidate", flags.lacks(flags.NOT_PRIMARY) & is_sound())
+    keys = {name: F.when(judged["is_candidate"], key) for name, key in _keys().items()}
+    return judged.withColumns(keys).drop("is_candidate")
 
 
 def stored_duplicate_keys(reads: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def _occupied(deliveries: DataFrame, fragments: DataFrame) -> DataFrame:
 def deliver_by_last_base(
     reads: DataFrame, fragments: DataFrame, length: int = DEFAULT_FRAGMENT_LENGTH, padding: int = DEFAULT_PADDING
 ) -> DataFrame:
-    """The reads with ``fragment_no`` and ``is_padding``: at most two copies each, which suits reads up to ``padding`` long.
+    """The reads with ``fragment_no`` and ``is_padding``: at most two copies each, which suits short reads.
 
     A fragment is kept only if it is some read's own. ``length`` must be the length that ``fragments`` were cut to.
     """
@@ -90,7 +90,9 @@ def apply_to_fragments(
     is refused before any call is made, rather than overloading a worker or giving a partial answer.
     """
     deliveries = _by_last_base(reads, length, padding)
-    shares = _occupied(deliveries, fragments).selectExpr(*FRAGMENT, f"int(ceil(deliveries / {reads_per_call})) AS shares")
+    shares = _occupied(deliveries, fragments).selectExpr(
+        *FRAGMENT, f"int(ceil(deliveries / {reads_per_call})) AS shares"
+    )
     shares, most_shares = materialize_measured(shares, "fragment-shares", F.max("shares"))
     if most_shares > 1 and combine is None:
         raise ValueError(f"a fragment has more than {reads_per_call} reads: pass combine, or raise reads_per_call")

@@ -56,16 +56,15 @@ def partial_site_sums(
     fragments: DataFrame,
     measures: Sequence[str] = (),
     by: Sequence[str] = (),
-    mismatches_only: bool = False,
+    min_call_qual: float | None = None,
     reads_per_slice: int = READS_PER_SLICE,
 ) -> DataFrame:
     """Per position and letter, the count of good bases and the sum of each measure, ready for ``add_up_sites``.
 
     A good base is an aligned A, C, G or T of sufficient quality over a reference A, C, G or T. Reads are shuffled
     once, as blocks, to the tile that owns their positions; no row per base is ever made. A crowded tile is cut
-    into slices, which each report their share of a position with ``is_whole`` false. ``mismatches_only`` skips the
-    positions of whole tiles where every base matches the reference. ``by`` names text columns of the reads that
-    are piled up apart.
+    into slices, which each report their share of a position. With ``min_call_qual``, a tile that is not cut skips
+    the positions where no SNP can reach it. ``by`` names text columns of the reads that are piled up apart.
     """
     labels = [*by, "contig"]
     carried = [f"{READ_MEASURES[measure]} AS {measure}" for measure in measures if measure in READ_MEASURES]
@@ -78,15 +77,14 @@ def partial_site_sums(
 
     def sum_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *values, tile, slice_count, _ = key
-        is_whole = slice_count.as_py() == 1
-        origin = tile.as_py() * PILEUP_TILE
-        sums = pile_up(batches, origin, PILEUP_TILE, ["count", *measures], mismatches_only and is_whole)
-        shared = dict(zip(labels, values), is_whole=is_whole)
-        yield pa.record_batch({name: pa.repeat(value, len(sums["pos"])) for name, value in shared.items()} | sums)
+        limit = min_call_qual if slice_count.as_py() == 1 else None
+        sums = pile_up(batches, tile.as_py() * PILEUP_TILE, PILEUP_TILE, ["count", *measures], limit)
+        shared = {label: pa.repeat(value, len(sums["pos"])) for label, value in zip(labels, values)}
+        yield pa.record_batch(shared | sums)
 
     fields = [
         *(f"{label} string" for label in labels),
-        "is_whole boolean, pos long, ref_base string",
+        "pos long, ref_base string",
         *(f"{column} long" for column in letter_columns("count")),
         *(f"{column} double" for measure in measures for column in letter_columns(measure)),
     ]
@@ -113,7 +111,7 @@ def _genome_blocks(fragments: DataFrame, reads: DataFrame, by: Sequence[str]) ->
 
 def add_up_sites(partial_sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per site from partial sums, which may stem from slices of a tile or from batches of a stream."""
-    sums = [column for column in partial_sums.columns if column not in {*by, *SITE, "is_whole"}]
+    sums = [column for column in partial_sums.columns if column not in {*by, *SITE}]
     return partial_sums.groupBy(*by, *SITE).agg(*(F.expr(f"sum({column}) AS {column}") for column in sums))
 
 
@@ -167,17 +165,18 @@ def base_pileup(reads: DataFrame, fragments: DataFrame) -> DataFrame:
     blocks = blocks_on_reference(
         reads, reference_tiles(fragments), ["aln_id", "flags", insertion], cigar.ALIGNED_OPS + "D", "left"
     )
-
-    def letter(text: str) -> str:
-        return f"if(pos - block_start < octet_length({text}), {piece(text, 'pos - block_start', '1')}, NULL)"
-
-    return blocks.selectExpr("*", "explode(sequence(block_start, block_end - 1)) AS pos").selectExpr(
+    letters = F.arrays_zip(
+        F.expr("split(if(bases = '', repeat('*', int(block_end - block_start)), upper(bases)), '')").alias("read_base"),
+        F.expr("split(quals, '')").alias("symbol"),
+        F.expr("split(ref_bases, '')").alias("ref_base"),
+    )
+    return blocks.select("*", F.posexplode_outer(letters).alias("place", "letters")).selectExpr(
         "aln_id",
         "contig",
-        "pos",
-        f"{letter('ref_bases')} AS ref_base",
-        f"coalesce(upper({letter('bases')}), '*') AS read_base",
-        f"ascii({letter('quals')}) - {QUALITY_OFFSET} AS quality",
+        "block_start + place AS pos",
+        "nullif(letters.ref_base, '') AS ref_base",
+        "letters.read_base",
+        f"ascii(nullif(letters.symbol, '')) - {QUALITY_OFFSET} AS quality",
         f"(flags & {flags.REVERSE}) != 0 AS is_reverse",
         "if(pos = block_end - 1, insertion, NULL) AS inserted_bases",
     )

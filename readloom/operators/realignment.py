@@ -120,11 +120,20 @@ def assign_to_targets(reads: DataFrame, target_rows: DataFrame) -> DataFrame:
     )
 
 
-def score_reads(reads: DataFrame, windows: DataFrame) -> DataFrame:
+def scorable_reads(reads: DataFrame, windows: DataFrame) -> DataFrame:
+    """The reads with at most one gap that lie within the window of their target, unclipped and with that window."""
+    return (
+        assign_to_targets(_unclipped(reads), windows)
+        .where("start_pos >= window_start")
+        .where("greatest(end_pos - window_start, read_length) <= octet_length(window_seq)")
+        .withColumn("bases", F.upper("bases"))
+    )
+
+
+def score_reads(scorable: DataFrame) -> DataFrame:
     """One row per read and candidate of its target, with its lowest costs on reference and consensus.
 
-    ``present_cost`` is the cost of the alignment as it stands. Reads with several gaps, or that reach beyond the
-    window, are not scored.
+    ``present_cost`` is the cost of the alignment as it stands.
     """
 
     def cheapest(consensus_no: str, growth: str) -> str:
@@ -134,9 +143,6 @@ def score_reads(reads: DataFrame, windows: DataFrame) -> DataFrame:
             named_struct('cost', {on_core}.cost, 'offset', core_start + {on_core}.offset),
             named_struct('cost', on_right.cost, 'offset', right_start + {growth} + on_right.offset))"""
 
-    scorable = assign_to_targets(_unclipped(reads), windows).where(
-        "start_pos >= window_start AND greatest(end_pos - window_start, read_length) <= octet_length(window_seq)"
-    )
     growth = "length(c.alt_allele) - length(c.ref_allele)"
     return (
         _with_placements(scorable)
@@ -177,7 +183,7 @@ def _unclipped(reads: DataFrame) -> DataFrame:
     )
 
 
-def _with_placements(assigned: DataFrame) -> DataFrame:
+def _with_placements(scorable: DataFrame) -> DataFrame:
     """Add a read's ``present_cost`` and its best placements ``on_left``, ``on_right`` and ``on_cores``.
 
     The flanks left and right of the target are the same in every consensus, so they are searched once. Only the core,
@@ -192,8 +198,7 @@ def _with_placements(assigned: DataFrame) -> DataFrame:
         transform(candidates, c -> {applied('c', 'core', 'window_start + core_start')}))"""
     place = F.arrow_udf(best_placements, "array<struct<cost: long, offset: int>>")
     return (
-        assigned.withColumn("bases", F.upper("bases"))
-        .selectExpr(
+        scorable.selectExpr(
             "*",
             f"{cigar.aligned_before_gap()} AS before_gap",
             "greatest(read_length - (end_pos - start_pos), 0) AS in_gap",
@@ -260,15 +265,21 @@ def find_moves(
     """The ``new_alignments`` of trusted reads.
 
     Reads whose ``aln_id`` is in ``ignored`` neither give evidence nor move. They are taken out of the few rows that
-    show an indel or gain from one, which spares the caller a join with all reads.
+    show an indel or lie on a target, which spares the caller a join with all reads.
     """
 
     def heeded(rows: DataFrame) -> DataFrame:
-        return rows if ignored is None else rows.join(ignored, "aln_id", "left_anti")
+        if ignored is None:
+            return rows
+        # Spark would move an anti join ahead of the join with the targets, and so shuffle all reads for it.
+        flagged = rows.join(ignored.selectExpr("aln_id", "true AS is_ignored"), "aln_id", "left")
+        return flagged.where("is_ignored IS NULL").select(*rows.columns)
 
     alleles = target_alleles(heeded(indels.indels_in_reads(reads, options.max_indel_size)), fragments, known, options)
     windows = materialize(target_windows(alleles, fragments, options), "targets")
-    return new_alignments(heeded(score_reads(reads, windows)), options)
+    # A read that fits the reference without a mismatch has nothing to gain.
+    misfits = scorable_reads(reads, windows).where("NOT contains(window_seq, bases)")
+    return new_alignments(score_reads(heeded(misfits)), options)
 
 
 def with_moves(reads: DataFrame, moves: DataFrame) -> DataFrame:

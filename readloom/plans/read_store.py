@@ -23,8 +23,7 @@ def merge_delivery(store: KeyedTable, delivery: DataFrame) -> None:
     """
     stored = store.read()
     new = delivery if stored is None else delivery.join(stored, "aln_id", "left_anti")
-    others = new.where(~duplicates.is_candidate())
-    new = materialize(duplicates.with_duplicate_keys(new).unionByName(others, allowMissingColumns=True), "delivery")
+    new = materialize(duplicates.with_optional_keys(new), "delivery")
     if stored is None:
         store.commit(duplicates.with_marks(new, duplicates.duplicate_ids(_keys(new))))
         return

@@ -21,7 +21,8 @@ def _windows(data: Dataset, known: DataFrame | None = None) -> DataFrame:
 
 
 def _scores(data: Dataset) -> DataFrame:
-    return realignment.score_reads(data.trusted, materialize(_windows(data), "targets"))
+    windows = materialize(_windows(data), "targets")
+    return realignment.score_reads(realignment.scorable_reads(data.trusted, windows))
 
 
 def indel_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

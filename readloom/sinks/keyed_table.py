@@ -56,9 +56,11 @@ class KeyedTable:
         rows = self.spark.read.parquet(f"{self.path}/{'snapshot' if snapshots else 'batch'}={base}")
         if later := [f"{self.path}/batch={batch}" for batch in batches if batch > base]:
             changed = self.spark.read.schema(rows.schema).option("basePath", self.path).parquet(*later)
-            latest = F.max_by(F.struct(*rows.columns), F.col("batch").cast("long")).alias("row")
             kept = lookup(rows, changed.select(*self.key), self.key, "left_anti", null_safe=True)
-            rows = kept.unionByName(changed.groupBy(*self.key).agg(latest).select("row.*"))
+            if len(later) > 1:
+                latest = F.max_by(F.struct(*rows.columns), F.col("batch").cast("long"))
+                changed = changed.groupBy(*self.key).agg(latest.alias("row")).select("row.*")
+            rows = kept.unionByName(changed.drop("batch"))
         return _live(rows)
 
     def _write(self, rows: DataFrame, name: str) -> None:

@@ -38,7 +38,7 @@ def restore_binary_files(files: DataFrame, extension: str) -> str:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["archived"].to_pylist(), batch["file_bytes"]):
-                with new_file(f"{uri}/archived={name}/content.{extension}") as stream:
+                with new_file(f"{uri}/archived={name}.{extension}") as stream:
                     stream.write(content.as_py())
             yield batch.select(["archived"])
 

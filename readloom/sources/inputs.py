@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from readloom.operators.filtering import with_soundness
+from readloom.operators.fragments import DEFAULT_FRAGMENT_LENGTH
 from readloom.operators.skew import lookup
 from readloom.sources import nested
 from readloom.sources.bam import read_bam
@@ -93,7 +94,7 @@ def load_reads(spark: SparkSession, paths: Paths) -> Loaded:
     )
 
 
-def load_genome(spark: SparkSession, paths: Paths, fragment_length: int) -> DataFrame:
+def load_genome(spark: SparkSession, paths: Paths, fragment_length: int = DEFAULT_FRAGMENT_LENGTH) -> DataFrame:
     """Reference fragments from FASTA files, or from a Parquet table of fragments of any length."""
     if pattern := _pattern(file_listing(spark, paths).inputFiles(), FASTA_FILES):
         return materialize(read_fasta(spark, paths, fragment_length, pattern), "genome")

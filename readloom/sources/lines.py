@@ -64,7 +64,8 @@ def read_lines(spark: SparkSession, paths: Paths, name_pattern: str = "*") -> Da
         .select(*split, "file_name", (F.sum("lines").over(so_far) - F.col("last_serial")).alias("offset"))
     )
     offsets = F.broadcast(offsets) if split_count <= MAX_BROADCAST_SPLITS else offsets
-    return lines.join(offsets, split).selectExpr("file_name", "serial + offset AS line_no", "line_text")
+    # Every line has its offset. As a left join, Spark drops it for a reader that needs only the text.
+    return lines.join(offsets, split, "left").selectExpr("file_name", "serial + offset AS line_no", "line_text")
 
 
 def without_carriage_return() -> Column:

@@ -28,7 +28,7 @@ def running_snp_calls(
 
     def update(rows: DataFrame, batch: int) -> None:
         sums = pileup.partial_site_sums(trusted_reads(rows), fragments, calling.LIKELIHOOD_MEASURES)
-        sums = sums.drop("is_whole").withColumn("touched", F.lit(1))
+        sums = sums.withColumn("touched", F.lit(1))
         if (stored := sites.read()) is not None:
             sums = sums.unionByName(_near(stored, passing_reads(rows)).withColumn("touched", F.lit(0)))
         sites.commit(pileup.add_up_sites(sums).where("touched > 0").drop("touched"), batch)

@@ -74,7 +74,8 @@ def fragment_rows(genome, length=10_000):
 def arrow_table(schema, rows):
     """Rows are dicts, in which a missing column is null, or tuples."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows], layout)
+    named = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, layout)
 
 
 def frame(spark, schema, rows):

@@ -189,5 +189,6 @@ class CallQueries(Tables):
         for sample, calls in grouped(self.call_store_upsert(), lambda call: call[0]).items():
             lines = ["##fileformat=VCFv4.1", f"#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\t{sample}"]
             for _, contig, pos, old, new, _, gt, depth, _, quality, _ in sorted(calls):
-                lines.append(f"{contig}\t{pos + 1}\t.\t{old}\t{new}\t{whole(quality)}\t.\t.\tGT:DP\t{gt}:{whole(depth)}")
+                variant = f"{contig}\t{pos + 1}\t.\t{old}\t{new}"
+                lines.append(f"{variant}\t{whole(quality)}\t.\t.\tGT:DP\t{gt}:{whole(depth)}")
             yield from ((sample, number, line) for number, line in enumerate(lines, start=1))

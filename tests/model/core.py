@@ -57,7 +57,8 @@ def problem(read):
         return "position"
     if read.cigar is None or not re.fullmatch(r"([0-9]+[MIDNSH=X])+", read.cigar):
         return "cigar"
-    middle = "".join(op for op, *_ in steps(read)).removeprefix("H").removeprefix("S").removesuffix("H").removesuffix("S")
+    ops = "".join(op for op, *_ in steps(read))
+    middle = ops.removeprefix("H").removeprefix("S").removesuffix("H").removesuffix("S")
     kinds = middle.translate(str.maketrans("M=XIDN", "mmmggg"))
     if set(kinds) - set("mg") or "gg" in f"g{kinds}g" or any(length == 0 for _, length, _, _ in steps(read)):
         return "cigar"
@@ -150,5 +151,6 @@ class Tables:
             for op_no, (op, length, offset, pos) in enumerate(steps(read)):
                 deleted, inserted = (length, "") if op == "D" else (0, read.seq[offset : offset + length].upper())
                 if op in "ID" and length <= 500 and pos + deleted <= len(contig):
-                    rows.append((read.aln_id, op_no, read.contig, pos - 1, *leftmost(contig, pos - 1, deleted, inserted)))
+                    form = leftmost(contig, pos - 1, deleted, inserted)
+                    rows.append((read.aln_id, op_no, read.contig, pos - 1, *form))
         return rows

@@ -10,7 +10,8 @@ from tests.model.core import Tables, changed, clip_length, clips, grouped, is_pa
 
 def end_of(read):
     leading, trailing = (clip_length(text, "SH") for text in clips(read))
-    return read.contig, read.end_pos - 1 + trailing if read.flags & 16 else read.start_pos - leading, bool(read.flags & 16)
+    is_reverse = bool(read.flags & 16)
+    return read.contig, read.end_pos - 1 + trailing if is_reverse else read.start_pos - leading, is_reverse
 
 
 def score(*reads):

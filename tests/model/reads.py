@@ -95,8 +95,8 @@ class ReadQueries(Tables):
         for (contig, number, sample), rows in deliveries.items():
             bases = [base for row in rows for base in self.good_bases(by_id[row[2]])]
             wrong = [pos for pos, base, *_ in bases if pos // 10000 == number and base != self.genome[contig][pos]]
-            padding = sum(row[3] for row in rows)
-            yield contig, number, sample, len(rows) - padding, padding, len(wrong), sum((contig, p) in known for p in wrong)
+            padding, at_known = sum(row[3] for row in rows), sum((contig, pos) in known for pos in wrong)
+            yield contig, number, sample, len(rows) - padding, padding, len(wrong), at_known
 
     @cached_property
     def depths(self):

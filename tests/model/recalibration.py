@@ -66,7 +66,8 @@ class RecalibrationQueries(Tables):
                 errors = sum(row[4] * 10 ** (-row[1] / 10) for row in self.observed if row[0] == key[1])
                 expected = -10 * math.log10(errors / observations)
             else:
-                expected = key[2] + sum(found[above][3] for above in levels(*key[1:])[: 1 if key[0] == "quality" else 2])
+                above = levels(*key[1:])[: 1 if key[0] == "quality" else 2]
+                expected = key[2] + sum(found[level][3] for level in above)
             found[tuple(key)] = observations, mismatches, quality, quality - expected if observations >= 100 else 0.0
         return found
 

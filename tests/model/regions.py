@@ -38,8 +38,8 @@ class RegionQueries(Tables):
             for op, length, offset, start in steps(read):
                 for i in range(length * (op in "M=XD")):
                     shown = ("*", None) if op == "D" else (seq[offset + i], ord(read.qual[offset + i]) - 33)
-                    site = read.contig, start + i
-                    yield read.aln_id, *site, self.ref_base(*site), *shown, bool(read.flags & 16), inserted.get(start + i)
+                    site, is_reverse = (read.contig, start + i), bool(read.flags & 16)
+                    yield read.aln_id, *site, self.ref_base(*site), *shown, is_reverse, inserted.get(start + i)
 
     def site_allele_counts(self):
         for site, bases in self.pile.items():
@@ -93,7 +93,7 @@ class RegionQueries(Tables):
     def haplotype_candidates(self):
         for (contig, start, end), pieces in self.pieces.items():
             support, plain = Counter(seq for _, spans, seq, _ in pieces if spans), self.genome[contig][start:end]
-            others = [seq for seq, count in support.items() if count >= 2 and seq not in (plain, "") and set(seq) <= ACGT]
+            others = [seq for seq in support if support[seq] >= 2 and seq not in (plain, "") and set(seq) <= ACGT]
             for number, seq in enumerate([plain, *sorted(others, key=lambda seq: (-support[seq], seq))[:7]]):
                 yield contig, start, number, seq, support[seq]
 

@@ -91,8 +91,8 @@ def _sequenced(chance, columns, **fields):
         columns = columns[1:]
     true_bases = "".join(base for _, _, base in columns)
     qual = "".join(chance.choices("I5+#", [80, 15, 3, 2], k=len(true_bases)))
-    is_wrong = [chance.random() < 0.002 + 10 ** (-(ord(symbol) - 33) / 10) for symbol in qual]
-    seq = "".join(other_base(base, chance.randint(1, 3)) if wrong else base for base, wrong in zip(true_bases, is_wrong))
+    errors = [chance.random() < 0.002 + 10 ** (-(ord(symbol) - 33) / 10) for symbol in qual]
+    seq = "".join(other_base(base, chance.randint(1, 3)) if error else base for base, error in zip(true_bases, errors))
 
     ops = [op for op, _, _ in columns]
     ops = ops if set(ops[-12:]) == {"M"} else ["M"] * len(seq)
@@ -284,11 +284,9 @@ def _fasta_lines():
 
 def _vcf_lines():
     def records(variants):
-        return [
-            "\t".join([v["contig"], str(v["pos"] + 1), v.get("variant_id", "."), v["ref_allele"], v["alt_allele"] or "."])
-            + "\t50\tPASS\tAF=0.1"
-            for v in variants
-        ]
+        sites = [f"{row['contig']}\t{row['pos'] + 1}\t{row.get('variant_id', '.')}" for row in variants]
+        alleles = [f"{row['ref_allele']}\t{row['alt_allele'] or '.'}" for row in variants]
+        return [f"{site}\t{pair}\t50\tPASS\tAF=0.1" for site, pair in zip(sites, alleles)]
 
     unusual = [
         "1\t9\t.\ta\tc,<DEL>,gT\t1e2\t.\tXAF=9;AF=.5,0.2,1E-3;AF=1\textra\r",

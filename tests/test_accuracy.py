@@ -43,7 +43,8 @@ def test_assembly_finds_the_confirmed_snps(rows, assays):
 @pytest.mark.parametrize("query", ["learned_base_errors"])
 def test_learned_error_rates_beat_the_reported_ones_on_held_out_reads(rows):
     def loss(error):
-        return -(rows["mismatches"] * np.log(error) + (rows["observations"] - rows["mismatches"]) * np.log1p(-error)).sum()
+        matches = rows["observations"] - rows["mismatches"]
+        return -(rows["mismatches"] * np.log(error) + matches * np.log1p(-error)).sum()
 
     assert loss(rows["error_prob"]) <= 0.95 * loss(10 ** (-rows["quality"] / 10))
     assert (rows["error_prob"] * rows["observations"]).sum() == pytest.approx(rows["mismatches"].sum(), rel=0.1)

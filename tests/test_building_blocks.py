@@ -35,7 +35,8 @@ def test_overlapping_intervals_meet_exactly_once(spark):
 
 def test_runs_merge_across_any_number_of_tiles(spark):
     given = [("a", 3, 8), ("a", 8, 9), ("a", 10, 16), ("a", 15, 50), ("a", 20, 21), ("a", 56, 64), ("b", 0, 8)]
-    pieces = intervals.cut_at_tiles(frame(spark, "c string, run_start long, run_end long", given), "run_start", "run_end", 8)
+    runs = frame(spark, "c string, run_start long, run_end long", given)
+    pieces = intervals.cut_at_tiles(runs, "run_start", "run_end", 8)
     merged = intervals.merge_across_tiles(intervals.merge_within_tiles(pieces, ["c"]), ["c"], width=8)
     assert_same_rows(merged, [("a", 3, 9), ("a", 10, 50), ("a", 56, 64), ("b", 0, 8)])
 

@@ -99,5 +99,5 @@ def test_assembly_finds_every_variant_of_a_crowded_region():
     donor = "".join(other_base(base) if pos in sites else base for pos, base in enumerate(reference))
     old, new = (assembly.START * k + text + assembly.END * k for text in (reference, donor))
     words = {word: 9 for place in range(len(new) - k) if (word := new[place : place + k + 1]) not in old}
-    found = [assembly.variants(reference, text) for text in assembly.assemble(reference, words, k)]
+    found = [assembly.variants(reference, text) for text in assembly.assemble(reference, words)]
     assert sorted(found) == [[(pos, reference[pos], donor[pos])] for pos in sites]

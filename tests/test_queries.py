@@ -40,9 +40,20 @@ def planted():
     return found
 
 
-@of("wgs_call_by_assembly", "wgs_call_assembled_haplotypes")
-def test_assembly_calls_the_planted_variants_and_nothing_else_with_confidence(rows, planted):
-    assert {row[:4]: row[6] for row in rows if row[7] >= 100} == planted
+@of("wgs_call_by_assembly")
+def test_the_whole_job_calls_the_planted_variants_that_recalibration_leaves_visible(rows, model, planted):
+    """In so small a genome, recalibration can mistake a SNP that no catalog lists for a systematic error."""
+    _, prepared = model.known_stages
+    active = {(contig, pos) for contig, start, end, _ in prepared.active_regions() for pos in range(start, end)}
+    visible = {variant: gt for variant, gt in planted.items() if variant[:2] in active}
+    assert {row[:4]: row[6] for row in rows} == visible
+    assert len(rows) >= len(planted) - 1
+    assert [row[10] for row in rows if row[:2] == ("1", 150)] == ["rs1"]
+
+
+@of("wgs_call_assembled_haplotypes")
+def test_assembly_calls_the_planted_variants_and_nothing_else(rows, planted):
+    assert_same_rows([(*row[:4], row[6]) for row in rows], [(*variant, gt) for variant, gt in planted.items()])
 
 
 @of("wgs_stage_report")
@@ -54,7 +65,8 @@ def test_the_stage_report_counts_what_each_stage_did(rows, model):
 @of("caller_concordance")
 def test_the_callers_differ_only_in_what_a_pileup_cannot_express(rows, model):
     by_class = {variant_class: counts for variant_class, *counts in rows}
-    assert sum(only_pileup + shared for only_pileup, _, shared, _ in by_class.values()) == len(model.snps + model.indels)
+    from_pileup = sum(only_pileup + shared for only_pileup, _, shared, _ in by_class.values())
+    assert from_pileup == len(model.snps + model.indels)
     assert by_class["mnp"] == [0, 1, 0, 0]
     assert by_class["snp"][3] >= 10
 

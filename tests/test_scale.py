@@ -68,5 +68,5 @@ def test_each_read_is_placed_once_on_its_consensuses(spark, simulated):
     schema = """contig string, target_start long, target_end long, window_start long, window_seq string, candidates
                 array<struct<consensus_no: int, pos: long, ref_allele: string, alt_allele: string, support: long>>"""
     windows = frame(spark, schema, [("1", 1, 2, 0, "ACGT", [(1, 1, "C", "CT", 1)])])
-    scores = realignment.score_reads(Dataset(spark, simulated).trusted, windows)
+    scores = realignment.score_reads(realignment.scorable_reads(Dataset(spark, simulated).trusted, windows))
     assert plan_of(scores.where("consensus_score < ref_score")).count("best_placements(") == 1
