@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job_arguments(commands.add_parser(name, help=_summary(job)))
     _add_query_arguments(commands.add_parser("query", help="Run a query on a dataset and store its rows as Parquet."))
     for command in commands.choices.values():
-        command.add_argument("output", help="folder for the result; an existing one is replaced")
+        command.add_argument("output", help="folder for the result; an existing one is set aside")
         command.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
     return parser
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,21 @@ GAP_OPEN = 0.0001
 GAP_EXTEND = 0.1
 
 # One gap through all letters weighs about 0.1 per letter, so up to this many the result cannot underflow.
-_MAX_LINEAR_LETTERS = 280
-_CELLS_PER_GROUP = 1 << 15
+_MAX_PLAIN_LETTERS = 280
+_CELLS_PER_GROUP = 1 << 14
 
-# Takes the padded reads, their error rates, the padded haplotypes and the two true lengths, one pair per row.
-Model = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+class Pairs(NamedTuple):
+    """Reads with their error rates, and one haplotype ``text`` for each, as padded matrices with a row per pair."""
+
+    read: np.ndarray
+    error: np.ndarray
+    text: np.ndarray
+    read_lengths: np.ndarray
+    text_lengths: np.ndarray
+
+
+Model = Callable[[Pairs], np.ndarray]
 
 
 def score_haplotypes(model: Model, bases: pa.Array, quals: pa.Array, haplotypes: pa.ListArray) -> pa.ListArray:
@@ -34,55 +45,69 @@ def score_haplotypes(model: Model, bases: pa.Array, quals: pa.Array, haplotypes:
         read = padded(bases.take(owners[rows]), width)
         error = ERROR_RATE.take(padded(quals.take(owners[rows]), width, QUALITY_OFFSET) - QUALITY_OFFSET)
         text = padded(texts.take(rows), text_lengths[rows].max())
-        scores[rows] = model(read, error, text, read_lengths[rows], text_lengths[rows])
+        scores[rows] = model(Pairs(read, error, text, read_lengths[rows], text_lengths[rows]))
     return as_lists(scores, np.bincount(owners, minlength=len(bases)))
 
 
-def ungapped(read, error, text, read_lengths, text_lengths) -> np.ndarray:
+def ungapped(pairs: Pairs) -> np.ndarray:
     """Letter by letter from the left, with a fixed penalty for each base by which the lengths differ."""
-    width = min(read.shape[1], text.shape[1])
-    factors = np.where(read[:, :width] == text[:, :width], 1 - error[:, :width], error[:, :width] / 3)
-    compared = np.arange(width) < np.minimum(read_lengths, text_lengths)[:, None]
-    penalty = np.abs(read_lengths - text_lengths) * np.log10(LENGTH_DIFFERENCE_PROBABILITY)
+    width = min(pairs.read.shape[1], pairs.text.shape[1])
+    error = pairs.error[:, :width]
+    factors = np.where(pairs.read[:, :width] == pairs.text[:, :width], 1 - error, error / 3)
+    compared = np.arange(width) < np.minimum(pairs.read_lengths, pairs.text_lengths)[:, None]
+    penalty = np.abs(pairs.read_lengths - pairs.text_lengths) * np.log10(LENGTH_DIFFERENCE_PROBABILITY)
     return np.log10(factors).sum(axis=1, where=compared) + penalty
 
 
-def gapped(read, error, text, read_lengths, text_lengths, free_ends: bool = False) -> np.ndarray:
-    """Summed over all alignments that use up both sequences: the forward algorithm, one anti-diagonal at a time.
+class _Arithmetic(NamedTuple):
+    """How probabilities are held and combined, and how the deletions of one step follow from its matches."""
+
+    hold: Callable[[np.ndarray | float], np.ndarray]
+    plus: np.ufunc
+    times: np.ufunc
+    deletions: Callable[[np.ndarray], np.ndarray]
+
+
+def _plain_arithmetic(cells: int) -> _Arithmetic:
+    skipped = np.subtract.outer(np.arange(cells), np.arange(cells))
+    weights = np.tril(GAP_OPEN * GAP_EXTEND ** np.abs(skipped - 1), -1)
+    return _Arithmetic(np.asarray, np.add, np.multiply, weights.dot)
+
+
+def _log_arithmetic(cells: int) -> _Arithmetic:
+    extension = np.arange(cells - 1)[:, None] * np.log(GAP_EXTEND)
+
+    def deletions(match: np.ndarray) -> np.ndarray:
+        opened = np.logaddexp.accumulate(match[:-1] + np.log(GAP_OPEN) - extension) + extension
+        return np.insert(opened, 0, -np.inf, axis=0)
+
+    return _Arithmetic(np.log, np.logaddexp, np.add, deletions)
+
+
+def gapped(pairs: Pairs, free_ends: bool = False) -> np.ndarray:
+    """Summed over all alignments that use up both sequences: the forward algorithm, one read letter at a time.
 
-    With ``free_ends`` the read may start and end anywhere on the haplotype.
-    Row i of a diagonal's matrix is the cell with i read letters used; each pair is a column.
+    With ``free_ends`` the read may start and end anywhere on the haplotype. The matrices of the three states have a
+    row per number of haplotype letters used, and a column per pair.
     """
-    (pairs, n), m = read.shape, text.shape[1]
-    linear = (n if free_ends else n + m) <= _MAX_LINEAR_LETTERS
-    plus, times, scale = (np.add, np.multiply, np.asarray) if linear else (np.logaddexp, np.add, np.log)
-    zero = 0.0 if linear else -np.inf
-    stay, gap_open, extend, close = scale([1 - 2 * GAP_OPEN, GAP_OPEN, GAP_EXTEND, 1 - GAP_EXTEND])
-    read, backwards = read.T.copy(), text.T[::-1].copy()
-    equal, unequal = scale(1 - error.T.copy()), scale(error.T.copy() / 3)
-
-    match, insertion, deletion = np.full((3, n + 1, pairs), zero)
-    match[0] = scale(1.0)
-    # The weight with which each cell of the last two diagonals goes on to a match.
-    onward = np.full((2, n + 1, pairs), zero)
-    onward[0, 0] = stay
-    total = np.full(pairs, zero)
-    for diagonal in range(1, n + m + 1):
-        low, high = max(0, diagonal - m), min(n, diagonal)
-        cells, first, last = slice(low, high + 1), max(low, 1), min(high, diagonal - 1)
-        above = slice(first - 1, high)
-        insertion[first : high + 1] = plus(times(match[above], gap_open), times(insertion[above], extend))
-        deletion[cells] = plus(times(match[cells], gap_open), times(deletion[cells], extend))
-        used = slice(first - 1, last)
-        same = read[used] == backwards[m - diagonal + first : m - diagonal + last + 1]
-        match[first : last + 1] = times(np.where(same, equal[used], unequal[used]), onward[diagonal % 2, used])
-        (deletion if free_ends else match)[0] = zero
-        gaps = plus(insertion[cells], deletion[cells])
-        onward[diagonal % 2, cells] = plus(times(match[cells], stay), times(gaps, close))
-
-        text_used = diagonal - read_lengths
-        done = np.flatnonzero((text_used > 0) & (text_used <= text_lengths) if free_ends else text_used == text_lengths)
-        ends = read_lengths[done]
-        last_gap = insertion[ends, done] if free_ends else gaps[ends - low, done]
-        total[done] = plus(total[done], plus(match[ends, done], last_gap))
-    return np.log10(total) if linear else total / np.log(10)
+    read, error, text = (matrix.T.copy() for matrix in (pairs.read, pairs.error, pairs.text))
+    is_short = len(read) + (0 if free_ends else len(text)) <= _MAX_PLAIN_LETTERS
+    hold, plus, times, deletions = (_plain_arithmetic if is_short else _log_arithmetic)(len(text) + 1)
+    never = plus.identity
+
+    used = np.arange(len(text) + 1)[:, None]
+    inside = used <= pairs.text_lengths
+    may_start, may_end = (inside, inside) if free_ends else (inside & (used == 0), used == pairs.text_lengths)
+    match = np.where(may_start, hold(1.0), never)
+    insertion = np.full_like(match, never)
+    gap = deletions(match)
+    total = np.zeros(len(pairs.read_lengths))
+    for place, (letter, chance) in enumerate(zip(read, error), start=1):
+        onward = plus(times(match[:-1], hold(1 - 2 * GAP_OPEN)), times(gap[:-1], hold(1 - GAP_EXTEND)))
+        insertion = plus(times(match, hold(GAP_OPEN)), times(insertion, hold(GAP_EXTEND)))
+        match[0] = never
+        times(onward, np.where(text == letter, hold(1 - chance), hold(chance / 3)), out=match[1:])
+        gap = plus(insertion, deletions(match))
+        if (done := pairs.read_lengths == place).any():
+            total[done] = plus.reduce(plus(match[:, done], gap[:, done]), where=may_end[:, done])
+    return np.log10(total) if is_short else total / np.log(10)

@@ -1 +1,8 @@
-"""Transformations from DataFrames to DataFrames. Positions count from 0 and interval ends are exclusive."""
+"""The steps of the jobs, each from DataFrames to a DataFrame.
+
+General tools:  skew, ordering, intervals, components
+The inputs:     genome, filtering, alignments, fragments, dictionaries, known_sites
+Preparation:    duplicates, indels, realignment, recalibration
+Calling:        pileup, calling, regions, haplotypes, assembly, phasing
+Quality:        libraries, optical, coverage, call_quality, learning
+"""

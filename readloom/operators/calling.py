@@ -19,7 +19,7 @@ from readloom.operators.indels import DEFAULT_MAX_INDEL_SIZE, indel_evidence
 from readloom.operators.intervals import merge_across_tiles, merge_within_tiles, overlap_join
 from readloom.operators.pileup import letter_columns, of_letter, total
 from readloom.operators.skew import lookup
-from readloom.storage import materialize
+from readloom.storage import materialize, side_by_side
 
 DEFAULT_INDEL_ERROR_RATE = 0.001
 LIKELIHOOD_MEASURES = ["hom", "het"]
@@ -129,9 +129,13 @@ def variant_calls(
     min_call_qual: float = DEFAULT_MIN_CALL_QUAL,
     max_indel_size: int = DEFAULT_MAX_INDEL_SIZE,
 ) -> DataFrame:
-    """SNP and indel calls together."""
-    snps = snp_calls(reads, fragments, min_call_qual)
-    return snps.unionByName(indel_calls(reads, fragments, min_call_qual, max_indel_size))
+    """SNP and indel calls together. The many short steps of the indels run alongside the one long pileup."""
+    snps, indels = side_by_side(
+        reads.sparkSession,
+        lambda: materialize(snp_calls(reads, fragments, min_call_qual), "snp-calls"),
+        lambda: indel_calls(reads, fragments, min_call_qual, max_indel_size),
+    )
+    return snps.unionByName(indels)
 
 
 def snps_on_reference(known: DataFrame, fragments: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from readloom.functions import cigar, flags
 from readloom.functions.qualities import quality_sum
 from readloom.functions.validity import is_sound
 from readloom.operators.filtering import sound_reads
-from readloom.operators.skew import lookup
+from readloom.operators.skew import group_by_hashed, lookup
 from readloom.storage import materialize
 
 MIN_SCORED_QUALITY = 15
@@ -57,8 +57,7 @@ def mate_pairs(keys: DataFrame, mate: str) -> DataFrame:
     ``a`` and ``b`` are the smaller and the greater value of the SQL expression ``mate`` over the two reads.
     """
     return (
-        keys.where("read_name IS NOT NULL")
-        .groupBy("read_name", "read_group", "library")
+        group_by_hashed(keys.where("read_name IS NOT NULL"), NAME)
         .agg(
             F.expr(f"count(*) = 2 AND count_if((flags & {flags.SECOND_READ}) != 0) = 1 AS is_pair"),
             F.expr(f"min({mate}) AS a"),
@@ -118,16 +117,12 @@ def copy_sets(keys: DataFrame) -> DataFrame:
     pairs_and_claims = paired_templates(keys).selectExpr(
         "library", f"stack(3, {entry}, {first_end}, {nothing}, {second_end}, {nothing}) AS ({entry})"
     )
-    return (
-        pairs_and_claims.unionByName(_as_singles(keys), allowMissingColumns=True)
-        # Spark sorts by these keys, and is quickest if the first one is a number that tells most rows apart.
-        .groupBy("pos_a", "pos_b", "contig_a", "contig_b", "reverse_a", "reverse_b", "library")
-        .agg(
-            F.expr("contig_b IS NOT NULL AS is_pair"),
-            F.expr("count(template_id) AS templates"),
-            F.expr("count_if(template_id IS NULL) AS claims"),
-            F.expr("min(struct(-score AS rank, template_id, mate_id)) AS best"),
-        )
+    entries = pairs_and_claims.unionByName(_as_singles(keys), allowMissingColumns=True)
+    return group_by_hashed(entries, PAIR_ENDS).agg(
+        F.expr("contig_b IS NOT NULL AS is_pair"),
+        F.expr("count(template_id) AS templates"),
+        F.expr("count_if(template_id IS NULL) AS claims"),
+        F.expr("min(struct(-score AS rank, template_id, mate_id)) AS best"),
     )
 
 

@@ -82,12 +82,15 @@ def apply_to_fragments(
     length: int = DEFAULT_FRAGMENT_LENGTH,
     padding: int = DEFAULT_PADDING,
     reads_per_call: int = READS_PER_CALL,
+    max_header_rows: int = MAX_HEADER_ROWS,
 ) -> DataFrame:
     """Run ``function`` on each fragment of ``deliver_by_last_base``. It returns any number of rows of ``schema``.
 
     A fragment with more than ``reads_per_call`` reads is served in several calls, each with a share of the reads
     and all other inputs whole; ``combine`` then merges the rows of all calls. Without ``combine`` such a fragment
     is refused before any call is made, rather than overloading a worker or giving a partial answer.
+
+    Up to ``max_header_rows`` read groups are given to every call. Of more, a call gets those that its reads use.
     """
     deliveries = _by_last_base(reads, length, padding)
     shares = _occupied(deliveries, fragments).selectExpr(
@@ -107,8 +110,16 @@ def apply_to_fragments(
         for_every_share(known_inside.distinct(), "variant", known.columns), allowMissingColumns=True
     )
     shared_reads = lookup(deliveries, shares, FRAGMENT).withColumn("share", F.expr("pmod(hash(aln_id), shares)"))
-    header = _broadcast_header(read_groups)
-    read_columns, variant_columns = reads.columns, known.columns
+    keys = [*FRAGMENT, "share"]
+    header = _broadcast_if_small(read_groups, max_header_rows)
+    if header is None:
+        declared = read_groups.selectExpr("read_group", "struct(*) AS declared")
+        used = lookup(shared_reads.select(*keys, "read_group").distinct(), declared, ["read_group"])
+        context = context.unionByName(used, allowMissingColumns=True)
+    read_columns, variant_columns, header_columns = reads.columns, known.columns, read_groups.columns
+
+    def as_table(structs: pd.Series, columns: list[str]) -> pd.DataFrame:
+        return pd.DataFrame(list(structs.dropna()), columns=columns)
 
     def call(key: tuple, delivered: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         (fragment,) = others["fragment"].dropna()
@@ -121,21 +132,18 @@ def apply_to_fragments(
                 seq=fragment["seq"],
                 reads=delivered.loc[~is_padding, read_columns],
                 padding_reads=delivered.loc[is_padding, read_columns],
-                known_variants=pd.DataFrame(list(others["variant"].dropna()), columns=variant_columns),
-                read_groups=header.value,
+                known_variants=as_table(others["variant"], variant_columns),
+                read_groups=header.value if header else as_table(others["declared"], header_columns),
             )
         )
 
-    keys = [*FRAGMENT, "share"]
     results = shared_reads.groupBy(*keys).cogroup(context.groupBy(*keys)).applyInPandas(call, schema)
     return results if combine is None else combine(results)
 
 
-def _broadcast_header(read_groups: DataFrame) -> Broadcast:
-    header = read_groups.limit(MAX_HEADER_ROWS + 1).toPandas()
-    if len(header) > MAX_HEADER_ROWS:
-        raise ValueError(f"more than {MAX_HEADER_ROWS} read groups: join their columns to the reads instead")
-    return read_groups.sparkSession.sparkContext.broadcast(header)
+def _broadcast_if_small(read_groups: DataFrame, max_rows: int) -> Broadcast | None:
+    header = read_groups.limit(max_rows + 1).toPandas()
+    return read_groups.sparkSession.sparkContext.broadcast(header) if len(header) <= max_rows else None
 
 
 def balanced_shards(reads: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:

@@ -168,7 +168,7 @@ def base_pileup(reads: DataFrame, fragments: DataFrame) -> DataFrame:
     letters = F.arrays_zip(
         F.expr("split(if(bases = '', repeat('*', int(block_end - block_start)), upper(bases)), '')").alias("read_base"),
         F.expr("split(quals, '')").alias("symbol"),
-        F.expr("split(ref_bases, '')").alias("ref_base"),
+        F.expr("split(coalesce(ref_bases, ''), '')").alias("ref_base"),
     )
     return blocks.select("*", F.posexplode_outer(letters).alias("place", "letters")).selectExpr(
         "aln_id",

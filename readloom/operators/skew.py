@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 MAX_CROWDED_KEYS = 100_000
@@ -45,6 +45,14 @@ def lookup(
     return left.join(right, F.expr(condition), how).drop("_route", "_table_route", *twins.values())
 
 
+def group_by_hashed(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``groupBy`` for aggregates over texts or structs, which Spark computes by sorting. Adds the column ``key_hash``.
+
+    The sort is quick where the first eight bytes of the first key tell rows apart, as those of a hash do.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
+
+
 def with_slice_counts(rows: DataFrame, load: DataFrame, rows_per_slice: int) -> DataFrame:
     """Add ``slices``: into how many parts the group of each row must be cut to keep them near ``rows_per_slice``.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readloom.operators.fragments import DEFAULT_FRAGMENT_LENGTH
 from readloom.plans.call_store import current_calls, latest_verdicts
 from readloom.plans.outputs import quarantine
 from readloom.sinks.sam import sorted_records, write_sam
@@ -47,10 +48,10 @@ def sam_header_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return sam.merge_headers(Dataset(spark, data_dir).table("sam_lines"))
 
 
-def fasta_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+def fasta_fragments(spark: SparkSession, data_dir: str, fragment_length: int = DEFAULT_FRAGMENT_LENGTH) -> DataFrame:
     """The archived FASTA files as a table of numbered fragments."""
-    fragments = fasta.read_fasta(spark, restore_text_files(Dataset(spark, data_dir).table("fasta_lines")))
-    return write_table(fragments, f"{scratch_folder(spark, 'ingest')}/table")
+    folder = restore_text_files(Dataset(spark, data_dir).table("fasta_lines"))
+    return write_table(fasta.read_fasta(spark, folder, fragment_length), f"{scratch_folder(spark, 'ingest')}/table")
 
 
 def fasta_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

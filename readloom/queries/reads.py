@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readloom.functions.alleles import VARIANT_KEY
+from readloom.functions.validity import DEFAULT_MIN_MAPQ
 from readloom.kernels.fragment import MISMATCH_COUNTS, MISMATCH_SCHEMA, count_mismatches
 from readloom.operators import alignments, dictionaries, filtering, fragments
 from readloom.operators.fragments import FRAGMENT
@@ -19,9 +21,11 @@ def alignment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(faulty, f"{scratch_folder(spark, 'quarantine')}/reads").select("aln_id", "problem")
 
 
-def read_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_filter(
+    spark: SparkSession, data_dir: str, min_mapq: int = DEFAULT_MIN_MAPQ, condition: Column | str | None = None
+) -> DataFrame:
     """The reads that are fit for variant calling."""
-    passing = Dataset(spark, data_dir).passing
+    passing = filtering.passing_reads(Dataset(spark, data_dir).reads, min_mapq, condition)
     return passing.select("aln_id", "read_group", "contig", "start_pos", "end_pos", "mapq", "cigar")
 
 
@@ -86,12 +90,12 @@ def fragment_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
         MISMATCH_SCHEMA,
         reads=data.passing.select("aln_id", "read_group", "contig", "start_pos", "end_pos", "cigar", "seq", "qual"),
         fragments=data.fragments,
-        known=data.table("known_snps"),
+        known=data.table("known_snps").select(*VARIANT_KEY),
         read_groups=data.table("read_groups"),
         combine=add_up,
     )
 
 
-def balanced_genome_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_genome_shards(spark: SparkSession, data_dir: str, shards: int = fragments.DEFAULT_SHARDS) -> DataFrame:
     """Consecutive shards of the genome with equally many passing reads."""
-    return fragments.balanced_shards(filtering.stored_spans(Dataset(spark, data_dir).passing))
+    return fragments.balanced_shards(filtering.stored_spans(Dataset(spark, data_dir).passing), shards)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import indels, realignment
-from readloom.operators.realignment import TARGET
+from readloom.operators.realignment import TARGET, RealignOptions
 from readloom.sources.dataset import Dataset
 from readloom.storage import materialize
 
@@ -77,13 +77,13 @@ def realign_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return realignment.decisions(_scores(Dataset(spark, data_dir)))
 
 
-def realign_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+def realign_reads(spark: SparkSession, data_dir: str, options: RealignOptions = RealignOptions()) -> DataFrame:
     """Every record's alignment after realigning to the indels that the reads show."""
     data = Dataset(spark, data_dir)
-    return realignment.realign(data.reads, data.fragments).select(*_ALIGNMENT)
+    return realignment.realign(data.reads, data.fragments, options=options).select(*_ALIGNMENT)
 
 
-def realign_reads_known(spark: SparkSession, data_dir: str) -> DataFrame:
+def realign_reads_known(spark: SparkSession, data_dir: str, options: RealignOptions = RealignOptions()) -> DataFrame:
     """Every record's alignment after realigning to the known indels."""
     data = Dataset(spark, data_dir)
-    return realignment.realign(data.reads, data.fragments, data.table("known_indels")).select(*_ALIGNMENT)
+    return realignment.realign(data.reads, data.fragments, data.table("known_indels"), options).select(*_ALIGNMENT)

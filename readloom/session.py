@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -20,11 +19,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Loopback TCP between Spark and its Python workers can stall for good when both directions are full. The path of a
+# Unix socket must be short, which the temporary folders of some cluster managers are not, so clusters opt in.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Results never depend on these settings, only speed does."""
-    conf = SparkConf().setAppName("readloom").setAll([*DEFAULT_SETTINGS.items(), *(settings or {}).items()])
+    builder = SparkSession.builder.appName("readloom").config(map=DEFAULT_SETTINGS)
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=settings or {}).getOrCreate()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readloom.operators.skew import lookup
-from readloom.storage import glob
+from readloom.storage import glob, set_aside
 
 DELETED = "is_deleted"
 
@@ -65,7 +65,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, name: str) -> None:
         rows = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        set_aside(self.spark, f"{self.path}/{name}")
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}")
 
 

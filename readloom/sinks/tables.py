@@ -1,4 +1,4 @@
-"""Write result tables. A table replaces the one before it through Spark's own overwrite mode."""
+"""Write result tables. A table replaces the one before it, which is set aside."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from readloom.storage import set_aside
+
 
 def write_table(
     rows: DataFrame,
@@ -27,10 +29,12 @@ def write_table(
         rows = rows.repartition(partitions)
     elif partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    set_aside(rows.sparkSession, path)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files that each start with a header line."""
-    rows.write.mode("overwrite").csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    set_aside(rows.sparkSession, path)
+    rows.write.mode("append").csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readloom.kernels.files import concatenate
-from readloom.storage import as_uri, glob, hadoop_path, run_for_effect
+from readloom.storage import as_uri, glob, hadoop_path, rename, run_for_effect, set_aside
 
 
 def fixed_lines(spark: SparkSession, texts: Sequence[str], section: int) -> DataFrame:
@@ -27,8 +27,9 @@ def write_sorted(lines: DataFrame, order: Sequence[str], folder: str, by: str |
     """
     groups = [by] if by else []
     in_order = lines.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    writer = in_order.select(*groups, "line_text").write.mode("overwrite").partitionBy(*groups)
-    writer.options(partitionOverwriteMode="static", **options).text(folder, compression="none")
+    set_aside(lines.sparkSession, folder)
+    writer = in_order.select(*groups, "line_text").write.mode("append").partitionBy(*groups)
+    writer.options(**options).text(folder, compression="none")
 
 
 def write_merged(lines: DataFrame, order: Sequence[str], folder: str, file_name: str, by: str | None = None) -> None:
@@ -52,15 +53,14 @@ def write_merged(lines: DataFrame, order: Sequence[str], folder: str, file_name:
 
 
 def _join_in_place(spark: SparkSession, parts: list[str], target: str) -> None:
-    fs, destination = hadoop_path(spark, target)
-    first, *rest = (hadoop_path(spark, part)[1] for part in parts)
+    first, *rest = parts
     if rest:
         sources = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(rest))
         for place, part in enumerate(rest):
-            sources[place] = part
-        fs.concat(first, sources)
-    if not fs.rename(first, destination):
-        raise OSError(f"could not create {target}")
+            sources[place] = hadoop_path(spark, part)[1]
+        fs, head = hadoop_path(spark, first)
+        fs.concat(head, sources)
+    rename(spark, first, target)
 
 
 def _join_by_copy(spark: SparkSession, parts_by_target: dict[str, list[str]]) -> None:

@@ -5,15 +5,20 @@ Everything goes through Hadoop's file-system layer, so a path may name any store
 
 from __future__ import annotations
 
+import logging
+import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+log = logging.getLogger("readloom")
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
@@ -34,6 +39,26 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in fs.globStatus(location) or [])
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Make room for a new output without destroying anything: what lies at ``path`` is kept beside it.
+
+    The new name starts with an underscore, which hides it from Spark's readers.
+    """
+    fs, location = hadoop_path(spark, path)
+    if fs.exists(location) and fs.listStatusIterator(location).hasNext():
+        parent, name = posixpath.split(fs.makeQualified(location).toString())
+        kept = f"{parent}/_{name}.replaced-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        rename(spark, path, kept)
+        log.info("the earlier content of %s is kept as %s", path, kept)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder."""
+    fs, location = hadoop_path(spark, path)
+    if not fs.rename(location, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file that appears whole or not at all."""
     fs, draft = hadoop_path(spark, f"{path}.{uuid.uuid4().hex}")
@@ -42,8 +67,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not fs.rename(draft, hadoop_path(spark, path)[1]):
-        raise OSError(f"could not create {path}")
+    rename(spark, draft.toString(), path)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:

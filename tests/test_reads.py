@@ -59,7 +59,8 @@ def fragment_inputs(spark):
     }
 
 
-def test_a_crowded_fragment_reaches_the_function_in_shares(fragment_inputs):
+@pytest.mark.parametrize("max_header_rows", [1, 0], ids=["header broadcast", "header joined"])
+def test_a_crowded_fragment_reaches_the_function_in_shares(fragment_inputs, max_header_rows):
     def per_known_site(fragment):
         sample = fragment.read_groups["sample_name"].item()
         sites = fragment.known_variants[["pos"]]
@@ -69,7 +70,8 @@ def test_a_crowded_fragment_reaches_the_function_in_shares(fragment_inputs):
         return shares.groupBy("pos", "sample").agg({"own": "sum", "padding": "sum", "*": "count"})
 
     schema = "pos long, sample string, own long, padding long"
-    result = fragments.apply_to_fragments(per_known_site, schema, **fragment_inputs, combine=add_up, reads_per_call=11)
+    limits = {"reads_per_call": 11, "max_header_rows": max_header_rows}
+    result = fragments.apply_to_fragments(per_known_site, schema, **fragment_inputs, combine=add_up, **limits)
     result = result.select("pos", "sample", "sum(own)", "sum(padding)", "count(1)")
     assert_same_rows(result, [(7, "donor", 30, 1, 3), (9, "donor", 30, 1, 3)])
 

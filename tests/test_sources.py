@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from readloom.kernels.bam import read_range
+from readloom.kernels.bam import RangeSummary, read_range
 from readloom.sources.bam import read_bam
 from readloom.sources.inputs import load_genome, load_reads, load_variants
 from readloom.sources.lines import read_lines, split_paths
@@ -15,9 +15,9 @@ from tests.formats import bam_content, bam_record, bgzf
 
 
 def decoded(content):
-    summary = {}
-    batches = list(read_range(io.BytesIO(content), len(content), 0, len(content), None, summary))
-    return [record for batch in batches for record in batch.to_pylist()], summary.get("reason")
+    summary = RangeSummary()
+    batches = list(read_range(io.BytesIO(content), len(content), 0, len(content), summary))
+    return [record for batch in batches for record in batch.to_pylist()], summary.reason
 
 
 def test_commas_separate_paths_except_in_patterns():
