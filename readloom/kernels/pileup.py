@@ -65,7 +65,7 @@ def _add_up(
         rows = np.maximum(codes, (quality < MIN_BASE_QUALITY) * np.uint8(NOT_A_BASE))
         cells, quality = (rows * np.int32(width) + places).astype(np.intp), quality.astype(np.intp)
         for measure, total in totals.items():
-            np.add.at(total.reshape(-1), cells, _weights(measure, blocks, lengths, quality))
+            total += np.bincount(cells, _weights(measure, blocks, lengths, quality), total.size).reshape(total.shape)
     return reference, {measure: total[:NOT_A_BASE] for measure, total in totals.items()}
 
 
@@ -82,9 +82,9 @@ def _lay_out(blocks: pa.RecordBatch, origin: int) -> tuple[np.ndarray, np.ndarra
     return count_up(starts, lengths), base_codes(bases), lengths
 
 
-def _weights(measure: str, blocks: pa.RecordBatch, lengths: np.ndarray, quality: np.ndarray) -> np.ndarray | float:
+def _weights(measure: str, blocks: pa.RecordBatch, lengths: np.ndarray, quality: np.ndarray) -> np.ndarray | None:
     if measure == "count":
-        return 1.0
+        return None
     if measure in _WEIGHT_BY_QUALITY:
         return _WEIGHT_BY_QUALITY[measure].take(quality)
     return np.repeat(blocks[measure].to_numpy().astype(float), lengths)

@@ -15,8 +15,8 @@ from readloom.functions.text import joined_in_order, piece
 from readloom.kernels.bases import mask_matches
 from readloom.operators.filtering import sound_reads
 from readloom.operators.genome import REFERENCE_TILE, reference_tiles, tile_slice
-from readloom.operators.intervals import with_tiles
-from readloom.operators.skew import lookup
+from readloom.operators.intervals import tile_load, with_tiles
+from readloom.operators.skew import salted_lookup
 
 
 def cigar_operations(reads: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def cigar_operations(reads: DataFrame) -> DataFrame:
 def aligned_blocks(reads: DataFrame, width: int, keep: Sequence[str] = (), ops: str = cigar.ALIGNED_OPS) -> DataFrame:
     """The gapless stretches of the reads, cut so that each lies on one ``tile`` of ``width`` positions.
 
-    A block has contig, tile, block_start, block_end, bases and quals; the last two are empty for a deletion.
+    A block has aln_id, contig, tile, block_start, block_end, bases and quals; the last two are empty for a deletion.
     ``keep`` lists further SQL expressions over the read, the operation, ``block_offset`` and ``block_size``.
     """
     steps = cigar_operations(reads).where(f"contains('{ops}', op)")
@@ -46,6 +46,7 @@ def aligned_blocks(reads: DataFrame, width: int, keep: Sequence[str] = (), ops:
             "if(op = 'D', 0, int(block_end - block_start)) AS block_size",
         )
         .selectExpr(
+            "aln_id",
             "contig",
             "tile",
             "block_start",
@@ -61,7 +62,8 @@ def blocks_on_reference(
     reads: DataFrame, tiles: DataFrame, keep: Sequence[str] = (), ops: str = cigar.ALIGNED_OPS, how: str = "inner"
 ) -> DataFrame:
     """``aligned_blocks`` with ``ref_bases`` from ``reference_tiles``; these stop at the contig's end."""
-    blocks = lookup(aligned_blocks(reads, REFERENCE_TILE, keep, ops), tiles, ["contig", "tile"], how)
+    blocks = aligned_blocks(reads, REFERENCE_TILE, keep, ops)
+    blocks = salted_lookup(blocks, tiles, tile_load(reads, REFERENCE_TILE), "aln_id", how)
     return blocks.withColumn("ref_bases", F.expr(tile_slice("block_start", "block_end"))).drop("tile_seq")
 
 
@@ -73,7 +75,7 @@ def mismatch_tags(reads: DataFrame, fragments: DataFrame) -> DataFrame:
     """
     reads = reads.withColumn("inserted", F.expr(f"if(contains(cigar, 'I'), {cigar.total_length('I')}, 0)"))
     blocks = blocks_on_reference(
-        reads, reference_tiles(fragments), ["aln_id", "end_pos", "inserted", "op"], cigar.ALIGNED_OPS + "D"
+        reads, reference_tiles(fragments), ["end_pos", "inserted", "op"], cigar.ALIGNED_OPS + "D"
     ).where("octet_length(ref_bases) = block_end - block_start")
     compared = F.arrow_udf(mask_matches, "string")("bases", F.expr("if(op = 'D', '', ref_bases)"))
     event = "[a-z]++|[A-Z]"

@@ -98,7 +98,7 @@ def _windows(regions: DataFrame, indels: DataFrame, fragments: DataFrame) -> Dat
         )
     )
     has_repeat = rf"window_seq RLIKE r'(?=(.{{{SHORT_KMER}}})).+\1'"
-    return with_reference_text(windows, fragments, *_WINDOW, "window_seq").withColumns(
+    return spread(with_reference_text(windows, fragments, *_WINDOW, "window_seq"), *REGION).withColumns(
         {
             "window_end": F.expr("window_start + length(window_seq)"),
             "kmer_sizes": F.expr(f"if({has_repeat}, array({SHORT_KMER}, {LONG_KMER}), array({SHORT_KMER}))"),

@@ -16,9 +16,9 @@ from readloom.operators import pileup
 from readloom.operators.filtering import sound_reads
 from readloom.operators.genome import REFERENCE_TILE, reference_tiles, tile_slice
 from readloom.operators.indels import DEFAULT_MAX_INDEL_SIZE, indel_evidence
-from readloom.operators.intervals import merge_across_tiles, merge_within_tiles, overlap_join
+from readloom.operators.intervals import merge_across_tiles, merge_within_tiles, overlap_join_reads
 from readloom.operators.pileup import letter_columns, of_letter, total
-from readloom.operators.skew import lookup
+from readloom.operators.skew import ROWS_PER_SLICE, lookup
 from readloom.storage import materialize, side_by_side
 
 DEFAULT_INDEL_ERROR_RATE = 0.001
@@ -65,7 +65,7 @@ def snp_call_sites(
     measures: Sequence[str] = (),
     by: Sequence[str] = (),
     min_call_qual: float = DEFAULT_MIN_CALL_QUAL,
-    reads_per_slice: int = pileup.READS_PER_SLICE,
+    reads_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """SNP calls together with their site sums, for the likelihoods and any further ``measures``.
 
@@ -90,8 +90,8 @@ def indel_calls(
 ) -> DataFrame:
     """One row per position whose best-supported indel is called; other reads across it count for the reference."""
     sites = materialize(_best_indels(indel_evidence(reads, fragments, max_indel_size)), "indel-sites")
-    spans = sound_reads(reads).select("contig", "start_pos", "end_pos")
-    spanning = overlap_join(spans, ("start_pos", "end_pos"), sites, ("pos", "pos + 1")).where(_SPANS_INDEL)
+    spans = sound_reads(reads).select("aln_id", "contig", "start_pos", "end_pos")
+    spanning = overlap_join_reads(spans, sites, ("pos", "pos + 1"), unchecked=reads).where(_SPANS_INDEL)
     right, wrong, either = (f"{math.log10(chance)!r}D" for chance in (1 - error_rate, error_rate, 0.5))
     return (
         spanning.selectExpr(*VARIANT_KEY, "alt_depth", "1L AS reads")

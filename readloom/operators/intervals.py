@@ -7,11 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readloom.operators.skew import lookup
+from readloom.operators.skew import lookup, salted_lookup
 
 JOIN_TILE = 512
 MERGE_TILE = 16_384
 
+# Load is estimated before the reads are checked, so a stated end is believed only this far from the start.
+_CREDIBLE_SPAN = 100_000
+
+# SQL for the start and the exclusive end of an interval.
+Span = tuple[str, str]
+
 
 def with_tiles(intervals: DataFrame, start: str, end: str, width: int) -> DataFrame:
     """One copy of each nonempty interval per ``tile`` of ``width`` positions that it reaches."""
@@ -25,22 +31,41 @@ def cut_at_tiles(intervals: DataFrame, start: str, end: str, width: int) -> Data
     )
 
 
+def tile_load(reads: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
+    """One row per read and tile, as an estimate of each tile's work that needs neither bases nor qualities."""
+    placed = reads.where("start_pos >= 0 AND end_pos > start_pos")
+    end = f"start_pos + least(end_pos - start_pos, {_CREDIBLE_SPAN})"
+    return with_tiles(placed, "start_pos", end, width).select(*by, "contig", "tile")
+
+
 def overlap_join(
-    left: DataFrame, left_span: tuple[str, str], right: DataFrame, right_span: tuple[str, str], width: int = JOIN_TILE
+    left: DataFrame, left_span: Span, right: DataFrame, right_span: Span, width: int = JOIN_TILE
 ) -> DataFrame:
-    """Pair the intervals of the same contig that share a position; ``left`` may be skewed.
+    """Pair the intervals of the same contig that share a position, by an equi-join on tiles."""
+    on_tiles = lookup(with_tiles(left, *left_span, width), with_tiles(right, *right_span, width), ["contig", "tile"])
+    return _overlapping(on_tiles, left_span, right_span, width)
+
+
+def overlap_join_reads(reads: DataFrame, intervals: DataFrame, span: Span, unchecked: DataFrame) -> DataFrame:
+    """``overlap_join`` for reads, of which any share may lie on one tile.
 
-    This is an equi-join on tiles. A pair counts only in the tile where its overlap starts, so none comes twice.
+    Crowded tiles are found from the ``unchecked`` records that the reads stem from, which are far cheaper to scan.
     """
-    (left_start, left_end), (right_start, right_end) = left_span, right_span
-    return (
-        lookup(with_tiles(left, *left_span, width), with_tiles(right, *right_span, width), ["contig", "tile"])
-        .where(
-            f"""{left_start} < {right_end} AND {right_start} < {left_end}
-                AND tile = greatest({left_start}, {right_start}) div {width}"""
-        )
-        .drop("tile")
+    own_span = ("start_pos", "end_pos")
+    on_tiles = salted_lookup(
+        with_tiles(reads, *own_span, JOIN_TILE),
+        with_tiles(intervals, *span, JOIN_TILE),
+        tile_load(unchecked, JOIN_TILE),
+        row_id="aln_id",
     )
+    return _overlapping(on_tiles, own_span, span, JOIN_TILE)
+
+
+def _overlapping(on_tiles: DataFrame, left_span: Span, right_span: Span, width: int) -> DataFrame:
+    """A pair counts only in the tile where its overlap starts, so none comes twice."""
+    (left_start, left_end), (right_start, right_end) = left_span, right_span
+    overlap = f"{left_start} < {right_end} AND {right_start} < {left_end}"
+    return on_tiles.where(f"{overlap} AND tile = greatest({left_start}, {right_start}) div {width}").drop("tile")
 
 
 def with_chain_start(intervals: DataFrame, by: Sequence[str], start: str, end: str, join_touching: bool) -> DataFrame:

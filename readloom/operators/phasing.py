@@ -41,7 +41,7 @@ def _leads(reads: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site, ``lead``: the reads that agree between it and the site before, minus those that cross."""
     along_read = Window.partitionBy("aln_id").orderBy("pos")
     votes = (
-        good_bases_at(reads, sites, ["aln_id"])
+        good_bases_at(reads, sites)
         .where("read_base IN (ref_allele, alt_allele)")
         .selectExpr("aln_id", "contig", "pos", "if(read_base = ref_allele, 1, -1) AS side")
         .withColumns({"previous": F.lag("pos").over(along_read), "previous_side": F.lag("side").over(along_read)})

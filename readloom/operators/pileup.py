@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions import cigar, flags
@@ -15,16 +15,12 @@ from readloom.kernels.pileup import pile_up
 from readloom.operators.alignments import aligned_blocks, blocks_on_reference
 from readloom.operators.filtering import sound_reads
 from readloom.operators.genome import cut_text, reference_tiles
-from readloom.operators.intervals import JOIN_TILE, with_tiles
-from readloom.operators.skew import lookup, spread, with_slice_counts
+from readloom.operators.intervals import JOIN_TILE, tile_load, with_tiles
+from readloom.operators.skew import ROWS_PER_SLICE, lookup, salted_lookup, spread, with_slice_counts
 
 PILEUP_TILE = 10_000
-READS_PER_SLICE = 10_000
 WINDOW_TILE = 1024
 
-# Crowded tiles are found before the reads are checked, so a stated end is believed only this far from the start.
-_CREDIBLE_SPAN = 1_000_000
-
 SITE = ["contig", "pos", "ref_base"]
 
 # Measures that a base takes from its read; count, quality, hom and het come from the base itself.
@@ -57,7 +53,7 @@ def partial_site_sums(
     measures: Sequence[str] = (),
     by: Sequence[str] = (),
     min_call_qual: float | None = None,
-    reads_per_slice: int = READS_PER_SLICE,
+    reads_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Per position and letter, the count of good bases and the sum of each measure, ready for ``add_up_sites``.
 
@@ -68,12 +64,12 @@ def partial_site_sums(
     """
     labels = [*by, "contig"]
     carried = [f"{READ_MEASURES[measure]} AS {measure}" for measure in measures if measure in READ_MEASURES]
-    blocks = aligned_blocks(reads, PILEUP_TILE, ["aln_id", *by, *carried])
-    reached = _tiles_reached(reads, by)
+    blocks = aligned_blocks(reads, PILEUP_TILE, [*by, *carried])
     rows = blocks.unionByName(_genome_blocks(fragments, reads, by), allowMissingColumns=True)
+    rows = with_slice_counts(rows, tile_load(reads, PILEUP_TILE, by), reads_per_slice)
     # Every slice of a tile gets its reference; a read goes to one of them.
     slices = "if(quals IS NULL, sequence(0, slices - 1), array(pmod(hash(aln_id), slices)))"
-    rows = with_slice_counts(rows, reached, reads_per_slice).selectExpr("*", f"explode({slices}) AS slice")
+    rows = rows.selectExpr("*", f"explode({slices}) AS slice")
 
     def sum_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *values, tile, slice_count, _ = key
@@ -92,13 +88,6 @@ def partial_site_sums(
     return grouped.applyInArrow(sum_slice, ", ".join(fields))
 
 
-def _tiles_reached(reads: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per read and tile, as an estimate of the load that needs neither bases nor qualities."""
-    placed = reads.where("start_pos >= 0 AND end_pos > start_pos")
-    end = f"start_pos + least(end_pos - start_pos, {_CREDIBLE_SPAN})"
-    return with_tiles(placed, "start_pos", end, PILEUP_TILE).select(*by, "contig", "tile")
-
-
 def _genome_blocks(fragments: DataFrame, reads: DataFrame, by: Sequence[str]) -> DataFrame:
     """The reference as blocks without qualities; with ``by``, once for each group that has reads on the tile."""
     genome = fragments.selectExpr("contig", "frag_start AS block_start", "seq AS bases")
@@ -125,7 +114,7 @@ def add_up_in_tiles(partial_sums: DataFrame, *totals: Column, margin: int = 0) -
     return spread(tiled, "contig", "tile").groupBy("contig", "tile", "pos").agg(*totals)
 
 
-def site_allele_counts(reads: DataFrame, fragments: DataFrame, reads_per_slice: int = READS_PER_SLICE) -> DataFrame:
+def site_allele_counts(reads: DataFrame, fragments: DataFrame, reads_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Per position with good bases: their number, split by letter, those on the reverse strand, and their quality."""
     partial = partial_site_sums(reads, fragments, ["reverse", "quality"], reads_per_slice=reads_per_slice)
     return add_up_sites(
@@ -140,13 +129,15 @@ def site_allele_counts(reads: DataFrame, fragments: DataFrame, reads_per_slice:
 
 
 def good_bases_at(reads: DataFrame, sites: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per site and read with a good base there: the site's columns, ``keep``, read_base and quality."""
+    """One row per site and read with a good base there: the site's columns, aln_id, ``keep``, read_base, quality."""
     blocks = aligned_blocks(reads, JOIN_TILE, keep)
+    tiled_sites = sites.withColumn("tile", F.expr(f"pos div {JOIN_TILE}"))
     return (
-        lookup(blocks, sites.withColumn("tile", F.expr(f"pos div {JOIN_TILE}")), ["contig", "tile"])
+        salted_lookup(blocks, tiled_sites, tile_load(reads, JOIN_TILE), "aln_id")
         .where("block_start <= pos AND pos < block_end")
         .selectExpr(
             *sites.columns,
+            "aln_id",
             *keep,
             "upper(substring(bases, int(pos - block_start) + 1, 1)) AS read_base",
             f"ascii(substring(quals, int(pos - block_start) + 1, 1)) - {QUALITY_OFFSET} AS quality",
@@ -163,7 +154,7 @@ def base_pileup(reads: DataFrame, fragments: DataFrame) -> DataFrame:
     inserted = piece("seq", "read_end", "next_step.op_length")
     insertion = f"if(next_step.op = 'I' AND block_end = ref_end, upper({inserted}), NULL) AS insertion"
     blocks = blocks_on_reference(
-        reads, reference_tiles(fragments), ["aln_id", "flags", insertion], cigar.ALIGNED_OPS + "D", "left"
+        reads, reference_tiles(fragments), ["flags", insertion], cigar.ALIGNED_OPS + "D", "left"
     )
     letters = F.arrays_zip(
         F.expr("split(if(bases = '', repeat('*', int(block_end - block_start)), upper(bases)), '')").alias("read_base"),

@@ -22,7 +22,7 @@ from readloom.kernels.placement import best_placements
 from readloom.operators import indels
 from readloom.operators.filtering import sound_reads, trusted_reads
 from readloom.operators.genome import with_reference_text
-from readloom.operators.intervals import MERGE_TILE, overlap_join, with_chain_start, with_tiles
+from readloom.operators.intervals import MERGE_TILE, overlap_join_reads, with_chain_start, with_tiles
 from readloom.operators.skew import lookup, spread
 from readloom.storage import materialize
 
@@ -105,9 +105,9 @@ def consensuses(windows: DataFrame) -> DataFrame:
 
 
 def assign_to_targets(reads: DataFrame, target_rows: DataFrame) -> DataFrame:
-    """Each read that overlaps targets, with the columns of the leftmost one and ``overlapped_targets``."""
+    """Each sound read that overlaps targets, with the columns of the leftmost one and ``overlapped_targets``."""
     own_targets = Window.partitionBy("aln_id")
-    overlaps = overlap_join(reads, ("start_pos", "end_pos"), target_rows, ("target_start", "target_end"))
+    overlaps = overlap_join_reads(sound_reads(reads), target_rows, ("target_start", "target_end"), unchecked=reads)
     return (
         spread(overlaps, "aln_id")
         .select(
@@ -121,12 +121,26 @@ def assign_to_targets(reads: DataFrame, target_rows: DataFrame) -> DataFrame:
 
 
 def scorable_reads(reads: DataFrame, windows: DataFrame) -> DataFrame:
-    """The reads with at most one gap that lie within the window of their target, unclipped and with that window."""
+    """The reads with at most one gap that lie within the window of their target, with that window.
+
+    ``bases`` and ``quals`` are the read's between its soft clips.
+    """
+    simple = reads.where(f"{cigar.IS_ONE_MATCH} OR {cigar.count_of('IDN')} <= 1")
     return (
-        assign_to_targets(_unclipped(reads), windows)
+        assign_to_targets(simple, windows)
+        .selectExpr(
+            *windows.columns,
+            "aln_id",
+            "start_pos",
+            "end_pos",
+            "cigar",
+            f"{cigar.leading_clip_length('S')} AS clipped",
+            f"int(octet_length(seq) - clipped - {cigar.trailing_clip_length('S')}) AS read_length",
+            f"upper({piece('seq', 'clipped', 'read_length')}) AS bases",
+            f"{piece('qual', 'clipped', 'read_length')} AS quals",
+        )
         .where("start_pos >= window_start")
         .where("greatest(end_pos - window_start, read_length) <= octet_length(window_seq)")
-        .withColumn("bases", F.upper("bases"))
     )
 
 
@@ -164,25 +178,6 @@ def score_reads(scorable: DataFrame) -> DataFrame:
     )
 
 
-def _unclipped(reads: DataFrame) -> DataFrame:
-    """The sound reads with at most one gap, with their ``bases`` and ``quals`` between the soft clips."""
-    return (
-        sound_reads(reads)
-        .where(f"{cigar.IS_ONE_MATCH} OR {cigar.count_of('IDN')} <= 1")
-        .selectExpr(
-            "aln_id",
-            "contig",
-            "start_pos",
-            "end_pos",
-            "cigar",
-            f"{cigar.leading_clip_length('S')} AS clipped",
-            f"int(octet_length(seq) - clipped - {cigar.trailing_clip_length('S')}) AS read_length",
-            f"{piece('seq', 'clipped', 'read_length')} AS bases",
-            f"{piece('qual', 'clipped', 'read_length')} AS quals",
-        )
-    )
-
-
 def _with_placements(scorable: DataFrame) -> DataFrame:
     """Add a read's ``present_cost`` and its best placements ``on_left``, ``on_right`` and ``on_cores``.
 

@@ -10,7 +10,14 @@ from readloom.functions.text import piece
 from readloom.operators.filtering import sound_reads
 from readloom.operators.genome import contig_lengths
 from readloom.operators.indels import indel_evidence
-from readloom.operators.intervals import MERGE_TILE, cut_at_tiles, link_across_tiles, merge_within_tiles, overlap_join
+from readloom.operators.intervals import (
+    MERGE_TILE,
+    Span,
+    cut_at_tiles,
+    link_across_tiles,
+    merge_within_tiles,
+    overlap_join_reads,
+)
 from readloom.operators.pileup import WINDOW_TILE, add_up_in_tiles, of_letter, partial_site_sums, total
 from readloom.operators.skew import lookup
 
@@ -89,14 +96,12 @@ def active_regions(
     return regions_around(activity_profile(reads, fragments).where("is_active"), fragments, padding, max_length)
 
 
-def region_reads(
-    reads: DataFrame, regions: DataFrame, span: tuple[str, str] = ("region_start", "region_end")
-) -> DataFrame:
+def region_reads(reads: DataFrame, regions: DataFrame, span: Span = ("region_start", "region_end")) -> DataFrame:
     """One row per region and read that overlaps its ``span``: the region's columns and the read's piece inside."""
     start, end = span
-    reads = sound_reads(reads).select("aln_id", "contig", "start_pos", "end_pos", "cigar", "seq", "qual")
+    sound = sound_reads(reads).select("aln_id", "contig", "start_pos", "end_pos", "cigar", "seq", "qual")
     return (
-        overlap_join(reads, ("start_pos", "end_pos"), regions, span)
+        overlap_join_reads(sound, regions, span, unchecked=reads)
         .selectExpr("*", f"{cigar.read_offset_at(start)} AS first", f"{cigar.read_offset_at(end)} AS last")
         .selectExpr(
             *regions.columns,

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+ROWS_PER_SLICE = 10_000
 MAX_CROWDED_KEYS = 100_000
 # Slices are dealt to tasks by a hash, which is even once each task gets a few. More would only add partial results.
 MAX_SLICES_PER_TASK = 4
@@ -16,6 +17,12 @@ def _task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _is_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's limit for a broadcast."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys``, which must not be skewed, ahead of a step that does much work per byte.
 
@@ -24,6 +31,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_task_count(rows.sparkSession), *keys)
 
 
+def group_by_hashed(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``groupBy`` for aggregates over texts or structs, which Spark computes by sorting. Adds the column ``key_hash``.
+
+    The sort is quick where the first eight bytes of the first key tell rows apart, as those of a hash do.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
@@ -45,19 +60,11 @@ def lookup(
     return left.join(right, F.expr(condition), how).drop("_route", "_table_route", *twins.values())
 
 
-def group_by_hashed(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """``groupBy`` for aggregates over texts or structs, which Spark computes by sorting. Adds the column ``key_hash``.
-
-    The sort is quick where the first eight bytes of the first key tell rows apart, as those of a hash do.
-    """
-    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
-
-
-def with_slice_counts(rows: DataFrame, load: DataFrame, rows_per_slice: int) -> DataFrame:
+def with_slice_counts(rows: DataFrame, load: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Add ``slices``: into how many parts the group of each row must be cut to keep them near ``rows_per_slice``.
 
-    ``load`` has the group's key columns, with one row per unit of work. Only the most crowded keys are
-    broadcast, which bounds the list; no group left out holds more than 1 / ``MAX_CROWDED_KEYS`` of the load.
+    ``load`` has the group's key columns, with one row per unit of work. Only the most crowded keys are listed, which
+    bounds the broadcast. A group that is not listed stays whole, and has at most 1 / ``MAX_CROWDED_KEYS`` of the load.
     """
     most_slices = MAX_SLICES_PER_TASK * _task_count(rows.sparkSession)
     crowded = (
@@ -68,3 +75,17 @@ def with_slice_counts(rows: DataFrame, load: DataFrame, rows_per_slice: int) ->
         .limit(MAX_CROWDED_KEYS)
     )
     return rows.join(F.broadcast(crowded), load.columns, "left").fillna({"slices": 1})
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, load: DataFrame, row_id: str, how: str = "inner") -> DataFrame:
+    """An equi-join on the columns of ``load``, for rows that cost much work afterwards.
+
+    A small ``table`` is broadcast. Otherwise the rows of a crowded key are dealt to slices by their ``row_id``, and
+    each slice gets a copy of the table's rows. Adaptive execution is not enough here: it goes by compressed bytes,
+    and copies of one read compress to almost nothing.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), load.columns, how)
+    dealt = with_slice_counts(rows, load).selectExpr("* EXCEPT (slices)", f"pmod(hash({row_id}), slices) AS slice")
+    copies = with_slice_counts(table, load).selectExpr("* EXCEPT (slices)", "explode(sequence(0, slices - 1)) AS slice")
+    return lookup(dealt, copies, [*load.columns, "slice"], how).drop("slice")

@@ -51,7 +51,7 @@ def realign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def realign_read_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one target that each read is tested against."""
-    assigned = realignment.assign_to_targets(Dataset(spark, data_dir).passing, realign_targets(spark, data_dir))
+    assigned = realignment.assign_to_targets(Dataset(spark, data_dir).trusted, realign_targets(spark, data_dir))
     return assigned.select("aln_id", *TARGET, "target_end", "overlapped_targets")
 
 

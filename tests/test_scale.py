@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from readloom.operators import alignments, haplotypes, pileup, realignment
 from readloom.operators.genome import reference_tiles
+from readloom.operators.skew import ROWS_PER_SLICE, lookup
 from readloom.queries import reads as read_queries
 from readloom.sources.dataset import Dataset
-from readloom.storage import materialize
-from tests.builders import dna, frame, genome_frame, read, reads_frame
+from tests.builders import dna, frame, genome_frame
+
+COPIES = 6 * ROWS_PER_SLICE
 
 
 def plan_of(rows):
@@ -20,8 +22,30 @@ def plan_of(rows):
 @pytest.fixture(scope="module")
 def crowded(spark):
     """Reads of which a third are copies that straddle a tile border, and their genome."""
-    reads = [read(9_990 if number % 3 == 0 else number * 31, "20M") for number in range(6_000)]
-    return materialize(reads_frame(spark, reads).repartition(8), "crowded"), genome_frame(spark, dna(200_000))
+    reads = spark.range(3 * COPIES).selectExpr(
+        "id AS aln_id",
+        "0 AS flags",
+        "'1' AS contig",
+        "if(id % 3 = 0, 9998, id) AS start_pos",
+        "start_pos + 4 AS end_pos",
+        "'4M' AS cigar",
+        "'ACGT' AS seq",
+        "'IIII' AS qual",
+    )
+    return reads, genome_frame(spark, dna(3 * COPIES + 4))
+
+
+@pytest.fixture
+def large_tables(configure):
+    """Plan as for tables that are too large to broadcast."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
 
 
 def test_flag_counts_read_neither_bases_nor_qualities(spark, simulated):
@@ -34,25 +58,31 @@ def test_the_mapq_limit_reaches_the_scan(spark, simulated):
 
 
 def test_no_slice_of_the_pileup_gets_a_whole_hot_spot(crowded):
-    partial = pileup.partial_site_sums(*crowded, reads_per_slice=300).withColumn("depth", F.expr(pileup.total("count")))
-    assert partial.agg(F.max("depth")).first()[0] <= 400
+    deepest = pileup.partial_site_sums(*crowded).selectExpr(f"max({pileup.total('count')})").first()[0]
+    assert deepest <= 1.1 * ROWS_PER_SLICE
+
+
+def test_the_join_with_the_genome_splits_a_hot_tile_and_keeps_every_base(crowded, large_tables):
+    reads, genome = crowded
+    blocks = alignments.blocks_on_reference(reads, reference_tiles(genome)).withColumn("task", F.spark_partition_id())
+    tasks = blocks.groupBy("task").agg(F.count("*").alias("blocks"), F.sum(F.length("ref_bases")).alias("bases"))
+    most_blocks, bases = tasks.agg(F.max("blocks"), F.sum("bases")).first()
+    assert most_blocks < COPIES * 2 / 3
+    assert bases == 4 * 3 * COPIES
 
 
-def test_the_join_with_the_genome_splits_a_hot_tile(crowded, configure):
+def test_spark_can_split_a_lookup_between_aggregations_by_its_key(crowded, large_tables, configure):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.shuffle.partitions": "32",
         }
     )
-    reads, genome = crowded
-    blocks = alignments.blocks_on_reference(reads, reference_tiles(genome), ["aln_id"])
-    counted = blocks.selectExpr("count(ref_bases)", "max(aln_id)")
-    counted.collect()
-    assert "skew=true" in plan_of(counted)
+    reads, _ = crowded
+    joined = lookup(reads, reads.groupBy("start_pos").count(), ["start_pos"])
+    summary = joined.groupBy("start_pos").agg(F.max(F.col("aln_id") + F.col("count")).alias("most")).where("most < 0")
+    summary.collect()
+    assert "skew=true" in plan_of(summary)
 
 
 def test_each_read_is_scored_once_against_its_haplotypes(spark):
