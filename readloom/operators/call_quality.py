@@ -11,12 +11,17 @@ from readloom.functions import alleles
 from readloom.functions.alleles import VARIANT_KEY
 from readloom.functions.genotypes import CALL_COLUMNS
 from readloom.operators.calling import snp_call_sites
+from readloom.operators.intervals import overlap_join
 from readloom.operators.pileup import good_bases_at, of_letter, total
+from readloom.operators.skew import lookup
 
 # The filters in the order in which they are reported, each with the condition that fails a call.
 HARD_FILTERS = {"low_qd": "qual_by_depth < 2", "low_mq": "rms_mapq < 40", "strand_bias": "strand_odds > 3"}
 QUALITY_LIMITS = (30, 50, 100, 200, 400)
 
+NEIGHBOURHOOD = 10
+MIN_CLUSTER_SIZE = 3
+
 MIN_MARKER_DEPTH = 10
 MIN_MARKER_BASE_QUALITY = 20
 
@@ -60,6 +65,26 @@ def with_hard_filters(annotated: DataFrame) -> DataFrame:
     return annotated.withColumn("filters", F.expr(f"coalesce(nullif(concat_ws(';', {failed}), ''), 'PASS')"))
 
 
+def snp_neighbourhoods(calls: DataFrame, reach: int = NEIGHBOURHOOD) -> DataFrame:
+    """Per SNP call, the other calls at most ``reach`` bases away, and whether they make it suspect.
+
+    Misaligned reads give SNPs in clusters and next to indels.
+    """
+    snps = calls.where(alleles.indel_length() == 0).select(*VARIANT_KEY)
+    around = calls.select(
+        "contig",
+        (alleles.indel_length() > 0).alias("is_indel"),
+        F.expr(f"greatest(pos - {reach}, 0) AS near_start"),
+        F.expr(f"pos + length(ref_allele) + {reach} AS near_end"),
+    )
+    return (
+        overlap_join(snps, ("pos", "pos + 1"), around, ("near_start", "near_end"))
+        .groupBy(*VARIANT_KEY)
+        .agg(F.expr("count_if(NOT is_indel) - 1 AS near_snps"), F.expr("count_if(is_indel) AS near_indels"))
+        .withColumn("is_suspect", F.expr(f"near_snps + 1 >= {MIN_CLUSTER_SIZE} OR near_indels > 0"))
+    )
+
+
 def call_set_metrics(annotated_calls: DataFrame) -> DataFrame:
     """Per contig, for known and new calls apart: the kinds of variants and genotypes, and the ratio ``ti_tv``."""
     return annotated_calls.groupBy("contig", "is_known").agg(
@@ -92,6 +117,22 @@ def compare_call_sets(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
+def likeness_to_samples(calls: DataFrame, cohort_calls: DataFrame) -> DataFrame:
+    """Per sample of a cohort: its calls, those that the donor shares, and ``likeness``, their share of the union."""
+    own = calls.selectExpr(*VARIANT_KEY, "gt AS donor_gt")
+    either = F.col("sample_calls") + calls.select(F.count("*")).scalar() - F.col("shared_calls")
+    return (
+        lookup(cohort_calls, own, VARIANT_KEY, "left")
+        .groupBy("sample_name")
+        .agg(
+            F.expr("count(*) AS sample_calls"),
+            F.expr("count(donor_gt) AS shared_calls"),
+            F.expr("count_if(gt = donor_gt) AS same_genotype"),
+        )
+        .withColumn("likeness", F.col("shared_calls") / either)
+    )
+
+
 def assay_labels(assays: DataFrame) -> DataFrame:
     """Per assayed variant, ``label``: the outcome of its latest assay that did not fail."""
     return (

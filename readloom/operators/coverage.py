@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from readloom.operators.alignments import aligned_blocks
 from readloom.operators.genome import cut_text
-from readloom.operators.intervals import MERGE_TILE, cut_at_tiles, merge_across_tiles
+from readloom.operators.intervals import MERGE_TILE, cut_at_tiles, merge_across_tiles, merge_within_tiles
 from readloom.operators.ordering import histogram_median
 from readloom.operators.pileup import SITE, add_up_sites, partial_site_sums, total
 
@@ -17,6 +17,8 @@ DEPTH_LEVELS = (1, 10, 30)
 DEPTH_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 WINDOW_LENGTH = 100
 MAX_READS_PER_WINDOW = 40
+MIN_CALLABLE_DEPTH = 8
+MAX_CALLABLE_DEPTH = 100
 
 # The rank of an estimated quantile is off by at most the number of sites divided by this.
 _QUANTILE_ACCURACY = 2000
@@ -59,8 +61,8 @@ def coverage_runs(reads: DataFrame, fragments: DataFrame) -> DataFrame:
     return runs.select("contig", "run_start", "run_end", "read_depth")
 
 
-def _known_bases(fragments: DataFrame) -> DataFrame:
-    """The stretches of the reference that consist of A, C, G and T."""
+def _stretches(fragments: DataFrame) -> DataFrame:
+    """The reference as intervals that consist of A, C, G and T (``is_known``), or of other letters."""
     stretches = """aggregate(
         regexp_extract_all(seq, '(?i)[ACGT]++|[^ACGT]++', 0),
         array(named_struct('block_start', frag_start, 'block_end', frag_start, 'is_known', false)),
@@ -68,13 +70,13 @@ def _known_bases(fragments: DataFrame) -> DataFrame:
             'block_start', element_at(found, -1).block_end,
             'block_end', element_at(found, -1).block_end + length(text),
             'is_known', text RLIKE '^[ACGTacgt]'))))"""
-    return fragments.selectExpr("contig", f"inline({stretches})").where("is_known").drop("is_known")
+    return fragments.selectExpr("contig", f"inline({stretches})").where("block_start < block_end")
 
 
 def coverage_summary(reads: DataFrame, fragments: DataFrame, levels: Sequence[int] = DEPTH_LEVELS) -> DataFrame:
     """Per contig, the distribution of depth over its A, C, G and T, exactly, from a histogram."""
     histogram = (
-        _depth_steps(reads, _known_bases(fragments))
+        _depth_steps(reads, _stretches(fragments).where("is_known"))
         .groupBy("contig", "read_depth")
         .agg(F.expr("sum(run_end - run_start) AS sites"))
     )
@@ -88,6 +90,25 @@ def coverage_summary(reads: DataFrame, fragments: DataFrame, levels: Sequence[in
     )
 
 
+def callable_regions(
+    reads: DataFrame, fragments: DataFrame, min_depth: int = MIN_CALLABLE_DEPTH, max_depth: int = MAX_CALLABLE_DEPTH
+) -> DataFrame:
+    """Every contig as maximal regions of one ``status``: unknown_base, uncovered, shallow, callable or too_deep.
+
+    Only in a callable region does the absence of a call mean that the donor matches the reference.
+    """
+    stretches = _stretches(fragments)
+    by_depth = f"""CASE WHEN read_depth = 0 THEN 'uncovered' WHEN read_depth < {min_depth} THEN 'shallow'
+                        WHEN read_depth <= {max_depth} THEN 'callable' ELSE 'too_deep' END"""
+    known = _depth_steps(reads, stretches.where("is_known")).withColumn("status", F.expr(by_depth))
+    unknown = cut_at_tiles(stretches.where("NOT is_known"), "block_start", "block_end", MERGE_TILE).selectExpr(
+        "contig", "tile", "block_start AS run_start", "block_end AS run_end", "'unknown_base' AS status"
+    )
+    by = ["contig", "status"]
+    regions = merge_across_tiles(merge_within_tiles(known.drop("read_depth").unionByName(unknown), by), by)
+    return regions.selectExpr("contig", "run_start AS region_start", "run_end AS region_end", "status")
+
+
 def depth_quantiles(
     reads: DataFrame, fragments: DataFrame, percentiles: Sequence[int] = DEPTH_PERCENTILES
 ) -> DataFrame:

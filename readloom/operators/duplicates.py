@@ -13,12 +13,12 @@ from readloom.functions import cigar, flags
 from readloom.functions.qualities import quality_sum
 from readloom.functions.validity import is_sound
 from readloom.operators.filtering import sound_reads
+from readloom.operators.mates import NAME, mate_pairs
 from readloom.operators.skew import group_by_hashed, lookup
 from readloom.storage import materialize
 
 MIN_SCORED_QUALITY = 15
 
-NAME = ["library", "read_group", "read_name"]
 END = ["library", "contig", "five_prime", "is_reverse"]
 PAIR_ENDS = ["library", "contig_a", "pos_a", "reverse_a", "contig_b", "pos_b", "reverse_b"]
 KEY_COLUMNS = ["aln_id", "flags", "read_group", "read_name", *END, "score"]
@@ -51,22 +51,6 @@ def stored_duplicate_keys(reads: DataFrame) -> DataFrame:
     return materialize(with_duplicate_keys(reads).select(*KEY_COLUMNS), "duplicate-keys")
 
 
-def mate_pairs(keys: DataFrame, mate: str) -> DataFrame:
-    """One row per name with exactly two reads, exactly one of them a second read.
-
-    ``a`` and ``b`` are the smaller and the greater value of the SQL expression ``mate`` over the two reads.
-    """
-    return (
-        group_by_hashed(keys.where("read_name IS NOT NULL"), NAME)
-        .agg(
-            F.expr(f"count(*) = 2 AND count_if((flags & {flags.SECOND_READ}) != 0) = 1 AS is_pair"),
-            F.expr(f"min({mate}) AS a"),
-            F.expr(f"max({mate}) AS b"),
-        )
-        .where("is_pair")
-    )
-
-
 def paired_templates(keys: DataFrame) -> DataFrame:
     """One row per pair: its name, its two ends in order, ``template_id`` and ``mate_id``, and its summed score."""
     return mate_pairs(keys, "struct(contig, five_prime, is_reverse, aln_id, score)").selectExpr(

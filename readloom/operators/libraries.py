@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from readloom.functions import flags
 from readloom.functions.validity import has_good_mapq
 from readloom.operators import duplicates
+from readloom.operators.mates import mate_pairs
 from readloom.operators.ordering import histogram_median
 
 # 2^14 registers give a standard error below 1 percent.
@@ -73,7 +74,7 @@ def insert_sizes(keys: DataFrame) -> DataFrame:
     """The distribution of molecule lengths over pairs of passing reads that face each other, from its histogram."""
     keys = keys.withColumn("passes", has_good_mapq() & flags.lacks(flags.UNUSABLE))
     histogram = (
-        duplicates.mate_pairs(keys, "struct(is_reverse, contig, start_pos, end_pos, passes)")
+        mate_pairs(keys, "struct(is_reverse, contig, start_pos, end_pos, passes)")
         .where("a.passes AND b.passes AND a.contig = b.contig AND NOT a.is_reverse AND b.is_reverse")
         .selectExpr("library", "b.end_pos - a.start_pos AS size")
         .where("size > 0")

@@ -17,6 +17,10 @@ HELD_OUT_CALLS = "pos % 4 = 0"
 ARCHIVE_BATCHES = 3
 
 
+def _stored_calls(data: Dataset) -> DataFrame:
+    return materialize(calling.variant_calls(data.trusted, data.fragments), "calls")
+
+
 def snp_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-base variants with their genotypes."""
     data = Dataset(spark, data_dir)
@@ -83,6 +87,18 @@ def snp_hard_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return filtered.select("contig", "pos", "alt_allele", "qual_by_depth", "rms_mapq", "strand_odds", "filters")
 
 
+def snp_cluster_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SNP calls with the calls close to them; those in a cluster or next to an indel are suspect."""
+    return call_quality.snp_neighbourhoods(_stored_calls(Dataset(spark, data_dir)))
+
+
+def sample_swap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the donor's calls resemble each archived sample's, to catch one person under two names."""
+    data = Dataset(spark, data_dir)
+    archived = call_store.current_calls(call_store.latest_verdicts(data.table("archived_calls")))
+    return call_quality.likeness_to_samples(_stored_calls(data), archived)
+
+
 def call_assay_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SNP calls against laboratory checks at several quality limits."""
     return call_quality.assay_concordance(snp_calls(spark, data_dir), Dataset(spark, data_dir).table("site_assays"))

@@ -21,6 +21,12 @@ def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.coverage_summary(data.trusted, data.fragments)
 
 
+def callable_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the depth allows calling and where it does not, to tell a missing variant from a blind spot."""
+    data = Dataset(spark, data_dir)
+    return coverage.callable_regions(data.trusted, data.fragments)
+
+
 def approx_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth quantiles per contig, to set limits for sites that are too shallow or too deep."""
     data = Dataset(spark, data_dir)

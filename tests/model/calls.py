@@ -146,6 +146,21 @@ class CallQueries(Tables):
             checks = {"low_qd": quality / depth < 2, "low_mq": mapq < 40, "strand_bias": odds > 3}
             yield contig, pos, new, quality / depth, mapq, odds, ";".join(filter(checks.get, checks)) or "PASS"
 
+    def snp_cluster_filter(self):
+        def near(contig, pos, calls):
+            return sum(call[0] == contig and call[1] - 10 <= pos < call[1] + len(call[2]) + 10 for call in calls)
+
+        for call in self.snps:
+            snps, indels = near(*call[:2], self.snps) - 1, near(*call[:2], self.indels)
+            yield *call[:4], snps, indels, snps >= 2 or indels > 0
+
+    def sample_swap_check(self):
+        donor = {call[:4]: call[6] for call in self.snps + self.indels}
+        for sample, calls in grouped(self.call_store_upsert(), lambda call: call[0]).items():
+            own = {call[1:5]: call[6] for call in calls}
+            shared = own.keys() & donor.keys()
+            yield sample, len(own), len(shared), len(own.items() & donor.items()), len(shared) / len(own | donor)
+
     @cached_property
     def labels(self):
         in_order = sorted(self.tables["site_assays"], key=lambda row: (row.assayed_at, row.assay_id))

@@ -115,6 +115,18 @@ class ReadQueries(Tables):
                 levels = [sum(depth >= level for depth in depths) for level in (1, 10, 30)]
                 yield contig, len(depths), sum(depths) / len(depths), lower_median(depths), max(depths), *levels
 
+    def callable_regions(self):
+        def status(base, depth):
+            by_depth = "uncovered" if depth == 0 else "shallow" if depth < 8 else "callable"
+            return "unknown_base" if base not in ACGT else "too_deep" if depth > 100 else by_depth
+
+        for contig, seq in self.genome.items():
+            start = 0
+            for name, run in groupby(map(status, seq, self.depths[contig])):
+                end = start + len(list(run))
+                yield contig, start, end, name
+                start = end
+
     def gc_bias(self):
         starts = Counter((r.contig, r.start_pos // 100) for r in self.passing)
         texts = {(c, n): seq[n * 100 : n * 100 + 100] for c, seq in self.genome.items() for n in range(len(seq) // 100)}

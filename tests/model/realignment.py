@@ -139,3 +139,14 @@ class RealignmentQueries(Tables):
 
     def realign_reads_known(self):
         return [(r.aln_id, r.start_pos, r.end_pos, r.cigar, r.is_realigned) for r in self.realigned(True)]
+
+    def mate_field_repair(self):
+        reads, true = self.realigned(True), {}
+        paired = [r for r in reads if r.flags & 1 and not r.flags & 2304 and r.read_name is not None]
+        for pair in grouped(paired, lambda r: (r.library, r.read_group, r.read_name)).values():
+            if sorted(r.flags & 128 for r in pair) == [0, 128]:
+                for own, mate in (pair, pair[::-1]):
+                    true[own.aln_id] = own.flags & ~(8 + 32) | (mate.flags & (4 + 16)) * 2, mate.contig, mate.start_pos
+        for r in reads:
+            stated = r.flags, r.mate_contig, r.mate_start
+            yield r.aln_id, *true.get(r.aln_id, stated), true.get(r.aln_id, stated) != stated
