@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,8 @@ _GROUP_BIT, _CYCLE_BIT, _QUALITY_BIT, _CONTEXT_BIT = 42, 13, 6, 1
 _CYCLE_BIAS = 1 << (_GROUP_BIT - _CYCLE_BIT - 1)
 _BASES_PER_TALLY = 1 << 23
 
+_CORRECTED = pa.struct({"qual": pa.string(), "changed_bases": pa.int32()})
+
 
 class ShiftTable(NamedTuple):
     """One read group's corrections. Both arrays have a row per reported quality.
@@ -50,12 +53,12 @@ class ShiftTable(NamedTuple):
     by_cycle: np.ndarray
 
     @classmethod
-    def build(cls, shifts: Sequence[tuple[int | None, int | None, str | None, float]]) -> ShiftTable:
-        """From (quality, read_cycle, context, shift) rows, in which None stands for all values."""
-        reach = max((abs(cycle) for _, cycle, _, _ in shifts if cycle is not None), default=0) + 1
+    def build(cls, shifts: Sequence[dict]) -> ShiftTable:
+        """From rows of quality, read_cycle, context and shift, in which None stands for all values."""
+        reach = max(abs(row["read_cycle"] or 0) for row in shifts) + 1
         by_context = np.arange(QUALITY_LEVELS)[:, None] + np.zeros(len(CONTEXTS))
         by_cycle = np.zeros((QUALITY_LEVELS, 2 * reach + 1))
-        for quality, cycle, context, shift in shifts:
+        for quality, cycle, context, shift in map(itemgetter("quality", "read_cycle", "context", "shift"), shifts):
             if cycle is not None:
                 by_cycle[quality, cycle + reach] += shift
             elif context is not None:
@@ -66,6 +69,16 @@ class ShiftTable(NamedTuple):
                 by_context += shift
         return cls(by_context, by_cycle)
 
+    @classmethod
+    def from_bytes(cls, data: bytes) -> ShiftTable:
+        """The inverse of ``to_bytes``, without a copy."""
+        parts = np.split(np.frombuffer(data), [QUALITY_LEVELS * len(CONTEXTS)])
+        return cls(*(part.reshape(QUALITY_LEVELS, -1) for part in parts))
+
+    def to_bytes(self) -> bytes:
+        """The table as the value of a binary column."""
+        return self.by_context.tobytes() + self.by_cycle.tobytes()
+
     def corrected(self, quality: np.ndarray, cycle: np.ndarray, context: np.ndarray) -> np.ndarray:
         """The new qualities of bases, with halves rounded up."""
         cycles = self.by_cycle.shape[1]
@@ -137,21 +150,29 @@ def _tally(keys: list[np.ndarray], groups: dict[tuple, int], group_schema: pa.Sc
     )
 
 
-def apply_shifts(reads: pa.RecordBatch, tables: dict[str | None, ShiftTable]) -> pa.StructArray:
+def shift_tables(shift_lists: pa.Array) -> pa.Array:
+    """The bytes of one ``ShiftTable`` per list of a read group's shifts."""
+    return pa.array([ShiftTable.build(shifts.as_py()).to_bytes() for shifts in shift_lists], pa.binary())
+
+
+def apply_shifts(reads: pa.StructArray, tables: dict[str | None, bytes]) -> pa.StructArray:
     """The new ``qual`` and ``changed_bases`` of whole reads; null for reads without bases or without a table."""
+    reads = pa.RecordBatch.from_struct_array(reads)
     groups = reads["read_group"].dictionary_encode(null_encoding="encode")
     group_no = np.where(reads["bases"].is_valid(), groups.indices, -1)
+
+    # The reads are corrected group by group; ``places`` notes where the result of each one ends up.
     places, results = np.full(len(reads), -1), []
     for number, name in enumerate(groups.dictionary.to_pylist()):
-        if name not in tables:
-            continue
-        rows = np.flatnonzero(group_no == number)
-        places[rows] = places.max() + 1 + np.arange(len(rows))
-        for chunk in in_chunks([reads.take(rows)], "bases"):
-            _, quality, cycle, context, lengths = _covariates(chunk)
-            new = tables[name].corrected(quality, cycle, context)
-            changed = np.add.reduceat(new != quality, first_places(lengths), dtype=np.int32)
-            texts = unflatten(new + np.uint8(QUALITY_OFFSET), lengths)
-            results.append(pa.StructArray.from_arrays([texts, changed], ["qual", "changed_bases"]))
-    done = pa.chunked_array(results, pa.struct([("qual", pa.string()), ("changed_bases", pa.int32())]))
-    return done.combine_chunks().take(pa.array(places, mask=places < 0))
+        if name in tables:
+            rows, table = np.flatnonzero(group_no == number), ShiftTable.from_bytes(tables[name])
+            places[rows] = places.max() + 1 + np.arange(len(rows))
+            results += [_corrected_reads(chunk, table) for chunk in in_chunks([reads.take(rows)], "bases")]
+    return pa.chunked_array(results, _CORRECTED).combine_chunks().take(pa.array(places, mask=places < 0))
+
+
+def _corrected_reads(reads: pa.RecordBatch, table: ShiftTable) -> pa.StructArray:
+    _, quality, cycle, context, lengths = _covariates(reads)
+    new = table.corrected(quality, cycle, context)
+    changed = np.add.reduceat(new != quality, first_places(lengths), dtype=np.int32)
+    return pa.StructArray.from_arrays([unflatten(new + np.uint8(QUALITY_OFFSET), lengths), changed], fields=_CORRECTED)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,35 +10,34 @@ from readloom.functions.alleles import VARIANT_KEY
 from readloom.functions.text import piece
 from readloom.operators.alignments import cigar_operations
 from readloom.operators.genome import with_reference_text
+from readloom.operators.skew import lookup
 from readloom.storage import materialize_measured
 
 DEFAULT_MAX_INDEL_SIZE = 500
 
+_SPELLING = ["contig", "raw_pos", "deleted", "inserted"]
 _FIRST_LOOKBACK = 200
 _LOOKBACK_GROWTH = 16
 
 
-def leftmost_forms(indels: DataFrame, fragments: DataFrame) -> DataFrame:
+def leftmost_forms(indels: DataFrame, fragments: DataFrame, lookback: int = _FIRST_LOOKBACK) -> DataFrame:
     """Add pos, ref_allele and alt_allele of the leftmost equivalent indel. The result is stored for reuse.
 
     The distinct input rows have contig, ``raw_pos`` (the anchor, the position before the indel), the number of
     bases ``deleted`` and the uppercase bases ``inserted``. ``raw_ref`` is added too: the reference at the anchor
     and the deleted positions. Indels that do not lie on the reference are left out.
 
-    Nearly all repeats end within the first look to the left. The few indels that are still moving at its edge
-    try again with a much longer one, so repeats of any length are followed to their start.
+    Nearly all repeats end within ``lookback`` bases. The few indels that are still moving there try again with a
+    much longer look, once for all reads that show them, so repeats of any length are followed to their start.
     """
-    settled = []
-    lookback = _FIRST_LOOKBACK
-    while True:
-        moved, still_moving = materialize_measured(
-            _move_left(indels, fragments, lookback), "indels", F.count_if("still_moving")
-        )
-        settled.append(moved.where("NOT still_moving").drop("still_moving"))
-        if not still_moving:
-            return reduce(DataFrame.unionByName, settled)
-        indels = moved.where("still_moving").select(*indels.columns)
-        lookback *= _LOOKBACK_GROWTH
+    moved = _move_left(indels, fragments, lookback)
+    moved, still_moving = materialize_measured(moved, "indels", F.count_if("still_moving"))
+    settled = moved.where("NOT still_moving").drop("still_moving")
+    if not still_moving:
+        return settled
+    unsettled = moved.where("still_moving").select(*indels.columns)
+    forms = leftmost_forms(unsettled.select(*_SPELLING).distinct(), fragments, lookback * _LOOKBACK_GROWTH)
+    return settled.unionByName(lookup(unsettled, forms, _SPELLING))
 
 
 def _with_room(indels: DataFrame) -> DataFrame:

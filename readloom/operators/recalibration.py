@@ -15,15 +15,7 @@ from pyspark.sql.types import StructType
 from readloom.functions import flags
 from readloom.functions.qualities import empirical_quality
 from readloom.functions.text import piece
-from readloom.kernels.bases import QUALITY_LEVELS
-from readloom.kernels.covariates import (
-    CONTEXTS,
-    MAX_NEW_QUALITY,
-    MIN_NEW_QUALITY,
-    ShiftTable,
-    apply_shifts,
-    count_observations,
-)
+from readloom.kernels.covariates import MAX_NEW_QUALITY, MIN_NEW_QUALITY, apply_shifts, count_observations, shift_tables
 from readloom.operators.alignments import blocks_on_reference
 from readloom.operators.filtering import with_soundness
 from readloom.operators.genome import reference_tiles
@@ -145,16 +137,13 @@ def apply_corrections(
 
     The corrections are broadcast if their lookup tables are small enough, and else shuffled to the reads.
     """
-    table_columns = f"{len(CONTEXTS)} + 2 * coalesce(max(abs(read_cycle)), 0) + 3"
     per_group = (
         corrections.where("shift != 0")
         .groupBy("read_group")
-        .agg(
-            F.expr("collect_list(struct(quality, read_cycle, context, shift)) AS shifts"),
-            F.expr(f"8L * {QUALITY_LEVELS} * ({table_columns}) AS table_bytes"),
-        )
+        .agg(F.expr("collect_list(struct(quality, read_cycle, context, shift)) AS shifts"))
+        .select("read_group", F.arrow_udf(shift_tables, "binary")("shifts").alias("shift_table"))
     )
-    per_group, size = materialize_measured(per_group, "shifts", F.sum("table_bytes"))
+    per_group, size = materialize_measured(per_group, "shifts", F.sum(F.length("shift_table")))
 
     prepared = with_soundness(reads).selectExpr(
         *reads.columns,
@@ -171,15 +160,9 @@ def apply_corrections(
 
 
 def _correct_by_broadcast(reads: DataFrame, per_group: DataFrame) -> DataFrame:
-    tables = {row.read_group: ShiftTable.build(row.shifts) for row in per_group.collect()}
-    # Broadcast values are unpickled by name, so they must consist of plain containers and arrays.
-    shared = reads.sparkSession.sparkContext.broadcast({name: tuple(table) for name, table in tables.items()})
-
-    def correct(calibration: pa.Array) -> pa.Array:
-        tables = {name: ShiftTable(*arrays) for name, arrays in shared.value.items()}
-        return apply_shifts(pa.RecordBatch.from_struct_array(calibration), tables)
-
-    return reads.withColumn("calibration", F.arrow_udf(correct, _RESULT)("calibration"))
+    tables = reads.sparkSession.sparkContext.broadcast(dict(per_group.collect()))
+    correct = F.arrow_udf(lambda calibration: apply_shifts(calibration, tables.value), _RESULT)
+    return reads.withColumn("calibration", correct("calibration"))
 
 
 def _correct_by_shuffle(reads: DataFrame, per_group: DataFrame) -> DataFrame:
@@ -188,17 +171,14 @@ def _correct_by_shuffle(reads: DataFrame, per_group: DataFrame) -> DataFrame:
     sizes = reads.groupBy("read_group").agg(F.expr(f"{slices} AS slices"))
     sliced = lookup(reads, sizes, ["read_group"], null_safe=True).selectExpr("*", "pmod(hash(aln_id), slices) AS slice")
     copies = lookup(per_group, sizes, ["read_group"], null_safe=True).selectExpr(
-        "read_group", "explode(sequence(0, slices - 1)) AS slice", "shifts"
+        "read_group", "explode(sequence(0, slices - 1)) AS slice", "shift_table"
     )
     kept = reads.drop("calibration").schema
 
     def correct(rows: pa.Table, corrections: pa.Table) -> pa.Table:
-        tables = {
-            row["read_group"]: ShiftTable.build([tuple(shift.values()) for shift in row["shifts"]])
-            for row in corrections.to_pylist()
-        }
-        calibration = pa.RecordBatch.from_struct_array(rows["calibration"].combine_chunks())
-        return rows.select(kept.names).append_column("calibration", apply_shifts(calibration, tables))
+        tables = {row["read_group"]: row["shift_table"] for row in corrections.to_pylist()}
+        corrected = apply_shifts(rows["calibration"].combine_chunks(), tables)
+        return rows.select(kept.names).append_column("calibration", corrected)
 
     grouped = sliced.groupBy("read_group", "slice").cogroup(copies.groupBy("read_group", "slice"))
     return grouped.applyInArrow(correct, StructType([*kept]).add("calibration", StructType.fromDDL(_RESULT)))

@@ -1,14 +1,9 @@
-SELECT read_group, quality,
-    if(flags & 128 != 0, -cycle, cycle)::INT AS read_cycle,
-    CASE
-        WHEN NOT contains('ACGT', base_before) THEN 'NN'
-        WHEN is_reverse THEN translate(base_before || base, 'ACGT', 'TGCA')
-        ELSE base_before || base
-    END AS context,
+SELECT read_group, quality, read_cycle, context,
     count(*) AS observations,
     count(*) FILTER (base != ref_base) AS mismatches,
     -10 * log10((mismatches + 1) / (observations + 2)) AS empirical_quality
-FROM comparable_bases
+FROM covariates
+JOIN (SELECT aln_id, place, flags, contig, pos, ref_base FROM comparable_bases) USING (aln_id, place)
 ANTI JOIN known_snps USING (contig, pos)
 WHERE flags & (256 + 512 + 1024 + 2048) = 0
 GROUP BY read_group, quality, read_cycle, context

@@ -4,12 +4,10 @@ WITH aligned AS (
     FROM cigar_operations
     WHERE op IN ('M', '=', 'X')
 )
-SELECT aln_id, read_group, flags, mapq, is_passing, contig, pos, ref_base,
+SELECT aln_id, place, read_group, flags, mapq, is_passing, contig, pos, ref_base,
     flags & 16 != 0 AS is_reverse,
     upper(seq[place]) AS base,
-    ascii(qual[place]) - 33 AS quality,
-    if(is_reverse, length(seq) + 1 - place, place) AS cycle,
-    if(cycle = 1, 'N', upper(seq[place + if(is_reverse, 1, -1)])) AS base_before
+    ascii(qual[place]) - 33 AS quality
 FROM aligned
 JOIN checked_reads USING (aln_id)
 JOIN reference_bases USING (contig, pos)
