@@ -14,7 +14,7 @@ from readloom.functions.qualities import quality_sum
 from readloom.functions.validity import is_sound
 from readloom.operators.filtering import sound_reads
 from readloom.operators.mates import NAME, mate_pairs
-from readloom.operators.skew import group_by_hashed, lookup
+from readloom.operators.skew import lookup
 from readloom.storage import materialize
 
 MIN_SCORED_QUALITY = 15
@@ -102,7 +102,8 @@ def copy_sets(keys: DataFrame) -> DataFrame:
         "library", f"stack(3, {entry}, {first_end}, {nothing}, {second_end}, {nothing}) AS ({entry})"
     )
     entries = pairs_and_claims.unionByName(_as_singles(keys), allowMissingColumns=True)
-    return group_by_hashed(entries, PAIR_ENDS).agg(
+    # Spark sorts by these keys, and is quickest if the first one is a number that tells most rows apart.
+    return entries.groupBy("pos_a", "pos_b", "contig_a", "contig_b", "reverse_a", "reverse_b", "library").agg(
         F.expr("contig_b IS NOT NULL AS is_pair"),
         F.expr("count(template_id) AS templates"),
         F.expr("count_if(template_id IS NULL) AS claims"),

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions import flags
-from readloom.operators.skew import group_by_hashed
 
-NAME = ["library", "read_group", "read_name"]
+NAME = ["read_name", "read_group", "library"]
 
 
 def mate_pairs(reads: DataFrame, mate: str) -> DataFrame:
@@ -18,7 +17,8 @@ def mate_pairs(reads: DataFrame, mate: str) -> DataFrame:
     is collected, so one name may have any number of reads.
     """
     return (
-        group_by_hashed(reads.where("read_name IS NOT NULL"), NAME)
+        reads.where("read_name IS NOT NULL")
+        .groupBy(*NAME)
         .agg(
             F.expr(f"count(*) = 2 AND count_if((flags & {flags.SECOND_READ}) != 0) = 1 AS is_pair"),
             F.expr(f"min({mate}) AS a"),
