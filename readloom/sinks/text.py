@@ -35,12 +35,12 @@ def write_sorted(lines: DataFrame, order: Sequence[str], folder: str, by: str |
 def write_merged(lines: DataFrame, order: Sequence[str], folder: str, file_name: str, by: str | None = None) -> None:
     """``write_sorted``, with the parts of each folder joined into one file. That file appears only when complete.
 
-    A file system that can do so joins the parts without moving a byte. Elsewhere a task per file copies them.
+    HDFS joins the parts without moving a byte. Elsewhere ``concat`` is missing or means something else, and a task
+    per file copies them.
     """
     spark = lines.sparkSession
     write_sorted(lines, order, folder, by, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
-    fs, location = hadoop_path(spark, folder)
-    can_join = fs.hasPathCapability(location, "fs.capability.paths.concat")
+    can_join = as_uri(spark, folder).startswith("hdfs:")
     to_copy = {}
     for own_folder, written in groupby(glob(spark, folder, "*/part-*" if by else "part-*"), dirname):
         parts = sorted(written, key=lambda part: int(basename(part).split("-")[1]))

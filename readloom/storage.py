@@ -42,12 +42,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def set_aside(spark: SparkSession, path: str) -> None:
     """Make room for a new output without destroying anything: what lies at ``path`` is kept beside it.
 
-    The new name starts with an underscore, which hides it from Spark's readers.
+    The new name starts with an underscore and has no equals sign, which hides it from Spark's readers.
     """
     fs, location = hadoop_path(spark, path)
     if fs.exists(location) and fs.listStatusIterator(location).hasNext():
         parent, name = posixpath.split(fs.makeQualified(location).toString())
-        kept = f"{parent}/_{name}.replaced-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        kept = f"{parent}/_{name.replace('=', '-')}.replaced-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
         rename(spark, path, kept)
         log.info("the earlier content of %s is kept as %s", path, kept)
 
