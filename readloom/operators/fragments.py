@@ -14,7 +14,7 @@ from readloom.kernels.fragment import Fragment
 from readloom.operators.intervals import with_tiles
 from readloom.operators.ordering import with_row_numbers
 from readloom.operators.skew import lookup
-from readloom.storage import materialize_measured
+from readloom.storage import materialize, materialize_measured
 
 DEFAULT_FRAGMENT_LENGTH = 10_000
 DEFAULT_PADDING = 300
@@ -34,12 +34,14 @@ def _by_last_base(reads: DataFrame, length: int, padding: int) -> DataFrame:
     ).where("fragment_no IS NOT NULL")
 
 
-def _occupied(deliveries: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The fragments that are some read's own, with their number of ``deliveries``."""
+def _receivers(deliveries: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Per fragment with ``deliveries``: their number, and ``is_kept`` if it exists and is some read's own."""
     counts = deliveries.groupBy(*FRAGMENT).agg(
-        F.expr("count(*) AS deliveries"), F.expr("every(is_padding) AS only_padding")
+        F.expr("count(*) AS deliveries"), F.expr("any(NOT is_padding) AS has_own")
+    )
+    return counts.join(fragments, FRAGMENT, "left").selectExpr(
+        *FRAGMENT, "deliveries", "has_own AND frag_start IS NOT NULL AS is_kept"
     )
-    return fragments.join(counts.where("NOT only_padding").drop("only_padding"), FRAGMENT)
 
 
 def deliver_by_last_base(
@@ -50,7 +52,7 @@ def deliver_by_last_base(
     A fragment is kept only if it is some read's own. ``length`` must be the length that ``fragments`` were cut to.
     """
     deliveries = _by_last_base(reads, length, padding)
-    return lookup(deliveries, _occupied(deliveries, fragments).select(*FRAGMENT), FRAGMENT, "left_semi")
+    return lookup(deliveries, _receivers(deliveries, fragments).where("is_kept"), FRAGMENT, "left_semi")
 
 
 def deliver_by_overlap(
@@ -93,15 +95,13 @@ def apply_to_fragments(
     Up to ``max_header_rows`` read groups are given to every call. Of more, a call gets those that its reads use.
     """
     deliveries = _by_last_base(reads, length, padding)
-    shares = _occupied(deliveries, fragments).selectExpr(
-        *FRAGMENT, f"int(ceil(deliveries / {reads_per_call})) AS shares"
-    )
-    shares, most_shares = materialize_measured(shares, "fragment-shares", F.max("shares"))
+    shares = _receivers(deliveries, fragments).withColumn("shares", F.expr(f"int(ceil(deliveries / {reads_per_call}))"))
+    shares, most_shares = materialize_measured(shares, "fragment-shares", F.expr("max(if(is_kept, shares, 0))"))
     if most_shares > 1 and combine is None:
         raise ValueError(f"a fragment has more than {reads_per_call} reads: pass combine, or raise reads_per_call")
 
     def for_every_share(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
-        return lookup(rows, shares, FRAGMENT).select(
+        return lookup(rows, shares.where("is_kept"), FRAGMENT).select(
             *FRAGMENT, F.expr("explode(sequence(0, shares - 1)) AS share"), F.struct(*columns).alias(name)
         )
 
@@ -109,7 +109,10 @@ def apply_to_fragments(
     context = for_every_share(fragments, "fragment", ["frag_start", "seq"]).unionByName(
         for_every_share(known_inside.distinct(), "variant", known.columns), allowMissingColumns=True
     )
-    shared_reads = lookup(deliveries, shares, FRAGMENT).withColumn("share", F.expr("pmod(hash(aln_id), shares)"))
+    # The crowded fragments are usually few enough to be broadcast, and then the reads are shuffled only once.
+    crowded = materialize(shares.where("shares > 1").select(*FRAGMENT, "shares"), "crowded-fragments")
+    share = F.expr("pmod(hash(aln_id), coalesce(shares, 1))")
+    shared_reads = lookup(deliveries, crowded, FRAGMENT, "left").withColumn("share", share)
     keys = [*FRAGMENT, "share"]
     header = _broadcast_if_small(read_groups, max_header_rows)
     if header is None:
@@ -122,6 +125,8 @@ def apply_to_fragments(
         return pd.DataFrame(list(structs.dropna()), columns=columns)
 
     def call(key: tuple, delivered: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if others.empty:
+            return pd.DataFrame()
         (fragment,) = others["fragment"].dropna()
         is_padding = delivered["is_padding"].astype(bool)
         return function(

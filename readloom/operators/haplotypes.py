@@ -13,7 +13,8 @@ from readloom.functions.genotypes import log_mean
 from readloom.kernels.likelihoods import Model, score_haplotypes, ungapped
 from readloom.operators.genome import with_reference_text
 from readloom.operators.regions import REGION, region_reads
-from readloom.operators.skew import lookup, spread
+from readloom.operators.skew import salted_lookup, spread
+from readloom.storage import materialize
 
 MIN_SUPPORT = 2
 MAX_ALTERNATIVE_HAPLOTYPES = 7
@@ -54,7 +55,8 @@ def read_likelihoods(pieces: DataFrame, haplotypes: DataFrame, model: Model = un
     per_region = haplotypes.groupBy(*REGION).agg(
         F.expr("sort_array(collect_list(struct(hap_no, hap_seq))).hap_seq AS haplotypes")
     )
-    pairs = lookup(pieces.where("region_seq != ''"), per_region, REGION)
+    per_region = materialize(per_region, "haplotypes")
+    pairs = salted_lookup(pieces.where("region_seq != ''"), per_region, pieces.select(*REGION), "aln_id")
     # Scoring costs far more than moving these short pieces, and the reads of regions are unevenly spread.
     return spread(pairs, "aln_id").select(*REGION, "aln_id", likelihood_list(model).alias("likelihoods"))
 

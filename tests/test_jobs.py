@@ -55,6 +55,19 @@ def test_the_command_line_turns_sam_into_one_vcf_file(spark, files, caplog):
     assert "realign: started" not in caplog.messages
 
 
+def test_a_read_filter_narrows_the_calls_and_parts_join_to_one_vcf_file(spark, simulated, model, tmp_path):
+    data = Dataset(spark, simulated)
+    options = JobOptions(read_filter="library = 'lib_a'", output_format="vcf-parts", **STAGES_OFF)
+    calls = call_variants(spark, data.path("aligned_reads"), data.path("ref_fragments"), str(tmp_path), options).rows
+
+    narrowed = model.replacing(aligned_reads=[row for row in model.reads if row.library == "lib_a"])
+    expected = sorted(narrowed.snps + narrowed.indels)
+    assert_same_rows(calls, expected)
+    lines = "".join(path.read_text(encoding="utf-8") for path in sorted(tmp_path.glob("part-*"))).splitlines()
+    assert all(line.startswith("#") for line in lines[: -len(expected)])
+    assert [line.split("\t")[:2] for line in lines[-len(expected) :]] == [[row[0], str(row[1] + 1)] for row in expected]
+
+
 def test_a_cohort_gets_a_genotype_column_per_sample(spark, files):
     cli.main(["cohort", f"{files}/a.sam,{files}/b.bam", f"{files}/genome.fa", f"{files}/out"])
     *_, columns, record = vcf_lines(files / "out")
