@@ -10,8 +10,10 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 log = logging.getLogger("readloom")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
@@ -94,11 +99,34 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``; it is removed when the application exits."""
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It is removed at the end of the enclosing ``scratch_scope``, or else when the application exits.
+    """
     fs, location = hadoop_path(spark, f"{_scratch_root(spark)}/readloom-{label}-{uuid.uuid4().hex}")
     fs.mkdirs(location)
-    fs.deleteOnExit(location)
-    return fs.makeQualified(location).toString()
+    folder = fs.makeQualified(location).toString()
+    if (made := _scope_folders.get()) is None:
+        fs.deleteOnExit(location)
+    else:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block at its end, and shuffle files after each action."""
+    made: list[str] = []
+    token, cleanup = _scope_folders.set(made), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        for folder in made:
+            fs, location = hadoop_path(spark, folder)
+            fs.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -113,6 +141,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``steps`` returns, then free all the scratch space that it used on the way."""
+    path = f"{scratch_folder(spark, label)}/rows"
+    with scratch_scope(spark):
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int]:
     """``materialize``, also returning one aggregate that is taken during the write, at no extra pass."""
     observation = Observation()
@@ -128,5 +165,5 @@ def run_for_effect(rows: DataFrame) -> None:
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that the small ones use the cores that a large one leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]
