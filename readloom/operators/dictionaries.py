@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from readloom.functions import flags
 from readloom.operators.genome import contig_lengths
 from readloom.operators.ordering import with_row_numbers
-from readloom.operators.skew import lookup
+from readloom.operators.skew import measured_lookup
 
 
 def sequence_dictionary(reads: DataFrame, fragments: DataFrame) -> DataFrame:
     """The reads' contigs, numbered in name order, with their length in the reference and the reads that exceed it."""
     contigs = (
-        lookup(reads.select("contig", "end_pos"), contig_lengths(fragments), ["contig"], "left")
+        measured_lookup(reads, contig_lengths(fragments), ["contig"], "aln_id", "left")
         .groupBy("contig", "contig_length")
         .agg(F.count("*").alias("read_count"), F.expr("sum(int(end_pos > contig_length)) AS overhanging_reads"))
     )

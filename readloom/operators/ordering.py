@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readloom.operators.skew import lookup
-from readloom.storage import materialize
+from readloom.storage import pinned
 
 # monotonically_increasing_id() is the partition number times this, plus the row's place in the partition.
 _IDS_PER_PARTITION = 1 << 33
@@ -18,16 +18,16 @@ _IDS_PER_PARTITION = 1 << 33
 def with_row_numbers(rows: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0 in a total order; also return how many there are.
 
-    The rows are sorted in ranges and stored, so that a retried task cannot move a border. Only one count per
-    range is collected.
+    The rows are sorted in ranges once, and a write of the result keeps that order. Only one count per range is
+    collected.
     """
     in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(in_ranges.withColumn(name, F.monotonically_increasing_id()), "sorted")
+    ordered = pinned(in_ranges.withColumn(name, F.monotonically_increasing_id()))
     range_no = f"int({name} div {_IDS_PER_PARTITION})"
-    sizes = dict(stored.groupBy(F.expr(range_no)).count().collect())
+    sizes = dict(ordered.groupBy(F.expr(range_no)).count().collect())
     offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
     offset = f"array({', '.join(f'{offset}L' for offset in offsets)})[{range_no}]"
-    return stored.withColumn(name, F.expr(f"{offset} + {name} % {_IDS_PER_PARTITION}")), offsets[-1]
+    return ordered.withColumn(name, F.expr(f"{offset} + {name} % {_IDS_PER_PARTITION}")), offsets[-1]
 
 
 def with_preceding(

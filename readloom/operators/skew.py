@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readloom.storage import materialize_measured
+
 ROWS_PER_SLICE = 10_000
+MAX_BROADCAST_ROWS = 100_000
 MAX_CROWDED_KEYS = 100_000
 # Slices are dealt to tasks by a hash, which is even once each task gets a few. More would only add partial results.
 MAX_SLICES_PER_TASK = 4
@@ -17,7 +20,7 @@ def _task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _is_small(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's limit for a broadcast."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -76,8 +79,21 @@ def salted_lookup(rows: DataFrame, table: DataFrame, load: DataFrame, row_id: st
     each slice gets a copy of the table's rows. Adaptive execution is not enough here: it goes by compressed bytes,
     and copies of one read compress to almost nothing.
     """
-    if _is_small(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), load.columns, how)
     dealt = with_slice_counts(rows, load).selectExpr("* EXCEPT (slices)", f"pmod(hash({row_id}), slices) AS slice")
     copies = with_slice_counts(table, load).selectExpr("* EXCEPT (slices)", "explode(sequence(0, slices - 1)) AS slice")
     return lookup(dealt, copies, [*load.columns, "slice"], how).drop("slice")
+
+
+def measured_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """Add the columns of a narrow table with few keys, such as files or contigs, so that any of them is hot.
+
+    The table is stored and counted. It is broadcast if it is short, and otherwise joined by ``salted_lookup``.
+    """
+    stored, count = materialize_measured(table, "lookup", F.count("*"))
+    if count <= MAX_BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(stored), list(on), how)
+    else:
+        joined = salted_lookup(rows, stored, rows.select(*on), row_id, how)
+    return joined.select(*rows.columns, *(column for column in table.columns if column not in on))

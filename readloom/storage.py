@@ -9,12 +9,14 @@ import logging
 import posixpath
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,6 +25,9 @@ log = logging.getLogger("readloom")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+# Per session, the values of that setting which the open scopes have to put back, in whatever order they end.
+_cleanup_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_cleanup_lock = threading.Lock()
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -37,10 +42,14 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(location).toUri().toASCIIString()
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters that mean something in a glob pattern escaped."""
+    return re.sub(r"([*?{}\[\]\\])", r"\\\1", path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a Hadoop glob pattern, in name order."""
-    literal_folder = re.sub(r"([*?{}\[\]\\])", r"\\\1", folder)
-    fs, location = hadoop_path(spark, f"{literal_folder}/{pattern}")
+    fs, location = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in fs.globStatus(location) or [])
 
 
@@ -114,16 +123,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that are made inside the block at its end, and shuffle files after each action."""
-    made: list[str] = []
-    token, cleanup = _scope_folders.set(made), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the scratch folders that are made inside the block at its end, and shuffle files after each action.
+
+    Gives a variant of ``materialize`` for the results that are to outlast the block.
+    """
+    outside, made = copy_context(), []
+    token = _scope_folders.set(made)
+    with _cleanup_lock:
+        _cleanup_before.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield
+        yield lambda rows, label: outside.copy().run(materialize, rows, label)
     finally:
         _scope_folders.reset(token)
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark].pop())
         for folder in made:
             fs, location = hadoop_path(spark, folder)
             fs.delete(location, True)
@@ -143,11 +158,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
     """``materialize`` what ``steps`` returns, then free all the scratch space that it used on the way."""
-    path = f"{scratch_folder(spark, label)}/rows"
-    with scratch_scope(spark):
-        rows = steps()
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark) as keep:
+        return keep(steps(), label)
 
 
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int]:
@@ -157,6 +169,15 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
     return stored, observation.get["measure"] or 0
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Fix the physical plan: every later use reads the same shuffle output, in the same partitions and order.
+
+    Nothing is copied. The lineage stays, so what a lost executor held is made again, with the same range borders.
+    """
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), rows._jdf.schema(), False), spark)
+
+
 def run_for_effect(rows: DataFrame) -> None:
     """Compute all rows and keep none."""
     rows.write.format("noop").mode("append").save()

@@ -21,7 +21,7 @@ _SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", _SETTINGS)
+    session = build_session(os.environ.get("TEST_MASTER", "local[*]"), _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -45,6 +45,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -2,6 +2,8 @@
 
 import random
 from itertools import accumulate
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from readloom.operators import intervals, ordering
 from readloom.operators.components import connected_components
 from readloom.operators.genome import reference_tiles, with_reference_text
 from readloom.operators.skew import lookup
+from readloom.storage import materialize, scratch_scope, side_by_side
 from tests.builders import dna, frame, genome_frame
 from tests.compare import assert_same_rows
 
@@ -82,3 +85,11 @@ def test_reference_text_does_not_depend_on_the_fragment_length(spark, fragment_l
 def test_masking_ignores_sites_off_the_reference(spark):
     sites = frame(spark, "contig string, pos long", [("1", pos) for pos in (-1, 0, 3, 3, 6)])
     assert_same_rows(reference_tiles(genome_frame(spark, "acgtac", 4), sites), [("1", 0, "NCGNAC")])
+
+
+def test_a_scratch_scope_removes_all_that_it_made_but_what_is_kept(spark):
+    with scratch_scope(spark) as keep:
+        (passing,) = side_by_side(spark, lambda: materialize(spark.range(3), "passing"))
+        kept = keep(passing, "kept")
+    assert kept.count() == 3
+    assert not any(Path(urlparse(name).path).exists() for name in passing.inputFiles())
