@@ -1,5 +1,7 @@
 """CIGAR arithmetic as SQL fragments over a read's columns. All of it stays within the row."""
 
+from readloom.functions.arrays import running_totals
+
 # CIGAR operations by what they use up.
 ALIGNED_OPS = "M=X"
 REFERENCE_OPS = "M=XDN"
@@ -62,23 +64,19 @@ _TOKENS = """transform(regexp_extract_all(cigar, '[0-9]++.', 0), token -> named_
 
 
 def _walked_operations() -> str:
-    """The operations of a regular CIGAR, each with its interval in the read and on the reference.
-
-    The walk starts from an empty operation at ``start_pos``, which is cut off at the end.
-    """
-    read_end, ref_end = "element_at(walked, -1).read_end", "element_at(walked, -1).ref_end"
-    return f"""aggregate(
-        {_TOKENS},
-        array(named_struct(
-            'op', '', 'op_length', 0L, 'read_offset', 0, 'read_end', 0, 'ref_start', start_pos, 'ref_end', start_pos)),
-        (walked, step) -> concat(walked, array(named_struct(
-            'op', step.op,
-            'op_length', step.op_length,
-            'read_offset', {read_end},
-            'read_end', {read_end} + if(contains('{READ_OPS}', step.op), int(step.op_length), 0),
-            'ref_start', {ref_end},
-            'ref_end', {ref_end} + if(contains('{REFERENCE_OPS}', step.op), step.op_length, 0)))),
-        walked -> slice(walked, 2, size(walked)))"""
+    """The operations of a regular CIGAR, each with its interval in the read and on the reference."""
+    in_read, on_reference = (f"if(contains('{ops}', step.op), step.op_length, 0L)" for ops in (READ_OPS, REFERENCE_OPS))
+    ends = f"""zip_with(
+        {running_totals(f"transform(tokens, step -> {in_read})")},
+        {running_totals(f"transform(tokens, step -> {on_reference})")},
+        (bases, places) -> named_struct('in_read', bases, 'on_reference', start_pos + places))"""
+    return f"""transform(array({_TOKENS}), tokens -> zip_with(tokens, {ends}, (step, reached) -> named_struct(
+        'op', step.op,
+        'op_length', step.op_length,
+        'read_offset', int(reached.in_read - {in_read}),
+        'read_end', int(reached.in_read),
+        'ref_start', reached.on_reference - {on_reference},
+        'ref_end', reached.on_reference)))[0]"""
 
 
 # Array of (op, op_length, read_offset, read_end, ref_start, ref_end) for a sound read.

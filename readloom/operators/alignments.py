@@ -21,11 +21,12 @@ from readloom.operators.skew import salted_lookup
 
 def cigar_operations(reads: DataFrame) -> DataFrame:
     """One row per operation: op_no, op, op_length, read_offset, read_end, ref_start, ref_end and ``next_step``."""
+    with_next = "zip_with(steps, slice(steps, 2, size(steps)), (one, next) -> struct(one AS step, next AS next_step))"
     return (
         sound_reads(reads)
         .selectExpr("*", f"{cigar.OPERATIONS} AS steps")
-        .selectExpr("*", "posexplode_outer(steps) AS (op_no, step)")
-        .selectExpr("* EXCEPT (steps, step)", "step.*", "get(steps, op_no + 1) AS next_step")
+        .selectExpr("* EXCEPT (steps)", f"posexplode_outer({with_next}) AS (op_no, pair)")
+        .selectExpr("* EXCEPT (pair)", "pair.step.*", "pair.next_step")
     )
 
 
@@ -67,6 +68,12 @@ def blocks_on_reference(
     return blocks.withColumn("ref_bases", F.expr(tile_slice("block_start", "block_end"))).drop("tile_seq")
 
 
+def blocks_on_own_reference(reads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``blocks_on_reference`` without a join, for reads that carry the reference under them as ``ref_text``."""
+    own = f"{piece('ref_text', 'block_start - start_pos', 'block_end - block_start')} AS ref_bases"
+    return aligned_blocks(reads, REFERENCE_TILE, [*keep, own])
+
+
 def mismatch_tags(reads: DataFrame, fragments: DataFrame) -> DataFrame:
     """``edit_distance`` and ``md``, the NM and MD tags of SAM, for the reads that lie wholly on the reference.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from readloom.functions.arrays import running_totals
 from readloom.operators.alignments import aligned_blocks
 from readloom.operators.genome import cut_text
 from readloom.operators.intervals import MERGE_TILE, cut_at_tiles, merge_across_tiles, merge_within_tiles
@@ -63,14 +64,15 @@ def coverage_runs(reads: DataFrame, fragments: DataFrame) -> DataFrame:
 
 def _stretches(fragments: DataFrame) -> DataFrame:
     """The reference as intervals that consist of A, C, G and T (``is_known``), or of other letters."""
-    stretches = """aggregate(
-        regexp_extract_all(seq, '(?i)[ACGT]++|[^ACGT]++', 0),
-        array(named_struct('block_start', frag_start, 'block_end', frag_start, 'is_known', false)),
-        (found, text) -> concat(found, array(named_struct(
-            'block_start', element_at(found, -1).block_end,
-            'block_end', element_at(found, -1).block_end + length(text),
-            'is_known', text RLIKE '^[ACGTacgt]'))))"""
-    return fragments.selectExpr("contig", f"inline({stretches})").where("block_start < block_end")
+    stretches = f"""zip_with(
+        texts,
+        {running_totals("transform(texts, text -> bigint(length(text)))")},
+        (text, reached) -> named_struct(
+            'block_start', frag_start + reached - length(text),
+            'block_end', frag_start + reached,
+            'is_known', text RLIKE '^[ACGTacgt]'))"""
+    runs = fragments.selectExpr("contig", "frag_start", "regexp_extract_all(seq, '(?i)[ACGT]++|[^ACGT]++', 0) AS texts")
+    return runs.selectExpr("contig", f"inline({stretches})")
 
 
 def coverage_summary(reads: DataFrame, fragments: DataFrame, levels: Sequence[int] = DEPTH_LEVELS) -> DataFrame:

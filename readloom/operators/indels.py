@@ -11,7 +11,7 @@ from readloom.functions.text import piece
 from readloom.operators.alignments import cigar_operations
 from readloom.operators.genome import with_reference_text
 from readloom.operators.skew import lookup
-from readloom.storage import materialize_measured
+from readloom.storage import materialize, materialize_measured
 
 DEFAULT_MAX_INDEL_SIZE = 500
 
@@ -21,23 +21,27 @@ _LOOKBACK_GROWTH = 16
 
 
 def leftmost_forms(indels: DataFrame, fragments: DataFrame, lookback: int = _FIRST_LOOKBACK) -> DataFrame:
-    """Add pos, ref_allele and alt_allele of the leftmost equivalent indel. The result is stored for reuse.
+    """Add pos, ref_allele and alt_allele of the leftmost equivalent indel. The result is cheap to use again.
 
-    The distinct input rows have contig, ``raw_pos`` (the anchor, the position before the indel), the number of
-    bases ``deleted`` and the uppercase bases ``inserted``. ``raw_ref`` is added too: the reference at the anchor
-    and the deleted positions. Indels that do not lie on the reference are left out.
+    The input rows have contig, ``raw_pos`` (the anchor, the position before the indel), the number of bases
+    ``deleted`` and the uppercase bases ``inserted``. ``raw_ref`` is added too: the reference at the anchor and the
+    deleted positions. Indels that do not lie on the reference are left out.
 
-    Nearly all repeats end within ``lookback`` bases. The few indels that are still moving there try again with a
-    much longer look, once for all reads that show them, so repeats of any length are followed to their start.
+    The reference is fetched once for all rows that spell an indel alike.
     """
-    moved = _move_left(indels, fragments, lookback)
-    moved, still_moving = materialize_measured(moved, "indels", F.count_if("still_moving"))
+    indels = materialize(indels, "indels")
+    return lookup(indels, _forms_of_spellings(indels.select(*_SPELLING).distinct(), fragments, lookback), _SPELLING)
+
+
+def _forms_of_spellings(spellings: DataFrame, fragments: DataFrame, lookback: int) -> DataFrame:
+    """Nearly all repeats end within ``lookback`` bases. Indels that still move there try again with a longer look."""
+    moved = _move_left(spellings, fragments, lookback)
+    moved, still_moving = materialize_measured(moved, "forms", F.count_if("still_moving"))
     settled = moved.where("NOT still_moving").drop("still_moving")
     if not still_moving:
         return settled
-    unsettled = moved.where("still_moving").select(*indels.columns)
-    forms = leftmost_forms(unsettled.select(*_SPELLING).distinct(), fragments, lookback * _LOOKBACK_GROWTH)
-    return settled.unionByName(lookup(unsettled, forms, _SPELLING))
+    unsettled = moved.where("still_moving").select(*_SPELLING)
+    return settled.unionByName(_forms_of_spellings(unsettled, fragments, lookback * _LOOKBACK_GROWTH))
 
 
 def _with_room(indels: DataFrame) -> DataFrame:
