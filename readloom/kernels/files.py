@@ -7,10 +7,14 @@ import shutil
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 from posixpath import dirname
 
+import pandas as pd
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
+from pyspark import Broadcast
 
 _COPY_BUFFER_BYTES = 8 << 20
 
@@ -42,3 +46,19 @@ def concatenate(parts: Iterable[str], target: str) -> None:
         for part in parts:
             with open_file(part) as content:
                 shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
+
+
+@dataclass
+class SharedTable:
+    """A stored table that every task needs whole. It comes as a broadcast ``copy``, or else is read from its files."""
+
+    files: list[str]
+    schema: pa.Schema
+    key: str
+    copy: Broadcast | None
+
+    @cached_property
+    def rows(self) -> pd.DataFrame:
+        """All rows, ordered by the key."""
+        parts = (parquet.read_table(open_file(name)).cast(self.schema) for name in self.files)
+        return (self.copy.value if self.copy else pa.concat_tables(parts)).sort_by(self.key).to_pandas()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,7 +10,16 @@ import pandas as pd
 import pyarrow as pa
 
 from readloom.functions.cigar import ALIGNED_OPS, READ_OPS, REFERENCE_OPS
-from readloom.kernels.bases import MIN_BASE_QUALITY, NOT_A_BASE, QUALITY_OFFSET, base_codes, count_up, flatten
+from readloom.kernels.bases import (
+    MIN_BASE_QUALITY,
+    NOT_A_BASE,
+    QUALITY_OFFSET,
+    base_codes,
+    count_up,
+    first_places,
+    flatten,
+    unflatten,
+)
 
 MISMATCH_COUNTS = ["own_reads", "padding_reads", "mismatches", "known_mismatches"]
 MISMATCH_SCHEMA = (
@@ -21,56 +29,71 @@ MISMATCH_SCHEMA = (
 
 
 class Fragment(NamedTuple):
-    """A piece of the reference with the reads and distinct known variants that concern it, and the read groups."""
+    """A piece of the reference with its reads, all known rows that lie in it, and the whole header.
+
+    ``read_batches`` streams the own and the padding reads, which the column ``is_padding`` tells apart; it can be
+    gone through once. ``contigs`` is the sequence dictionary: every contig with its ``contig_length``.
+    """
 
     contig: str
     fragment_no: int
     start: int
     seq: str
-    reads: pd.DataFrame
-    padding_reads: pd.DataFrame
+    contig_length: int
+    read_batches: Iterator[pd.DataFrame]
     known_variants: pd.DataFrame
     read_groups: pd.DataFrame
+    contigs: pd.DataFrame
+
+    def all_reads(self) -> pd.DataFrame:
+        """The reads in one table, for a function that has the memory for them."""
+        return pd.concat(self.read_batches, ignore_index=True)
 
 
 def count_mismatches(fragment: Fragment) -> pd.DataFrame:
     """Per sample: its reads, their good bases inside the fragment that differ from it, and those at known sites."""
-    reads = pd.concat([fragment.reads, fragment.padding_reads], ignore_index=True)
-    read_no, pos = _mismatches(reads, fragment)
-    is_known = np.isin(pos, fragment.known_variants["pos"].to_numpy(int))
     sample_of = fragment.read_groups.set_index("read_group")["sample_name"]
-    per_read = pd.DataFrame(
-        {
-            "sample_name": reads["read_group"].map(sample_of).astype("string"),
-            "own_reads": reads.index < len(fragment.reads),
-            "padding_reads": reads.index >= len(fragment.reads),
-            "mismatches": np.bincount(read_no, minlength=len(reads)),
-            "known_mismatches": np.bincount(read_no[is_known], minlength=len(reads)),
-        }
-    )
-    per_sample = per_read.groupby("sample_name", dropna=False, as_index=False).sum()
-    return per_sample.assign(contig=fragment.contig, fragment_no=fragment.fragment_no)
+    totals = None
+    for reads in fragment.read_batches:
+        read_no, pos = _mismatches(reads, fragment)
+        is_known = np.isin(pos, fragment.known_variants["pos"].to_numpy(int))
+        per_read = pd.DataFrame(
+            {
+                "sample_name": reads["read_group"].map(sample_of).astype("string"),
+                "own_reads": 1 - reads["is_padding"].astype(int),
+                "padding_reads": reads["is_padding"].astype(int),
+                "mismatches": np.bincount(read_no, minlength=len(reads)),
+                "known_mismatches": np.bincount(read_no[is_known], minlength=len(reads)),
+            }
+        )
+        totals = pd.concat([totals, per_read]).groupby("sample_name", dropna=False, as_index=False).sum()
+    return totals.assign(contig=fragment.contig, fragment_no=fragment.fragment_no)
 
 
 def _mismatches(reads: pd.DataFrame, fragment: Fragment) -> tuple[np.ndarray, np.ndarray]:
     """The row of the read and the contig position of each good base that differs from the fragment."""
-    blocks = pd.DataFrame(_blocks_inside(reads, fragment), columns=["read_no", "place", "bases", "quals"])
-    bases, lengths = flatten(pa.array(blocks["bases"], pa.string()))
-    quals, _ = flatten(pa.array(blocks["quals"], pa.string()))
-    places = count_up(blocks["place"].to_numpy(int), lengths)
+    read_no, offsets, places, sizes = _aligned_blocks(reads)
+    low, high = (np.clip(edge - fragment.start, 0, len(fragment.seq)) for edge in (places, places + sizes))
+    inside = count_up(offsets + low + fragment.start - places, high - low)
+    places = count_up(low, high - low)
+    bases, quals = (flatten(pa.array(reads[name], pa.string()))[0].take(inside) for name in ("seq", "qual"))
     read = base_codes(bases)
     reference = base_codes(np.frombuffer(fragment.seq.encode(), np.uint8)).take(places)
     is_good = (quals >= MIN_BASE_QUALITY + QUALITY_OFFSET) & (read != NOT_A_BASE) & (reference != NOT_A_BASE)
     differs = is_good & (read != reference)
-    return np.repeat(blocks["read_no"].to_numpy(int), lengths)[differs], places[differs] + fragment.start
-
-
-def _blocks_inside(reads: pd.DataFrame, fragment: Fragment) -> Iterator[tuple[int, int, str, str]]:
-    for read_no, start, cigar, seq, qual in reads[["start_pos", "cigar", "seq", "qual"]].itertuples(name=None):
-        place, offset = start - fragment.start, 0
-        for digits, op in re.findall(r"(\d+)(\D)", cigar):
-            low, high = max(0, -place), min(int(digits), len(fragment.seq) - place)
-            if op in ALIGNED_OPS and low < high:
-                yield read_no, place + low, seq[offset + low : offset + high], qual[offset + low : offset + high]
-            place += int(digits) * (op in REFERENCE_OPS)
-            offset += int(digits) * (op in READ_OPS)
+    return np.repeat(read_no, high - low)[differs], places[differs] + fragment.start
+
+
+def _aligned_blocks(reads: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """Per aligning operation of sound reads: the read, its place among all bases, its contig position and its size."""
+    text, lengths = flatten(pa.array(reads["cigar"], pa.string()))
+    is_op = text > ord("9")
+    op_places = np.flatnonzero(is_op)
+    sizes = unflatten(text[~is_op], np.diff(op_places, prepend=-1) - 1).cast(pa.int64()).to_numpy()
+    read_no = np.searchsorted(np.cumsum(lengths), op_places, "right")
+    in_read, on_reference, aligns = (
+        np.isin(text[op_places], list(ops.encode())) for ops in (READ_OPS, REFERENCE_OPS, ALIGNED_OPS)
+    )
+    passed = first_places(sizes * on_reference)
+    places = reads["start_pos"].to_numpy(int)[read_no] + passed - passed[np.searchsorted(read_no, read_no)]
+    return read_no[aligns], first_places(sizes * in_read)[aligns], places[aligns], sizes[aligns]

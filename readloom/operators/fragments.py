@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from readloom.kernels.files import SharedTable
 from readloom.kernels.fragment import Fragment
-from readloom.operators.intervals import with_tiles
+from readloom.operators.genome import contig_lengths
+from readloom.operators.intervals import tile_load, with_tiles
 from readloom.operators.ordering import with_row_numbers
-from readloom.operators.skew import lookup
-from readloom.storage import materialize, materialize_measured
+from readloom.operators.skew import MAX_BROADCAST_ROWS, salted_lookup, with_slice_counts
+from readloom.storage import materialize, materialize_measured, side_by_side
 
 DEFAULT_FRAGMENT_LENGTH = 10_000
 DEFAULT_PADDING = 300
 DEFAULT_SHARDS = 1200
 READS_PER_CALL = 20_000
-MAX_HEADER_ROWS = 100_000
 
 FRAGMENT = ["contig", "fragment_no"]
 
@@ -35,13 +38,12 @@ def _by_last_base(reads: DataFrame, length: int, padding: int) -> DataFrame:
 
 
 def _receivers(deliveries: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Per fragment with ``deliveries``: their number, and ``is_kept`` if it exists and is some read's own."""
-    counts = deliveries.groupBy(*FRAGMENT).agg(
-        F.expr("count(*) AS deliveries"), F.expr("any(NOT is_padding) AS has_own")
-    )
-    return counts.join(fragments, FRAGMENT, "left").selectExpr(
-        *FRAGMENT, "deliveries", "has_own AND frag_start IS NOT NULL AS is_kept"
-    )
+    """The fragments that are some read's own."""
+    return fragments.join(deliveries.where("NOT is_padding").select(*FRAGMENT).distinct(), FRAGMENT, "left_semi")
+
+
+def _load(reads: DataFrame, length: int) -> DataFrame:
+    return tile_load(reads, length).withColumnRenamed("tile", "fragment_no")
 
 
 def deliver_by_last_base(
@@ -52,7 +54,8 @@ def deliver_by_last_base(
     A fragment is kept only if it is some read's own. ``length`` must be the length that ``fragments`` were cut to.
     """
     deliveries = _by_last_base(reads, length, padding)
-    return lookup(deliveries, _receivers(deliveries, fragments).where("is_kept"), FRAGMENT, "left_semi")
+    kept = materialize(_receivers(deliveries, fragments).select(*FRAGMENT), "receivers")
+    return salted_lookup(deliveries, kept, deliveries.select(*FRAGMENT), "aln_id", "left_semi")
 
 
 def deliver_by_overlap(
@@ -62,7 +65,7 @@ def deliver_by_overlap(
     near = with_tiles(reads, f"greatest(start_pos - {padding}, 0)", f"end_pos + {padding}", length)
     spans = fragments.selectExpr(*FRAGMENT, "frag_start", f"least(frag_start + {length}, contig_length) AS frag_end")
     return (
-        lookup(near.withColumnRenamed("tile", "fragment_no"), spans, FRAGMENT)
+        salted_lookup(near.withColumnRenamed("tile", "fragment_no"), spans, _load(reads, length), "aln_id")
         .where(f"start_pos < frag_end + {padding}")
         .selectExpr(
             *reads.columns,
@@ -84,71 +87,66 @@ def apply_to_fragments(
     length: int = DEFAULT_FRAGMENT_LENGTH,
     padding: int = DEFAULT_PADDING,
     reads_per_call: int = READS_PER_CALL,
-    max_header_rows: int = MAX_HEADER_ROWS,
 ) -> DataFrame:
     """Run ``function`` on each fragment of ``deliver_by_last_base``. It returns any number of rows of ``schema``.
 
-    A fragment with more than ``reads_per_call`` reads is served in several calls, each with a share of the reads
-    and all other inputs whole; ``combine`` then merges the rows of all calls. Without ``combine`` such a fragment
-    is refused before any call is made, rather than overloading a worker or giving a partial answer.
-
-    Up to ``max_header_rows`` read groups are given to every call. Of more, a call gets those that its reads use.
+    Without ``combine`` there is exactly one call per fragment, through which all its reads are streamed, however
+    many they are. With ``combine`` the function is taken to be partial: the reads of a fragment are dealt to calls
+    of about ``reads_per_call``, each with all other inputs whole, and ``combine`` merges the rows of all calls.
     """
     deliveries = _by_last_base(reads, length, padding)
-    shares = _receivers(deliveries, fragments).withColumn("shares", F.expr(f"int(ceil(deliveries / {reads_per_call}))"))
-    shares, most_shares = materialize_measured(shares, "fragment-shares", F.expr("max(if(is_kept, shares, 0))"))
-    if most_shares > 1 and combine is None:
-        raise ValueError(f"a fragment has more than {reads_per_call} reads: pass combine, or raise reads_per_call")
-
-    def for_every_share(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
-        return lookup(rows, shares.where("is_kept"), FRAGMENT).select(
-            *FRAGMENT, F.expr("explode(sequence(0, shares - 1)) AS share"), F.struct(*columns).alias(name)
-        )
-
-    known_inside = known.where("pos >= 0").withColumn("fragment_no", F.expr(f"pos div {length}"))
-    context = for_every_share(fragments, "fragment", ["frag_start", "seq"]).unionByName(
-        for_every_share(known_inside.distinct(), "variant", known.columns), allowMissingColumns=True
+    pieces = _receivers(deliveries, fragments).selectExpr(*FRAGMENT, "struct(frag_start, seq, contig_length) AS piece")
+    variants = known.where("pos >= 0").selectExpr("contig", f"pos div {length} AS fragment_no", "struct(*) AS variant")
+    rows = deliveries.select(*FRAGMENT, F.struct(*reads.columns, "is_padding").alias("read"))
+    rows = rows.unionByName(pieces, allowMissingColumns=True).unionByName(variants, allowMissingColumns=True)
+    if combine is None:
+        rows = rows.withColumn("share", F.lit(0))
+    else:
+        shares = "if(read IS NULL, sequence(0, slices - 1), array(pmod(hash(read.aln_id), slices)))"
+        rows = with_slice_counts(rows, deliveries.select(*FRAGMENT), reads_per_call)
+        rows = rows.selectExpr("* EXCEPT (slices)", f"explode({shares}) AS share")
+    groups, contigs = side_by_side(
+        reads.sparkSession,
+        lambda: _for_all_tasks(read_groups, "read_group"),
+        lambda: _for_all_tasks(contig_lengths(fragments), "contig"),
     )
-    # The crowded fragments are usually few enough to be broadcast, and then the reads are shuffled only once.
-    crowded = materialize(shares.where("shares > 1").select(*FRAGMENT, "shares"), "crowded-fragments")
-    share = F.expr("pmod(hash(aln_id), coalesce(shares, 1))")
-    shared_reads = lookup(deliveries, crowded, FRAGMENT, "left").withColumn("share", share)
-    keys = [*FRAGMENT, "share"]
-    header = _broadcast_if_small(read_groups, max_header_rows)
-    if header is None:
-        declared = read_groups.selectExpr("read_group", "struct(*) AS declared")
-        used = lookup(shared_reads.select(*keys, "read_group").distinct(), declared, ["read_group"])
-        context = context.unionByName(used, allowMissingColumns=True)
-    read_columns, variant_columns, header_columns = reads.columns, known.columns, read_groups.columns
-
-    def as_table(structs: pd.Series, columns: list[str]) -> pd.DataFrame:
-        return pd.DataFrame(list(structs.dropna()), columns=columns)
-
-    def call(key: tuple, delivered: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        if others.empty:
-            return pd.DataFrame()
-        (fragment,) = others["fragment"].dropna()
-        is_padding = delivered["is_padding"].astype(bool)
-        return function(
+    layout = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    def present(batch: pa.RecordBatch, kind: str) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(batch[kind].drop_null())
+
+    def call(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = [next(batches)]
+        while not head[-1]["read"][-1].is_valid and (batch := next(batches, None)):
+            head.append(batch)
+        if not (head[0]["piece"][0].is_valid and head[-1]["read"][-1].is_valid):
+            return
+        result = function(
             Fragment(
-                contig=key[0],
-                fragment_no=int(key[1]),
-                start=int(fragment["frag_start"]),
-                seq=fragment["seq"],
-                reads=delivered.loc[~is_padding, read_columns],
-                padding_reads=delivered.loc[is_padding, read_columns],
-                known_variants=as_table(others["variant"], variant_columns),
-                read_groups=header.value if header else as_table(others["declared"], header_columns),
+                key[0].as_py(),
+                key[1].as_py(),
+                *head[0]["piece"][0].as_py().values(),
+                read_batches=(present(batch, "read").to_pandas() for batch in chain(head[-1:], batches)),
+                known_variants=pa.Table.from_batches([present(batch, "variant") for batch in head]).to_pandas(),
+                read_groups=groups.rows,
+                contigs=contigs.rows,
             )
         )
+        if len(result):
+            yield pa.RecordBatch.from_pandas(result, layout, preserve_index=False)
 
-    results = shared_reads.groupBy(*keys).cogroup(context.groupBy(*keys)).applyInPandas(call, schema)
+    # The piece of the reference comes first and the reads last, so that only these need to be streamed.
+    keys = [*FRAGMENT, "share"]
+    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, F.isnull("piece"), F.isnotnull("read"))
+    results = in_order.groupBy(*keys).applyInArrow(call, schema)
     return results if combine is None else combine(results)
 
 
-def _broadcast_if_small(read_groups: DataFrame, max_rows: int) -> Broadcast | None:
-    header = read_groups.limit(max_rows + 1).toPandas()
-    return read_groups.sparkSession.sparkContext.broadcast(header) if len(header) <= max_rows else None
+def _for_all_tasks(table: DataFrame, key: str) -> SharedTable:
+    stored, count = materialize_measured(table, "header", F.count("*"))
+    is_short = count <= MAX_BROADCAST_ROWS
+    copy = table.sparkSession.sparkContext.broadcast(stored.toArrow()) if is_short else None
+    return SharedTable(stored.inputFiles(), to_arrow_schema(stored.schema), key, copy)
 
 
 def balanced_shards(reads: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:

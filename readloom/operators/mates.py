@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions import flags
+from readloom.operators.filtering import SOUND, with_soundness
 
 NAME = ["read_name", "read_group", "library"]
 
@@ -31,19 +32,24 @@ def mate_pairs(reads: DataFrame, mate: str) -> DataFrame:
 def repair_mate_fields(reads: DataFrame) -> DataFrame:
     """All records with ``is_repaired``. Each primary read of a pair gets its mate's true place, strand and state.
 
-    Realignment moves reads one by one, which leaves these fields stale for the tools that follow them.
+    Realignment moves reads one by one, which leaves these fields stale for the tools that follow them. The place of
+    a malformed mate is not believed: a read then keeps the one that it states.
     """
     primary = reads.where(flags.has(flags.PAIRED) & flags.lacks(flags.NOT_PRIMARY))
+    is_plainly_unmapped = flags.has(flags.UNMAPPED) & F.expr("coalesce(start_pos, 0) >= 0")
+    primary = with_soundness(primary).withColumn("is_credible", F.col(SOUND) | is_plainly_unmapped)
+    true_place = """if(mate.is_credible, mate.contig, own.mate_contig) AS mate_contig,
+                    if(mate.is_credible, mate.start_pos, own.mate_start) AS mate_start"""
     true_flags = f"""own.flags & ~{flags.MATE_UNMAPPED | flags.MATE_REVERSE}
         | if((mate.flags & {flags.UNMAPPED}) != 0, {flags.MATE_UNMAPPED}, 0)
         | if((mate.flags & {flags.REVERSE}) != 0, {flags.MATE_REVERSE}, 0)"""
     repairs = (
-        mate_pairs(primary, "struct(aln_id, flags, contig, start_pos, mate_contig, mate_start)")
+        mate_pairs(primary, "struct(aln_id, flags, contig, start_pos, mate_contig, mate_start, is_credible)")
         .selectExpr("stack(2, a, b, b, a) AS (own, mate)")
         .selectExpr(
             "own.aln_id",
             "struct(own.flags, own.mate_contig, own.mate_start) AS stated",
-            f"struct({true_flags} AS flags, mate.contig AS mate_contig, mate.start_pos AS mate_start) AS repair",
+            f"struct({true_flags} AS flags, {true_place}) AS repair",
         )
         .where("stated != repair")
     )

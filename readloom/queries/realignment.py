@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import indels, mates, realignment
+from readloom.operators.filtering import with_soundness
 from readloom.operators.realignment import TARGET, RealignOptions
 from readloom.sources.dataset import Dataset
 from readloom.storage import materialize
@@ -93,5 +94,5 @@ def mate_field_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's fields about its mate, brought up to date after realigning to the known indels."""
     data = Dataset(spark, data_dir)
     realigned = realignment.realign(data.reads, data.fragments, data.table("known_indels"))
-    placed = materialize(realigned.drop("cigar", "seq", "qual", "tags"), "realigned")
+    placed = materialize(with_soundness(realigned).drop("cigar", "seq", "qual", "tags"), "realigned")
     return mates.repair_mate_fields(placed).select("aln_id", "flags", "mate_contig", "mate_start", "is_repaired")

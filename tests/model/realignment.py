@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 
-from tests.model.core import ACGT, Tables, aligned, changed, clip_length, clips, grouped, leftmost, steps
+from tests.model.core import ACGT, Tables, aligned, changed, clip_length, clips, grouped, is_sound, leftmost, steps
 
 
 def placement(bases, qualities, text):
@@ -146,7 +146,9 @@ class RealignmentQueries(Tables):
         for pair in grouped(paired, lambda r: (r.library, r.read_group, r.read_name)).values():
             if sorted(r.flags & 128 for r in pair) == [0, 128]:
                 for own, mate in (pair, pair[::-1]):
-                    true[own.aln_id] = own.flags & ~(8 + 32) | (mate.flags & (4 + 16)) * 2, mate.contig, mate.start_pos
+                    credible = is_sound(mate) or mate.flags & 4 and (mate.start_pos or 0) >= 0
+                    place = (mate.contig, mate.start_pos) if credible else (own.mate_contig, own.mate_start)
+                    true[own.aln_id] = own.flags & ~(8 + 32) | (mate.flags & (4 + 16)) * 2, *place
         for r in reads:
             stated = r.flags, r.mate_contig, r.mate_start
             yield r.aln_id, *true.get(r.aln_id, stated), true.get(r.aln_id, stated) != stated

@@ -1,11 +1,13 @@
 """Checking and filtering alignments, and delivering them to fragments."""
 
+import time
+
 import pandas as pd
 import pytest
 
-from readloom.operators import alignments, filtering, fragments
+from readloom.operators import alignments, filtering, fragments, mates
 from readloom.sources import schemas
-from tests.builders import dna, frame, genome_frame, known, known_frame, read, reads_frame
+from tests.builders import dna, fragment_rows, frame, genome_frame, known, known_frame, read, reads_frame
 from tests.compare import assert_same_rows
 
 
@@ -27,6 +29,31 @@ def test_the_first_problem_of_a_record_is_named(spark):
     assert_same_rows(faulty.select("aln_id", "problem"), expected)
 
 
+def test_thousands_of_operations_are_expanded_in_about_linear_time(spark):
+    def seconds_for(pairs):
+        reads = reads_frame(spark, [read(7, "3M1D2M1I" * pairs + "1M")] * 10).repartition(1)
+        start = time.monotonic()
+        steps = alignments.cigar_operations(reads).select("op_no", "op", "read_offset", "ref_start").distinct()
+        pattern = [(0, "M", 0, 7), (1, "D", 3, 10), (2, "M", 3, 11), (3, "I", 5, 13)]
+        expected = [(no + 4 * n, op, at + 6 * n, pos + 6 * n) for n in range(pairs + 1) for no, op, at, pos in pattern]
+        assert_same_rows(steps, expected[:-3])
+        return time.monotonic() - start
+
+    assert seconds_for(1000) * 8 > seconds_for(4000)
+
+
+def test_a_mate_s_place_is_repaired_only_from_a_credible_mate(spark):
+    def pair(name, mate):
+        stated = {"read_name": name, "mate_contig": "1", "mate_start": 50}
+        return [read(50, flags=65, **stated), mate | stated | {"flags": mate["flags"] | 129}]
+
+    unmapped = read(0, flags=4, contig=None, start_pos=None)
+    rows = [*pair("moved", read(70, flags=16)), *pair("malformed", read(-1)), *pair("unmapped", unmapped)]
+    repaired = mates.repair_mate_fields(reads_frame(spark, rows)).where("aln_id % 2 = 1")
+    expected = [(97, "1", 70, True), (65, "1", 50, False), (73, None, None, True)]
+    assert_same_rows(repaired.select("flags", "mate_contig", "mate_start", "is_repaired"), expected)
+
+
 def test_the_filter_takes_a_mapq_limit_and_a_further_condition(spark):
     reads = reads_frame(spark, [read(0, mapq=5), read(0, mapq=4), read(0, mapq=255), read(0, library="other"), read(0)])
     passing = filtering.passing_reads(reads, min_mapq=5, condition="library = 'lib'")
@@ -59,23 +86,38 @@ def fragment_inputs(spark):
     }
 
 
-@pytest.mark.parametrize("max_header_rows", [1, 0], ids=["header broadcast", "header joined"])
-def test_a_crowded_fragment_reaches_the_function_in_shares(fragment_inputs, max_header_rows):
+def test_a_partial_function_gets_a_crowded_fragment_in_shares(fragment_inputs):
     def per_known_site(fragment):
-        sample = fragment.read_groups["sample_name"].item()
+        sample, is_padding = fragment.read_groups["sample_name"].item(), fragment.all_reads()["is_padding"]
         sites = fragment.known_variants[["pos"]]
-        return sites.assign(sample=sample, own=len(fragment.reads), padding=len(fragment.padding_reads))
+        return sites.assign(sample=sample, own=sum(~is_padding), padding=sum(is_padding))
 
     def add_up(shares):
         return shares.groupBy("pos", "sample").agg({"own": "sum", "padding": "sum", "*": "count"})
 
     schema = "pos long, sample string, own long, padding long"
-    limits = {"reads_per_call": 11, "max_header_rows": max_header_rows}
-    result = fragments.apply_to_fragments(per_known_site, schema, **fragment_inputs, combine=add_up, **limits)
+    result = fragments.apply_to_fragments(per_known_site, schema, **fragment_inputs, combine=add_up, reads_per_call=11)
     result = result.select("pos", "sample", "sum(own)", "sum(padding)", "count(1)")
     assert_same_rows(result, [(7, "donor", 30, 1, 3), (9, "donor", 30, 1, 3)])
 
 
-def test_a_crowded_fragment_is_refused_if_shares_cannot_be_combined(fragment_inputs):
-    with pytest.raises(ValueError, match="pass combine"):
-        fragments.apply_to_fragments(lambda _: pd.DataFrame(), "n long", **fragment_inputs, reads_per_call=11)
+@pytest.mark.parametrize("broadcast_rows", [100, 1], ids=["header broadcast", "header read from its files"])
+def test_any_other_function_sees_all_reads_and_the_whole_header_in_one_call(spark, monkeypatch, broadcast_rows):
+    def summary(fragment):
+        starts = pd.concat(batch["start_pos"] for batch in fragment.read_batches)
+        header = ",".join([*fragment.read_groups["read_group"], *fragment.contigs["contig"]])
+        row = (len(starts), starts.median(), len(fragment.known_variants), fragment.contig_length, header)
+        return pd.DataFrame([row], columns=["reads", "median", "known", "length", "header"])
+
+    monkeypatch.setattr(fragments, "MAX_BROADCAST_ROWS", broadcast_rows)
+    places = ["'1' AS contig", "id div 20 AS start_pos", "6000L AS end_pos"]
+    reads = spark.range(100_000).selectExpr("id AS aln_id", *places)
+    result = fragments.apply_to_fragments(
+        summary,
+        "reads long, median double, known long, length long, header string",
+        reads,
+        frame(spark, schemas.FRAGMENTS, fragment_rows({"1": dna(10_100), "2": "A"})),
+        known_frame(spark, [known(7, "A", "C")] * 25_000 + [known(10_007, "A", "C")]),
+        frame(spark, schemas.READ_GROUPS, [("c",), ("a",), ("b",)]),
+    )
+    assert_same_rows(result, [(100_000, 2499.5, 25_000, 10_100, "a,b,c,1,2")])
