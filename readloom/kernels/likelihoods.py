@@ -18,6 +18,8 @@ GAP_EXTEND = 0.1
 
 # One gap through all letters weighs about 0.1 per letter, so up to this many the result cannot underflow.
 _MAX_PLAIN_LETTERS = 280
+# Plain arithmetic finds deletions with a square matrix over the haplotype.
+_MAX_PLAIN_HAPLOTYPE = 1024
 _CELLS_PER_GROUP = 1 << 14
 
 
@@ -91,7 +93,7 @@ def gapped(pairs: Pairs, free_ends: bool = False) -> np.ndarray:
     row per number of haplotype letters used, and a column per pair.
     """
     read, error, text = (matrix.T.copy() for matrix in (pairs.read, pairs.error, pairs.text))
-    is_short = len(read) + (0 if free_ends else len(text)) <= _MAX_PLAIN_LETTERS
+    is_short = len(read) + (0 if free_ends else len(text)) <= _MAX_PLAIN_LETTERS and len(text) <= _MAX_PLAIN_HAPLOTYPE
     hold, plus, times, deletions = (_plain_arithmetic if is_short else _log_arithmetic)(len(text) + 1)
     never = plus.identity
 

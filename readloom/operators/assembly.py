@@ -1,12 +1,13 @@
 """Call variants by local assembly, which also finds complex and multi-allelic ones.
 
-Spark counts the words (k-mers) of each active region and drops the rare ones. Only that small graph reaches the task
-that walks it. Haplotypes whose changes lie close together compete as one *locus*. They travel to the reads, which are
-scored wherever they lie, and a genotype is a sum over reads, so no task gathers the reads of a deep region.
+Spark counts the words (k-mers) of each active region and drops those too rare to be called. Only that small graph
+reaches the task that walks it. Haplotypes whose changes overlap compete as one *locus*. They travel to the reads, which
+are scored wherever they lie, and a genotype is a sum over reads, so no task gathers the reads of a deep region.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import pyarrow as pa
@@ -18,32 +19,33 @@ from readloom.functions.alleles import VARIANT_KEY
 from readloom.functions.genotypes import CALL_COLUMNS, DEFAULT_MIN_CALL_QUAL
 from readloom.functions.text import piece
 from readloom.kernels.assembly import END, START, assemble, variants
+from readloom.kernels.bases import LETTERS
 from readloom.kernels.likelihoods import gapped
+from readloom.operators.calling import snp_call_sites
 from readloom.operators.genome import with_reference_text
 from readloom.operators.haplotypes import MIN_SUPPORT, likelihood_list
 from readloom.operators.indels import DEFAULT_MAX_INDEL_SIZE, indel_evidence
 from readloom.operators.intervals import overlap_join, with_chain_start
+from readloom.operators.pileup import letter_columns
 from readloom.operators.regions import REGION, activity_profile, region_reads, regions_around
-from readloom.operators.skew import lookup, spread
-from readloom.storage import materialize
+from readloom.operators.skew import spread
+from readloom.storage import materialize, side_by_side
 
-# Short k-mers survive errors and low depth. Where one repeats in the reference, long ones are counted as well.
-SHORT_KMER, LONG_KMER = 15, 35
-# Words and indels rarer than this share of the depth are sequencing errors. The share also bounds the size of a graph.
-MIN_DEPTH_SHARE = 0.05
+# Short k-mers survive errors and low depth. Longer ones are counted as well until none repeats in the reference.
+SHORTEST_KMER = 15
 
 WINDOW_FLANK = 25
 LOCUS_FLANK = 15
-# Changes at most this far apart may be rival explanations of the same reads.
+# An indel and a change at most this far from it may be rival explanations of the same reads.
 LOCUS_GAP = 10
-# An indel stands at the left end of its repeat, but only bases beyond the right end tell whether a read has it.
-REPEAT_ALLOWANCE = 60
 
 # A read counts for or against a variant if one side makes it this much likelier, in log10.
 INFORMATIVE_LEAD = 0.2
 # Any read may belong elsewhere in the genome, so none can speak against a haplotype by more than this.
 MAX_LEAD = 4.5
-PLOIDY = 2
+# Every read halves the likelihood of a heterozygous genotype and none gains more than MAX_LEAD, so an allele that is
+# rarer than this among the reads at its place cannot be called. Words get half of it, since read ends cut them off.
+MIN_CALLABLE_SHARE = math.log10(2) / MAX_LEAD
 
 _WINDOW = ("window_start", "window_end")
 _LOCUS = ("locus_start", "locus_end")
@@ -58,69 +60,115 @@ def assembled_calls(
     max_indel_size: int = DEFAULT_MAX_INDEL_SIZE,
 ) -> DataFrame:
     """One row per called allele, with its ``variant_class``. Two alleles of one site both have the genotype 1/2."""
-    loci = materialize(assembled_loci(reads, fragments, max_indel_size), "loci")
+    loci = materialize(assembled_loci(reads, fragments, min_call_qual, max_indel_size), "loci")
     return genotype_loci(reads, loci, min_call_qual)
 
 
-def assembled_loci(reads: DataFrame, fragments: DataFrame, max_indel_size: int = DEFAULT_MAX_INDEL_SIZE) -> DataFrame:
+def assembled_loci(
+    reads: DataFrame,
+    fragments: DataFrame,
+    min_call_qual: float = DEFAULT_MIN_CALL_QUAL,
+    max_indel_size: int = DEFAULT_MAX_INDEL_SIZE,
+) -> DataFrame:
     """One row per locus of an active region: its ``haplotypes``, the reference first, and the ``changes`` of each.
 
-    A graph of words cannot count the copies of a long repeat, so the indels that the aligner found are added.
+    Words cannot place a change in a repeat that is longer than the reads, so the changes that the aligner shows are
+    candidates too. One that more reads show than two equal errors explain is active even in a quiet neighbourhood.
     """
-    evidence = indel_evidence(reads, fragments, max_indel_size)
-    active_sites = activity_profile(reads, fragments, evidence).where("is_active")
+    evidence, substitutions = side_by_side(
+        reads.sparkSession,
+        lambda: indel_evidence(reads, fragments, max_indel_size),
+        lambda: materialize(_aligned_substitutions(reads, fragments, min_call_qual), "substitutions"),
+    )
+    shown = substitutions.unionByName(_aligned_indels(evidence))
+    active_sites = activity_profile(reads, fragments, evidence).where("is_active").select("contig", "pos")
+    active_sites = active_sites.union(shown.where(f"support > {MIN_SUPPORT}").select("contig", "pos")).distinct()
     regions = materialize(regions_around(active_sites, fragments), "regions")
-    indels = _aligned_indels(evidence, regions)
-    windows = materialize(_windows(regions, indels, fragments), "windows")
+    aligned = overlap_join(shown, ("pos", "pos + 1"), regions, ("region_start", "region_end")).selectExpr(
+        *REGION, "region_end", "struct(pos, ref_allele, alt_allele) AS aligned", "pos", "support", "seen_to"
+    )
+    aligned = materialize(aligned, "aligned-changes")
+    windows = materialize(_windows(regions, aligned, fragments), "windows")
     pieces = materialize(_marked_pieces(reads, windows), "window-reads")
-    graphs = _graphs(_new_words(pieces).unionByName(indels, allowMissingColumns=True), pieces)
+    graphs = _graphs(_new_words(pieces).unionByName(aligned, allowMissingColumns=True), pieces)
     assembled = spread(graphs.join(windows, REGION), *REGION).withColumn("changes", F.explode_outer(_changes()))
     return _loci(assembled.where("size(changes) > 0"))
 
 
-def _aligned_indels(evidence: DataFrame, regions: DataFrame) -> DataFrame:
-    """The indels that several reads show, each under the region in which it starts."""
-    shown = evidence.groupBy(*VARIANT_KEY).agg(F.count("*").alias("support")).where(f"support >= {MIN_SUPPORT}")
-    return overlap_join(shown, ("pos", "pos + 1"), regions, ("region_start", "region_end")).selectExpr(
-        *REGION, "region_end", "struct(pos, ref_allele, alt_allele) AS indel", "support"
+def _aligned_substitutions(reads: DataFrame, fragments: DataFrame, min_call_qual: float) -> DataFrame:
+    """At the sites where the pileup finds a SNP, each other letter that several reads show."""
+    counts = ", ".join(f"'{letter}', {count}" for letter, count in zip(LETTERS, letter_columns("count")))
+    return (
+        snp_call_sites(reads, fragments, min_call_qual=min_call_qual)
+        .selectExpr(*VARIANT_KEY, f"stack({len(LETTERS)}, {counts}) AS (letter, support)")
+        .where(f"letter != ref_allele AND support >= {MIN_SUPPORT}")
+        .selectExpr("contig", "pos", "ref_allele", "letter AS alt_allele", "support", "pos + 1 AS seen_to")
     )
 
 
-def _windows(regions: DataFrame, indels: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The reference around each region, with flanks and room for its indels, and the ``kmer_sizes`` to use."""
-    reach = f"greatest(region_end, max(indel.pos + length(indel.ref_allele)) + {REPEAT_ALLOWANCE})"
-    windows = (
-        regions.unionByName(indels, allowMissingColumns=True)
+def _aligned_indels(evidence: DataFrame) -> DataFrame:
+    """The indels that several reads show, and how far the last of these reads reaches."""
+    shown = evidence.groupBy(*VARIANT_KEY).agg(F.count("*").alias("support"), F.max("end_pos").alias("seen_to"))
+    return shown.where(f"support >= {MIN_SUPPORT}")
+
+
+def _last_affected(changes: str) -> str:
+    """SQL for where some changes end in ``window_seq``. An indel reaches to the end of the copies of its bases."""
+    unit = "substring(if(length(c.ref_allele) > length(c.alt_allele), c.ref_allele, c.alt_allele), 2)"
+    copies = f"regexp_extract(substring(window_seq, int(c.pos - window_start) + 2), '^(?:' || {unit} || ')*+', 0)"
+    is_indel = "length(c.ref_allele) != length(c.alt_allele)"
+    return f"array_max(transform({changes}, c -> c.pos + 1 + length({unit}) + if({is_indel}, length({copies}), 0)))"
+
+
+def _windows(regions: DataFrame, aligned: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The reference around each region, and the ``kmer_sizes`` to use there.
+
+    An indel stands at the left end of its repeat, but only bases beyond the right end tell whether a read has it. So
+    a window follows the repeat to its end, as far as the reads that show the indel go.
+    """
+    reach = f"greatest(region_end, max(seen_to) + {LOCUS_FLANK})"
+    wide = (
+        regions.unionByName(aligned, allowMissingColumns=True)
         .groupBy(*REGION, "region_end")
         .agg(
             F.expr(f"greatest(region_start - {WINDOW_FLANK}, 0) AS window_start"),
             F.expr(f"{reach} + {WINDOW_FLANK} AS window_end"),
+            F.expr("sort_array(collect_list(aligned)) AS shown"),
         )
     )
-    has_repeat = rf"window_seq RLIKE r'(?=(.{{{SHORT_KMER}}})).+\1'"
-    return spread(with_reference_text(windows, fragments, *_WINDOW, "window_seq"), *REGION).withColumns(
-        {
-            "window_end": F.expr("window_start + length(window_seq)"),
-            "kmer_sizes": F.expr(f"if({has_repeat}, array({SHORT_KMER}, {LONG_KMER}), array({SHORT_KMER}))"),
-        }
+    needed = f"greatest(region_end, {_last_affected('shown')}) + {WINDOW_FLANK} - window_start"
+    k = "element_at(sizes, -1)"
+    kmers = f"transform(sequence(0, length(window_seq) - {k}), place -> {piece('window_seq', 'place', k)})"
+    repeats = f"{k} < length(window_seq) AND size(array_distinct({kmers})) <= length(window_seq) - {k}"
+    sizes = f"""aggregate(sequence(1, int(log2(length(window_seq) + 1))), array({SHORTEST_KMER}),
+                          (sizes, step) -> if(size(sizes) = step AND {repeats}, sizes || array(2 * {k} + 1), sizes))"""
+    return (
+        spread(with_reference_text(wide, fragments, *_WINDOW, "window_seq"), *REGION)
+        .withColumn("window_seq", F.expr(f"left(window_seq, int({needed}))"))
+        .withColumns({"window_end": F.expr("window_start + length(window_seq)"), "kmer_sizes": F.expr(sizes)})
+        .drop("shown")
     )
 
 
 def _marked_pieces(reads: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each read's ``text`` in a window and the ``reference`` there, with edge marks, and the share that it covers."""
-    start, end = (f"'{mark * LONG_KMER}'" for mark in (START, END))
+    """Each read's ``text`` in a window and the ``reference`` there, with edge marks, and where the piece lies."""
+    marks = "array_max(kmer_sizes)"
+    start, end = (f"repeat('{mark}', {marks})" for mark in (START, END))
     return region_reads(reads, windows, _WINDOW).selectExpr(
         *REGION,
         "kmer_sizes",
         f"concat({start}, window_seq, {end}) AS reference",
         f"concat(if(start_pos <= window_start, {start}, ''), region_seq, if(end_pos >= window_end, {end}, '')) AS text",
-        "octet_length(region_seq) / octet_length(window_seq) AS coverage",
+        "greatest(start_pos, window_start) AS piece_start",
+        "least(end_pos, window_end) AS piece_end",
+        f"piece_start - if(start_pos <= window_start, {marks}, 0) AS text_start",
     )
 
 
 def _new_words(pieces: DataFrame) -> DataFrame:
-    """The words of k + 1 letters that the reference lacks, with their ``support`` in each region."""
-    texts = pieces.where("NOT contains(reference, text)").groupBy(*REGION, "kmer_sizes", "reference", "text").count()
+    """The words of k + 1 letters that the reference lacks, with their ``support`` and rough pos in each region."""
+    texts = pieces.where("NOT contains(reference, text)").groupBy(*pieces.columns).count()
+    middle = "greatest(piece_start, least(text_start + place + k div 2, piece_end - 1))"
     return (
         spread(texts, *REGION, "text")
         .selectExpr("*", "explode(kmer_sizes) AS k")
@@ -129,21 +177,26 @@ def _new_words(pieces: DataFrame) -> DataFrame:
         .withColumn("word", F.expr(piece("text", "place", "k + 1")))
         .where("NOT contains(reference, word)")
         .groupBy(*REGION, "word")
-        .agg(F.sum("count").alias("support"))
+        .agg(F.sum("count").alias("support"), F.expr(f"min({middle}) AS pos"))
         .where(f"support >= {MIN_SUPPORT}")
     )
 
 
 def _graphs(hints: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Per region, those of its ``words`` and ``indels`` that are frequent for its depth."""
-    depths = pieces.groupBy(*REGION).agg(F.expr("round(sum(coverage), 6) AS depth"))
+    """Per region, those of its ``words`` and ``aligned`` changes that can be called at the depth of their place."""
+    steps = (
+        pieces.selectExpr(*REGION, "stack(2, piece_start, 1, piece_end, -1) AS (pos, step)")
+        .groupBy(*REGION, "pos")
+        .agg(F.sum("step").alias("step"))
+    )
     return (
-        lookup(hints, depths, REGION)
-        .where(f"support >= {MIN_DEPTH_SHARE} * depth")
+        hints.unionByName(steps, allowMissingColumns=True)
+        .withColumn("depth", F.sum("step").over(Window.partitionBy(*REGION).orderBy("pos")))
+        .where(f"nvl2(word, 2, 1) * support >= {MIN_CALLABLE_SHARE}D * coalesce(depth, 0)")
         .groupBy(*REGION)
         .agg(
             F.expr("map_from_entries(collect_list(struct(word, support)) FILTER (WHERE word IS NOT NULL)) AS words"),
-            F.expr("collect_list(indel) AS indels"),
+            F.expr("collect_list(aligned) AS aligned"),
         )
     )
 
@@ -159,30 +212,27 @@ def _changes() -> Column:
         regions = zip(*(column.to_pylist() for column in columns))
         return pa.array([of_region(*region) for region in regions], pa.list_(pa.list_(variant)))
 
-    aligned = F.expr(f"transform(indels, indel -> {alleles.applied('indel', 'window_seq', 'window_start')})")
+    aligned = F.expr(f"transform(aligned, change -> {alleles.applied('change', 'window_seq', 'window_start')})")
     walk = F.arrow_udf(of_batch, "array<array<struct<pos: long, ref_allele: string, alt_allele: string>>>")
     return walk("window_start", "window_seq", "words", aligned)
 
 
 def _loci(haplotypes: DataFrame) -> DataFrame:
-    """Gather the haplotypes whose changes are close, and spell each one out over just that stretch.
-
-    The stretch of an indel runs to the end of the copies of its bases that follow it.
-    """
-    unit = "substring(if(length(c.ref_allele) > length(c.alt_allele), c.ref_allele, c.alt_allele), 2)"
-    copies = f"regexp_extract(substring(window_seq, int(c.pos - window_start) + 2), '^(?:' || {unit} || ')*+', 0)"
+    """Gather the haplotypes that may explain the same bases, and spell each one out over just that stretch."""
     spans = haplotypes.selectExpr(
         "*",
         "changes[0].pos AS first_changed",
-        f"array_max(transform(changes, c -> c.pos + 1 + length({unit}) + length({copies}))) AS changed_to",
-        f"changed_to + {LOCUS_GAP} AS reach",
+        f"{_last_affected('changes')} AS changed_to",
+        f"if(exists(changes, c -> length(c.ref_allele) != length(c.alt_allele)), {LOCUS_GAP}, 0) AS margin",
+        "first_changed - margin AS rivals_from",
+        "changed_to + margin AS rivals_to",
     )
     spelled = f"aggregate(reverse(own), locus_seq, (text, c) -> {alleles.applied('c', 'text', 'locus_start')})"
     return (
-        with_chain_start(spans, REGION, "first_changed", "reach", join_touching=True)
+        with_chain_start(spans, REGION, "rivals_from", "rivals_to", join_touching=False)
         .groupBy(*REGION, "region_end", *_WINDOW, "window_seq", "chain_start")
         .agg(
-            F.expr(f"greatest(chain_start - {LOCUS_FLANK}, window_start) AS locus_start"),
+            F.expr(f"greatest(min(first_changed) - {LOCUS_FLANK}, window_start) AS locus_start"),
             F.expr(f"least(max(changed_to) + {LOCUS_FLANK}, window_end) AS locus_end"),
             F.expr("concat(array(array()), sort_array(collect_set(changes))) AS changes"),
         )
@@ -193,53 +243,66 @@ def _loci(haplotypes: DataFrame) -> DataFrame:
 
 
 def genotype_loci(reads: DataFrame, loci: DataFrame, min_call_qual: float = DEFAULT_MIN_CALL_QUAL) -> DataFrame:
-    """The calls among the variants of ``assembled_loci``; a site keeps the two best, one per chromosome copy."""
-    of_site = Window.partitionBy("contig", "pos")
-    by_quality = of_site.orderBy(F.round("call_qual", 6).desc(), "ref_allele", "alt_allele")
-    return (
-        _variant_likelihoods(reads, loci)
-        .groupBy(*VARIANT_KEY)
+    """The calls among the variants of ``assembled_loci``: at each site, the likeliest pair of all its alleles.
+
+    The reference is allele 0. ``call_qual`` is that pair's lead over two reference alleles, and of equally likely
+    pairs the one with the lower numbers wins.
+    """
+    pairs = """flatten(transform(sequence(0, size(variants)), high ->
+        transform(sequence(0, high), low -> named_struct('first', low, 'second', high))))"""
+    shown = f"if(ranked[0] - ranked[1] > {INFORMATIVE_LEAD}, array_position(by_allele, ranked[0]) - 1, NULL)"
+    under_pair = genotypes.log_mean("by_allele[first]", "by_allele[second]")
+    per_pair = (
+        _allele_likelihoods(reads, loci)
+        .selectExpr("*", "sort_array(by_allele, false) AS ranked", f"{shown} AS shown")
+        .selectExpr("*", f"inline_outer({pairs})")
+        .groupBy("contig", "pos", "variants", "first", "second")
         .agg(
-            F.expr(f"count_if(abs(present - absent) > {INFORMATIVE_LEAD}) AS read_depth"),
-            F.expr(f"count_if(present - absent > {INFORMATIVE_LEAD}) AS alt_depth"),
-            F.expr("sum(absent) AS hom_ref"),
-            F.expr(f"sum({genotypes.log_mean('present', 'absent')}) AS het"),
-            F.expr("sum(present) AS hom_alt"),
+            F.expr(f"10 * sum({under_pair} - by_allele[0]) AS call_qual"),
+            F.expr("count(shown) AS read_depth"),
+            F.expr("count_if(shown = first) AS first_depth"),
+            F.expr("count_if(shown = second) AS second_depth"),
         )
-        .withColumns({**genotypes.variant_genotype(), "variant_class": alleles.variant_class()})
-        .where(f"call_qual >= {float(min_call_qual)}D AND variant_class != 'invalid'")
-        .withColumns({"place": F.row_number().over(by_quality), "called": F.count("*").over(of_site)})
-        .where(f"place <= {PLOIDY}")
-        .withColumn("gt", F.expr("if(called > 1, '1/2', gt)"))
-        .select(*CALL_COLUMNS, "variant_class")
+    )
+    best = "min_by(struct(first, second, call_qual, read_depth, first_depth, second_depth), rank)"
+    called = "stack(2, second, second_depth, if(first = second, 0, first), first_depth) AS (allele, alt_depth)"
+    return (
+        per_pair.withColumn("rank", F.expr("struct(-round(call_qual, 6), first, second)"))
+        .groupBy("contig", "pos", "variants")
+        .agg(F.expr(f"{best} AS best"))
+        .select("contig", "variants", "best.*")
+        .selectExpr("*", "CASE first WHEN 0 THEN '0/1' WHEN second THEN '1/1' ELSE '1/2' END AS gt", called)
+        .where(f"allele > 0 AND call_qual >= {float(min_call_qual)}D")
+        .withColumn("variant", F.expr("get(variants, allele - 1)"))
+        .select("*", "variant.*")
+        .select(*CALL_COLUMNS, alleles.variant_class().alias("variant_class"))
     )
 
 
-def _variant_likelihoods(reads: DataFrame, loci: DataFrame) -> DataFrame:
-    """Per variant and read across it, the likelihood of the best haplotype where it is ``present`` and ``absent``."""
-    owned = f"filter(array_distinct(flatten(changes)), c -> {_IS_OWNED})"
-    carriers = "transform(changes, own -> array_contains(own, c))"
+def _allele_likelihoods(reads: DataFrame, loci: DataFrame) -> DataFrame:
+    """Per site and read across it: the ``variants``, and ``by_allele`` the likelihood of each one's best haplotype."""
+    is_plain = r"concat(c.ref_allele, c.alt_allele) RLIKE r'\A[ACGT]++\z'"
+    here = "filter(owned, c -> c.pos = site)"
+    carried = f"transform(changes, own -> array_position(transform({here}, c -> array_contains(own, c)), true))"
     loci = loci.selectExpr(
+        "*", f"sort_array(filter(array_distinct(flatten(changes)), c -> {_IS_OWNED} AND {is_plain})) AS owned"
+    ).selectExpr(
         "contig",
         *_LOCUS,
         "haplotypes",
-        f"transform({owned}, c -> named_struct('variant', c, 'carriers', {carriers})) AS variants",
+        f"""transform(array_distinct(owned.pos), site -> named_struct(
+            'pos', site,
+            'site_end', site + array_max(transform({here}, c -> length(c.ref_allele))),
+            'variants', {here},
+            'carried', {carried})) AS sites""",
     )
-    pieces = region_reads(reads, loci, _LOCUS).where("region_qual != ''")
-
-    def best(condition: str) -> str:
-        chosen = f"filter(likelihoods, (likelihood, i) -> {condition})"
-        return f"greatest(array_max({chosen}), array_max(likelihoods) - {MAX_LEAD}D)"
-
+    best = "array_max(filter(likelihoods, (likelihood, haplotype) -> carried[haplotype] = allele))"
+    floor = f"array_max(likelihoods) - {MAX_LEAD}D"
+    by_allele = f"transform(sequence(0, size(variants)), allele -> greatest({best}, {floor}))"
     return (
-        spread(pieces, "aln_id")
+        spread(region_reads(reads, loci, _LOCUS).where("region_qual != ''"), "aln_id")
         .withColumn("likelihoods", likelihood_list(partial(gapped, free_ends=True)))
-        .selectExpr("contig", "start_pos", "end_pos", "likelihoods", "inline_outer(variants)")
-        .where("start_pos < variant.pos + length(variant.ref_allele) AND variant.pos < end_pos")
-        .selectExpr(
-            "contig",
-            "variant.*",
-            f"{best('carriers[i]')} AS present",
-            f"{best('NOT carriers[i]')} AS absent",
-        )
+        .selectExpr("contig", "start_pos", "end_pos", "likelihoods", "inline_outer(sites)")
+        .where("start_pos < site_end AND pos < end_pos")
+        .selectExpr("contig", "pos", "variants", f"{by_allele} AS by_allele")
     )
