@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readloom.operators.skew import lookup
-from readloom.storage import glob, set_aside
+from readloom.storage import glob, hadoop_path, set_aside
 
 DELETED = "is_deleted"
 
@@ -19,8 +19,9 @@ DELETED = "is_deleted"
 class KeyedTable:
     """Each batch is a folder of changed rows that counts once Spark has marked it complete.
 
-    So a batch costs what it changes, a half-written one is invisible, and a repeated one is skipped. Every
-    ``snapshot_every`` batches the current rows are written out, and readers need nothing older than that.
+    So a batch costs what it changes, a half-written one is invisible, and a repeated one is skipped. Readers need
+    nothing older than the last *snapshot* of the current rows. One is taken when at least ``snapshot_every`` batches
+    have together grown as large as the last, so snapshots cost no more than the changes do.
     """
 
     spark: SparkSession
@@ -40,9 +41,19 @@ class KeyedTable:
         if batch in done:
             return
         self._write(changes, f"batch={batch}")
-        if self.snapshot_every and (len(done) + 1) % self.snapshot_every == 0:
+        if (len(done) + 1) % self.snapshot_every == 0 and self._has_outgrown_snapshot([*done, batch]):
             self._write(self.read(), f"snapshot={batch}")
 
+    def _has_outgrown_snapshot(self, batches: list[int]) -> bool:
+        def size(name: str) -> int:
+            fs, location = hadoop_path(self.spark, f"{self.path}/{name}")
+            return fs.getContentSummary(location).getLength()
+
+        if not (snapshots := self.batches("snapshot")):
+            return True
+        changed = sum(size(f"batch={batch}") for batch in batches if batch > snapshots[-1])
+        return changed >= size(f"snapshot={snapshots[-1]}")
+
     def changes(self, *batches: int) -> DataFrame:
         """The rows that the batches inserted or updated."""
         return _live(self.spark.read.parquet(*(f"{self.path}/batch={batch}" for batch in batches)))

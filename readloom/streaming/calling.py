@@ -10,42 +10,46 @@ from readloom.operators import calling, pileup
 from readloom.operators.filtering import passing_reads, trusted_reads
 from readloom.operators.intervals import JOIN_TILE, with_tiles
 from readloom.sinks.keyed_table import DELETED, KeyedTable
+from readloom.sinks.partitioned_table import PartitionedTable
 from readloom.streaming.job import StreamJob, for_each_batch
 
+# The genome is dealt to a bounded number of parts in stretches of this many tiles.
+PARTS = 4096
+TILES_PER_STRETCH = 2048
+
 _POSITION = ["contig", "pos"]
 
 
+def _part_of(tile: str) -> str:
+    return f"pmod(xxhash64(contig, {tile} div {TILES_PER_STRETCH}), {PARTS})"
+
+
 def running_snp_calls(
     reads: DataFrame, fragments: DataFrame, folder: str, min_call_qual: float = DEFAULT_MIN_CALL_QUAL
 ) -> StreamJob:
     """After each batch, the table ``calls`` equals the SNP calls of all reads so far.
 
     Site sums add up, so reads are not kept: a batch adds to the table ``sites``, and only the sites that it touches
-    are judged again, which may add, revise or withdraw their call.
+    are judged again, which may add, revise or withdraw their call. It reads only the parts of the genome where it lies.
     """
-    sites = KeyedTable(reads.sparkSession, f"{folder}/sites", _POSITION)
+    sites = PartitionedTable(reads.sparkSession, f"{folder}/sites", _part_of(f"pos div {JOIN_TILE}"), _POSITION)
     calls = KeyedTable(reads.sparkSession, f"{folder}/calls", _POSITION)
 
+    def judged(sums: DataFrame) -> DataFrame:
+        is_call = calling.is_snp_call(min_call_qual)
+        return calling.with_snp_genotypes(sums).selectExpr(*CALL_COLUMNS, f"NOT {is_call} AS {DELETED}")
+
     def update(rows: DataFrame, batch: int) -> None:
-        sums = pileup.partial_site_sums(trusted_reads(rows), fragments, calling.LIKELIHOOD_MEASURES)
-        sums = sums.withColumn("touched", F.lit(1))
-        if (stored := sites.read()) is not None:
-            sums = sums.unionByName(_near(stored, passing_reads(rows)).withColumn("touched", F.lit(0)))
-        sites.commit(pileup.add_up_sites(sums).where("touched > 0").drop("touched"), batch)
-
-        judged = calling.with_snp_genotypes(sites.changes(batch)).selectExpr(
-            *CALL_COLUMNS, f"NOT {calling.is_snp_call(min_call_qual)} AS {DELETED}"
-        )
-        changes = judged.where(f"NOT {DELETED}")
-        if (called := calls.read()) is not None:
-            changes = changes.unionByName(judged.where(DELETED).join(called, _POSITION, "left_semi"))
-        calls.commit(changes, batch)
+        reached = with_tiles(passing_reads(rows), "start_pos", "end_pos", JOIN_TILE).select("contig", "tile").distinct()
+        added = pileup.partial_site_sums(trusted_reads(rows), fragments, calling.LIKELIHOOD_MEASURES)
+        before = added.limit(0)
+        if batch > 0:
+            parts = [row[0] for row in reached.selectExpr(_part_of("tile")).distinct().collect()]
+            tiled = sites.read(parts, batch - 1).withColumn("tile", F.expr(f"pos div {JOIN_TILE}"))
+            before = tiled.join(reached, ["contig", "tile"], "left_semi").drop("tile")
+        sums = added.withColumn("touched", F.lit(1)).unionByName(before.withColumn("touched", F.lit(0)))
+        now = judged(sites.commit(pileup.add_up_sites(sums).where("touched > 0").drop("touched"), batch))
+        withdrawn = now.where(DELETED).join(judged(before).where(f"NOT {DELETED}"), _POSITION, "left_semi")
+        calls.commit(now.where(f"NOT {DELETED}").unionByName(withdrawn), batch)
 
     return StreamJob([for_each_batch(reads, folder, "calls", update)], calls.read)
-
-
-def _near(sites: DataFrame, reads: DataFrame) -> DataFrame:
-    """The sites on the tiles that the reads reach, so that a small batch does not shuffle the whole genome."""
-    reached = with_tiles(reads, "start_pos", "end_pos", JOIN_TILE).select("contig", "tile").distinct()
-    tiled = sites.withColumn("tile", F.expr(f"pos div {JOIN_TILE}"))
-    return tiled.join(reached, ["contig", "tile"], "left_semi").drop("tile")

@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 from readloom.functions import flags
 from readloom.operators.skew import lookup
 from readloom.sinks.keyed_table import DELETED, KeyedTable
-from readloom.storage import materialize
+from readloom.sinks.partitioned_table import PartitionedTable
+from readloom.storage import materialize, scratch_scope
 from readloom.streaming.job import StreamJob, for_each_batch
 
 DEFAULT_TOLERANCE = timedelta(minutes=10)
 
+_HOUR = timedelta(hours=1) // timedelta(microseconds=1)
+
 
 def pair_mates(reads: DataFrame, folder: str, tolerance: timedelta = DEFAULT_TOLERANCE) -> StreamJob:
     """Keep the table ``pairs``: first and second reads of one name and group that were aligned within ``tolerance``.
 
     A read is listed alone until a mate arrives, however late. Earlier reads wait in a table rather than in
-    executor state, and a batch looks only at the stretch of event time that it can match.
+    executor state, and a batch reads only the hours of event time that it can match.
     """
     reach = tolerance // timedelta(microseconds=1)
-    arrived = KeyedTable(reads.sparkSession, f"{folder}/arrived", ["aln_id"], snapshot_every=0)
+    arrived = PartitionedTable(reads.sparkSession, f"{folder}/arrived", f"moment div {_HOUR}")
     pairs = KeyedTable(reads.sparkSession, f"{folder}/pairs", ["first_id", "second_id"])
     has_mate = flags.has(flags.PAIRED) & flags.lacks(flags.NOT_PRIMARY) & F.col("read_name").isNotNull()
     mates = reads.where(has_mate).select(
@@ -37,12 +40,11 @@ def pair_mates(reads: DataFrame, folder: str, tolerance: timedelta = DEFAULT_TOL
     )
 
     def update(rows: DataFrame, batch: int) -> None:
-        arrived.commit(rows, batch)
-        new = arrived.changes(batch)
-        earliest, latest = new.selectExpr("coalesce(min(moment), 0)", "coalesce(max(moment), 0)").first()
-        within_reach = F.col("moment").between(earliest - reach, latest + reach)
-        matches = _matches(new, arrived.changes(*arrived.batches()).where(within_reach), reach)
-        pairs.commit(_pair_changes(new, materialize(matches, "matches")), batch)
+        new = arrived.commit(rows, batch)
+        hours = new.selectExpr(f"explode(sequence((moment - {reach}) div {_HOUR}, (moment + {reach}) div {_HOUR}))")
+        waiting = arrived.read((row[0] for row in hours.distinct().collect()), batch)
+        with scratch_scope(new.sparkSession):
+            pairs.commit(_pair_changes(new, materialize(_matches(new, waiting, reach), "matches")), batch)
 
     return StreamJob([for_each_batch(mates, folder, "pairs", update)], pairs.read)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from readloom.sinks.keyed_table import KeyedTable
+from readloom.sinks.partitioned_table import PartitionedTable
 from readloom.sources.dataset import Dataset
 from readloom.streaming import monitoring
 from readloom.streaming.calling import running_snp_calls
@@ -70,3 +71,17 @@ def results(spark, simulated, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_batch_borders_order_and_restarts_do_not_matter(results, model, name):
     assert_same_rows(results[name].result(), getattr(model, name)())
+
+
+def test_after_forty_batches_a_small_one_reads_only_a_few_pieces_of_its_own_part(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "key div 10", ["key"], max_pieces=8)
+    for batch in range(40):
+        keys = spark.range(1, numPartitions=1).selectExpr(f"explode(array({batch % 2}, {10 + 10 * batch})) AS key")
+        table.commit(keys.selectExpr("key", f"{batch} AS value"), batch)
+    assert_same_rows(table.commit(keys.limit(0), 39), [(1, 39), (400, 39)])
+
+    busy, quiet = table.read([0], 39), table.read([7, 99], 39)
+    assert_same_rows(busy, [(0, 38), (1, 39)])
+    assert_same_rows(quiet, [(70, 6)])
+    assert len(busy.inputFiles()) <= 8 and len(quiet.inputFiles()) == 1
+    assert all("part=0" in name for name in busy.inputFiles())
