@@ -58,7 +58,7 @@ def _of_rule(attribute: str) -> Column:
 
 
 def _matches(number: int, rule: Rule) -> Column:
-    """(rule, rank, advance, length) for each match; ``advance`` is the distance from the previous match's end to its."""
+    """(rule, rank, advance, length) for each match; ``advance`` leads from the previous match's end to its own."""
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
@@ -67,8 +67,9 @@ def _matches(number: int, rule: Rule) -> Column:
     )
 
     def lengths(match: Column, rank: Column) -> Column:
-        advance, length = F.length(match["gap"]) + F.length(match["whole"]), F.length(match["value"])
-        return F.struct(F.lit(number).alias("rule"), rank.alias("rank"), advance.alias("advance"), length.alias("length"))
+        advance = (F.length(match["gap"]) + F.length(match["whole"])).alias("advance")
+        length = F.length(match["value"]).alias("length")
+        return F.struct(F.lit(number).alias("rule"), rank.alias("rank"), advance, length)
 
     return F.when(F.col("text").rlike(rule.pattern), F.transform(found, lengths)).otherwise(F.array())
 

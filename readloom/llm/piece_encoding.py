@@ -1,9 +1,9 @@
 """Encode texts with a SentencePiece vocabulary of the merging kind (BPE), and decode them again.
 
 A text starts as its characters. Every pair of neighbours that spells a piece is on the *agenda*, ordered by the piece's
-score and then by position; the best pair is merged and its new neighbours are added, until the agenda is empty. No piece
-spans the start of a word, so each distinct word is merged once per worker. The sentencepiece library supplies the
-vocabulary and the normalization, decodes, and checks the ids of every batch.
+score and then by position; the best pair is merged and its new neighbours are added, until the agenda is empty.
+No piece spans the start of a word, so each distinct word is merged once per worker. The sentencepiece library supplies
+the vocabulary and the normalization, decodes, and checks the ids of every batch.
 """
 
 from __future__ import annotations

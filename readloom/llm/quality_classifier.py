@@ -50,7 +50,8 @@ def _features(strings: pa.Array, buckets: int) -> SparseRows:
 
     tokens = [hashes, shapes, np.full(len(repeating), _REPEATED_PAIR), length_classes[every_word]]
     columns = np.concatenate([(mix(some) >> 32) * buckets >> 32 for some in tokens]).astype(np.int64)
-    cells, tallies = np.unique(np.concatenate([rows, rows, repeating, every_word]) * buckets + columns, return_counts=True)
+    cells = np.concatenate([rows, rows, repeating, every_word]) * buckets + columns
+    cells, tallies = np.unique(cells, return_counts=True)
     row, column = np.divmod(cells, buckets)
     values = np.sqrt(tallies / np.maximum(counts, 1)[row]).astype(np.float32)
     return SparseRows(np.searchsorted(row, np.arange(len(counts) + 1)), column.astype(np.int32), values)

@@ -91,10 +91,11 @@ def measure(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50
 def sketch(measures: DataFrame) -> DataFrame:
     """(lang, source, signal, bucket, documents). The sketches of several deliveries merge by a plain union."""
     values = ", ".join(f"'{signal.name}', {signal.ratio}" for signal in SIGNALS)
+    bucket = F.expr(f"ceil(log({_GROWTH}d, greatest(value, {_SMALLEST_VALUE}d))) AS bucket")
     return (
         measures.where("NOT base_failed")
         .selectExpr("lang", "source", f"stack({len(SIGNALS)}, {values}) AS (signal, value)")
-        .groupBy("lang", "source", "signal", F.expr(f"ceil(log({_GROWTH}d, greatest(value, {_SMALLEST_VALUE}d))) bucket"))
+        .groupBy("lang", "source", "signal", bucket)
         .agg(F.count("*").alias("documents"))
     )
 

@@ -191,7 +191,8 @@ def _repeats_in_bucket(entries: pa.Table, length: int) -> pa.Table:
 def _repeats_of_crowded(entries: DataFrame, length: int) -> DataFrame:
     """The same rows for triggers with too many entries for one task, whose suffixes are dealt out one by one."""
     suffixes = entries.selectExpr("*", f"explode(sequence(0L, least(lead, length(bytes) - {length}))) AS first")
-    suffixes = suffixes.selectExpr("entry", "first", "copies", f"unhex(sha2(substr(bytes, int(first) + 1, {length}), 256)) passage")
+    passage = f"unhex(sha2(substr(bytes, int(first) + 1, {length}), 256)) AS passage"
+    suffixes = suffixes.selectExpr("entry", "first", "copies", passage)
     repeated = suffixes.groupBy("passage").agg(F.sum("copies").alias("total")).where("total > 1")
     return lookup(suffixes, repeated, ["passage"]).selectExpr("entry", "first", "first AS last")
 

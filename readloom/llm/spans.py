@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 _PAGE = 1024
 
 
-def bound(value: Column, body) -> Column:
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where the body uses it in a loop over an array."""
-    return F.transform(F.array(value), lambda name: body(name))[0]
+    return F.transform(F.array(value), body)[0]
 
 
 def merged(spans: Column) -> Column:

@@ -35,7 +35,8 @@ _CONFIDENCE = 3.0
 # Added to a neighbour's cosine distance, so that an identical example does not get an infinite vote.
 _SOFTENING = 0.05
 _DIGITS = 12
-_VOTES = "doc_id bigint, vote double, terms array<string>, neighbours array<struct<doc_id: bigint, toxic: int, cosine: double>>"
+_VOTES = """doc_id bigint, vote double, terms array<string>,
+            neighbours array<struct<doc_id: bigint, toxic: int, cosine: double>>"""
 
 
 @dataclass(frozen=True)
@@ -214,7 +215,7 @@ def _votes(docs: DataFrame, model: ToxicityModel, leave_own_out: bool = False) -
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit a logistic curve to the votes that the examples get from each other. One made-up vote of each kind steadies it."""
+    """Fit a logistic curve to the votes that the examples get from each other, plus one sure vote of each kind."""
     judged = _votes(examples, model, leave_own_out=True).select("doc_id", "vote").toArrow().sort_by("doc_id")
     votes = np.append(judged["vote"].to_numpy(), [0, 1])
     labels = np.append(model.examples.sort_by("doc_id")["label"].to_numpy(), [0, 1])

@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "ab " * 400,
 ]
 # Names that the operators use for their own intermediate and result columns.
-CLASHING = ["block", "bucket", "copies", "count", "end", "ids", "kept", "label", "page", "row", "score", "spans", "start"]
+CLASHING = "best block bucket copies count end ids kept label page row score spans start".split()
 
 
 def words(rng: random.Random, count: int) -> list[str]:

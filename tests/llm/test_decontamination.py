@@ -14,7 +14,8 @@ def test_hits_match_brute_force_however_the_benchmark_is_dealt(spark, automaton_
     rng = random.Random(1)
     first, second, nameless = (words(rng, 30) for _ in range(3))
     items = [(9, " ".join(first)), (10, " ".join(first[5:20] + second[:9])), (11, ", ".join(second))]
-    items += [(11, ", ".join(second)), (None, " ".join(nameless)), (12, "Two three"), (13, None), (14, "?!"), (15, "ab ab")]
+    items += [(11, ", ".join(second)), (None, " ".join(nameless))]
+    items += [(12, "Two three"), (13, None), (14, "?!"), (15, "ab ab")]
     texts = [*ODD_TEXTS, " ".join(first[:9]), " ".join(first[9:18]), "x" + " ".join(first[:10]), " ".join(nameless)]
     texts += [f"😀 {prose(rng, 20)} {'--'.join(first[3:25]).title()}. {' '.join(second)}", " ".join(first[:20] + second)]
     texts.append(f"{prose(rng, 300_000)} {' '.join(second[:10])}")
@@ -30,7 +31,7 @@ def test_hits_match_brute_force_however_the_benchmark_is_dealt(spark, automaton_
 
 def test_questions_and_answers_are_searched_apart(spark):
     # A made-up benchmark item.
-    benchmark = spark.createDataFrame([("q1", "What is blue?", "The sky")], "item_id string, question string, answer string")
+    benchmark = spark.createDataFrame([("q1", "What is blue?", "The sky")], ["item_id", "question", "answer"])
     docs = documents(spark, ["Né: WHAT, is blue", "blue the", "see the sky"])
     found = by_id(find_contamination(docs, benchmark, window=2, fields=["question", "answer"]))
     assert [found[number].spans for number in range(3)] == [[(4, 17)], [], [(4, 11)]]

@@ -12,11 +12,12 @@ from tests.llm.corpus import CLASHING
 
 VOCABULARY = "byte_bpe_50k.json"
 END = "<|endoftext|>"
+RULE = ("system", "Be brief.")
 ASK, YES, NO = ("user", "Is it so?"), ("assistant", "Yes, é 😀."), ("assistant", f"No{END}")
 # The chosen and the rejected turns, and how many of them are the prompt.
 PAIRS = [
     ([ASK, YES], [ASK, NO], 1),
-    ([("system", "Be brief."), ASK, YES, ASK, YES, ASK, YES], [("system", "Be brief."), ASK, YES, ASK, NO, ASK, YES], 4),
+    ([RULE, ASK, YES, ASK, YES, ASK, YES], [RULE, ASK, YES, ASK, NO, ASK, YES], 4),
     ([ASK, YES], [ASK, YES], 2),
     ([ASK, YES], [ASK, YES, ASK, NO], 2),
     ([YES, ASK, YES], [NO, ASK, YES], 0),
@@ -42,7 +43,8 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_trained_on(spark,
     )
     chosen = [*chosen[::-1], chosen[0], (None, 0, *ASK)]
     tables = turns(spark, chosen), turns(spark, rejected)
-    rows = format_preferences(*tables, tokenizer_file(VOCABULARY), turns_per_page=turns_per_page).orderBy("page").collect()
+    pages = format_preferences(*tables, tokenizer_file(VOCABULARY), turns_per_page=turns_per_page)
+    rows = pages.orderBy("page").collect()
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY}")
 
     def whole(key, column):

@@ -62,7 +62,7 @@ def test_held_out_texts_are_told_apart_by_their_true_nearest_examples(spark):
         query = vector(texts[key])
         cosines = [sum(weight * example.get(term, 0) for term, weight in query.items()) for example in examples]
         assert [one.cosine for one in row.neighbours] == pytest.approx(sorted(cosines, reverse=True)[:5])
-        assert all((one.cosine, one.toxic) == (pytest.approx(cosines[one.doc_id]), labels[one.doc_id]) for one in row.neighbours)
+        assert row.neighbours == [(near, labels[near], pytest.approx(cosines[near])) for near, _, _ in row.neighbours]
         assert set(row.terms) == set(query) - {None}
 
 
