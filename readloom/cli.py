@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from readloom.plans.cohort import call_cohort
-from readloom.plans.options import JobOptions
+from readloom.plans.exports import export_nested, merge_bam_files
+from readloom.plans.options import CALL_OPTIONS, COHORT_OPTIONS, PREPARE_OPTIONS, REGION_OPTIONS, JobOptions
 from readloom.plans.outputs import refuse_to_replace
 from readloom.plans.region_search import find_regions
 from readloom.plans.whole_genome import call_variants, prepare_reads
@@ -20,8 +21,17 @@ from readloom.sinks.tables import write_table
 from readloom.sources.dataset import Dataset
 from readloom.sources.schemas import TABLES
 
-JOBS = {"call": call_variants, "prepare": prepare_reads, "cohort": call_cohort, "regions": find_regions}
-
+# Each command's job and the settings that it takes.
+JOBS = {
+    "call": (call_variants, CALL_OPTIONS),
+    "prepare": (prepare_reads, PREPARE_OPTIONS),
+    "cohort": (call_cohort, COHORT_OPTIONS),
+    "regions": (find_regions, REGION_OPTIONS),
+    "merge": (merge_bam_files, ("quarantine_path",)),
+    "export": (export_nested, ("parquet_codec", "parquet_block_size")),
+}
+
+_DATASET_HELP = "folder with one Parquet table per name"
 _OPTION_TYPES = {"bool": bool, "int": int, "float": float, "str": str}
 
 
@@ -29,10 +39,15 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 
 
-def _add_job_arguments(command: argparse.ArgumentParser) -> None:
-    command.add_argument("reads", help="SAM or BAM files, or a Parquet table of reads")
-    command.add_argument("reference", help="FASTA files, or a Parquet table of fragments")
-    for option in fields(JobOptions):
+def _add_job_arguments(command: argparse.ArgumentParser, name: str, settings: Collection[str]) -> None:
+    if name == "export":
+        command.add_argument("dataset", help=_DATASET_HELP)
+    elif name == "merge":
+        command.add_argument("reads", help="BAM files")
+    else:
+        command.add_argument("reads", help="SAM or BAM files, or Parquet tables of reads")
+        command.add_argument("reference", help="FASTA files, or Parquet tables of fragments")
+    for option in (option for option in fields(JobOptions) if option.name in settings):
         kind = _OPTION_TYPES[option.type.removesuffix(" | None")]
         parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
         text = option.metadata["help"] + ("" if option.default is None else f" (default: {option.default})")
@@ -44,15 +59,15 @@ def _add_query_arguments(command: argparse.ArgumentParser) -> None:
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "queries:\n" + "\n".join(f"  {name}: {_summary(query)}" for name, query in queries.items())
     command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
-    command.add_argument("dataset", help="folder with one Parquet table per name")
+    command.add_argument("dataset", help=_DATASET_HELP)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, each with a flag per field of ``JobOptions``, and one that runs any query."""
+    """One subcommand per job, each with a flag per setting that it uses, and one that runs any query."""
     parser = argparse.ArgumentParser(prog="readloom", description="Short-read variant calling on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, job in JOBS.items():
-        _add_job_arguments(commands.add_parser(name, help=_summary(job)))
+    for name, (job, settings) in JOBS.items():
+        _add_job_arguments(commands.add_parser(name, help=_summary(job), allow_abbrev=False), name, settings)
     _add_query_arguments(commands.add_parser("query", help="Run a query on a dataset and store its rows as Parquet."))
     for command in commands.choices.values():
         command.add_argument("output", help="folder for the result; an existing one is set aside")
@@ -66,9 +81,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("readloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    options = JobOptions(**{name: value for name, value in vars(arguments).items() if name in CALL_OPTIONS})
     if arguments.command == "query":
         refuse_to_replace(spark, [arguments.output], map(Dataset(spark, arguments.dataset).path, TABLES))
         write_table(all_queries()[arguments.name](spark, arguments.dataset), arguments.output)
+    elif arguments.command == "export":
+        export_nested(spark, arguments.dataset, arguments.output, options.parquet)
+    elif arguments.command == "merge":
+        merge_bam_files(spark, arguments.reads, arguments.output, options.quarantine_path)
     else:
-        options = JobOptions(**{option.name: getattr(arguments, option.name) for option in fields(JobOptions)})
-        JOBS[arguments.command](spark, arguments.reads, arguments.reference, arguments.output, options)
+        job, _ = JOBS[arguments.command]
+        job(spark, arguments.reads, arguments.reference, arguments.output, options)

@@ -125,14 +125,16 @@ def find_duplicates(reads: DataFrame) -> DataFrame:
     return duplicate_ids(stored_duplicate_keys(reads))
 
 
+def apply_marks(reads: DataFrame) -> DataFrame:
+    """Make the duplicate flag follow the column ``is_duplicate``, in which null becomes false."""
+    marked = reads.fillna({"is_duplicate": False})
+    return marked.withColumn("flags", flags.with_bit(flags.DUPLICATE, "is_duplicate"))
+
+
 def with_marks(reads: DataFrame, duplicates: DataFrame) -> DataFrame:
     """Set ``is_duplicate`` and the duplicate flag on the reads listed in ``duplicates``, and clear them elsewhere."""
-    return (
-        reads.drop("is_duplicate")
-        .join(duplicates.selectExpr("aln_id", "true AS is_duplicate"), "aln_id", "left")
-        .fillna({"is_duplicate": False})
-        .withColumn("flags", flags.with_bit(flags.DUPLICATE, "is_duplicate"))
-    )
+    marks = duplicates.selectExpr("aln_id", "true AS is_duplicate")
+    return apply_marks(reads.drop("is_duplicate").join(marks, "aln_id", "left"))
 
 
 def mark_duplicates(reads: DataFrame) -> DataFrame:

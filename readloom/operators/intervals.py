@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readloom.operators.skew import lookup, salted_lookup
+from readloom.operators.skew import is_small, lookup, salted_lookup
 
 JOIN_TILE = 512
 MERGE_TILE = 16_384
@@ -15,6 +15,11 @@ MERGE_TILE = 16_384
 # Load is estimated before the reads are checked, so a stated end is believed only this far from the start.
 _CREDIBLE_SPAN = 100_000
 
+# A bitmap of the genome has one bit per cell. Its words are folded into a fixed number, which bounds its size.
+_CELL = 32
+_WORD_SPAN = 64 * _CELL
+_BITMAP_WORDS = 1 << 21
+
 # SQL for the start and the exclusive end of an interval.
 Span = tuple[str, str]
 
@@ -50,17 +55,30 @@ def overlap_join_reads(reads: DataFrame, intervals: DataFrame, span: Span, unche
     """``overlap_join`` for reads, of which any share may lie on one tile.
 
     Crowded tiles are found from the ``unchecked`` records that the reads stem from, which are far cheaper to scan.
+    If the intervals are too many to broadcast, a bitmap of them keeps most other reads out of the shuffle.
     """
     own_span = ("start_pos", "end_pos")
-    on_tiles = salted_lookup(
-        with_tiles(reads, *own_span, JOIN_TILE),
-        with_tiles(intervals, *span, JOIN_TILE),
-        tile_load(unchecked, JOIN_TILE),
-        row_id="aln_id",
-    )
+    tiled_reads, tiled_intervals = with_tiles(reads, *own_span, JOIN_TILE), with_tiles(intervals, *span, JOIN_TILE)
+    if not is_small(tiled_intervals):
+        bitmap = _with_bits(tiled_intervals, span).groupBy("word").agg(F.expr("bit_or(bits) AS taken"))
+        near = _with_bits(tiled_reads, own_span).join(F.broadcast(bitmap), "word").where("(bits & taken) != 0")
+        tiled_reads = near.select(*tiled_reads.columns)
+    on_tiles = salted_lookup(tiled_reads, tiled_intervals, tile_load(unchecked, JOIN_TILE), row_id="aln_id")
     return _overlapping(on_tiles, own_span, span, JOIN_TILE)
 
 
+def _with_bits(tiled: DataFrame, span: Span) -> DataFrame:
+    """Add the ``word`` of the bitmap that holds a row's tile, and the ``bits`` of it that its interval touches."""
+    (start, end), word_no = span, f"(tile div {_WORD_SPAN // JOIN_TILE})"
+    first = f"int(greatest({start} - {word_no} * {_WORD_SPAN}, 0) div {_CELL})"
+    last = f"int(least({end} - 1 - {word_no} * {_WORD_SPAN}, {_WORD_SPAN - 1}) div {_CELL})"
+    return tiled.selectExpr(
+        "*",
+        f"pmod(xxhash64(contig) div 2 + {word_no}, {_BITMAP_WORDS}) AS word",
+        f"shiftleft(-1L, {first}) & shiftrightunsigned(-1L, 63 - {last}) AS bits",
+    )
+
+
 def _overlapping(on_tiles: DataFrame, left_span: Span, right_span: Span, width: int) -> DataFrame:
     """A pair counts only in the tile where its overlap starts, so none comes twice."""
     (left_start, left_end), (right_start, right_end) = left_span, right_span

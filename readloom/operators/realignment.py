@@ -277,8 +277,11 @@ def find_moves(
     return new_alignments(score_reads(heeded(misfits)), options)
 
 
-def with_moves(reads: DataFrame, moves: DataFrame) -> DataFrame:
-    """All records with ``is_realigned``. A moved read keeps its old start and CIGAR in the tags OP and OC."""
+def apply_moves(reads: DataFrame) -> DataFrame:
+    """Replace the columns of ``new_alignments``, null for a read that stays, by their effect and ``is_realigned``.
+
+    A moved read keeps its old start and CIGAR in the tags OP and OC.
+    """
     changes = {
         "is_realigned": "new_cigar IS NOT NULL",
         "start_pos": "coalesce(new_start, start_pos)",
@@ -289,11 +292,8 @@ def with_moves(reads: DataFrame, moves: DataFrame) -> DataFrame:
         changes["tags"] = """if(new_cigar IS NULL, tags, concat(
             filter(coalesce(tags, array()), tag -> (tag RLIKE '^O[PC]:') IS NOT TRUE),
             array('OP:i:' || (start_pos + 1), 'OC:Z:' || cigar)))"""
-    return (
-        reads.join(moves, "aln_id", "left")
-        .withColumns({name: F.expr(change) for name, change in changes.items()})
-        .drop("new_start", "new_end", "new_cigar")
-    )
+    moved = reads.withColumns({name: F.expr(change) for name, change in changes.items()})
+    return moved.drop("new_start", "new_end", "new_cigar")
 
 
 def realign(
@@ -304,4 +304,5 @@ def realign(
     min_mapq: int = DEFAULT_MIN_MAPQ,
 ) -> DataFrame:
     """All records, with those that are fit for calling realigned to their own indels or to the ``known`` ones."""
-    return with_moves(reads, find_moves(trusted_reads(reads, min_mapq), fragments, known, options))
+    moves = find_moves(trusted_reads(reads, min_mapq), fragments, known, options)
+    return apply_moves(reads.join(moves, "aln_id", "left"))

@@ -16,10 +16,10 @@ from readloom.functions import flags
 from readloom.functions.qualities import empirical_quality
 from readloom.functions.text import piece
 from readloom.kernels.covariates import MAX_NEW_QUALITY, MIN_NEW_QUALITY, apply_shifts, count_observations, shift_tables
-from readloom.operators.alignments import blocks_on_reference
+from readloom.operators.alignments import blocks_on_own_reference, blocks_on_reference
 from readloom.operators.filtering import with_soundness
 from readloom.operators.genome import reference_tiles
-from readloom.operators.skew import lookup
+from readloom.operators.skew import MAX_BROADCAST_ROWS, lookup
 from readloom.storage import materialize, materialize_measured
 
 MIN_OBSERVATIONS = 100
@@ -47,19 +47,22 @@ def _cycle_at(offset: str) -> str:
 
 
 def partial_observations(reads: DataFrame, masked_tiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts per task, ready for ``sum_observations``."""
+    """Counts per task, ready for ``sum_observations``. Reads with a masked ``ref_text`` need no join with the tiles."""
     labels = ["read_group", *by]
     sequenced_before = piece("'N' || seq || 'N'", f"block_offset + if({_IS_REVERSE}, block_size + 1, 0)", 1)
-    blocks = blocks_on_reference(
-        reads.where(flags.lacks(flags.UNUSABLE)),
-        masked_tiles,
-        [
-            *labels,
-            f"{_IS_REVERSE} AS is_reverse",
-            f"{_cycle_at('block_offset')} AS first_cycle",
-            f"{sequenced_before} AS lead",
-        ],
-    ).selectExpr(
+    keep = [
+        *labels,
+        f"{_IS_REVERSE} AS is_reverse",
+        f"{_cycle_at('block_offset')} AS first_cycle",
+        f"{sequenced_before} AS lead",
+    ]
+    usable = reads.where(flags.lacks(flags.UNUSABLE))
+    if "ref_text" in reads.columns:
+        joined = blocks_on_reference(usable.where("ref_text IS NULL"), masked_tiles, keep)
+        blocks = blocks_on_own_reference(usable.where("ref_text IS NOT NULL"), keep).unionByName(joined)
+    else:
+        blocks = blocks_on_reference(usable, masked_tiles, keep)
+    blocks = blocks.selectExpr(
         *labels,
         "is_reverse",
         "first_cycle",
@@ -169,6 +172,8 @@ def _correct_by_shuffle(reads: DataFrame, per_group: DataFrame) -> DataFrame:
     """Each read group is cut into slices of bounded size, and each slice gets a copy of the group's corrections."""
     slices = f"int(ceil(greatest(sum(octet_length(seq)) / {BASES_PER_SLICE}, count(*) / {READS_PER_SLICE})))"
     sizes = reads.groupBy("read_group").agg(F.expr(f"{slices} AS slices"))
+    sizes, groups = materialize_measured(sizes, "group-sizes", F.count("*"))
+    sizes = F.broadcast(sizes) if groups <= MAX_BROADCAST_ROWS else sizes
     sliced = lookup(reads, sizes, ["read_group"], null_safe=True).selectExpr("*", "pmod(hash(aln_id), slices) AS slice")
     copies = lookup(per_group, sizes, ["read_group"], null_safe=True).selectExpr(
         "read_group", "explode(sequence(0, slices - 1)) AS slice", "shift_table"

@@ -8,59 +8,73 @@ from pyspark.sql import functions as F
 from readloom.functions.alleles import VARIANT_KEY
 from readloom.operators import calling
 from readloom.operators.filtering import SOUND, passing_reads, with_soundness
-from readloom.operators.skew import lookup
-from readloom.plans.options import JobOptions
+from readloom.operators.skew import measured_lookup, spread
+from readloom.plans.options import COHORT_OPTIONS, JobOptions
 from readloom.plans.outputs import quarantine, refuse_to_replace
 from readloom.plans.stages import logged
 from readloom.sinks import vcf
-from readloom.sources.inputs import load_genome, load_reads
+from readloom.sinks.tables import write_table
+from readloom.sources.inputs import Loaded, load_genome, load_reads
 from readloom.sources.lines import Paths
-from readloom.storage import materialize, side_by_side
+from readloom.storage import materialize, materialize_measured, scratch_scope, side_by_side
 
-# Every line of the VCF file has a column per sample.
-MAX_SAMPLES = 100_000
+VARIANTS_PER_BLOCK = 1000
 
 
-def joint_genotypes(reads: DataFrame, fragments: DataFrame, min_call_qual: float) -> tuple[DataFrame, list[str]]:
-    """One row per SNP called in any ``sample_name`` of the passing reads and per sample; and the samples, in order."""
-    samples = [row[0] for row in reads.select("sample_name").distinct().orderBy("sample_name").take(MAX_SAMPLES + 1)]
-    if len(samples) > MAX_SAMPLES:
-        raise ValueError(f"more than {MAX_SAMPLES} samples do not fit one VCF file")
+def joint_genotypes(reads: DataFrame, samples: DataFrame, fragments: DataFrame, min_call_qual: float) -> DataFrame:
+    """One row per SNP called in any ``sample_name`` of the passing reads and per row of ``samples``.
+
+    The variants are dealt to blocks and each block gets a copy of the samples, so neither side has to be small.
+    """
     called = calling.snp_call_sites(reads, fragments, by=["sample_name"], min_call_qual=min_call_qual)
-    variants = materialize(called.select(*VARIANT_KEY).distinct(), "variants")
-    wanted = variants.withColumn("sample_name", F.explode(F.lit(samples).cast("array<string>")))
-    return calling.genotype_from_evidence(wanted, calling.allele_evidence(reads, variants, ["sample_name"])), samples
+    variants, count = materialize_measured(called.select(*VARIANT_KEY).distinct(), "variants", F.count("*"))
+    blocks = count // VARIANTS_PER_BLOCK + 1
+    dealt = spread(variants.withColumn("block", F.pmod(F.xxhash64(*VARIANT_KEY), F.lit(blocks))), "block")
+    wanted = dealt.join(samples.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block"), "block").drop("block")
+    return calling.genotype_from_evidence(wanted, calling.allele_evidence(reads, variants, ["sample_name"]))
+
+
+def _reads_of_samples(spark: SparkSession, loaded: Loaded, options: JobOptions) -> DataFrame:
+    if options.read_groups:
+        declared, key = spark.read.parquet(options.read_groups), ["read_group"]
+    elif loaded.read_groups is not None:
+        declared = loaded.read_groups
+        key = [name for name in ("file_name", "read_group") if name in loaded.rows.columns]
+    else:
+        raise ValueError("a table of reads needs the option read_groups to tell the samples apart")
+    samples = declared.groupBy(*key).agg(F.min("sample_name").alias("sample_name")).dropna()
+    passing = passing_reads(with_soundness(loaded.rows), options.min_mapq, options.read_filter)
+    return measured_lookup(passing, samples, key, "aln_id").select(
+        "aln_id", "sample_name", "contig", "start_pos", "end_pos", "cigar", "seq", "qual", SOUND
+    )
 
 
 def call_cohort(
     spark: SparkSession, reads_path: Paths, reference_path: Paths, output_path: str, options: JobOptions = JobOptions()
 ) -> DataFrame:
-    """Write one VCF file with a column per sample, from reads that are taken as already prepared.
+    """Genotype all samples together, from reads that are taken as already prepared.
 
-    A read's sample is that of its read group, in its own file's header or in ``options.read_groups``.
+    The output is VCF with a column per sample, or a table with a row per variant and sample. A read's sample is that
+    of its read group, in its own file's header or in ``options.read_groups``.
     """
+    options.refuse_all_but(COHORT_OPTIONS)
     refuse_to_replace(spark, [output_path, options.quarantine_path], [reads_path, reference_path, options.read_groups])
-    with logged("load"):
-        loaded, genome = side_by_side(
-            spark,
-            lambda: load_reads(spark, reads_path),
-            lambda: load_genome(spark, reference_path, options.fragment_length),
-        )
-        if options.read_groups:
-            samples, key = spark.read.parquet(options.read_groups), ["read_group"]
-        elif loaded.read_groups is not None:
-            samples, key = loaded.read_groups, ["file_name", "read_group"]
-        else:
-            raise ValueError("a table of reads needs the option read_groups to tell the samples apart")
-        passing = passing_reads(with_soundness(loaded.rows), options.min_mapq, options.read_filter)
-        reads = lookup(passing, samples.select(*key, "sample_name").dropna(), key).select(
-            "aln_id", "sample_name", "contig", "start_pos", "end_pos", "cigar", "seq", "qual", SOUND
-        )
-        reads = materialize(reads, "reads")
-    with logged("call"):
-        genotypes, names = joint_genotypes(reads, genome, options.min_call_qual)
-        genotypes = materialize(genotypes, "genotypes")
-    with logged("write"):
-        vcf.write_vcf(vcf.cohort_records(genotypes), genome, names, output_path, options.output_format != "vcf-parts")
-        quarantine([loaded.rejects], output_path, options.quarantine_path)
+    with scratch_scope(spark) as keep:
+        with logged("load"):
+            loaded, genome = side_by_side(
+                spark,
+                lambda: load_reads(spark, reads_path),
+                lambda: load_genome(spark, reference_path, options.fragment_length),
+            )
+            reads = materialize(_reads_of_samples(spark, loaded, options), "reads")
+            samples = reads.select("sample_name").distinct()
+        with logged("call"):
+            genotypes = keep(joint_genotypes(reads, samples, genome, options.min_call_qual), "genotypes")
+        with logged("write"):
+            if options.output_format == "parquet":
+                genotypes = write_table(genotypes, output_path, ["contig"], parquet=options.parquet)
+            else:
+                merge = options.output_format == "vcf"
+                vcf.write_vcf(vcf.cohort_records(genotypes), genome, samples, output_path, merge)
+            quarantine([loaded.rejects], output_path, options.quarantine_path)
     return genotypes

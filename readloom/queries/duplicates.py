@@ -39,7 +39,8 @@ def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_duplicates(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Write the records that are not duplicates, and return them as stored."""
     kept = duplicates.remove_duplicates(Dataset(spark, data_dir).reads)
-    stored = write_table(kept, f"{scratch_folder(spark, 'deduplicated')}/reads", partitions=partitions)
+    kept = kept.repartition(partitions) if partitions else kept
+    stored = write_table(kept, f"{scratch_folder(spark, 'deduplicated')}/reads")
     return stored.select("aln_id", "read_name", "library", "flags", "contig", "start_pos")
 
 

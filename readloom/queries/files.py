@@ -1,4 +1,4 @@
-"""Raw files in, text files out."""
+"""Raw files in, and files for other tools out."""
 
 from __future__ import annotations
 
@@ -6,41 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators.fragments import DEFAULT_FRAGMENT_LENGTH
 from readloom.plans.call_store import current_calls, latest_verdicts
+from readloom.plans.exports import export_nested, merge_bam_files
 from readloom.plans.outputs import quarantine
 from readloom.sinks.sam import sorted_records, write_sam
-from readloom.sinks.tables import write_table
-from readloom.sinks.vcf import sample_file_lines, write_sample_files
+from readloom.sinks.tables import ParquetOptions, write_table
+from readloom.sinks.vcf import write_sample_files
 from readloom.sources import fasta, sam
-from readloom.sources.archive import path_list, restore_binary_files, restore_text_files, with_archived_names
+from readloom.sources.archive import Restored, restore_binary_files, restore_text_files
 from readloom.sources.bam import read_bam
 from readloom.sources.dataset import Dataset
 from readloom.sources.vcf import read_vcf
 from readloom.storage import scratch_folder
 
 
-def _store(rows: DataFrame, rejects: DataFrame, *partition_by: str) -> DataFrame:
+def _store(files: Restored, rows: DataFrame, rejects: DataFrame, *partition_by: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'ingest')}/table"
-    stored = write_table(with_archived_names(rows), path, partition_by)
-    quarantine([with_archived_names(rejects)], path)
+    stored = write_table(files.with_archived_names(rows), path, partition_by)
+    quarantine([files.with_archived_names(rejects)], path)
     return stored
 
 
 def sam_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived SAM files as a table of alignments, partitioned by contig; bad lines go to a quarantine."""
-    loaded = sam.read_sam(spark, restore_text_files(Dataset(spark, data_dir).table("sam_lines")))
-    return _store(loaded.records, loaded.rejects, "contig")
+    files = restore_text_files(Dataset(spark, data_dir).table("sam_lines"))
+    loaded = sam.read_sam(spark, files.folder)
+    return _store(files, loaded.records, loaded.rejects, "contig")
 
 
 def bam_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived BAM files as a table of alignments, partitioned by contig; damaged files go to a quarantine."""
-    loaded = read_bam(spark, restore_binary_files(Dataset(spark, data_dir).table("bam_files"), "bam"))
-    return _store(loaded.records, loaded.rejects, "contig")
+    files = restore_binary_files(Dataset(spark, data_dir).table("bam_files"), "bam")
+    loaded = read_bam(spark, files.folder)
+    return _store(files, loaded.records, loaded.rejects, "contig")
 
 
 def vcf_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived VCF files as one table of known variants; bad lines go to a quarantine."""
-    folder = restore_text_files(Dataset(spark, data_dir).table("vcf_lines"))
-    return _store(*read_vcf(spark, path_list(spark, folder)))
+    files = restore_text_files(Dataset(spark, data_dir).table("vcf_lines"))
+    return _store(files, *read_vcf(spark, files.path_list()))
 
 
 def sam_header_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def sam_header_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fasta_fragments(spark: SparkSession, data_dir: str, fragment_length: int = DEFAULT_FRAGMENT_LENGTH) -> DataFrame:
     """The archived FASTA files as a table of numbered fragments."""
-    folder = restore_text_files(Dataset(spark, data_dir).table("fasta_lines"))
+    folder = restore_text_files(Dataset(spark, data_dir).table("fasta_lines")).folder
     return write_table(fasta.read_fasta(spark, folder, fragment_length), f"{scratch_folder(spark, 'ingest')}/table")
 
 
@@ -69,6 +72,30 @@ def sam_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_vcf_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each sample's current calls as one sorted VCF file, and return the lines."""
-    lines = sample_file_lines(current_calls(latest_verdicts(Dataset(spark, data_dir).table("archived_calls"))))
-    write_sample_files(lines, f"{scratch_folder(spark, 'export')}/vcf")
-    return lines
+    calls = current_calls(latest_verdicts(Dataset(spark, data_dir).table("archived_calls")))
+    return write_sample_files(calls, f"{scratch_folder(spark, 'export')}/vcf")
+
+
+def merged_bam_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archived BAM files into one sorted, indexed file with duplicates marked, and read its records back."""
+    files = restore_binary_files(Dataset(spark, data_dir).table("bam_files"), "bam")
+    merged = merge_bam_files(spark, files.folder, f"{scratch_folder(spark, 'export')}/bam")
+    return read_bam(spark, merged).records.drop("file_name")
+
+
+def nested_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store reads, reference and known sites as nested Avro-style Parquet, and read some fields of the reads back."""
+    stored = export_nested(spark, data_dir, f"{scratch_folder(spark, 'export')}/nested", ParquetOptions("zstd"))
+    return stored["reads"].selectExpr(
+        "aln_id",
+        "contig.contigName AS contig_name",
+        "contig.contigLength AS contig_length",
+        "mateContig.contigLength AS mate_contig_length",
+        "`start` AS start_pos",
+        "`end` AS end_pos",
+        "readMapped AS read_mapped",
+        "mateMapped AS mate_mapped",
+        "primaryAlignment AS primary_alignment",
+        "attributes",
+        "recordGroupSample AS sample_name",
+    )

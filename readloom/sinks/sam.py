@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from readloom.functions.validity import UNKNOWN_MAPQ
 from readloom.operators.genome import contig_lengths
 from readloom.operators.ordering import with_row_numbers
-from readloom.sinks.text import fixed_lines, write_sorted
+from readloom.sinks.text import fixed_lines, sort_lines, write_parts
+from readloom.storage import pinned
 
 VERSION_LINE = "@HD\tVN:1.6\tSO:coordinate"
 
@@ -35,7 +36,10 @@ def sorted_records(reads: DataFrame) -> DataFrame:
 
 
 def write_sam(records: DataFrame, fragments: DataFrame, read_groups: DataFrame, folder: str) -> None:
-    """Replace ``folder`` by text files that, joined in name order, are a header and the ``sorted_records``."""
+    """Replace ``folder`` by text files that, joined in name order, are a header and the ``sorted_records``.
+
+    The records are written from the ranges that they already lie in.
+    """
     contigs = contig_lengths(fragments).selectExpr(
         "1 AS section", "contig AS name", r"concat('@SQ\tSN:', contig, '\tLN:', contig_length) AS line_text"
     )
@@ -45,9 +49,6 @@ def write_sam(records: DataFrame, fragments: DataFrame, read_groups: DataFrame,
         r"""concat_ws('\t', '@RG', 'ID:' || read_group, 'SM:' || sample_name, 'LB:' || library, 'PU:' || platform_unit)
             AS line_text""",
     )
-    lines = (
-        fixed_lines(records.sparkSession, [VERSION_LINE], section=0)
-        .unionByName(contigs.unionByName(groups), allowMissingColumns=True)
-        .unionByName(records.selectExpr("3 AS section", "record_no AS line_no", "line_text"), allowMissingColumns=True)
-    )
-    write_sorted(lines, ["section", "line_no", "name"], folder)
+    version = fixed_lines(records.sparkSession, [VERSION_LINE], section=0)
+    header = sort_lines(version.unionByName(contigs.union(groups), allowMissingColumns=True), ["section", "name"])
+    write_parts(pinned(header).select("line_text").union(records.select("line_text")), folder)

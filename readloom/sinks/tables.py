@@ -3,34 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from readloom.storage import set_aside
 
+PARQUET_CODECS = ("snappy", "zstd", "gzip", "lz4_raw", "uncompressed")
+
+
+@dataclass(frozen=True)
+class ParquetOptions:
+    """How Parquet files are compressed, and how many bytes a row group holds."""
+
+    codec: str = "snappy"
+    block_size: int = 128 << 20
+
+    def __post_init__(self) -> None:
+        if self.codec not in PARQUET_CODECS or self.block_size < 1:
+            raise ValueError(f"the codec must be one of {PARQUET_CODECS}, and the block size positive")
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Spread the rows in ranges of ``order``. Spark computes the rows once more to sample the borders."""
+    return rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+
 
 def write_table(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
-    partitions: int | None = None,
+    parquet: ParquetOptions = ParquetOptions(),
 ) -> DataFrame:
     """Write Parquet and return the table as stored.
 
-    With ``sort_by`` the rows are spread in ranges of all the columns, so a large partition folder is written by many
-    tasks. ``partitions`` fixes the number of tasks.
+    With ``sort_by``, the rows must lie ``in_ranges`` of all the columns; a large partition folder is then written by
+    many tasks.
     """
-    order = [*partition_by, *sort_by]
     if sort_by:
-        rows = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
-        rows = rows.sortWithinPartitions(*order)
-    elif partitions:
-        rows = rows.repartition(partitions)
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     elif partition_by:
         rows = rows.hint("rebalance", *partition_by)
     set_aside(rows.sparkSession, path)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("append").option("parquet.block.size", parquet.block_size)
+    writer.partitionBy(*partition_by).parquet(path, compression=parquet.codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

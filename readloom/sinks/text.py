@@ -20,26 +20,30 @@ def fixed_lines(spark: SparkSession, texts: Sequence[str], section: int) -> Data
     return spark.range(1, numPartitions=1).select(F.lit(section).alias("section"), lines)
 
 
-def write_sorted(lines: DataFrame, order: Sequence[str], folder: str, by: str | None = None, **options: str) -> None:
-    """Replace ``folder`` by part files whose ``line_text``, joined in name order, follows ``order``.
+def sort_lines(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The lines in ranges that follow each other in ``order``."""
+    return lines.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    With ``by``, each value of that column gets a subfolder.
+
+def write_parts(in_order: DataFrame, folder: str, by: str | None = None, **options: str) -> None:
+    """Replace ``folder`` by part files that, joined in name order, hold the ``line_text`` of rows that are sorted.
+
+    With ``by``, which they must be sorted by first, each value of that column gets a subfolder.
     """
     groups = [by] if by else []
-    in_order = lines.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    set_aside(lines.sparkSession, folder)
+    set_aside(in_order.sparkSession, folder)
     writer = in_order.select(*groups, "line_text").write.mode("append").partitionBy(*groups)
     writer.options(**options).text(folder, compression="none")
 
 
-def write_merged(lines: DataFrame, order: Sequence[str], folder: str, file_name: str, by: str | None = None) -> None:
-    """``write_sorted``, with the parts of each folder joined into one file. That file appears only when complete.
+def write_merged(in_order: DataFrame, folder: str, file_name: str, by: str | None = None) -> None:
+    """``write_parts``, with the parts of each folder joined into one file. That file appears only when complete.
 
     HDFS joins the parts without moving a byte. Elsewhere ``concat`` is missing or means something else, and a task
     per file copies them.
     """
-    spark = lines.sparkSession
-    write_sorted(lines, order, folder, by, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    spark = in_order.sparkSession
+    write_parts(in_order, folder, by, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
     can_join = as_uri(spark, folder).startswith("hdfs:")
     to_copy = {}
     for own_folder, written in groupby(glob(spark, folder, "*/part-*" if by else "part-*"), dirname):
@@ -63,8 +67,8 @@ def _join_in_place(spark: SparkSession, parts: list[str], target: str) -> None:
     rename(spark, first, target)
 
 
-def _join_by_copy(spark: SparkSession, parts_by_target: dict[str, list[str]]) -> None:
-    """Copy the parts that this run has just written into their targets, and then drop them."""
+def copy_together(spark: SparkSession, parts_by_target: dict[str, list[str]]) -> None:
+    """Make each target the concatenation of its parts, with one task per target."""
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,6 +82,11 @@ def _join_by_copy(spark: SparkSession, parts_by_target: dict[str, list[str]]) ->
     ]
     listed = spark.createDataFrame(pa.Table.from_pylist(jobs))
     run_for_effect(listed.mapInArrow(copy, listed.schema))
+
+
+def _join_by_copy(spark: SparkSession, parts_by_target: dict[str, list[str]]) -> None:
+    """Copy the parts that this run has just written into their targets, and then drop them."""
+    copy_together(spark, parts_by_target)
     for parts in parts_by_target.values():
         for fs, part in (hadoop_path(spark, part) for part in parts):
             fs.delete(part, False)

@@ -1,39 +1,61 @@
 """Restore raw files that are archived as table rows, so that the file readers can load them.
 
-An archived name may be any text, so on disk it is spelled in hexadecimal. That is safe on every file system and
-keeps the order of the names.
+An archived name may be any text of any length, so on disk a file is named by its rank among the names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.kernels.files import new_file
-from readloom.sinks.text import write_sorted
+from readloom.operators.ordering import with_row_numbers
+from readloom.operators.skew import MAX_BROADCAST_ROWS, lookup
+from readloom.sinks.text import sort_lines, write_parts
 from readloom.storage import as_uri, glob, run_for_effect, scratch_folder
 
-_STORED_NAME = "'x' || hex(file_name) AS archived"
-_ARCHIVED_NAME = "string(unhex(regexp_extract(file_name, '.*/archived=x([0-9A-F]*)', 1)))"
 
+class Restored(NamedTuple):
+    """A new scratch folder of files, and their ``names``: each file_name and what it is ``archived`` as on disk."""
 
-def restore_text_files(lines: DataFrame) -> str:
-    """Write rows of (file_name, line_no, line_text) below a new scratch folder, and return the folder.
+    folder: str
+    names: DataFrame
+
+    def path_list(self) -> str:
+        """The files as a comma-separated list; the folder itself if it has none."""
+        return ",".join(glob(self.names.sparkSession, self.folder, "archived=*")) or self.folder
+
+    def with_archived_names(self, rows: DataFrame) -> DataFrame:
+        """Turn ``file_name`` from the URI of a restored file back into its name in the archive."""
+        on_disk = rows.withColumn("archived", F.regexp_extract("file_name", ".*/archived=(x[0-9]+)", 1))
+        return lookup(on_disk.drop("file_name"), self.names, ["archived"]).select(*rows.columns)
+
+
+def _names(archive: DataFrame) -> DataFrame:
+    ranked, count = with_row_numbers(archive.select("file_name").distinct(), ["file_name"], "rank")
+    names = ranked.selectExpr("file_name", "format_string('x%012d', rank) AS archived")
+    return F.broadcast(names) if count <= MAX_BROADCAST_ROWS else names
+
+
+def restore_text_files(lines: DataFrame) -> Restored:
+    """Write rows of (file_name, line_no, line_text) as files.
 
     Each file becomes a folder of parts, so a large one is written by many tasks.
     """
-    folder = f"{scratch_folder(lines.sparkSession, 'text')}/files"
-    write_sorted(lines.selectExpr(_STORED_NAME, "line_no", "line_text"), ["line_no"], folder, by="archived")
-    return folder
+    restored = Restored(f"{scratch_folder(lines.sparkSession, 'text')}/files", _names(lines))
+    named = lookup(lines, restored.names, ["file_name"])
+    write_parts(sort_lines(named, ["archived", "line_no"]), restored.folder, by="archived")
+    return restored
 
 
-def restore_binary_files(files: DataFrame, extension: str) -> str:
-    """Write rows of (file_name, file_bytes) as files below a new scratch folder, and return the folder."""
-    folder = scratch_folder(files.sparkSession, extension)
-    uri = as_uri(files.sparkSession, folder)
+def restore_binary_files(files: DataFrame, extension: str) -> Restored:
+    """Write rows of (file_name, file_bytes) as files."""
+    restored = Restored(scratch_folder(files.sparkSession, extension), _names(files))
+    uri = as_uri(files.sparkSession, restored.folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -42,15 +64,5 @@ def restore_binary_files(files: DataFrame, extension: str) -> str:
                     stream.write(content.as_py())
             yield batch.select(["archived"])
 
-    run_for_effect(files.selectExpr(_STORED_NAME, "file_bytes").mapInArrow(write, "archived string"))
-    return folder
-
-
-def path_list(spark: SparkSession, folder: str) -> str:
-    """The restored files of a folder as a comma-separated list; the folder itself if it has none."""
-    return ",".join(glob(spark, folder, "archived=*")) or folder
-
-
-def with_archived_names(rows: DataFrame) -> DataFrame:
-    """Turn ``file_name`` from the URI of a restored file back into its name in the archive."""
-    return rows.withColumn("file_name", F.expr(_ARCHIVED_NAME))
+    run_for_effect(lookup(files, restored.names, ["file_name"]).mapInArrow(write, "archived string"))
+    return restored

@@ -1,12 +1,18 @@
-"""Load a job's inputs by path. The format is told from the files' names: anything not text or BAM is Parquet."""
+"""Load a job's inputs by path. A list may mix formats, and every file in it is either read or stops the job.
+
+The format is told from each file's name, in any case. Indexes and checksums are skipped, and whatever else is not text
+or BAM must be Parquet.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from fnmatch import fnmatchcase
 from functools import partial, reduce
 from posixpath import basename
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +20,21 @@ from pyspark.sql.types import StringType
 
 from readloom.operators.filtering import with_soundness
 from readloom.operators.fragments import DEFAULT_FRAGMENT_LENGTH
-from readloom.operators.skew import lookup
+from readloom.operators.genome import contig_lengths
+from readloom.operators.skew import salted_lookup
 from readloom.sources import nested
 from readloom.sources.bam import read_bam
 from readloom.sources.fasta import read_fasta
 from readloom.sources.lines import TEXT_PARTS, Paths, file_listing, numbered_files, split_paths
 from readloom.sources.sam import read_sam
 from readloom.sources.vcf import read_vcf
-from readloom.storage import materialize, side_by_side
+from readloom.storage import literal_path, materialize_outcome, scratch_scope, side_by_side
 
 SAM_FILES = ("*.sam", "*.sam.gz", TEXT_PARTS)
 BAM_FILES = ("*.bam",)
 FASTA_FILES = ("*.fa", "*.fasta", "*.fna", "*.fa.gz", "*.fasta.gz", "*.fna.gz", TEXT_PARTS)
 VCF_FILES = ("*.vcf", "*.vcf.gz", TEXT_PARTS)
+INDEX_FILES = ("*.bai", "*.csi", "*.sbi", "*.tbi", "*.idx", "*.fai", "*.gzi", "*.dict", "*.md5")
 
 # An aln_id is the number of the record's file times this, plus the record's number in the file.
 RECORDS_PER_FILE = 1 << 38
@@ -40,69 +48,112 @@ class Loaded(NamedTuple):
     read_groups: DataFrame | None = None
 
 
-def _pattern(files: list[str], kinds: tuple[str, ...]) -> str | None:
-    """A glob that picks the files of these kinds from among indexes and the like; None if all are others."""
-    found = not files or any(fnmatchcase(basename(name), kind) for name in files for kind in kinds)
-    return f"{{{','.join(kinds)}}}" if found else None
-
-
 def union_all(parts: list[DataFrame]) -> DataFrame:
     """The rows of all parts, with nulls for the columns that a part lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _read_tables(spark: SparkSession, paths: Paths, from_nested: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Parquet tables in either layout. A ``contig`` that is a folder name is text, even if it looks like a number."""
+def _is_of(name: str, kinds: Sequence[str]) -> bool:
+    return any(fnmatchcase(basename(name).lower(), kind) for kind in kinds)
+
+
+class _Listing:
+    """The files of an input, and the Parquet ``tables`` among them: all that are not of the ``known`` kinds."""
+
+    def __init__(self, spark: SparkSession, paths: Paths, known: Sequence[str]):
+        def others(files: list[str]) -> list[str]:
+            return [name for name in files if not _is_of(name, [*known, *INDEX_FILES])]
+
+        self.files, self.tables = file_listing(spark, paths).inputFiles(), []
+        for path in split_paths(paths) if others(self.files) else []:
+            own = self.files if others(self.files) == self.files else file_listing(spark, path).inputFiles()
+            if wanted := others(own):
+                locations = [path] if wanted == own else [literal_path(unquote(name)) for name in wanted]
+                self.tables.append(_scan(spark, locations))
+
+    def pattern(self, kinds: Sequence[str]) -> str | None:
+        """A glob that picks the files of these kinds; None if there are only others."""
+        if not any(_is_of(name, kinds) for name in self.files) and not all(_is_of(n, INDEX_FILES) for n in self.files):
+            return None
+        return re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", f"{{{','.join(kinds)}}}")
 
-    def read(path: str) -> DataFrame:
-        rows = spark.read.parquet(path)
-        if nested.is_nested(rows):
-            return from_nested(rows)
-        if rows.schema["contig"].dataType == StringType():
-            return rows
-        return spark.read.schema(rows.withColumn("contig", F.col("contig").cast("string")).schema).parquet(path)
 
-    return union_all([read(path) for path in split_paths(paths)])
+def _scan(spark: SparkSession, locations: list[str]) -> DataFrame:
+    """A Parquet table. A ``contig`` that is a folder name is text, even if it looks like a number."""
+    rows = spark.read.parquet(*locations)
+    if nested.is_nested(rows) or rows.schema["contig"].dataType == StringType():
+        return rows
+    return spark.read.schema(rows.withColumn("contig", F.col("contig").cast("string")).schema).parquet(*locations)
 
 
-def _with_ids(records: DataFrame, files: list[str]) -> DataFrame:
-    return lookup(records, numbered_files(records.sparkSession, files), ["file_name"]).selectExpr(
+def _flat(tables: list[DataFrame], from_nested: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    return [from_nested(table) if nested.is_nested(table) else table for table in tables]
+
+
+def only_bam_files(spark: SparkSession, paths: Paths) -> tuple[list[str], str]:
+    """The files of an input that may hold nothing but BAM files and indexes, and a glob that picks the former."""
+    listing = _Listing(spark, paths, ["*"])
+    if stray := next((name for name in listing.files if not _is_of(name, BAM_FILES + INDEX_FILES)), None):
+        raise ValueError(f"{stray} is not a BAM file")
+    return listing.files, listing.pattern(BAM_FILES)
+
+
+def with_ids(records: DataFrame, files: list[str]) -> DataFrame:
+    """Replace the ``record_no`` within each of the ``files`` by an ``aln_id`` in the order of file and record."""
+    numbers = numbered_files(records.sparkSession, files)
+    return salted_lookup(records, numbers, records.select("file_name"), "record_no").selectExpr(
         f"file_no * {RECORDS_PER_FILE} + record_no AS aln_id", "* EXCEPT (file_no, record_no)"
     )
 
 
 def load_reads(spark: SparkSession, paths: Paths) -> Loaded:
-    """Alignments from a Parquet table, or from SAM and BAM files.
+    """Alignments from SAM files, BAM files and Parquet tables in either layout.
 
-    The records of files get an ``aln_id`` in file order. They are parsed and checked once, and then stored.
+    Tables that all have an ``aln_id`` keep it, and it must be unique among them. Otherwise all records get one in file
+    order. Files are parsed and checked once, and only the result of that stays in scratch space.
     """
-    files = file_listing(spark, paths).inputFiles()
-    patterns = {read_sam: _pattern(files, SAM_FILES), read_bam: _pattern(files, BAM_FILES)}
+    listing = _Listing(spark, paths, SAM_FILES + BAM_FILES)
+    place = {"file_name": F.col("_metadata.file_path"), "record_no": F.col("_metadata.row_index") + 1}
+    tables = _flat([table.withColumns(place) for table in listing.tables], nested.reads)
+    groups = [nested.read_groups(table) for table in tables if "sample_name" in table.columns]
+    patterns = {read_sam: listing.pattern(SAM_FILES), read_bam: listing.pattern(BAM_FILES)}
     readers = [partial(read, spark, paths, pattern) for read, pattern in patterns.items() if pattern]
+
+    def renumbered(parts: list[DataFrame]) -> DataFrame:
+        return with_ids(union_all(parts).drop("aln_id", "sample_name"), listing.files)
+
     if not readers:
-        table = _read_tables(spark, paths, nested.reads)
-        if "aln_id" in table.columns:
-            return Loaded(table)
-        return Loaded(_with_ids(table.drop("sample_name"), files), read_groups=nested.read_groups(table))
-
-    parts = side_by_side(spark, *readers)
-    records = union_all([part.records.withColumnRenamed("line_no", "record_no") for part in parts])
-    return Loaded(
-        materialize(with_soundness(_with_ids(records, files)), "reads"),
-        union_all([part.rejects for part in parts]),
-        union_all([part.read_groups for part in parts]),
-    )
+        has_ids = all("aln_id" in table.columns for table in tables)
+        rows = union_all(tables).drop(*place, "sample_name") if has_ids else renumbered(tables)
+        return Loaded(rows, read_groups=union_all(groups) if groups else None)
+    with scratch_scope(spark) as keep:
+        parsed = side_by_side(spark, *readers)
+        rows = renumbered([*(part.records.withColumnRenamed("line_no", "record_no") for part in parsed), *tables])
+        results = {
+            "reads": with_soundness(rows),
+            "rejects": union_all([part.rejects for part in parsed]),
+            "read-groups": union_all([*(part.read_groups for part in parsed), *groups]),
+        }
+        return Loaded(*side_by_side(spark, *(partial(keep, result, label) for label, result in results.items())))
 
 
 def load_genome(spark: SparkSession, paths: Paths, fragment_length: int = DEFAULT_FRAGMENT_LENGTH) -> DataFrame:
-    """Reference fragments from FASTA files, or from a Parquet table of fragments of any length."""
-    if pattern := _pattern(file_listing(spark, paths).inputFiles(), FASTA_FILES):
-        return materialize(read_fasta(spark, paths, fragment_length, pattern), "genome")
-    return _read_tables(spark, paths, nested.fragments)
+    """Reference fragments from FASTA files and from Parquet tables of fragments of any length."""
+    listing = _Listing(spark, paths, FASTA_FILES)
+    parts = _flat(listing.tables, nested.fragments)
+    if pattern := listing.pattern(FASTA_FILES):
+        parts.append(materialize_outcome(spark, lambda: read_fasta(spark, paths, fragment_length, pattern), "genome"))
+    genome = union_all(parts)
+    if len(parts) > 1 and (twice := contig_lengths(genome).groupBy("contig").count().where("count > 1").first()):
+        raise ValueError(f"the reference has the contig {twice.contig} more than once")
+    return genome
 
 
 def load_variants(spark: SparkSession, paths: Paths) -> Loaded:
-    """Known variants from VCF files or from Parquet tables."""
-    if pattern := _pattern(file_listing(spark, paths).inputFiles(), VCF_FILES):
-        return Loaded(*read_vcf(spark, paths, pattern))
-    return Loaded(_read_tables(spark, paths, nested.variants))
+    """Known variants from VCF files and from Parquet tables."""
+    listing = _Listing(spark, paths, VCF_FILES)
+    tables = _flat(listing.tables, nested.variants)
+    if pattern := listing.pattern(VCF_FILES):
+        variants, rejects = read_vcf(spark, paths, pattern)
+        return Loaded(union_all([variants, *tables]), rejects)
+    return Loaded(union_all(tables))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readloom.functions import cigar, flags
-from readloom.operators.skew import lookup
+from readloom.operators.skew import MAX_BROADCAST_ROWS, lookup
 from readloom.sources.lines import Paths, bad_lines, checked_fields, read_lines, without_carriage_return
-from readloom.storage import materialize
+from readloom.storage import materialize_measured
 
 RECORD_COLUMNS = [
     "read_name",
@@ -42,18 +42,25 @@ _PROBLEM = rf"""CASE
 
 
 class Alignments(NamedTuple):
-    """What alignment files hold: their records, their declared read groups, and the input that was set aside."""
+    """What alignment files hold: records, declared read groups, the input that was set aside, and the headers."""
 
     records: DataFrame
     read_groups: DataFrame
     rejects: DataFrame
+    header_lines: DataFrame
 
 
 def read_sam(spark: SparkSession, paths: Paths, name_pattern: str = "*") -> Alignments:
     """Load SAM files. A record's ``library`` comes from the header of its own file."""
     lines = read_lines(spark, paths, name_pattern)
-    read_groups = materialize(declared_read_groups(lines), "read-groups")
-    return Alignments(with_library(parse_records(lines), read_groups), read_groups, rejected_lines(lines))
+    return alignments(parse_records(lines), rejected_lines(lines), lines.where("startswith(line_text, '@')"))
+
+
+def alignments(records: DataFrame, rejects: DataFrame, header_lines: DataFrame) -> Alignments:
+    """Complete the records from the headers. Few are broadcast, since one file may hold most of the reads."""
+    read_groups, count = materialize_measured(declared_read_groups(header_lines), "read-groups", F.count("*"))
+    declared = F.broadcast(read_groups) if count <= MAX_BROADCAST_ROWS else read_groups
+    return Alignments(with_library(records, declared), read_groups, rejects, header_lines)
 
 
 def parse_records(lines: DataFrame) -> DataFrame:

@@ -24,6 +24,24 @@ DELIVERED_CALLS = (
 )
 LINES = "file_name string, line_no long, line_text string"
 BLOBS = "file_name string, file_bytes binary"
+TRUE_VARIANTS = "contig string, pos long, ref_allele string, allele_1 string, allele_2 string"
+INTERVALS = "contig string, start_pos long, end_pos long"
+
+# The records of the nested layout.
+_CONTIG = "struct<contigName: string, contigLength: long>"
+NESTED_READ = f"""
+    contig {_CONTIG}, `start` long, `end` long, mapq int, mateContig {_CONTIG}, mateAlignmentStart long,
+    readName string, sequence string, qual string, cigar string, attributes string, recordGroupName string,
+    recordGroupLibrary string, recordGroupSample string, recordGroupPlatformUnit string,
+    readPaired boolean, properPair boolean, readNegativeStrand boolean, mateNegativeStrand boolean,
+    firstOfPair boolean, secondOfPair boolean, failedVendorQualityChecks boolean, duplicateRead boolean,
+    supplementaryAlignment boolean, readMapped boolean, mateMapped boolean, primaryAlignment boolean,
+    secondaryAlignment boolean"""
+NESTED_FRAGMENT = (
+    f"contig {_CONTIG}, fragmentSequence string, fragmentNumber int, fragmentStartPosition long, "
+    "numberOfFragmentsInContig int"
+)
+NESTED_VARIANT = f"contig {_CONTIG}, `start` long, `end` long, referenceAllele string, alternateAllele string"
 
 # The tables of a dataset folder, each stored as <name>.parquet.
 TABLES = {
@@ -38,4 +56,9 @@ TABLES = {
     "fasta_lines": LINES,
     "vcf_lines": LINES,
     "bam_files": BLOBS,
+    "donor_variants": TRUE_VARIANTS,
+    "trusted_regions": INTERVALS,
+    "nested_reads": f"record_id long, record struct<{NESTED_READ}>",
+    "nested_fragments": f"record_id long, record struct<{NESTED_FRAGMENT}>",
+    "nested_variants": f"source_file string, record struct<{NESTED_VARIANT}>",
 }

@@ -44,7 +44,7 @@ def bam_record(read, contigs):
     parts = [
         struct.pack("<iiBB", contig_no("contig"), _place(read, "start_pos"), len(name), read["mapq"]),
         struct.pack("<HHHi", 0, len(ops), read["flags"], len(seq)),
-        struct.pack("<iii", contig_no("mate_contig"), _place(read, "mate_start"), 0),
+        struct.pack("<iii", contig_no("mate_contig"), _place(read, "mate_start"), read.get("template_length", 0)),
         name,
         struct.pack(f"<{len(ops)}I", *ops),
         bytes(high << 4 | low for high, low in zip(codes[::2], codes[1::2])),

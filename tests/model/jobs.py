@@ -1,9 +1,11 @@
 """Whole jobs, as one stage's result after another."""
 
+from collections import Counter
 from functools import cached_property
 from types import SimpleNamespace
 
-from tests.model.core import Tables, grouped
+from tests.model.core import Tables, grouped, leftmost
+from tests.nested import flat_read
 
 RECORD = """file_name record_no read_name flags contig start_pos end_pos mapq cigar mate_contig mate_start seq qual
             tags read_group library sample_name"""
@@ -51,6 +53,48 @@ class JobQueries(Tables):
     def wgs_call_from_bam(self):
         return self.from_files(self.bam_records).wgs_call_variants()
 
+    def wgs_call_from_nested_tables(self):
+        """The simulated nested fragments and variants restate the flat ones."""
+        return self.replacing(aligned_reads=list(map(flat_read, self.tables["nested_reads"]))).wgs_call_variants()
+
+    def merged_bam_export(self):
+        def place(read):
+            return read.contig is None, read.contig, read.start_pos is None, read.start_pos, read.aln_id
+
+        for number, read in enumerate(sorted(self.from_files(self.bam_records).marked, key=place), start=1):
+            yield number, *(getattr(read, column) for column in RECORD.split()[2:-1])
+
+    def nested_tables_export(self):
+        lengths = {contig: len(seq) for contig, seq in self.genome.items()}
+        samples = {row.read_group: row.sample_name for row in self.tables["read_groups"]}
+        for r in self.reads:
+            tags = [tag for tag in r.tags or [] if tag is not None]
+            place = r.contig, lengths.get(r.contig), lengths.get(r.mate_contig), r.start_pos, r.end_pos
+            states = not r.flags & 4, r.flags & 9 == 1, not r.flags & 256
+            yield r.aln_id, *place, *states, "\t".join(tags) if tags else None, samples.get(r.read_group)
+
+    def simple_variants(self, sites):
+        """Each SNP and leftmost indel of rows (contig, pos, ref_allele, allele_1, allele_2) to its copies."""
+
+        def split(contig, pos, old, new):
+            def mismatches(place):
+                in_old = [at for at in range(len(old)) if not place <= at < place + len(old) - len(new)]
+                in_new = [at for at in range(len(new)) if not place <= at < place + len(new) - len(old)]
+                return [(contig, pos + a, old[a], new[b]) for a, b in zip(in_old, in_new) if old[a] != new[b]]
+
+            place = min(range(min(len(old), len(new)) + 1), key=lambda place: len(mismatches(place)))
+            yield from mismatches(place)
+            if gap := len(new) - len(old):
+                inserted = new[place : place + max(gap, 0)]
+                yield contig, *leftmost(self.genome[contig], pos + place - 1, max(-gap, 0), inserted)
+
+        found = Counter()
+        for contig, pos, *alleles in sites:
+            old, *both = alleles = [(allele or "").upper() for allele in alleles]
+            if all(a and set(a) <= set("ACGT") for a in alleles) and self.genome.get(contig, "").startswith(old, pos):
+                found |= Counter(variant for new in both for variant in split(contig, pos, old, new))
+        return found
+
     def wgs_call_multi_sample(self):
         pooled = self.from_files(self.sam_records + self.bam_records)
         by_sample = grouped((r for r in pooled.passing if r.sample_name is not None), lambda r: r.sample_name)

@@ -8,6 +8,7 @@ import random
 from datetime import timedelta
 from itertools import groupby
 
+from tests import nested
 from tests.builders import NOON, dna, fragment_rows, known, numbered, other_base, read
 from tests.formats import bam_content, bgzf, sam_line
 
@@ -309,13 +310,30 @@ def _vcf_lines():
     )
 
 
+def _donor_variants():
+    """The planted variants with a needless last base, and rows that no read shows or that are unusable."""
+    rows = []
+    for contig, pos, old, new, copies in PLANTED:
+        last = GENOME[contig][pos + len(old)]
+        rows.append((contig, pos, old + last, *((new if copy in copies else old).lower() + last for copy in (0, 1))))
+    chance, text = random.Random(3), GENOME["1"]
+    for pos in [*range(400, 700, 5), *range(10_595, 10_640, 3)]:
+        old = text[pos : pos + chance.randint(1, 6)]
+        alleles = ("".join(chance.choice([base, base, base, "", "A", base * 2]) for base in old) for _ in range(2))
+        rows.append(("1", pos, old, *alleles))
+    unusable = [("1", 5, text[5], "*", "A"), ("1", 6, other_base(text[6]), "A", "C"), ("nowhere", 1, "A", "C", None)]
+    return [*rows, rows[0], *unusable]
+
+
 def tables():
     """The rows of every table of a dataset."""
     chance = random.Random(7)
     clean = _clean_reads(chance) + _unusual_reads()
     reads = clean + [chance.choice(clean[:400]) | change for change in _CHANGES]
+    delivered = _delivered(chance, reads)
+    catalogs = {"snps": _known_snps(), "indels_a": _known_indels(), "other": [known(175, "A", "C")]}
     return {
-        "aligned_reads": _delivered(chance, reads),
+        "aligned_reads": delivered,
         "ref_fragments": fragment_rows(GENOME)[::-1],
         "read_groups": [("g1", "donor", "lib_a", "FC.1"), ("g2", None, "lib_b", None), ("idle", "other", None, None)],
         "known_snps": _known_snps(),
@@ -326,4 +344,9 @@ def tables():
         "bam_files": _bam_files(clean[200:]),
         "fasta_lines": _fasta_lines(),
         "vcf_lines": _vcf_lines(),
+        "donor_variants": _donor_variants(),
+        "trusted_regions": [("1", 0, 600), ("1", 100, 200), ("1", 10_000, 16_410), ("chrM", 100, 300), ("1", 9, 9)],
+        "nested_reads": [nested.read_record(row) for row in delivered],
+        "nested_fragments": list(enumerate(map(nested.fragment_record, fragment_rows(GENOME)))),
+        "nested_variants": [(name, nested.variant_record(row)) for name, rows in catalogs.items() for row in rows],
     }

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from readloom.operators import learning
-from tests.running import results_for
+from tests.running import QUERIES, results_for
 
 SITE = ["contig", "pos", "alt_allele"]
 
@@ -35,9 +35,26 @@ def area_under_roc(scores, labels):
 
 
 @pytest.mark.parametrize("query", ["wgs_call_assembled_haplotypes"])
-def test_assembly_finds_the_confirmed_snps(rows, assays):
-    found = assays.merge(rows[SITE], how="left", indicator=True)
-    assert (found["_merge"] == "both")[found["confirmed"]].mean() >= 0.9
+def test_assembly_finds_as_many_confirmed_snps_as_the_pileup_and_no_more_refuted_ones(spark, data_dir, rows, assays):
+    def found(calls):
+        substitutions = calls[calls["ref_allele"].str.len() == calls["alt_allele"].str.len()]
+        letters = {
+            (call.contig, call.pos + at, letter)
+            for call in substitutions.itertuples()
+            for at, letter in enumerate(call.alt_allele)
+        }
+        return assays.merge(pd.DataFrame(letters, columns=SITE))["confirmed"].value_counts()
+
+    assembled, piled_up = found(rows), found(QUERIES["snp_calls"](spark, str(data_dir / "sf0.1")).toPandas())
+    assert assembled[True] >= max(piled_up[True], 0.9 * assays["confirmed"].sum())
+    assert assembled[False] <= piled_up[False]
+
+
+@pytest.mark.parametrize("query", ["call_truth_concordance"])
+def test_assembly_matches_the_benchmark(rows):
+    assert (rows["assembly_recall"] >= rows["pileup_recall"]).all()
+    assert (rows[["assembly_recall", "assembly_gt_accuracy"]] >= 0.9).all(axis=None)
+    assert (rows["assembly_precision"] >= rows["pileup_precision"] - 0.02).all()
 
 
 @pytest.mark.parametrize("query", ["learned_base_errors"])

@@ -6,6 +6,7 @@ import pytest
 
 from readloom import cli
 from readloom.operators import duplicates, recalibration
+from readloom.plans.cohort import call_cohort
 from readloom.plans.options import JobOptions
 from readloom.plans.whole_genome import call_variants, prepare_reads
 from readloom.sources.dataset import Dataset
@@ -75,6 +76,36 @@ def test_a_cohort_gets_a_genotype_column_per_sample(spark, files):
     assert record[-3:] == ["GT:AD:GQ", "1/1:0,4:12", "0/0:1,0:3"]
 
 
+def test_a_cohort_can_be_stored_as_a_table(spark, files):
+    cli.main(["cohort", f"{files}/*.?am", f"{files}/genome.fa", f"{files}/out", "--output-format", "parquet"])
+    stored = spark.read.parquet(f"{files}/out").select("sample_name", "gt")
+    assert_same_rows(stored, [("carrier", "1/1"), ("plain", "0/0")])
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "prepare in ref out --caller assembly",
+        "prepare in ref out --dbsnp a.vcf",
+        "cohort in ref out --no-recalibrate",
+        "cohort in ref out --known-snps a.vcf",
+        "regions in ref out --mark-duplicates",
+        "regions in ref out --output-format vcf",
+        "merge in out --min-mapq 1",
+        "export in out --work-path work",
+    ],
+)
+def test_a_command_rejects_the_options_that_it_would_ignore(arguments, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(arguments.split())
+    assert "unrecognized arguments" in capsys.readouterr().err
+
+
+def test_a_job_rejects_the_options_that_it_would_ignore(spark):
+    with pytest.raises(ValueError, match="does not use dbsnp, caller"):
+        call_cohort(spark, "in", "ref", "out", JobOptions(dbsnp="a.vcf", caller="assembly"))
+
+
 def test_the_command_line_stores_active_regions(spark, files):
     cli.main(["regions", f"{files}/a.sam", f"{files}/genome.fa", f"{files}/out"])
     assert rows_of(spark.read.parquet(f"{files}/out")) == [("1", 85, 116, 11)]

@@ -56,6 +56,38 @@ def test_assembly_calls_the_planted_variants_and_nothing_else(rows, planted):
     assert_same_rows([(*row[:4], row[6]) for row in rows], [(*variant, gt) for variant, gt in planted.items()])
 
 
+@of("wgs_call_haplotypes_from_bam")
+def test_the_vcf_file_of_the_assembly_caller_has_one_record_per_planted_site(rows, model, planted):
+    assert len({row[:2] for row in rows}) == len(rows)
+    assert all(alts == sorted(set(alts)) and len(alts) == 1 + (gt == "1/2") for *_, alts, gt, _ in rows)
+    sites = [(*site, site[2] if gt == "0/1" else alts[0], alts[-1]) for *site, alts, gt, _ in rows]
+    found = model.simple_variants(sites)
+    expected = model.simple_variants((*variant, variant[2 + (gt == "1/1")]) for variant, gt in planted.items())
+    assert found.items() <= expected.items()
+    assert {variant for variant, gt in planted.items() if gt == "1/2"} <= set(found)
+
+
+@of("call_truth_concordance")
+def test_concordance_with_the_truth_ignores_how_a_variant_is_spelled(rows, model):
+    def trusted(sites, kind):
+        regions, growth = model.tables["trusted_regions"], {"snp": 0, "insertion": 1, "deletion": -1}[kind]
+        return {
+            (contig, pos, old, new): copies
+            for (contig, pos, old, new), copies in model.simple_variants(sites).items()
+            if (len(new) > len(old)) - (len(new) < len(old)) == growth
+            and any(row.contig == contig and row.start_pos <= pos < row.end_pos for row in regions)
+        }
+
+    assert sorted(row[0] for row in rows) == ["deletion", "insertion", "snp"]
+    for kind, *measures in rows:
+        truth = trusted((vars(row).values() for row in model.tables["donor_variants"]), kind)
+        calls = trusted(((*call[:4], call[2 + (call[6] == "1/1")]) for call in model.wgs_call_variants()), kind)
+        matched, equal = len(truth.keys() & calls.keys()), len(truth.items() & calls.items())
+        shares = [matched / len(truth), matched / len(calls), equal / matched]
+        assert measures[:6] == pytest.approx([len(truth), len(calls), matched, *shares])
+        assert measures[6] == measures[7] >= matched
+
+
 @of("wgs_stage_report")
 def test_the_stage_report_counts_what_each_stage_did(rows, model):
     assert_same_rows([row[:5] for row in rows], model.stage_counts())

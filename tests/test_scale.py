@@ -1,16 +1,22 @@
 """What keeps the jobs efficient on large data: the shape of plans, and the spread of hot keys."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from readloom.operators import alignments, haplotypes, pileup, realignment
+from readloom.operators import alignments, fragments, haplotypes, pileup, realignment
 from readloom.operators.genome import reference_tiles
 from readloom.operators.skew import ROWS_PER_SLICE, lookup
+from readloom.queries import files, jobs
 from readloom.queries import reads as read_queries
 from readloom.sources.dataset import Dataset
+from readloom.storage import run_for_effect, scratch_folder
 from tests.builders import dna, frame, genome_frame
+from tests.compare import assert_same_rows
+from tests.plans import nodes, recorded_plans
 
 COPIES = 6 * ROWS_PER_SLICE
 
@@ -100,3 +106,51 @@ def test_each_read_is_placed_once_on_its_consensuses(spark, simulated):
     windows = frame(spark, schema, [("1", 1, 2, 0, "ACGT", [(1, 1, "C", "CT", 1)])])
     scores = realignment.score_reads(realignment.scorable_reads(Dataset(spark, simulated).trusted, windows))
     assert plan_of(scores.where("consensus_score < ref_score")).count("best_placements(") == 1
+
+
+def test_the_main_job_shuffles_all_bases_twice_and_frees_its_scratch_space(spark, simulated, model, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    scratch = Path(urlparse(scratch_folder(spark, "probe")).path).parent
+    before = set(scratch.iterdir())
+    with recorded_plans(spark) as plans:
+        assert_same_rows(jobs.wgs_call_variants(spark, simulated), model.wgs_call_variants())
+    assert [folder.name.split("-")[1] for folder in set(scratch.iterdir()) - before] == ["job"]
+
+    # Two further steps shuffle only the reads near a target, and those that did not get their reference text.
+    shuffles = {plan: nodes([plan], "Exchange", r"Input .*\b(seq|bases)#.*\bquals?#") for plan in plans}
+    of_some = [plan for plan in plans if shuffles[plan] and re.search(r"bits#\d+L & taken|IsNull\(ref_text\)", plan)]
+    assert len(of_some) == 2
+    assert sum(len(shuffles[plan]) for plan in plans if plan not in of_some) == 2
+
+
+def test_stored_reads_are_sorted_before_their_qualities_are_corrected(spark, simulated):
+    with recorded_plans(spark) as plans:
+        jobs.analysis_ready_reads(spark, simulated)
+    (plan,) = (plan for plan in plans if nodes([plan], "ArrowEvalPython", "first_cycle"))
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange")
+
+
+def test_the_stage_report_corrects_the_qualities_once(spark, simulated):
+    with recorded_plans(spark) as plans:
+        jobs.wgs_stage_report(spark, simulated).collect()
+    assert len(nodes(plans, "ArrowEvalPython", "first_cycle")) == 1
+
+
+@pytest.mark.parametrize("export", [files.sam_sorted_export, files.merged_vcf_export])
+def test_an_export_is_written_from_the_ranges_that_numbered_it(spark, simulated, export):
+    with recorded_plans(spark) as plans:
+        run_for_effect(export(spark, simulated))
+    assert nodes(plans, "Scan ExistingRDD", "line_text")
+    assert not nodes(plans, "Exchange", "line_text")
+
+
+def test_no_read_is_shuffled_by_its_contig_alone(spark, simulated, large_tables):
+    with recorded_plans(spark) as plans:
+        read_queries.sequence_dictionary(spark, simulated).collect()
+    assert not nodes(plans, "Exchange", "end_pos")
+
+
+@pytest.mark.parametrize("deliver", [fragments.deliver_by_last_base, fragments.deliver_by_overlap])
+def test_a_hot_fragment_is_delivered_to_several_tasks(crowded, large_tables, deliver):
+    tasks = deliver(*crowded).groupBy("fragment_no", F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < COPIES / 2

@@ -6,12 +6,14 @@ import io
 import pytest
 
 from readloom.kernels.bam import RangeSummary, read_range
+from readloom.sources import schemas
+from readloom.sources.archive import restore_text_files
 from readloom.sources.bam import read_bam
 from readloom.sources.inputs import load_genome, load_reads, load_variants
 from readloom.sources.lines import read_lines, split_paths
-from tests.builders import dna, frame, read
+from tests.builders import dna, frame, known, known_frame, read, reads_frame
 from tests.compare import assert_same_rows, rows_of
-from tests.formats import bam_content, bam_record, bgzf
+from tests.formats import bam_content, bam_record, bgzf, sam_line
 
 
 def decoded(content):
@@ -41,6 +43,18 @@ def test_bam_tags_of_every_type_become_sam_text():
     assert record["tags"] == ["Xa:A:!", "Xb:i:-3", "Xc:i:65535", "Xd:i:4000000000", *stored[4:], "RG:Z:g"]
 
 
+def test_an_impossible_bam_quality_keeps_its_value():
+    quals = ["I" + chr(120 + 33) + chr(254 + 33), "!~5"]
+    records, _ = decoded(bgzf(bam_content([], ["1"], [read(4, "3M", qual=qual) for qual in quals])))
+    assert [record["qual"] for record in records] == quals
+
+
+def test_a_cigar_that_is_too_long_for_its_field_is_read_from_its_tag():
+    stand_in = read(4, "70001S35001N", tags=["XA:i:1", "CG:B:I," + "16,17," * 35_000 + "16"])
+    (record,), _ = decoded(bgzf(bam_content([], ["1"], [stand_in])))
+    assert (record["cigar"], record["tags"]) == ("1M1I" * 35_000 + "1M", ["XA:i:1", "RG:Z:g"])
+
+
 @pytest.mark.parametrize(
     ("damage", "reason"),
     [
@@ -95,3 +109,33 @@ def test_tables_in_the_nested_layout_are_flattened(spark, tmp_path):
     schema = f"contig {contig}, `start` long, referenceAllele string, alternateAllele string"
     variants = load_variants(spark, stored("variants", schema, (place, 2, "G", "T"))).rows
     assert rows_of(variants) == [("1", 2, None, "G", "T", None)]
+
+
+def test_a_list_of_mixed_formats_loads_the_rows_of_all(spark, tmp_path):
+    folder = tmp_path / "mixed"
+    reads_frame(spark, [read(4), read(5)]).coalesce(1).write.parquet(str(folder))
+    reads_frame(spark, [read(6)]).write.partitionBy("contig").parquet(str(tmp_path / "table"))
+    (tmp_path / "a.sam").write_text(sam_line(read(1)))
+    (folder / "b.SAM").write_text(sam_line(read(2)))
+    (folder / "c.bam").write_bytes(bgzf(bam_content([], ["1"], [read(3)])))
+    (folder / "c.bam.bai").write_bytes(b"an index")
+    rows = load_reads(spark, f"{tmp_path}/a.sam,{folder},{tmp_path}/table").rows.collect()
+    assert sorted(row.start_pos for row in rows) == [1, 2, 3, 4, 5, 6]
+    assert len({row.aln_id for row in rows}) == 6
+
+    (tmp_path / "k.vcf").write_text("1\t2\t.\tA\tC\t.\t.\t.")
+    known_frame(spark, [known(7, "A", "C")]).write.parquet(str(tmp_path / "known"))
+    assert_same_rows(load_variants(spark, f"{tmp_path}/k.vcf,{tmp_path}/known").rows.select("pos"), [(1,), (7,)])
+
+
+def test_a_listed_file_that_cannot_be_read_stops_the_job(spark, tmp_path):
+    (tmp_path / "a.sam").write_text(sam_line(read(1)))
+    (tmp_path / "b.cram").write_bytes(b"a format that is not supported")
+    with pytest.raises(Exception, match="b.cram"):
+        load_reads(spark, str(tmp_path))
+
+
+def test_an_archived_name_of_any_length_comes_back(spark):
+    lines = [("é/" * 150, 1, "first"), ("", 1, "second")]
+    files = restore_text_files(frame(spark, schemas.LINES, lines))
+    assert_same_rows(files.with_archived_names(read_lines(spark, files.folder)), lines)
