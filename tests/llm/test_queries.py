@@ -1,4 +1,4 @@
-"""The queries on the smallest shared dataset, against SQL, brute force and the tokenizers' own libraries."""
+"""The queries on the shared datasets, against SQL, brute force and the tokenizers' own libraries."""
 
 import os
 import struct
@@ -25,6 +25,10 @@ def folder(data_dir):
 
 @pytest.fixture(scope="module")
 def texts(folder):
+    return texts_in(folder)
+
+
+def texts_in(folder):
     rows = pq.read_table(folder / "documents.parquet").sort_by("doc_id").to_pylist()
     return {row["doc_id"]: row["text"] or "" for row in rows}
 
@@ -76,13 +80,13 @@ def test_quality_rules_use_built_in_functions_only(spark, folder, texts):
     assert sum(agrees) >= 0.95 * len(agrees)
 
 
-def test_the_credential_scan_uses_built_in_functions_only(spark, folder, texts):
+def test_the_credential_scan_uses_built_in_functions_only(spark, data_dir):
     def summary(text):
         found = brute_force.strong_secrets(text)
         counts = (sum(one[0] == kind for one in found) for kind in ("assign", "access", "hex"))
         return *counts, sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in found))
 
-    rows = without_python(spark, queries.credential_scan, folder)
+    rows, texts = without_python(spark, queries.credential_scan, data_dir / "sf0.01"), texts_in(data_dir / "sf0.01")
     assert_same_rows([row[:5] for row in rows], [(key, *summary(text)) for key, text in texts.items()])
     assert any(row.spans for row in rows)
 
