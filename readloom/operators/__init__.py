@@ -2,7 +2,7 @@
 
 General tools:  skew, ordering, intervals, components
 The inputs:     genome, filtering, alignments, fragments, dictionaries, known_sites
-Preparation:    mates, duplicates, indels, realignment, recalibration
-Calling:        pileup, calling, regions, haplotypes, assembly, phasing
+Preparation:    mates, duplicates, indels, realignment, findings, recalibration
+Calling:        pileup, calling, regions, haplotypes, assembly, sites, phasing
 Quality:        libraries, optical, coverage, call_quality, learning
 """
