@@ -14,6 +14,8 @@ Three things make this a distributed job:
 - A suffix whose first trigger occurs only once repeats nothing. It is left out before any text is moved.
 - The parse is ordered only as deep as the wanted length. A phrase with what follows it to that depth is an *entry*,
   and each distinct entry is ordered once, however many copies it has.
+
+Long texts take part in overlapping *pages*, so no list and no task grows with the length of a document.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.llm.arrays import (
@@ -43,16 +45,29 @@ from readloom.llm.arrays import (
     small_batches,
 )
 from readloom.llm.documents import one_row_per_id, stored_keys, texts
-from readloom.llm.spans import SPANS
+from readloom.llm.spans import SPANS, bound, merged
 from readloom.operators.skew import lookup, spread
 from readloom.storage import materialize, materialize_measured, materialize_outcome
 
 ENTRIES_PER_BUCKET = 4096
+PAGE_BYTES = 1 << 17
+_PAGE = ["doc_id", "page"]
 _GRAM = 8
 _SLAB = 1 << 16
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _pages(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, page, text) as bytes, such that every passage of ``length`` lies whole in exactly one page."""
+
+    def cut(content: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(content) - length + 1, F.lit(PAGE_BYTES))
+        return F.transform(starts, lambda start: content.substr(start, F.lit(PAGE_BYTES + length - 1)))
+
+    long_enough = docs.where(F.octet_length("text") >= length)
+    return long_enough.select("doc_id", F.posexplode(bound(F.col("text").cast("binary"), cut)).alias("page", "text"))
+
+
 def _trigger_width(length: int) -> int:
     """The widest trigger of which every passage of ``length`` bytes is sure to hold one."""
     return (length + _GRAM + 1) // 2
@@ -70,8 +85,8 @@ def _trigger_places(grams: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _parse(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, start, lead, trigger) per phrase: it has ``lead`` bytes before its trigger, given as a fingerprint."""
+def _parse(pages: DataFrame, width: int) -> DataFrame:
+    """(doc_id, page, start, lead, trigger) per phrase: ``lead`` bytes, then a trigger with this fingerprint."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -87,25 +102,25 @@ def _parse(docs: DataFrame, width: int) -> DataFrame:
                 fingerprints = mix(fingerprints + grams[places + at])
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(rows),
+                    **{name: batch[name].take(rows) for name in _PAGE},
                     "start": (starts - borders[rows]).astype(np.int32),
                     "lead": (places - starts).astype(np.int32),
                     "trigger": fingerprints.view(np.int64),
                 }
             )
 
-    return docs.mapInArrow(parse, "doc_id bigint, start int, lead int, trigger bigint")
+    return pages.mapInArrow(parse, "doc_id bigint, page int, start int, lead int, trigger bigint")
 
 
-def _occurrences(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, lead, entry, bytes) for the phrases whose trigger is not unique; ``entry`` digests the bytes.
+def _occurrences(pages: DataFrame, length: int) -> DataFrame:
+    """(doc_id, page, start, lead, entry, bytes) per phrase whose trigger is not unique; ``entry`` digests the bytes.
 
     Fingerprints that collide only let a few more phrases through.
     """
-    parse = _parse(docs, _trigger_width(length))
+    parse = _parse(pages, _trigger_width(length))
     shared = materialize(parse.groupBy("trigger").count().where("count > 1").select("trigger"), "triggers")
     phrases = F.sort_array(F.collect_list(F.struct("start", "lead"))).alias("phrases")
-    wanted = materialize(parse.join(shared, "trigger", "left_semi").groupBy("doc_id").agg(phrases), "phrases")
+    wanted = materialize(parse.join(shared, "trigger", "left_semi").groupBy(*_PAGE).agg(phrases), "phrases")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -119,7 +134,7 @@ def _occurrences(docs: DataFrame, length: int) -> DataFrame:
                 found = [whole[low:high] for low, high in zip(lows[some].tolist(), highs[some].tolist())]
                 yield pa.record_batch(
                     {
-                        "doc_id": batch["doc_id"].take(rows[some]),
+                        **{name: batch[name].take(rows[some]) for name in _PAGE},
                         "start": starts[some],
                         "lead": leads[some],
                         "entry": pa.array([hashlib.blake2b(one, digest_size=16).digest() for one in found], "binary"),
@@ -127,7 +142,8 @@ def _occurrences(docs: DataFrame, length: int) -> DataFrame:
                     }
                 )
 
-    return docs.join(wanted, "doc_id").mapInArrow(cut, "doc_id bigint, start int, lead int, entry binary, bytes binary")
+    schema = "doc_id bigint, page int, start int, lead int, entry binary, bytes binary"
+    return pages.join(wanted, _PAGE).mapInArrow(cut, schema)
 
 
 def _dictionary_ranks(phrases: pa.Array, width: int) -> np.ndarray:
@@ -197,9 +213,8 @@ def _repeats_of_crowded(entries: DataFrame, length: int) -> DataFrame:
     return lookup(suffixes, repeated, ["passage"]).selectExpr("entry", "first", "first AS last")
 
 
-def _covered(docs: DataFrame, length: int, entries_per_bucket: int) -> DataFrame:
-    """(doc_id, covered): the spans of bytes under repeats, not yet united, of the documents that have some."""
-    occurrences = materialize_outcome(docs.sparkSession, lambda: _occurrences(docs, length), "occurrences")
+def _repeats(occurrences: DataFrame, length: int, entries_per_bucket: int) -> DataFrame:
+    """(entry, first, last): the runs of offsets in each distinct entry at which a repeat starts."""
     distinct = occurrences.groupBy("entry", "bytes", "lead").agg(F.count("*").alias("copies"))
     distinct = distinct.selectExpr("*", f"xxhash64(substr(bytes, lead + 1, {_trigger_width(length)})) AS trigger")
     entries, count = materialize_measured(distinct, "entries", F.count("*"))
@@ -209,14 +224,28 @@ def _covered(docs: DataFrame, length: int, entries_per_bucket: int) -> DataFrame
     bucketed = entries.join(crowded, "trigger", "left_anti").selectExpr(
         "* EXCEPT (trigger)", f"pmod(trigger, {count // entries_per_bucket + 1}) AS bucket"
     )
-    repeats = (
+    return (
         spread(bucketed, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _repeats_in_bucket(bucket, length), "entry binary, first bigint, last bigint")
         .union(_repeats_of_crowded(entries.join(crowded, "trigger", "left_semi"), length))
     )
-    covered = F.expr(f"collect_list(struct(start + first AS start, start + last + {length} AS end)) AS covered")
-    return occurrences.select("doc_id", "start", "entry").join(repeats, "entry").groupBy("doc_id").agg(covered)
+
+
+def _covered(pages: DataFrame, length: int, entries_per_bucket: int) -> DataFrame:
+    """(doc_id, covered): the spans of bytes under repeats, united within each page, of the documents that have some."""
+    spark = pages.sparkSession
+    occurrences = materialize_outcome(spark, lambda: _occurrences(pages, length), "occurrences")
+    repeats = _repeats(occurrences, length, entries_per_bucket)
+    spans = F.expr(f"collect_list(struct(origin + first AS start, origin + last + {length} AS end))")
+    return (
+        occurrences.selectExpr(*_PAGE, f"page * {PAGE_BYTES}L + start AS origin", "entry")
+        .join(repeats, "entry")
+        .groupBy(*_PAGE)
+        .agg(merged(spans).alias("spans"))
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_list("spans")).alias("covered"))
+    )
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,7 +288,8 @@ def remove_repeated_passages(
     if length <= _GRAM:
         raise ValueError(f"length must be more than {_GRAM}")
     rows = texts(one_row_per_id(docs))
-    covered = materialize_outcome(docs.sparkSession, lambda: _covered(rows, length, entries_per_bucket), "covered")
+    pages = _pages(rows, length)
+    covered = materialize_outcome(docs.sparkSession, lambda: _covered(pages, length, entries_per_bucket), "covered")
     schema = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary"
     remains = rows.join(covered, "doc_id", "left").mapInArrow(_cut_out, schema)
     return remains.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from readloom.llm.repeated_passages import remove_repeated_passages
+from readloom.llm.repeated_passages import PAGE_BYTES, remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 
@@ -38,6 +38,12 @@ def test_texts_of_two_letters_repeat_in_every_way(spark, length, entries_per_buc
     assert_matches_brute_force(spark, texts, length, entries_per_bucket=entries_per_bucket)
 
 
+def test_passages_and_runs_across_the_borders_of_pages(spark):
+    text = "".join(random.Random(4).choices("abcdefgh", k=4 * PAGE_BYTES + 199))
+    starts = [PAGE_BYTES - 1, 2 * PAGE_BYTES, 3 * PAGE_BYTES - 199, 4 * PAGE_BYTES - 1]
+    assert_matches_brute_force(spark, [text, *(text[at : at + 200] for at in starts), "z" * 3 * PAGE_BYTES], 200)
+
+
 def test_a_passage_in_every_document_is_dealt_out(spark):
     rng = random.Random(2)
     passages = [prose(rng, 30), prose(rng, 60)]
