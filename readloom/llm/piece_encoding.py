@@ -9,6 +9,7 @@ the vocabulary and the normalization, decodes, and checks the ids of every batch
 from __future__ import annotations
 
 import heapq
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -49,14 +50,17 @@ class PieceEncoder:
         pairs = sorted(self._merges)
         self._pairs = np.array([*pairs, np.iinfo(np.int64).max])
         self._costs, self._results = map(np.array, zip(*map(self._merges.get, pairs), (np.inf, _UNKNOWN)))
-        self._character_ids = np.full(0x110000, _UNKNOWN, np.int32)
+        self._character_ids = np.full(sys.maxunicode + 1, _UNKNOWN)
         for piece, number in pieces.items():
             if len(piece) == 1:
                 self._character_ids[ord(piece)] = number
-        merging = set("".join(piece for piece in pieces if len(piece) > 1))
+        neighbours = {pair for piece in pieces for pair in pairwise(piece)}
+        self._joinable = self._pair(*self._character_ids[[list(map(ord, pair)) for pair in neighbours]].T)
+        merging = {character for pair in neighbours for character in pair}
         self._stands_alone = bytes(byte < 128 and chr(byte) not in merging for byte in range(256))
 
-    def _pair(self, left, right):
+    def _pair(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
+        """One number for two symbols, which may also be the negative marks."""
         return (left + 2) * (self._size + 2) + right + 2
 
     def _agenda_entries(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -105,16 +109,18 @@ class PieceEncoder:
         return symbols[:-1]
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The ids of normalized words."""
-        data = as_bytes(words)[0]
-        lengths = pc.utf8_length(words).to_numpy()
-        offsets = offsets_of(lengths)
-        code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-        symbols = self._character_ids[code_points].astype(np.int64)
+        """The ids of normalized words. They fall apart between characters that no piece has side by side."""
+        data, offsets = as_bytes(words)[0], offsets_of(pc.utf8_length(words).to_numpy())
+        symbols = self._character_ids[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)]
+        is_cut = np.ones(len(symbols) + 1, bool)
+        is_cut[1:-1] = pc.invert(pc.is_in(self._pair(symbols[:-1], symbols[1:]), pa.array(self._joinable)))
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        starts, lengths = cuts[:-1], np.diff(cuts)
         for length in range(2, _SHORT_WORD + 1):
-            self._merge_short(symbols, offsets[:-1][lengths == length], length)
-        for word in np.flatnonzero(lengths > _SHORT_WORD):
-            own = slice(offsets[word], offsets[word + 1])
+            self._merge_short(symbols, starts[lengths == length], length)
+        for part in np.flatnonzero(lengths > _SHORT_WORD):
+            own = slice(cuts[part], cuts[part + 1])
             symbols[own] = self._merge_long(symbols[own].tolist())
 
         first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
