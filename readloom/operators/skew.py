@@ -55,35 +55,41 @@ def lookup(
     return left.join(right, F.expr(condition), how).drop("_route", "_table_route", *twins.values())
 
 
+def _keys_of(load: DataFrame) -> list[str]:
+    return [column for column in load.columns if column != "weight"]
+
+
 def with_slice_counts(rows: DataFrame, load: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Add ``slices``: into how many parts the group of each row must be cut to keep them near ``rows_per_slice``.
 
-    ``load`` has the group's key columns, with one row per unit of work. Only the most crowded keys are listed, which
-    bounds the broadcast. A group that is not listed stays whole, and has at most 1 / ``MAX_CROWDED_KEYS`` of the load.
+    ``load`` has the group's key columns, with one row per unit of work or per ``weight`` units. Only the most crowded
+    keys are listed, which bounds the broadcast. A group that is not listed stays whole, and has at most
+    1 / ``MAX_CROWDED_KEYS`` of the load.
     """
+    keys, units = _keys_of(load), "sum(weight)" if "weight" in load.columns else "count(*)"
     most_slices = MAX_SLICES_PER_TASK * _task_count(rows.sparkSession)
     crowded = (
-        load.groupBy(*load.columns)
-        .agg(F.expr(f"int(least(ceil(count(*) / {rows_per_slice}), {most_slices})) AS slices"))
+        load.groupBy(*keys)
+        .agg(F.expr(f"int(least(ceil({units} / {rows_per_slice}), {most_slices})) AS slices"))
         .where("slices > 1")
-        .orderBy(F.desc("slices"), *load.columns)
+        .orderBy(F.desc("slices"), *keys)
         .limit(MAX_CROWDED_KEYS)
     )
-    return rows.join(F.broadcast(crowded), load.columns, "left").fillna({"slices": 1})
+    return rows.join(F.broadcast(crowded), keys, "left").fillna({"slices": 1})
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, load: DataFrame, row_id: str, how: str = "inner") -> DataFrame:
-    """An equi-join on the columns of ``load``, for rows that cost much work afterwards.
+    """An equi-join on the keys of ``load``, for rows that cost much work afterwards.
 
     A small ``table`` is broadcast. Otherwise the rows of a crowded key are dealt to slices by their ``row_id``, and
     each slice gets a copy of the table's rows. Adaptive execution is not enough here: it goes by compressed bytes,
     and copies of one read compress to almost nothing.
     """
     if is_small(table):
-        return rows.join(F.broadcast(table), load.columns, how)
+        return rows.join(F.broadcast(table), _keys_of(load), how)
     dealt = with_slice_counts(rows, load).selectExpr("* EXCEPT (slices)", f"pmod(hash({row_id}), slices) AS slice")
     copies = with_slice_counts(table, load).selectExpr("* EXCEPT (slices)", "explode(sequence(0, slices - 1)) AS slice")
-    return lookup(dealt, copies, [*load.columns, "slice"], how).drop("slice")
+    return lookup(dealt, copies, [*_keys_of(load), "slice"], how).drop("slice")
 
 
 def measured_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
