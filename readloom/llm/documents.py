@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.storage import materialize_measured
+from readloom.operators.skew import ROWS_PER_SLICE, salted_lookup
+from readloom.storage import materialize, materialize_measured
 
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -34,6 +35,12 @@ def stored_keys(keys: DataFrame, label: str) -> DataFrame:
     return F.broadcast(stored) if count <= MAX_BROADCAST_KEYS else stored
 
 
+def counted_lookup(rows: DataFrame, totals: DataFrame, key: str, row_id: str = "doc_id") -> DataFrame:
+    """Join rows to ``totals`` of their ``key``, whose ``weight`` is the number of those rows. Heavy keys are salted."""
+    stored = materialize(totals, "totals")
+    return salted_lookup(rows, stored, stored.where(F.col("weight") > ROWS_PER_SLICE).select(key, "weight"), row_id)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose doc_id is not in ``unwanted``, with their columns as they are."""
     ids = stored_keys(unwanted.select("doc_id"), "unwanted")

@@ -37,10 +37,10 @@ from readloom.llm.arrays import (
     ranges,
     run_offsets,
 )
-from readloom.llm.documents import one_row_per_id, texts, without
+from readloom.llm.documents import counted_lookup, one_row_per_id, texts, without
 from readloom.llm.words import AT_WHITESPACE, Words
 from readloom.operators.components import connected_components
-from readloom.operators.skew import lookup, spread
+from readloom.operators.skew import ROWS_PER_SLICE, salted_lookup, spread
 from readloom.storage import materialize, materialize_measured, materialize_outcome
 
 ROWS_PER_BLOCK = 1024
@@ -140,8 +140,8 @@ def _groups(rows: DataFrame) -> DataFrame:
     """
 
     def gather(members: DataFrame) -> DataFrame:
-        keys = members.groupBy("key").agg(F.min("label").alias("smallest"), F.count("*").alias("members"))
-        joined = lookup(members.drop("label"), keys.where("members > 1"), ["key"])
+        keys = members.groupBy("key").agg(F.min("label").alias("smallest"), F.count("*").alias("weight"))
+        joined = counted_lookup(members.drop("label"), keys.where("weight > 1"), "key")
         return joined.groupBy("doc_id").agg(F.collect_set("smallest").alias("groups"))
 
     by_shingle = materialize(gather(rows.selectExpr("doc_id", "doc_id AS label", "explode(prefix) AS key")), "groups")
@@ -215,11 +215,12 @@ def _product(rows: DataFrame, threshold: Fraction, rows_per_block: int) -> DataF
     """Deal the rows (doc_id, size, copies, shingles, groups) to the tiles of their groups, and multiply each."""
     members = rows.selectExpr("*", "explode(groups) AS group")
     fill = f"greatest(count(*) / {rows_per_block}, sum(8 * size) / {BYTES_PER_BLOCK})"
-    loads = members.groupBy("group").agg(F.expr(f"least(ceil({fill}), count(*)) AS blocks"))
+    loads = members.groupBy("group").agg(F.expr(f"least(ceil({fill}), count(*)) AS blocks"), F.expr("count(*) weight"))
     tiles = (
-        lookup(members, loads, ["group"])
+        counted_lookup(members, loads, "group")
         .selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
-        .selectExpr("* EXCEPT (blocks, partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .drop("blocks", "weight", "partner")
     )
     return (
         spread(tiles, "group", "low", "high")
@@ -231,8 +232,9 @@ def _product(rows: DataFrame, threshold: Fraction, rows_per_block: int) -> DataF
 def _classes(docs: DataFrame, n: int, threshold: Fraction, rows_per_block: int) -> DataFrame:
     digests = docs.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "octet_length(text) + 16 AS bytes")
     digests, total_bytes = materialize_measured(digests, "digests", F.sum("bytes"))
-    originals = digests.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    members = materialize(lookup(digests, originals, ["digest"]).select("doc_id", "node", "copies"), "members")
+    originals = digests.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("weight"))
+    members = counted_lookup(digests, originals, "digest").selectExpr("doc_id", "node", "weight AS copies")
+    members = materialize(members, "members")
 
     blocks = max(total_bytes // BYTES_PER_BLOCK + 1, docs.sparkSession.sparkContext.defaultParallelism)
     rows = materialize(_matrix_rows(without(docs, members.where("doc_id != node")), n, threshold, blocks), "matrix")
@@ -245,7 +247,8 @@ def _classes(docs: DataFrame, n: int, threshold: Fraction, rows_per_block: int)
         .join(edges.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(edges), "node", "left")
     )
-    return lookup(members, nodes, ["node"]).selectExpr(
+    load = members.where(f"doc_id = node AND copies > {ROWS_PER_SLICE}").selectExpr("node", "copies AS weight")
+    return salted_lookup(members, nodes, load, "doc_id").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "if(size = 0, doc_id, coalesce(component, node)) AS component_id",

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from readloom.llm.jaccard_join import jaccard_classes
 from tests.llm import brute_force
@@ -37,6 +38,13 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert classes(spark, [*rows, (None, text("b", 21))], 4, 0.85) == expected
 
 
+def test_a_third_of_all_rows_are_copies_of_one_text(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.range(90_000).selectExpr("id AS doc_id", "if(id % 3 = 1, 'the same', 'text ' || id) AS text")
+    found = jaccard_classes(docs).groupBy(F.expr("if(component_id = 1, -1, component_id - doc_id)"), "n_links").count()
+    assert sorted(found.collect()) == [(-1, 29_999, 30_000), (0, 0, 60_000)]
+
+
 @pytest.mark.parametrize("rows, expected", [([], {}), ([None, ""], {0: (0, 0, 0), 1: (0, 1, 0)})])
 def test_tables_without_words(spark, rows, expected):
     assert classes(spark, rows) == expected
