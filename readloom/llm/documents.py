@@ -12,8 +12,11 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) of every row, a null text being empty. Other columns cannot clash, whatever their names."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    """(doc_id, text) of every row. Other columns cannot clash, whatever their names.
+
+    A null text is empty, and bytes that are not UTF-8 are read as U+FFFD.
+    """
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(string(text), '')) AS text")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def measure(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     counted = F.inline(F.transform(F.array(F.struct(words.alias("words"), lines.alias("lines"))), counts))
     failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeated_percent} * n_words"
-    return docs.select("doc_id", "lang", "source", counted).withColumn("base_failed", F.expr(failed))
+    group = (F.col(name).cast("string") for name in ("lang", "source"))
+    return docs.select("doc_id", *group, counted).withColumn("base_failed", F.expr(failed))
 
 
 def sketch(measures: DataFrame) -> DataFrame:

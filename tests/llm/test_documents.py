@@ -6,6 +6,11 @@ from readloom.operators.skew import ROWS_PER_SLICE
 from tests.llm.corpus import documents
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    corrupted_on_purpose = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert steps.texts(corrupted_on_purpose).toArrow()["text"].to_pylist() == ["a\ufffdb"]
+
+
 def test_of_rows_that_share_an_id_the_greatest_text_stands(spark):
     docs = documents(spark, [(1, "a"), (1, "b", "de", None), (1, None), (None, "c"), (2, None), (2, None)])
     expected = documents(spark, [(1, "b", "de", None), (2, None)])
