@@ -44,14 +44,16 @@ from readloom.llm.arrays import (
     run_offsets,
     small_batches,
 )
-from readloom.llm.documents import one_row_per_id, stored_keys, texts
+from readloom.llm.documents import counted_lookup, one_row_per_id, stored_keys, texts
 from readloom.llm.spans import SPANS, bound, merged
-from readloom.operators.skew import lookup, spread
-from readloom.storage import materialize, materialize_measured, materialize_outcome
+from readloom.operators.skew import ROWS_PER_SLICE, salted_lookup, spread
+from readloom.storage import materialize_measured, materialize_outcome
 
 ENTRIES_PER_BUCKET = 4096
 PAGE_BYTES = 1 << 17
 _PAGE = ["doc_id", "page"]
+_OCCURRENCE = "doc_id, page, start"
+_REPEATS = "entry binary, first bigint, last bigint, weight bigint"
 _GRAM = 8
 _SLAB = 1 << 16
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -118,9 +120,11 @@ def _occurrences(pages: DataFrame, length: int) -> DataFrame:
     Fingerprints that collide only let a few more phrases through.
     """
     parse = _parse(pages, _trigger_width(length))
-    shared = materialize(parse.groupBy("trigger").count().where("count > 1").select("trigger"), "triggers")
-    phrases = F.sort_array(F.collect_list(F.struct("start", "lead"))).alias("phrases")
-    wanted = materialize(parse.join(shared, "trigger", "left_semi").groupBy(*_PAGE).agg(phrases), "phrases")
+    shared = parse.groupBy("trigger").agg(F.count("*").alias("weight")).where("weight > 1")
+
+    def gather() -> DataFrame:
+        phrases = F.sort_array(F.collect_list(F.struct("start", "lead"))).alias("phrases")
+        return counted_lookup(parse, shared, "trigger", _OCCURRENCE).groupBy(*_PAGE).agg(phrases)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -143,7 +147,7 @@ def _occurrences(pages: DataFrame, length: int) -> DataFrame:
                 )
 
     schema = "doc_id bigint, page int, start int, lead int, entry binary, bytes binary"
-    return pages.join(wanted, _PAGE).mapInArrow(cut, schema)
+    return pages.join(materialize_outcome(pages.sparkSession, gather, "phrases"), _PAGE).mapInArrow(cut, schema)
 
 
 def _dictionary_ranks(phrases: pa.Array, width: int) -> np.ndarray:
@@ -195,13 +199,14 @@ def _repeats_in_bucket(entries: pa.Table, length: int) -> pa.Table:
     begin_alike = in_dictionary[order[:-1]] == in_dictionary[order[1:]]
     left, right = order[:-1][begin_alike], order[1:][begin_alike]
     shared = leads[entry[left]] - offset[left] + _range_minima(shared_with_next, in_parse[left], in_parse[right])
-    is_repeat = entries["copies"].to_numpy()[entry] > 1
+    copies = entries["copies"].to_numpy()[entry]
+    is_repeat = copies > 1
     is_repeat[left[shared >= length]] = is_repeat[right[shared >= length]] = True
 
     runs = run_offsets(2 * entry + is_repeat)
     firsts, lasts = (ends[is_repeat[runs[:-1]]] for ends in (runs[:-1], runs[1:] - 1))
     names = entries["entry"].take(entry[firsts]).cast(pa.binary())
-    return pa.table({"entry": names, "first": offset[firsts], "last": offset[lasts]})
+    return pa.table({"entry": names, "first": offset[firsts], "last": offset[lasts], "weight": copies[firsts]})
 
 
 def _repeats_of_crowded(entries: DataFrame, length: int) -> DataFrame:
@@ -209,12 +214,12 @@ def _repeats_of_crowded(entries: DataFrame, length: int) -> DataFrame:
     suffixes = entries.selectExpr("*", f"explode(sequence(0L, least(lead, length(bytes) - {length}))) AS first")
     passage = f"unhex(sha2(substr(bytes, int(first) + 1, {length}), 256)) AS passage"
     suffixes = suffixes.selectExpr("entry", "first", "copies", passage)
-    repeated = suffixes.groupBy("passage").agg(F.sum("copies").alias("total")).where("total > 1")
-    return lookup(suffixes, repeated, ["passage"]).selectExpr("entry", "first", "first AS last")
+    repeated = suffixes.groupBy("passage").agg(F.sum("copies").alias("weight")).where("weight > 1")
+    return counted_lookup(suffixes, repeated, "passage", "entry").select("entry", "first", "first", "copies")
 
 
 def _repeats(occurrences: DataFrame, length: int, entries_per_bucket: int) -> DataFrame:
-    """(entry, first, last): the runs of offsets in each distinct entry at which a repeat starts."""
+    """(entry, first, last, weight): the runs of offsets at which a repeat starts, in an entry of so many copies."""
     distinct = occurrences.groupBy("entry", "bytes", "lead").agg(F.count("*").alias("copies"))
     distinct = distinct.selectExpr("*", f"xxhash64(substr(bytes, lead + 1, {_trigger_width(length)})) AS trigger")
     entries, count = materialize_measured(distinct, "entries", F.count("*"))
@@ -227,7 +232,7 @@ def _repeats(occurrences: DataFrame, length: int, entries_per_bucket: int) -> Da
     return (
         spread(bucketed, "bucket")
         .groupBy("bucket")
-        .applyInArrow(lambda bucket: _repeats_in_bucket(bucket, length), "entry binary, first bigint, last bigint")
+        .applyInArrow(lambda bucket: _repeats_in_bucket(bucket, length), _REPEATS)
         .union(_repeats_of_crowded(entries.join(crowded, "trigger", "left_semi"), length))
     )
 
@@ -236,11 +241,12 @@ def _covered(pages: DataFrame, length: int, entries_per_bucket: int) -> DataFram
     """(doc_id, covered): the spans of bytes under repeats, united within each page, of the documents that have some."""
     spark = pages.sparkSession
     occurrences = materialize_outcome(spark, lambda: _occurrences(pages, length), "occurrences")
-    repeats = _repeats(occurrences, length, entries_per_bucket)
+    repeats = materialize_outcome(spark, lambda: _repeats(occurrences, length, entries_per_bucket), "repeats")
+    load = repeats.where(F.col("weight") > ROWS_PER_SLICE).select("entry", "weight")
     spans = F.expr(f"collect_list(struct(origin + first AS start, origin + last + {length} AS end))")
     return (
-        occurrences.selectExpr(*_PAGE, f"page * {PAGE_BYTES}L + start AS origin", "entry")
-        .join(repeats, "entry")
+        salted_lookup(occurrences, repeats, load, _OCCURRENCE)
+        .withColumn("origin", F.expr(f"page * {PAGE_BYTES}L + start"))
         .groupBy(*_PAGE)
         .agg(merged(spans).alias("spans"))
         .groupBy("doc_id")
