@@ -90,3 +90,5 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -
         ends = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[1:]
         for start, end in pairwise(run_offsets(ends // limit)):
             yield batch.slice(start, end - start)
+            # A worker outlives its task, and Arrow would hold on to the memory of its largest batch for good.
+            pa.default_memory_pool().release_unused()

@@ -21,11 +21,13 @@ from sentencepiece import SentencePieceProcessor
 
 from readloom.llm.arrays import as_binaries, as_bytes, as_lists, list_offsets, offsets_of, ranges, small_batches
 from readloom.llm.documents import texts
-from readloom.llm.workers import CACHE_BATCH_BYTES, PerWorker, WordCache, read_vocabulary
+from readloom.llm.workers import PerWorker, WordCache, read_vocabulary
 
 WORD_START = "▁"
 # Words up to this length work through their agendas side by side; longer ones get a heap each.
 _SHORT_WORD = 32
+# Merging a word again is cheap, so only the common ones are worth their memory.
+_CACHE_BYTES = 2 << 20
 _UNKNOWN, _MERGED_AWAY = -1, -2
 
 
@@ -144,7 +146,7 @@ class PieceEncoder:
 
 def _encoder_and_cache(model: bytes) -> tuple[PieceEncoder, WordCache]:
     encoder = PieceEncoder(model)
-    return encoder, WordCache(encoder.encode_words)
+    return encoder, WordCache(encoder.encode_words, _CACHE_BYTES)
 
 
 def _rows_of(ids: pa.ListArray) -> list[np.ndarray]:
@@ -166,7 +168,7 @@ def encode_pieces(docs: DataFrame, model_path: str, check: bool = True, decode:
     tools = PerWorker(docs.sparkSession, _encoder_and_cache, read_vocabulary(docs.sparkSession, model_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, CACHE_BATCH_BYTES):
+        for batch in small_batches(batches):
             encoder, cache = tools.get()
             raw_texts = batch["text"].to_pylist()
             ids = cache.encode(encoder.split(raw_texts))

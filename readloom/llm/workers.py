@@ -6,7 +6,9 @@ import os
 from collections.abc import Callable
 from typing import Generic, TypeVar
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from readloom.llm.arrays import as_lists, list_offsets
@@ -14,7 +16,7 @@ from readloom.storage import hadoop_path
 
 T = TypeVar("T")
 
-CACHED_WORDS = 1_000_000
+CACHE_BYTES = 16 << 20
 # A look-up hashes the whole cache anew, so it pays to ask for many words at once.
 CACHE_BATCH_BYTES = 4 << 20
 
@@ -52,22 +54,26 @@ class PerWorker(Generic[T]):
 
 
 class WordCache:
-    """Encodes texts word by word, passing each distinct word to ``encode_words`` once while there is room for it."""
+    """Encodes texts word by word, passing only new words to ``encode_words``.
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = CACHED_WORDS):
-        self._encode_words, self._capacity = encode_words, capacity
-        self._forget()
+    When the words take more than ``capacity`` bytes, the rarer half is forgotten.
+    """
 
-    def _forget(self) -> None:
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = CACHE_BYTES):
+        self._encode_words, self._capacity = encode_words, capacity
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._uses = np.empty(0, np.int64)
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of each list of words."""
-        if len(self._words) > self._capacity:
-            self._forget()
+        if self._words.nbytes > self._capacity:
+            by_use = np.argsort(-self._uses, kind="stable")
+            kept = by_use[np.cumsum(pc.binary_length(self._words).to_numpy()[by_use] + 4) <= self._capacity // 2]
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, texts.flatten().cast(pa.string())]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(numbered.dictionary[known:])])
-        self._words = numbered.dictionary
-        ids = self._ids.take(numbered.indices[known:])
+        self._words, used = numbered.dictionary, numbered.indices[known:]
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        self._uses = np.pad(self._uses, (0, len(self._words) - known)) + np.bincount(used, minlength=len(self._words))
+        ids = self._ids.take(used)
         return as_lists(ids.flatten(), list_offsets(ids)[list_offsets(texts)])

@@ -23,7 +23,7 @@ def encoder():
 @settings(max_examples=300, deadline=None, database=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=6))
 def test_the_agenda_merges_as_the_library_does(encoder, texts):
-    cache = WordCache(encoder.encode_words, capacity=20)
+    cache = WordCache(encoder.encode_words, capacity=200)
     for batch in (texts, texts[::-1]):
         assert cache.encode(encoder.split(batch)).to_pylist() == encoder.library.encode(batch)
 
