@@ -10,17 +10,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readloom.llm.arrays import as_lists, list_offsets, offsets_of
-from readloom.llm.token_files import load_tokenizer
+from readloom.llm.arrays import as_lists, list_offsets
+from readloom.llm.tokenizing import TextEncoder
 from readloom.llm.workers import PerWorker, read_vocabulary
-from readloom.operators.skew import lookup
+from readloom.operators.skew import salted_lookup
 from readloom.storage import materialize
 
 TURNS_PER_PAGE = 512
 _PARTS = ("prompt", "chosen", "rejected")
+_TOKEN_FIELDS = ["ids", "mask"]
+_TOKENS = ", ".join(f"{part} struct<ids: array<int>, mask: array<boolean>>" for part in _PARTS)
 
 
 @dataclass(frozen=True)
@@ -37,65 +40,60 @@ class ChatTemplate:
 class _TurnEncoder:
     """Encodes markers and texts apart, so that no token lies across a mask's border and no text can forge a marker."""
 
-    def __init__(self, definition: bytes):
-        self._for_markers, self._for_texts = load_tokenizer(definition), load_tokenizer(definition)
-        self._for_texts.encode_special_tokens = True
-
-    def encode(self, conversations: pa.ListArray, template: ChatTemplate) -> pa.StructArray:
-        markers = (template.before_role, template.after_role, template.end_of_turn)
-        before, after, end = (self._for_markers.encode(marker, add_special_tokens=False).ids for marker in markers)
-        ids, masks = [np.empty(0, np.int32)], [np.empty(0, bool)]
-        for turn in conversations.flatten():
-            role, text = turn["role"].as_py(), turn["text"].as_py()
-            name, body = self._for_texts.encode_batch_fast([role, text], add_special_tokens=False)
-            header = before + name.ids + after
-            ids.append(np.array(header + body.ids + end, np.int32))
-            masks.append((np.arange(len(ids[-1])) >= len(header)) & (role == template.trained_role))
-        offsets = offsets_of([len(one) for one in ids[1:]])[list_offsets(conversations)]
-        lists = [as_lists(np.concatenate(parts), offsets) for parts in (ids, masks)]
-        return pa.StructArray.from_arrays(lists, ["ids", "mask"])
-
-
-def split_at_fork(
-    chosen: DataFrame, rejected: DataFrame, unknown_role: str = "unknown", turns_per_page: int = TURNS_PER_PAGE
-) -> DataFrame:
-    """(conv_id, page, prompt, chosen, rejected), the last three as arrays of (turn, role, text)."""
+    def __init__(self, definition: bytes, markers: list[str], trained_role: str):
+        self._markers, self._trained_role = TextEncoder(definition).encode(pa.array(markers)), trained_role
+        self._texts = TextEncoder(definition, plain=True)
 
-    def side(turns: DataFrame, name: str) -> DataFrame:
-        role, text = F.coalesce("role", F.lit(unknown_role)), F.coalesce("text", F.lit(""))
-        turn = F.struct(F.col("turn").cast("bigint").alias("turn"), role.alias("role"), text.alias("text"))
-        page = F.expr(f"greatest(turn div {turns_per_page}, 0) AS page")
-        return turns.where("conv_id IS NOT NULL").select("conv_id", page, turn.alias(name))
+    def encode(self, conversations: pa.ListArray) -> pa.StructArray:
+        turns = conversations.flatten()
+        roles, number = turns.field("role"), np.arange(len(turns))
+        spelled = self._texts.encode(pa.concat_arrays([roles, turns.field("text")]))
+        before, after, end = len(spelled) + np.arange(3)
+        layout = np.column_stack(np.broadcast_arrays(before, number, after, len(turns) + number, end))
+        pieces = pa.concat_arrays([spelled, self._markers]).take(layout.ravel())
+        is_trained = np.outer(pc.equal(roles, self._trained_role), [False, False, False, True, True])
+        borders = list_offsets(pieces)
+        offsets, mask = borders[layout.shape[1] * list_offsets(conversations)], is_trained.repeat(np.diff(borders))
+        return pa.StructArray.from_arrays([as_lists(pieces.flatten(), offsets), as_lists(mask, offsets)], _TOKEN_FIELDS)
 
-    turns = side(chosen, "chosen").unionByName(side(rejected, "rejected"), allowMissingColumns=True)
+
+def split_at_fork(turns: DataFrame, unknown_role: str = "unknown", turns_per_page: int = TURNS_PER_PAGE) -> DataFrame:
+    """(conv_id, page, prompt, chosen, rejected), the last three as arrays of (turn, role, text)."""
+    role, text = F.coalesce("role", F.lit(unknown_role)), F.coalesce("text", F.lit(""))
+    turn = F.struct(F.col("turn").cast("bigint").alias("turn"), role.alias("role"), text.alias("text"))
+    turns = turns.where("conv_id IS NOT NULL AND is_chosen IS NOT NULL").select(
+        "conv_id",
+        F.expr(f"greatest(turn div {turns_per_page}, 0) AS page"),
+        F.when(F.col("is_chosen"), turn).alias("chosen"),
+        F.when(~F.col("is_chosen"), turn).alias("rejected"),
+    )
     sides = (F.sort_array(F.collect_set(name)).alias(name) for name in ("chosen", "rejected"))
     difference = F.expr("array_position(zip_with(chosen, rejected, (one, other) -> one <=> other), false)")
-    pages = materialize(turns.groupBy("conv_id", "page").agg(*sides).withColumn("difference", difference), "pages")
+    pages = turns.groupBy("conv_id", "page").agg(*sides).withColumn("difference", difference)
+    if not turns.where("page > 0").isEmpty():
+        pages = _differing_after_fork(materialize(pages, "pages"))
+    shared = "int(if(difference = 0, size(chosen), difference - 1))"
+    return pages.selectExpr(
+        "conv_id",
+        "page",
+        f"slice(chosen, 1, {shared}) AS prompt",
+        *(f"slice({name}, {shared} + 1, size({name})) AS {name}" for name in ("chosen", "rejected")),
+    )
 
+
+def _differing_after_fork(pages: DataFrame) -> DataFrame:
+    """Let the pages that follow a pair's first ``difference`` differ from their first turn on."""
     forks = pages.where("difference > 0").groupBy("conv_id").agg(F.min("page").alias("fork"))
-    later = lookup(pages.where("page > 0"), forks, ["conv_id"], "left")
+    later = pages.where("page > 0")
+    later = salted_lookup(later, forks, later.select("conv_id"), "page", "left")
     later = later.withColumn("difference", F.expr("if(fork < page, 1, difference)")).drop("fork")
-    shared = "int(if(difference = 0, size(chosen), difference - 1))"
-    return (
-        pages.where("page = 0")
-        .unionByName(later)
-        .selectExpr(
-            "conv_id",
-            "page",
-            f"slice(chosen, 1, {shared}) AS prompt",
-            *(f"slice({name}, {shared} + 1, size({name})) AS {name}" for name in ("chosen", "rejected")),
-        )
-    )
+    return pages.where("page = 0").unionByName(later)
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    tokenizer_path: str,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_page: int = TURNS_PER_PAGE,
+    turns: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate(), turns_per_page: int = TURNS_PER_PAGE
 ) -> DataFrame:
-    """One row per pair of conversations; both tables have (conv_id, turn, role, text), and conv_id makes the pair.
+    """One row per conv_id of ``turns`` (conv_id, is_chosen, turn, role, text), which has a chosen and a rejected side.
 
     ``prompt``, ``chosen`` and ``rejected`` are the rendered parts, each with ``n_<part>_turns`` and ``<part>_ids``.
     ``chosen_mask`` and ``rejected_mask`` are true on the assistant's text and end marker. ``is_trainable`` says that
@@ -106,13 +104,15 @@ def format_preferences(
 
     Turns are equal if number, role and text are. Repeated rows count once; turns with the same number follow each other
     by role and text, and those without one come first. A null text is empty and a null role the template's unknown one.
-    Rows without a conv_id and other columns are ignored, and empty tables give an empty one.
+    Rows without a conv_id or a side, and other columns, are ignored. An empty table gives an empty one.
     """
-    encoder = PerWorker(chosen.sparkSession, _TurnEncoder, read_vocabulary(chosen.sparkSession, tokenizer_path))
+    spark, markers = turns.sparkSession, [template.before_role, template.after_role, template.end_of_turn]
+    encoder = PerWorker(spark, _TurnEncoder, read_vocabulary(spark, tokenizer_path), markers, template.trained_role)
 
-    @F.arrow_udf("struct<ids: array<int>, mask: array<boolean>>")
-    def encoded(conversations: pa.Array) -> pa.Array:
-        return encoder.get().encode(conversations, template)
+    @F.arrow_udf(_TOKENS)
+    def encoded(prompt: pa.Array, chosen: pa.Array, rejected: pa.Array) -> pa.Array:
+        tokens, count = encoder.get().encode(pa.concat_arrays([prompt, chosen, rejected])), len(prompt)
+        return pa.StructArray.from_arrays([tokens.slice(part * count, count) for part in range(3)], _PARTS)
 
     def rendered(turn: Column) -> Column:
         header = F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
@@ -121,13 +121,13 @@ def format_preferences(
     def has_answer(part: str) -> Column:
         return F.array_contains(f"{part}.role", template.trained_role)
 
-    parts = split_at_fork(chosen, rejected, template.unknown_role, turns_per_page)
-    return parts.withColumns({f"{part}_tokens": encoded(part) for part in _PARTS}).select(
+    parts = split_at_fork(turns, template.unknown_role, turns_per_page)
+    return parts.withColumn("tokens", encoded(*_PARTS)).select(
         "conv_id",
         "page",
         (has_answer("chosen") & has_answer("rejected")).alias("is_trainable"),
         *(F.size(part).cast("bigint").alias(f"n_{part}_turns") for part in _PARTS),
         *(F.array_join(F.transform(part, rendered), "").alias(part) for part in _PARTS),
-        *(F.col(f"{part}_tokens.ids").alias(f"{part}_ids") for part in _PARTS),
-        *(F.col(f"{part}_tokens.mask").alias(f"{part}_mask") for part in _PARTS[1:]),
+        *(F.col(f"tokens.{part}.ids").alias(f"{part}_ids") for part in _PARTS),
+        *(F.col(f"tokens.{part}.mask").alias(f"{part}_mask") for part in _PARTS[1:]),
     )

@@ -26,8 +26,9 @@ PAIRS = [
 ]
 
 
-def turns(spark, rows):
-    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+def turns(spark, chosen, rejected):
+    rows = [(*row, side) for side, own in {True: chosen, False: rejected, None: chosen}.items() for row in own]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, is_chosen boolean")
     return table.selectExpr("*", *(f"'extra' AS `{name}`" for name in [*CLASHING, "chosen", "prompt"]))
 
 
@@ -42,8 +43,8 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_trained_on(spark,
         for side in (0, 1)
     )
     chosen = [*chosen[::-1], chosen[0], (None, 0, *ASK)]
-    tables = turns(spark, chosen), turns(spark, rejected)
-    pages = format_preferences(*tables, tokenizer_file(VOCABULARY), turns_per_page=turns_per_page)
+    table = turns(spark, chosen, rejected)
+    pages = format_preferences(table, tokenizer_file(VOCABULARY), turns_per_page=turns_per_page)
     rows = pages.orderBy("page").collect()
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY}")
 
@@ -63,7 +64,7 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_trained_on(spark,
 
 
 def test_tied_and_missing_turn_numbers_and_empty_tables(spark):
-    some = turns(spark, [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, "system", "c")])
-    (row,) = format_preferences(some, some, tokenizer_file(VOCABULARY)).collect()
+    some = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, "system", "c")]
+    (row,) = format_preferences(turns(spark, some, some), tokenizer_file(VOCABULARY)).collect()
     assert row.prompt == rendered([("system", "c"), ("user", "a"), ("user", "b")])
-    assert format_preferences(turns(spark, []), turns(spark, []), tokenizer_file(VOCABULARY)).count() == 0
+    assert format_preferences(turns(spark, [], []), tokenizer_file(VOCABULARY)).count() == 0
