@@ -8,56 +8,22 @@ number of ids before each shard; so no step has to see the whole order.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from readloom.llm.arrays import as_lists, list_offsets, small_batches
 from readloom.llm.documents import one_row_per_id, texts
-from readloom.llm.workers import CACHE_BATCH_BYTES, PerWorker, WordCache, read_vocabulary
+from readloom.llm.tokenizing import TextEncoder
+from readloom.llm.workers import CACHE_BATCH_BYTES, PerWorker, read_vocabulary
 from readloom.storage import set_aside
 
 ROWS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 SHARDS = "shard int, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint, first_token bigint"
-_STRINGS_PER_CALL = 10_000
-_PROBE = " It's  12\tWörds,\n(é ́x)\r\n\x0b\x0c語 . "
-
-
-def load_tokenizer(definition: bytes) -> Tokenizer:
-    """A tokenizer that encodes whole texts, unpadded, on the one core of its task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-class _Encoder:
-    """Encodes whole texts, or each distinct word once if the tokenizer splits at white space and drops it."""
-
-    def __init__(self, definition: bytes):
-        self._tokenizer = load_tokenizer(definition)
-        whole, by_word = (self._encode_each(pa.array(parts)).flatten() for parts in ([_PROBE], _PROBE.split()))
-        spans_words = any(token.split() != [token] for token in self._tokenizer.get_vocab())
-        self._cache = WordCache(self._encode_each) if whole == by_word and not spans_words else None
-
-    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
-        parts = []
-        for at in range(0, len(strings) + 1, _STRINGS_PER_CALL):
-            some = strings[at : at + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
-
-    def encode(self, strings: pa.Array) -> pa.ListArray:
-        return self._cache.encode(pc.ascii_split_whitespace(strings)) if self._cache else self._encode_each(strings)
 
 
 def write_token_files(
@@ -74,7 +40,7 @@ def write_token_files(
     null and repeated ids are settled by ``one_row_per_id``. What lay at ``path`` before is set aside, not deleted.
     """
     spark = docs.sparkSession
-    encoder = PerWorker(spark, _Encoder, read_vocabulary(spark, tokenizer_path))
+    encoder = PerWorker(spark, TextEncoder, read_vocabulary(spark, tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
