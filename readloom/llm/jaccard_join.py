@@ -8,22 +8,27 @@ Up All Pairs Similarity Search"). The steps:
 1. Copies of a text become one row.
 2. The column sums are added up tile by tile. Columns with a single entry add nothing to an overlap and are dropped,
    and with them the rows whose prefix has no other.
-3. Rows whose prefixes meet are put in *groups*. A large group is cut into blocks, and each pair of blocks is one tile
-   of the product, for one task. It accumulates the overlaps and discards those below the bound for the two sizes.
-4. A tile returns one edge and one count for each row, never its pairs. The edges are joined into components.
-
-Shingles are compared by 64-bit hashes. Work, though neither memory nor output, is quadratic in the number of
-different texts that are all near copies of each other, since each of their links is counted.
+3. Rows whose prefixes meet are put in *groups*. The rows of a large group are measured against its *centre*, the
+   shingles that most of them have. The Jaccard distance obeys the triangle inequality, so the rows close to the centre,
+   its *core*, are known to be linked without their product. A cluster of near copies thus costs linear work.
+4. A large group is cut into blocks, and each pair of blocks that are not both of the core is one tile of the product,
+   for one task. It accumulates the overlaps and discards those below the bound for the two sizes.
+5. A tile returns one edge and one count for each row, never its pairs. The edges are joined into components.
+
+Shingles are compared by 64-bit hashes. Work, though neither memory nor output, grows with the rows of a group times
+those of them that lie outside its core.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.llm.arrays import (
@@ -48,6 +53,9 @@ BYTES_PER_BLOCK = 4 << 20
 _PANEL = 1024
 # A column is multiplied densely once it fills this share of a tile.
 _DENSE_SHARE = 1 / 1024
+# Rows that lie this close to the edge of a core are left to the product, which decides in integers.
+_ROUNDING = 1e-9
+_WEIGHT = "count(*) AS weight"
 
 # The column of each entry, row after row, and the offsets of the rows.
 Sparse = tuple[np.ndarray, np.ndarray]
@@ -148,6 +156,64 @@ def _groups(rows: DataFrame) -> DataFrame:
     return gather(by_shingle.selectExpr("doc_id", "array_min(groups) AS label", "explode(groups) AS key"))
 
 
+def _room(rows_per_block: int) -> Column:
+    """The bytes of a block that some rows take. No row takes less than its share of a block, or more than all of it."""
+    return F.expr(f"sum(least(greatest(8 * size, {BYTES_PER_BLOCK // rows_per_block}), {BYTES_PER_BLOCK})) AS room")
+
+
+def _distances_from_centres(members: DataFrame, loads: DataFrame) -> DataFrame:
+    """(doc_id, group, copies, distance) for the rows of the groups in ``loads`` (group, weight, first_id, blocks).
+
+    A centre is taken from one block. Any set would give true bounds; a typical one gives the most useful.
+    """
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        shingles, sums = np.unique(as_bytes(block["shingles"])[0].view(np.uint64), return_counts=True)
+        centre = shingles[2 * sums > len(block)]
+        return block.select(["group", "weight"])[:1].append_column("centre", pa.array([centre.tobytes()]))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch["group"].to_numpy()
+            order, distances = np.argsort(groups), np.empty(len(batch))
+            for rows in np.split(order, run_offsets(groups[order])[1:])[:-1]:
+                centre = np.frombuffer(batch["centre"][rows[0]].as_py(), np.uint64)
+                data, offsets = as_bytes(batch["shingles"].take(rows))
+                overlaps = np.diff(offsets_of(pc.is_in(data.view(np.uint64), pa.array(centre)))[offsets // 8])
+                distances[rows] = 1 - overlaps / (batch["size"].to_numpy()[rows] + len(centre) - overlaps)
+            yield batch.select(["doc_id", "group", "copies"]).append_column("distance", pa.array(distances))
+
+    in_first_block = "pmod(xxhash64(doc_id), blocks) = pmod(xxhash64(first_id), blocks)"
+    first_blocks = counted_lookup(members, loads, "group").where(in_first_block).groupBy("group")
+    centres = first_blocks.applyInArrow(centre_of, "group bigint, weight bigint, centre binary")
+    with_centres = counted_lookup(members, centres, "group")
+    return with_centres.mapInArrow(measure, "doc_id bigint, group bigint, copies bigint, distance double")
+
+
+def _cores(rows: DataFrame, threshold: Fraction, rows_per_block: int, count_links: bool) -> DataFrame:
+    """(doc_id, core, links) for the rows in the core of their first group, which is named by its smallest row.
+
+    Two rows are linked if their distances from the centre add up to at most 1 - threshold. To count links, a core
+    reaches half as far, so that all its rows are linked with each other. Otherwise it is enough that they are linked
+    with the row nearest to the centre, and ``links`` only counts their companions.
+    """
+    members = rows.selectExpr("* EXCEPT (groups)", "array_min(groups) AS group")
+    loads = members.groupBy("group").agg(_room(rows_per_block), F.min("doc_id").alias("first_id"), F.expr(_WEIGHT))
+    loads = loads.withColumn("blocks", F.ceil(F.col("room") / BYTES_PER_BLOCK)).where("blocks > 1")
+    if loads.isEmpty():
+        return rows.selectExpr("doc_id", "doc_id AS core", "0L AS links").limit(0)
+    measured = materialize(_distances_from_centres(members, loads), "distances")
+    if count_links:
+        measured = measured.withColumn("to_partner", F.col("distance"))
+    else:
+        nearest = measured.groupBy("group").agg(F.min("distance").alias("to_partner"), F.expr(_WEIGHT))
+        measured = counted_lookup(measured, nearest, "group").drop("weight")
+    inside = measured.where(F.expr("distance + to_partner") < float(1 - threshold) - _ROUNDING)
+    cores = inside.groupBy("group").agg(F.min("doc_id").alias("core"), F.sum("copies").alias("total"), F.expr(_WEIGHT))
+    inside = counted_lookup(inside, cores, "group").selectExpr("doc_id", "core", "total - copies AS links")
+    return materialize(inside, "cores")
+
+
 def _overlaps(left: Sparse, right: Sparse) -> np.ndarray:
     """The product of one block with the transpose of another: how many columns each two rows share."""
     height, width = len(left[1]) - 1, len(right[1]) - 1
@@ -186,11 +252,14 @@ def _smallest_reachable(count: int, ones: np.ndarray, others: np.ndarray) -> np.
 
 
 def _multiply_tile(key: tuple[pa.Scalar, ...], tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """(node, other, links) for the linked rows of a tile. A pair counts in the first group that has both rows."""
+    """(node, other, links) for the linked rows of a tile.
+
+    A pair counts in its core if it has one, and otherwise in the first group that has both rows.
+    """
     group, low, high = (part.as_py() for part in key)
     tile = tile.sort_by("doc_id")
-    ids, sizes, copies, blocks = (tile[name].to_numpy() for name in ("doc_id", "size", "copies", "block"))
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    ids, sizes, copies, cores = (tile[name].to_numpy() for name in ("doc_id", "size", "copies", "core"))
+    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
 
     def shingles(rows: np.ndarray) -> Sparse:
         data, offsets = as_bytes(tile["shingles"].take(rows))
@@ -203,7 +272,7 @@ def _multiply_tile(key: tuple[pa.Scalar, ...], tile: pa.Table, threshold: Fracti
 
     overlaps, part, whole = _overlaps(shingles(left), shingles(right)), threshold.numerator, threshold.denominator
     is_link = overlaps * (whole + part) >= part * (sizes[left, None] + sizes[right])
-    is_link &= _overlaps(earlier_groups(left), earlier_groups(right)) == 0
+    is_link &= (cores[left, None] != cores[right]) & (_overlaps(earlier_groups(left), earlier_groups(right)) == 0)
     ones, others = np.nonzero(np.triu(is_link, 1) if low == high else is_link)
     ones, others = left[ones], right[others]
     links = np.bincount(ones, copies[others], len(ids)) + np.bincount(others, copies[ones], len(ids))
@@ -211,25 +280,48 @@ def _multiply_tile(key: tuple[pa.Scalar, ...], tile: pa.Table, threshold: Fracti
     return pa.table({"node": ids, "other": ids[roots], "links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _product(rows: DataFrame, threshold: Fraction, rows_per_block: int) -> DataFrame:
-    """Deal the rows (doc_id, size, copies, shingles, groups) to the tiles of their groups, and multiply each."""
+def _tiles(rows: DataFrame, rows_per_block: int) -> DataFrame:
+    """Each of the rows (doc_id, size, copies, shingles, groups, core) once for each tile (group, low, high) it is in.
+
+    A group's largest core gets the last blocks to itself if it fills more than one, and meets only the ``outer`` ones.
+    """
     members = rows.selectExpr("*", "explode(groups) AS group")
-    fill = f"greatest(count(*) / {rows_per_block}, sum(8 * size) / {BYTES_PER_BLOCK})"
-    loads = members.groupBy("group").agg(F.expr(f"least(ceil({fill}), count(*)) AS blocks"), F.expr("count(*) weight"))
-    tiles = (
-        counted_lookup(members, loads, "group")
-        .selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        .drop("blocks", "weight", "partner")
+    largest = F.expr(f"max(struct(room, core)) FILTER (WHERE room > {BYTES_PER_BLOCK}) AS largest")
+    loads = (
+        members.groupBy("group", "core")
+        .agg(_room(rows_per_block), F.expr(_WEIGHT))
+        .groupBy("group")
+        .agg(largest, F.sum("room").alias("room"), F.sum("weight").alias("weight"))
+        .selectExpr(
+            "group",
+            "weight",
+            "largest.core AS inner_core",
+            f"ceil(coalesce(largest.room, 0) / {BYTES_PER_BLOCK}) AS inner",
+            f"ceil((room - coalesce(largest.room, 0)) / {BYTES_PER_BLOCK}) AS outer",
+        )
     )
+    block = "if(core = inner_core, outer + pmod(xxhash64(doc_id), inner), pmod(xxhash64(doc_id), outer))"
+    partners = "sequence(0, if(core = inner_core, outer, outer + inner) - 1)"
+    return (
+        counted_lookup(members, loads.where("outer > 0"), "group")
+        .selectExpr(*members.columns, f"{block} AS block", f"explode({partners}) AS partner")
+        .selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    )
+
+
+def _edges(rows: DataFrame, threshold: Fraction, rows_per_block: int, count_links: bool) -> DataFrame:
+    """(node, other, links): edges that connect what the links do, and counts that add up to each row's links."""
+    cores = _cores(rows, threshold, rows_per_block, count_links)
+    rows = rows.join(cores.drop("links"), "doc_id", "left").withColumn("core", F.coalesce("core", "doc_id"))
     return (
-        spread(tiles, "group", "low", "high")
+        spread(_tiles(rows, rows_per_block), "group", "low", "high")
         .groupBy("group", "low", "high")
         .applyInArrow(lambda key, tile: _multiply_tile(key, tile, threshold), "node bigint, other bigint, links bigint")
+        .union(cores)
     )
 
 
-def _classes(docs: DataFrame, n: int, threshold: Fraction, rows_per_block: int) -> DataFrame:
+def _classes(docs: DataFrame, n: int, threshold: Fraction, rows_per_block: int, count_links: bool) -> DataFrame:
     digests = docs.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "octet_length(text) + 16 AS bytes")
     digests, total_bytes = materialize_measured(digests, "digests", F.sum("bytes"))
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("weight"))
@@ -240,7 +332,7 @@ def _classes(docs: DataFrame, n: int, threshold: Fraction, rows_per_block: int)
     rows = materialize(_matrix_rows(without(docs, members.where("doc_id != node")), n, threshold, blocks), "matrix")
     grouped = _groups(rows).join(rows.where("length(shingles) > 0"), "doc_id").join(members, "doc_id")
     grouped = materialize(grouped.select("doc_id", "size", "copies", "shingles", "groups"), "grouped")
-    edges = materialize(_product(grouped, threshold, rows_per_block), "edges")
+    edges = materialize(_edges(grouped, threshold, rows_per_block, count_links), "edges")
 
     nodes = (
         rows.selectExpr("doc_id AS node", "size")
@@ -248,16 +340,17 @@ def _classes(docs: DataFrame, n: int, threshold: Fraction, rows_per_block: int)
         .join(connected_components(edges), "node", "left")
     )
     load = members.where(f"doc_id = node AND copies > {ROWS_PER_SLICE}").selectExpr("node", "copies AS weight")
-    return salted_lookup(members, nodes, load, "doc_id").selectExpr(
+    classes = salted_lookup(members, nodes, load, "doc_id").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "if(size = 0, doc_id, coalesce(component, node)) AS component_id",
         "if(size = 0, 0, coalesce(links, 0) + copies - 1) AS n_links",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def jaccard_classes(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, rows_per_block: int = ROWS_PER_BLOCK
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, rows_per_block: int = ROWS_PER_BLOCK, count_links: bool = True
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for every document.
 
@@ -265,11 +358,12 @@ def jaccard_classes(
     shorter text is one shingle. Two documents are linked if their sets' Jaccard similarity is ``threshold`` or more,
     which is decided in integers. ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the
     linked documents, copies included. ``rows_per_block`` bounds a task's memory and does not change the result.
+    Without ``count_links`` the classes are the same and ``n_links`` is left out, which spares loose clusters much work.
 
     A text that is null or has no words is linked with nothing, and an empty table gives an empty one. Other columns
     are ignored; null and repeated ids are settled by ``one_row_per_id``.
     """
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
-    rows, exact = texts(one_row_per_id(docs)), Fraction(threshold).limit_denominator(1_000_000)
-    return materialize_outcome(docs.sparkSession, lambda: _classes(rows, n, exact, rows_per_block), "classes")
+    spark, rows, exact = docs.sparkSession, texts(one_row_per_id(docs)), Fraction(threshold).limit_denominator(10**6)
+    return materialize_outcome(spark, lambda: _classes(rows, n, exact, rows_per_block, count_links), "classes")

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from readloom.llm import jaccard_join
 from readloom.llm.jaccard_join import jaccard_classes
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
@@ -29,6 +30,35 @@ def test_copies_chains_boilerplate_and_odd_texts(spark, n, threshold, rows_per_b
     assert classes(spark, corpus.items(), n, threshold, rows_per_block) == expected
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_clusters_with_a_core_a_fringe_and_bridges(spark, configure, count_links):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(7)
+    first = prose(rng, 300)
+    templates = [first, edited(rng, first, 7), prose(rng, 200)]
+    texts = [edited(rng, rng.choice(templates), rng.choice([1, 1, 1, 2, 2, 3, 4, 6, 9])) for _ in range(300)]
+    texts += rng.choices(texts, k=40)
+    corpus = dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
+    expected = {key: row[: 2 + count_links] for key, row in brute_force.jaccard_classes(corpus, 5, 0.8).items()}
+    assert classes(spark, corpus.items(), rows_per_block=16, count_links=count_links) == expected
+
+
+def test_a_third_of_all_rows_are_near_copies_and_cost_linear_work(spark, monkeypatch):
+    deal, dealt = jaccard_join._tiles, []
+
+    def counting(*arguments):
+        tiles = deal(*arguments)
+        dealt.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    template = F.when(F.expr("id % 3 = 1"), F.lit(prose(random.Random(3), 100))).otherwise("text")
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", template, "id").alias("text"))
+    found = jaccard_classes(docs).groupBy(F.expr("if(component_id = 1, -1, component_id - doc_id)"), "n_links").count()
+    assert sorted(found.collect()) == [(-1, 19_999, 20_000), (0, 0, 40_000)]
+    assert dealt[0] <= 20_000
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     def text(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
