@@ -30,7 +30,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that a similarity of 0.8 on shingles of five words links."""
     docs = one_row_per_id(docs)
-    return without(docs, jaccard_classes(docs, n=5, threshold=0.8).where("doc_id != component_id"))
+    return without(docs, jaccard_classes(docs, n=5, threshold=0.8, count_links=False).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
