@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.operators.skew import lookup
+from readloom.operators.skew import ROWS_PER_SLICE, salted_lookup
 from readloom.storage import materialize
 
 
@@ -23,8 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("node").agg(F.expr("least(node, min(other)) AS smallest"))
-    return lookup(links, smallest, ["node"])
+    """Add the ``smallest`` node of each node's neighbourhood. The links of a hub are dealt to several tasks."""
+    nodes = links.groupBy("node").agg(F.expr("least(node, min(other)) AS smallest"), F.count("*").alias("weight"))
+    nodes = materialize(nodes, "neighbourhoods")
+    hubs = nodes.where(F.col("weight") > ROWS_PER_SLICE).drop("smallest")
+    return salted_lookup(links, nodes.drop("weight"), hubs, "other")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from readloom.operators import alignments, fragments, haplotypes, pileup, realignment
+from readloom.operators import alignments, components, fragments, haplotypes, pileup, realignment
 from readloom.operators.genome import reference_tiles
 from readloom.operators.skew import ROWS_PER_SLICE, lookup
 from readloom.queries import files, jobs
@@ -91,6 +91,13 @@ def test_spark_can_split_a_lookup_between_aggregations_by_its_key(crowded, large
     assert "skew=true" in plan_of(summary)
 
 
+def test_the_links_of_a_hub_are_dealt_to_several_tasks(spark, large_tables):
+    spokes = spark.range(COPIES).selectExpr(f"{COPIES}L AS node", "id AS other")
+    tasks = components._with_smallest_neighbour(spokes).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < COPIES * 2 / 3
+    assert_same_rows(components.connected_components(spokes).groupBy("component").count(), [(0, COPIES)])
+
+
 def test_each_read_is_scored_once_against_its_haplotypes(spark):
     region = "contig string, region_start long"
     pieces = frame(spark, f"{region}, aln_id long, region_seq string, region_qual string", [("1", 0, 1, "A", "I")])
