@@ -20,10 +20,14 @@ def _task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the table's size, which takes no pass over it."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's limit for a broadcast."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
