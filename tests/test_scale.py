@@ -1,8 +1,6 @@
 """What keeps the jobs efficient on large data: the shape of plans, and the spread of hot keys."""
 
 import re
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from readloom.operators.skew import ROWS_PER_SLICE, lookup
 from readloom.queries import files, jobs
 from readloom.queries import reads as read_queries
 from readloom.sources.dataset import Dataset
-from readloom.storage import run_for_effect, scratch_folder
+from readloom.storage import run_for_effect
 from tests.builders import dna, frame, genome_frame
 from tests.compare import assert_same_rows
 from tests.plans import nodes, recorded_plans
@@ -54,6 +52,13 @@ def large_tables(configure):
     )
 
 
+@pytest.fixture
+def scratch(tmp_path, monkeypatch):
+    """An empty scratch root that no other application writes to."""
+    monkeypatch.setattr("readloom.storage._scratch_root", lambda spark: str(tmp_path))
+    return tmp_path
+
+
 def test_flag_counts_read_neither_bases_nor_qualities(spark, simulated):
     schema = re.search("ReadSchema: (.*)", plan_of(read_queries.flag_summary(spark, simulated)))[1]
     assert schema == "struct<read_group:string,flags:int,contig:string,mate_contig:string>"
@@ -115,13 +120,11 @@ def test_each_read_is_placed_once_on_its_consensuses(spark, simulated):
     assert plan_of(scores.where("consensus_score < ref_score")).count("best_placements(") == 1
 
 
-def test_the_main_job_shuffles_all_bases_twice_and_frees_its_scratch_space(spark, simulated, model, configure):
+def test_the_main_job_shuffles_all_bases_twice_and_frees_its_scratch_space(spark, simulated, model, configure, scratch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    scratch = Path(urlparse(scratch_folder(spark, "probe")).path).parent
-    before = set(scratch.iterdir())
     with recorded_plans(spark) as plans:
         assert_same_rows(jobs.wgs_call_variants(spark, simulated), model.wgs_call_variants())
-    assert [folder.name.split("-")[1] for folder in set(scratch.iterdir()) - before] == ["job"]
+    assert [folder.name.split("-")[1] for folder in scratch.iterdir()] == ["job"]
 
     # Two further steps shuffle only the reads near a target, and those that did not get their reference text.
     shuffles = {plan: nodes([plan], "Exchange", r"Input .*\b(seq|bases)#.*\bquals?#") for plan in plans}
