@@ -5,10 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.operators.skew import ROWS_PER_SLICE, salted_lookup
+from readloom.operators.skew import ROWS_PER_SLICE, estimated_bytes, salted_lookup
 from readloom.storage import materialize, materialize_measured
 
 MAX_BROADCAST_KEYS = 1_000_000
+SMALL_TABLE_BYTES = 32 << 20
+_LEAST_BYTES_PER_TASK = 2 << 20
+
+
+def over_idle_cores(docs: DataFrame) -> DataFrame:
+    """The same rows, dealt to more tasks if they come from a few small files. Larger tables are left as they are.
+
+    Spark cannot split a row group or a gzip file, and text costs far more to work on than to shuffle.
+    """
+    size = estimated_bytes(docs)
+    tasks = min(size // _LEAST_BYTES_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
+    if size <= SMALL_TABLE_BYTES and 0 < len(docs.inputFiles()) < tasks:
+        return docs.repartition(tasks, "doc_id")
+    return docs
 
 
 def texts(docs: DataFrame) -> DataFrame:
@@ -16,7 +30,8 @@ def texts(docs: DataFrame) -> DataFrame:
 
     A null text is empty, and bytes that are not UTF-8 are read as U+FFFD.
     """
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(string(text), '')) AS text")
+    text = "make_valid_utf8(coalesce(string(text), '')) AS text"
+    return over_idle_cores(docs).selectExpr("bigint(doc_id) AS doc_id", text)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readloom.llm.documents import over_idle_cores
 from readloom.llm.spans import bound
 from readloom.operators.skew import lookup, salted_lookup
 from readloom.storage import materialize
@@ -86,7 +87,7 @@ def measure(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50
     counted = F.inline(F.transform(F.array(F.struct(words.alias("words"), lines.alias("lines"))), counts))
     failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeated_percent} * n_words"
     group = (F.col(name).cast("string") for name in ("lang", "source"))
-    return docs.select("doc_id", *group, counted).withColumn("base_failed", F.expr(failed))
+    return over_idle_cores(docs).select("doc_id", *group, counted).withColumn("base_failed", F.expr(failed))
 
 
 def sketch(measures: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def judge(measures: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(docs: DataFrame, width: float = 3.0, min_documents: int = 100) -> DataFrame:
-    """Measure every row, learn the limits from all of them and judge each; the texts are read once and never shuffled.
+    """Measure every row, learn the limits from all of them and judge each; the texts are read once and never joined.
 
     Each input row gives one output row, repeated rows and null ids included. Empty and null texts fail the base
     rules. A value exactly on a limit is kept. Other columns are ignored, and an empty table gives an empty one.

@@ -11,6 +11,19 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     assert steps.texts(corrupted_on_purpose).toArrow()["text"].to_pylist() == ["a\ufffdb"]
 
 
+def test_only_a_small_table_of_few_files_is_dealt_to_idle_cores(spark, tmp_path, monkeypatch):
+    spark.range(150_000, numPartitions=1).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text").write.parquet(
+        path := str(tmp_path / "one_row_group")
+    )
+    docs = spark.read.parquet(path)
+    tasks = steps.texts(docs).groupBy(F.spark_partition_id()).count()
+    total, most = tasks.agg(F.sum("count"), F.max("count")).first()
+    assert total == 150_000 and most < 0.6 * total
+
+    monkeypatch.setattr(steps, "SMALL_TABLE_BYTES", 1 << 20)
+    assert steps.over_idle_cores(docs) is docs
+
+
 def test_of_rows_that_share_an_id_the_greatest_text_stands(spark):
     docs = documents(spark, [(1, "a"), (1, "b", "de", None), (1, None), (None, "c"), (2, None), (2, None)])
     expected = documents(spark, [(1, "b", "de", None), (2, None)])
