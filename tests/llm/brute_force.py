@@ -78,10 +78,10 @@ def contamination(text, items, size):
     return len(words), hit, sorted(str(name) for name in found - {None})
 
 
-def strong_secrets(text):
-    """(kind, start, end) in the order of start and kind."""
+def strong_secrets(text, whole=False):
+    """(kind, start, end) of the values, or of the ``whole`` matches, in the order of start and kind."""
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(STRONG_SECRETS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

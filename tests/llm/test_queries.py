@@ -6,6 +6,7 @@ import zlib
 from itertools import accumulate
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -82,7 +83,7 @@ def test_quality_rules_use_built_in_functions_only(spark, folder, texts):
 
 def test_the_credential_scan_uses_built_in_functions_only(spark, data_dir):
     def summary(text):
-        found = brute_force.strong_secrets(text)
+        found = brute_force.strong_secrets(text, whole=True)
         counts = (sum(one[0] == kind for one in found) for kind in ("assign", "access", "hex"))
         return *counts, sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in found))
 
@@ -91,6 +92,14 @@ def test_the_credential_scan_uses_built_in_functions_only(spark, data_dir):
     assert any(row.spans for row in rows)
 
 
+def test_the_span_of_an_assignment_starts_at_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"😀 Token = '{'0a' * 12}' user=kim token=short"
+    pq.write_table(pa.table({"doc_id": [1], "text": [text]}), tmp_path / "documents.parquet")
+    base = "assign:2:35,hex:11:35"
+    assert_same_rows(queries.credential_scan(spark, tmp_path), [(1, 1, 0, 1, sha256(base), f"{base},account:42:45")])
+
+
 def test_toxicity_is_recognized_in_held_out_documents(spark, data_dir):
     scores = queries.toxicity_scores(spark, data_dir / "sf0.1").where("held_out")
     rows = scores.join(queries.table(spark, data_dir / "sf0.1", "labels"), "doc_id").collect()
