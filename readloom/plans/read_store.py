@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from readloom.functions import flags
 from readloom.operators import duplicates
+from readloom.operators.skew import split_by_ids
 from readloom.sinks.keyed_table import KeyedTable
-from readloom.storage import materialize
+from readloom.storage import materialize, materialize_measured
 
 
 def open_read_store(spark: SparkSession, path: str) -> KeyedTable:
@@ -18,25 +19,36 @@ def open_read_store(spark: SparkSession, path: str) -> KeyedTable:
 def merge_delivery(store: KeyedTable, delivery: DataFrame) -> None:
     """Add the records that the store lacks, and rewrite the stored ones whose mark changes, as one batch.
 
-    Stored reads are judged from their narrow keys, and only where the delivery touches their name or end. A merge
-    that is stopped leaves the store as it was, and a repeated one changes nothing.
+    Stored reads are judged from their narrow keys, and only where the delivery touches their name or end. Whole records
+    are shuffled only if they may get a new mark or the delivery repeats stored ones. A merge that is stopped leaves the
+    store as it was, and a repeated one changes nothing.
     """
     stored = store.read()
-    new = delivery if stored is None else delivery.join(stored, "aln_id", "left_anti")
-    new = materialize(duplicates.with_optional_keys(new), "delivery")
     if stored is None:
-        store.commit(duplicates.with_marks(new, duplicates.duplicate_ids(_keys(new))))
+        store.commit(_as_stored(delivery, materialize(duplicates.find_duplicates(delivery), "marks")))
         return
 
-    marks = materialize(duplicates.revised_marks(_keys(stored).unionByName(_keys(new)), _keys(new)), "marks")
-    changed = (
-        stored.withColumnRenamed("is_duplicate", "was_duplicate")
-        .join(marks, "aln_id")
-        .where("is_duplicate != was_duplicate")
-        .withColumn("flags", flags.with_bit(flags.DUPLICATE, "is_duplicate"))
-        .drop("was_duplicate")
+    repeats = delivery.select("aln_id").join(stored, "aln_id", "left_semi")
+    repeats, repeat_count = materialize_measured(repeats, "repeats", F.count("*"))
+    new = delivery.join(repeats, "aln_id", "left_anti") if repeat_count else delivery
+    new_keys = duplicates.stored_duplicate_keys(new)
+    marks = (
+        duplicates.revised_marks(_keys(stored).unionByName(new_keys), new_keys)
+        .join(stored.selectExpr("aln_id", "is_duplicate AS was_duplicate"), "aln_id", "left")
+        .where("is_duplicate != coalesce(was_duplicate, false)")
     )
-    store.commit(duplicates.with_marks(new, marks.where("is_duplicate")).unionByName(changed))
+    marks = materialize(marks, "marks")
+    flips = marks.where("was_duplicate IS NOT NULL").drop("was_duplicate")
+    suspects, _ = split_by_ids(stored.drop("is_duplicate"), flips, "aln_id")
+    changed = duplicates.apply_marks(suspects.join(flips, "aln_id"))
+    store.commit(_as_stored(new, marks.where("was_duplicate IS NULL")).unionByName(changed))
+
+
+def _as_stored(reads: DataFrame, duplicate_ids: DataFrame) -> DataFrame:
+    """The records with their keys and marks."""
+    suspects, others = map(duplicates.with_optional_keys, split_by_ids(reads, duplicate_ids, "aln_id"))
+    unmarked = duplicates.apply_marks(others.withColumn("is_duplicate", F.lit(False)))
+    return duplicates.with_marks(suspects, duplicate_ids).unionByName(unmarked)
 
 
 def _keys(rows: DataFrame) -> DataFrame:

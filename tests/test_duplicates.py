@@ -2,9 +2,11 @@
 
 from readloom.operators import duplicates
 from readloom.operators.optical import optical_clusters
+from readloom.operators.skew import split_by_ids
 from readloom.plans.read_store import merge_delivery, open_read_store
-from tests.builders import read, reads_frame
+from tests.builders import frame, read, reads_frame
 from tests.compare import assert_same_rows, rows_of
+from tests.plans import nodes, recorded_plans
 
 POOR = "5" * 10
 
@@ -52,6 +54,27 @@ def test_a_later_delivery_changes_marks_both_ways_and_counts_once(spark, tmp_pat
     assert store.read().count() == 7
 
 
+def test_a_merge_writes_whole_records_once_and_shuffles_only_suspects(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    reads = reads_frame(spark, [*pair("early", 100, 300, qual=POOR), read(700), *pair("better", 100, 300), read(700)])
+    store = open_read_store(spark, str(tmp_path))
+    for delivery in ("aln_id <= 3", "aln_id > 3"):
+        with recorded_plans(spark) as plans:
+            merge_delivery(store, reads.where(delivery))
+        assert len(nodes(plans, "WriteFiles", r"\bseq#")) == 1
+        assert all(nodes([plan], "BroadcastExchange", "_bits") for plan in plans if nodes([plan], "Exchange", "seq#"))
+    assert marked_ids(store.read()) == [1, 2, 6]
+    assert_same_rows(store.changes(1).select("aln_id"), [(1,), (2,), (4,), (5,), (6,)])
+
+
+def test_a_split_by_ids_loses_no_row_whatever_its_id(spark):
+    listed, unlisted = [(-(2**63),), (-1,), (63,), (2**63 - 1,)], [(-2,), (0,), (62,), (64,)]
+    rows = frame(spark, "id long", listed + unlisted)
+    suspects, others = split_by_ids(rows, frame(spark, "id long", listed * 2), "id")
+    assert_same_rows(suspects, listed)
+    assert_same_rows(others, unlisted)
+
+
 def test_optical_clusters_chain_through_neighbours(spark):
     spots = ["7:0:0", "7:100:100", "7:200:0", "7:301:0", "7:301:101", "8:0:0"]
     reads = reads_frame(spark, [row for spot in spots for row in pair(f"FC:1:{spot}", 100, 300)])
