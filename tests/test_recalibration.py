@@ -3,8 +3,8 @@
 import pytest
 
 from readloom.operators import recalibration
-from tests.builders import frame, genome_frame, known, known_frame, read, reads_frame
-from tests.compare import assert_same_rows
+from tests.builders import dna, frame, genome_frame, known, known_frame, read, reads_frame
+from tests.compare import assert_same_rows, rows_of
 
 
 def test_cycle_and_context_follow_the_direction_of_sequencing(spark):
@@ -17,6 +17,24 @@ def test_cycle_and_context_follow_the_direction_of_sequencing(spark):
     assert_same_rows(observed.drop("empirical_quality"), forward + reverse)
 
 
+def test_revised_counts_equal_a_new_count_under_the_new_mask(spark):
+    genome, before, after = dna(1100), {995, 999, 1000, 1004}, {996, 1001, 1002, 1004, 1006}
+    shapes = {"12M": 12, "2S3M1I3M2D4M1S": 14, "4M3N5M": 9}
+    reads = [
+        read(995, shape, dna(length, flags), flags=flags, read_group=None if flags else "g")
+        for shape, length in shapes.items()
+        for flags in (0, 16, 128, 144, 1024)
+    ]
+    reads, fragments = reads_frame(spark, [*reads, read(995, qual="I")]), genome_frame(spark, genome)
+
+    def counted(mask):
+        return recalibration.observations(reads, fragments, known_frame(spark, [known(pos, "A", "C") for pos in mask]))
+
+    changes = [("1", pos, genome[pos], 1 if pos in before else -1) for pos in before ^ after]
+    changes = frame(spark, "contig string, pos long, ref_allele string, sign long", changes)
+    assert_same_rows(recalibration.revised_observations(counted(before), reads, changes), rows_of(counted(after)))
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [recalibration.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_shifts_add_up_round_halves_up_and_stay_in_range(spark, max_broadcast_bytes):
     shifts = [
