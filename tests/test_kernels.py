@@ -1,5 +1,6 @@
 """The array helpers against their definitions, one base at a time."""
 
+import tracemalloc
 from functools import partial
 
 import pyarrow as pa
@@ -69,6 +70,17 @@ def test_with_free_ends_a_read_may_lie_anywhere_on_its_haplotype():
     assert different.as_py() == pytest.approx(-4.48, abs=0.01)
 
 
+def test_scoring_needs_no_square_matrix_over_a_long_haplotype():
+    text = dna(1000)
+    batch = columns([((text[700:730], "I" * 30), [text])])
+    tracemalloc.start()
+    ((found,),) = score_haplotypes(partial(gapped, free_ends=True), *batch).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == pytest.approx(0, abs=0.01)
+    assert peak < len(text) ** 2
+
+
 @quick
 @given(sequences, sequences)
 def test_the_variants_of_a_haplotype_spell_it(old, new):
