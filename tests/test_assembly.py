@@ -2,9 +2,11 @@
 
 import pytest
 
+from readloom.operators import assembly
 from readloom.operators.assembly import assembled_calls
 from readloom.sources import schemas
 from tests.builders import dna, fragment_rows, frame, read, reads_frame
+from tests.compare import assert_same_rows
 
 LEFT, RIGHT = dna(60, 1)[:-1] + "T", "T" + dna(60, 2)
 GENOME = {
@@ -48,3 +50,13 @@ def calls(spark):
 )
 def test_the_likeliest_pair_of_alleles_is_called(calls, contig, expected):
     assert sorted(call[1:7] for call in calls if call.contig == contig) == expected
+
+
+@pytest.mark.parametrize("pieces_per_slice", [1, 100])
+def test_a_word_counts_across_slices_and_single_errors_are_dropped(spark, monkeypatch, pieces_per_slice):
+    monkeypatch.setattr(assembly, "PIECES_PER_SLICE", pieces_per_slice)
+    schema = """contig string, region_start long, kmer_sizes array<int>, reference string, text string,
+                piece_start long, piece_end long, text_start long, reference_start long"""
+    texts = ["TTTA", "TTTC", "TTTG", "GACGG", "CACGC"]
+    pieces = frame(spark, schema, [("1", 0, [2], "ACGTCA", text, 0, len(text), 0, 0) for text in texts])
+    assert_same_rows(assembly._new_words(pieces), [("1", 0, "TTT", 3, 1)])
