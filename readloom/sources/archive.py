@@ -5,7 +5,6 @@ An archived name may be any text of any length, so on disk a file is named by it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,16 +52,15 @@ def restore_text_files(lines: DataFrame) -> Restored:
 
 
 def restore_binary_files(files: DataFrame, extension: str) -> Restored:
-    """Write rows of (file_name, file_bytes) as files."""
+    """Write rows of (file_name, file_bytes) as files. A Python worker holds one file at a time."""
     restored = Restored(scratch_folder(files.sparkSession, extension), _names(files))
     uri = as_uri(files.sparkSession, restored.folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["archived"].to_pylist(), batch["file_bytes"]):
-                with new_file(f"{uri}/archived={name}.{extension}") as stream:
-                    stream.write(content.as_py())
-            yield batch.select(["archived"])
+    def write(file: pa.Table) -> pa.Table:
+        with new_file(f"{uri}/archived={file['archived'][-1]}.{extension}") as stream:
+            stream.write(file["file_bytes"][-1].as_buffer())
+        return file.select(["archived"])
 
-    run_for_effect(lookup(files, restored.names, ["file_name"]).mapInArrow(write, "archived string"))
+    named = lookup(files, restored.names, ["file_name"])
+    run_for_effect(named.groupBy("archived").applyInArrow(write, "archived string"))
     return restored

@@ -2,18 +2,20 @@
 
 import gzip
 import io
+from pathlib import Path
 
 import pytest
 
 from readloom.kernels.bam import RangeSummary, read_range
 from readloom.sources import schemas
-from readloom.sources.archive import restore_text_files
+from readloom.sources.archive import restore_binary_files, restore_text_files
 from readloom.sources.bam import read_bam
 from readloom.sources.inputs import load_genome, load_reads, load_variants
 from readloom.sources.lines import read_lines, split_paths
 from tests.builders import dna, frame, known, known_frame, read, reads_frame
 from tests.compare import assert_same_rows, rows_of
 from tests.formats import bam_content, bam_record, bgzf, sam_line
+from tests.plans import nodes, recorded_plans
 
 
 def decoded(content):
@@ -139,3 +141,14 @@ def test_an_archived_name_of_any_length_comes_back(spark):
     lines = [("é/" * 150, 1, "first"), ("", 1, "second")]
     files = restore_text_files(frame(spark, schemas.LINES, lines))
     assert_same_rows(files.with_archived_names(read_lines(spark, files.folder)), lines)
+
+
+def test_archived_binary_files_reach_python_one_at_a_time(spark):
+    # The contents are made up for the test.
+    archive = [(f"{number}.bam", bytes([number]) * 1000 * number) for number in range(20)]
+    with recorded_plans(spark) as plans:
+        files = restore_binary_files(frame(spark, "file_name string, file_bytes binary", archive), "bam")
+    assert nodes(plans, "FlatMapGroupsInArrow", r"Arguments: \[archived#\d+\]")
+    assert not nodes(plans, "MapInArrow", "file_bytes")
+    written = sorted(Path(files.folder.removeprefix("file:")).glob("*.bam"))
+    assert [file.read_bytes() for file in written] == [content for _, content in sorted(archive)]
