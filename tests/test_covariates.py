@@ -39,3 +39,19 @@ def test_counts_do_not_depend_on_when_a_tally_is_merged_or_handed_on(monkeypatch
     for name, value in {"_BASES_PER_TALLY": 300, "_MAX_COMBINATIONS": 500, "_ROWS_PER_BATCH": 64}.items():
         monkeypatch.setattr(covariates, name, value)
         assert totals(batches) == at_once
+
+
+def test_the_shifts_of_long_reads_need_little_more_memory_than_their_table():
+    cycles = [(quality, cycle, None, cycle / 1024) for quality in range(10, 50) for cycle in range(-2000, 2001)]
+    layers = [(None, None, None, 1.0), (30, None, None, -2.0), (30, None, "AC", 0.5), *cycles]
+    shift = pa.struct({"quality": pa.int32(), "read_cycle": pa.int32(), "context": pa.string(), "shift": pa.float64()})
+    shifts = pa.array([[(None, None, None, 3.0)], layers], pa.list_(shift))
+    tracemalloc.start()
+    tables = covariates.shift_tables(shifts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    plain, long = map(covariates.ShiftTable.from_bytes, tables.to_pylist())
+    assert plain.by_context[30].tolist() == [33] * len(covariates.CONTEXTS)
+    assert long.by_context[30:32, :2].tolist() == [[29, 29.5], [32, 32]]
+    assert long.by_cycle[30].tolist() == [0, *(cycle / 1024 for cycle in range(-2000, 2001)), 0]
+    assert peak < 5 * tables.nbytes
