@@ -1,12 +1,18 @@
 """The assembly caller on cases worked out by hand, each on a contig of its own."""
 
+import tracemalloc
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 
+from readloom.kernels.words import count_new_words
 from readloom.operators import assembly
 from readloom.operators.assembly import assembled_calls
 from readloom.sources import schemas
-from tests.builders import dna, fragment_rows, frame, read, reads_frame
+from tests.builders import dna, fragment_rows, frame, other_base, read, reads_frame
 from tests.compare import assert_same_rows
+from tests.plans import nodes, recorded_plans
 
 LEFT, RIGHT = dna(60, 1)[:-1] + "T", "T" + dna(60, 2)
 GENOME = {
@@ -60,3 +66,52 @@ def test_a_word_counts_across_slices_and_single_errors_are_dropped(spark, monkey
     texts = ["TTTA", "TTTC", "TTTG", "GACGG", "CACGC"]
     pieces = frame(spark, schema, [("1", 0, [2], "ACGTCA", text, 0, len(text), 0, 0) for text in texts])
     assert_same_rows(assembly._new_words(pieces), [("1", 0, "TTT", 3, 1)])
+
+
+def texts_of(region, texts, k=15):
+    shared = {"contig": "1", "region_start": region, "slices": 1, "k": k, "count": 1, "reference": LEFT}
+    place = {"piece_start": 0, "piece_end": len(LEFT), "text_start": 0, "reference_start": 0}
+    return [shared | place | {"text": text} for text in texts]
+
+
+def changed_at(pos):
+    return LEFT[:pos] + other_base(LEFT[pos]) + LEFT[pos + 1 :]
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 7, 31, 1000])
+def test_word_counts_do_not_depend_on_where_a_batch_ends(rows_per_batch):
+    texts = [changed_at(20), changed_at(20)[:40], changed_at(45), LEFT[:30] + LEFT[33:], LEFT + "GG", LEFT[:35]]
+    rows = [row for region in range(5) for k in (3, 15, 31) for row in texts_of(region, texts, k)]
+    expected, found = Counter(), Counter()
+    for row in rows:
+        words = (row["text"][place : place + row["k"] + 1] for place in range(len(row["text"]) - row["k"]))
+        expected.update((row["region_start"], word) for word in words if word not in LEFT)
+    for batch in count_new_words(pa.Table.from_pylist(rows).to_batches(rows_per_batch), 2):
+        for row in batch.to_pylist():
+            found[row["region_start"], row["word"]] += row["support"]
+    assert {item for item in found.items() if item[1] >= 2} == {item for item in expected.items() if item[1] >= 2}
+
+
+def test_a_task_neither_keeps_nor_hands_on_the_single_errors_of_many_regions():
+    rows = [row for region in range(5000) for row in texts_of(region, map(changed_at, range(0, 60, 6)))]
+    batches = pa.Table.from_pylist(rows).to_batches()
+    tracemalloc.start()
+    handed_on = sum(map(len, count_new_words(batches, 2)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert handed_on < len(rows) / 5
+    assert peak < 16 << 20
+
+
+def test_reads_are_cut_once_and_scored_beside_the_others_of_their_locus(spark):
+    schema = """contig string, region_start long, region_end long, locus_start long, locus_end long, haplotypes
+                array<string>, changes array<array<struct<pos: long, ref_allele: string, alt_allele: string>>>"""
+    donor = changed_at(30)
+    locus = ("1", 20, 41, 15, 46, [LEFT[15:46], donor[15:46]], [[], [(30, LEFT[30], donor[30])]])
+    on_flanks = [read(0, "30M", donor[:30]), read(31, "29M", donor[31:])]
+    reads = reads_frame(spark, [read(0, "31M", donor[:31]), read(30, "2S30M", "TT" + donor[30:]), *on_flanks] * 5)
+    with recorded_plans(spark) as plans:
+        found = assembly._allele_likelihoods(reads, frame(spark, schema, [locus])).collect()
+    assert [row.by_allele[1] > row.by_allele[0] for row in found] == [True] * 10
+    assert len(nodes(plans, r"\w+", r"lambda walk")) == 1
+    assert nodes(plans, "Exchange", r"hashpartitioning\(contig#\d+, locus_start#\d+L, slice#")
